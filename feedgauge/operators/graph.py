@@ -1,0 +1,183 @@
+"""The messenger as a graph: circles of two-way conversations, and who is written to."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+from itertools import batched, count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedgauge.frames import stack
+from feedgauge.functions.measures import count_rows
+from feedgauge.runtime import broadcast_if_small, materialize, ship_with_tasks, store
+
+ship_with_tasks(__name__)
+
+# Links are merged in memory this many Arrow batches at a time: five million rows by default.
+_BATCHES_IN_MEMORY = 500
+
+# A sender with more contacts than this has them split over several join keys.
+CONTACTS_PER_SHARD = 100_000
+
+# PageRank's plan is cut after this many steps, which limits what a lost executor costs.
+_STEPS_PER_CHECKPOINT = 7
+
+_ARRIVAL = ("to_pool AS is_pool", "to_node AS node", "to_shards AS shards")
+
+
+def message_circles(messages: DataFrame) -> DataFrame:
+    """Everyone in the message log, with the smallest id and the size of their circle.
+
+    Two users are linked if each has written to the other; a circle is a connected set of links.
+    """
+    pairs = store(
+        messages.groupBy(
+            F.expr("least(user_id, receiver_id) AS a"), F.expr("greatest(user_id, receiver_id) AS b")
+        ).agg(F.expr("min(user_id) < max(user_id) AS mutual")),
+        "pairs",
+    )
+    everyone = pairs.selectExpr("explode(array(a, b)) AS node")
+    members = store(
+        stack([everyone, connected_components(pairs.where("mutual").select("a", "b"))])
+        .groupBy("node")
+        .agg(F.expr("coalesce(max(component), node) AS component")),
+        "members",
+    )
+    circles = members.groupBy("component").agg(
+        F.min("node").alias("circle_id"), count_rows("circle_size")
+    )
+    # With a plain scan on both sides, adaptive execution can split a giant circle's rows.
+    return members.join(store(circles, "circles"), "component").selectExpr(
+        "node AS user_id", "circle_id", "circle_size"
+    )
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` of the undirected links ``(a, b)``, with a member's id as its ``component``.
+
+    In each pass, every task merges the nodes that its own links connect into clusters, and
+    clusters that share a node become the links of a smaller graph. Clusters take the name of
+    their first node in a freshly shuffled order, so even a long chain shrinks by a constant
+    factor per pass (Bögeholz, Brand and Todor, 2020).
+    """
+    levels = []
+    for level in count():
+        ends = links.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
+        ordered = ends.sortWithinPartitions("a").selectExpr(
+            "a", "b", f"xxhash64({level}, a) AS a_order", f"xxhash64({level}, b) AS b_order"
+        )
+        clusters = store(ordered.mapInArrow(_merge_links, "node bigint, cluster bigint"), "clusters")
+        chosen = store(clusters.groupBy("node").agg(F.min("cluster").alias("component")), "level")
+        levels.append(chosen)
+        shared = clusters.join(chosen, "node").where("cluster != component")
+        links = store(shared.selectExpr("component AS a", "cluster AS b").distinct(), "links")
+        if links.isEmpty():
+            break
+    components = levels.pop()
+    for finer in reversed(levels):
+        coarser = components.selectExpr("node AS component", "component AS merged")
+        components = store(
+            finer.join(coarser, "component", "left").selectExpr(
+                "node", "coalesce(merged, component) AS component"
+            ),
+            "components",
+        )
+    return components
+
+
+def influence_rank(messages: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """PageRank over who has written to whom, with each user's numbers of contacts.
+
+    Users who write to nobody share their score among everyone. Scores sum to 1.
+    """
+    edges = store(
+        messages.where("user_id != receiver_id").select("user_id", "receiver_id").distinct(), "edges"
+    )
+    users = store(
+        edges.selectExpr("stack(2, user_id, 0, 1, receiver_id, 1, 0) AS (user_id, incoming, outgoing)")
+        .groupBy("user_id")
+        .agg(F.sum("incoming").alias("contacts_in"), F.sum("outgoing").alias("contacts_out")),
+        "users",
+    )
+    routes = store(_score_routes(edges, users, damping), "routes")
+    scores = routes.where("to_pool").limit(1).selectExpr(*_ARRIVAL, "1D AS score")
+    # The first step only deals out the pool, which gives every user the same starting score.
+    for step in range(iterations + 1):
+        held = scores.where("shards > 0").selectExpr(
+            "is_pool", "node", "score", "explode(sequence(0, shards - 1)) AS shard"
+        )
+        scores = (
+            held.join(routes, ["is_pool", "node", "shard"])
+            .selectExpr(*_ARRIVAL, "score * weight AS share")
+            .groupBy("is_pool", "node", "shards")
+            .agg(F.expr(f"sum(share) + if(is_pool, {1 - damping}D, 0) AS score"))
+        )
+        if step % _STEPS_PER_CHECKPOINT == _STEPS_PER_CHECKPOINT - 1:
+            scores = materialize(scores)
+    return users.join(scores.where("NOT is_pool").selectExpr("node AS user_id", "score"), "user_id")
+
+
+def _score_routes(edges: DataFrame, users: DataFrame, damping: float) -> DataFrame:
+    """Every way that score moves in one step, with the ``weight`` of it that does.
+
+    Score that is shared among everyone passes through one extra node, the pool, instead of a
+    grand total. That makes a step a plain join and sum, and lets several steps run as one job.
+    """
+    population = max(users.count(), 1)
+    pool_shards = math.ceil(population / CONTACTS_PER_SHARD)
+    shards = f"int(ceil(contacts_out / {CONTACTS_PER_SHARD}))"
+    senders = users.selectExpr("user_id", "contacts_out", f"{shards} AS shards")
+    receivers = users.selectExpr("user_id AS receiver_id", f"{shards} AS to_shards")
+    along_edges = edges.join(senders, "user_id").join(receivers, "receiver_id").selectExpr(
+        "false AS is_pool",
+        "user_id AS node",
+        "shards",
+        "receiver_id",
+        "to_shards",
+        f"{damping}D / contacts_out AS weight",
+    )
+    from_pool = receivers.selectExpr(
+        "true AS is_pool", "0L AS node", f"{pool_shards} AS shards", "*", f"1D / {population} AS weight"
+    )
+    # What reaches a user without contacts is owed to everyone next time, so it fills the pool too.
+    # The pool's own routes back to itself stay even at weight 0, or it could vanish.
+    routes = along_edges.unionByName(from_pool).selectExpr(
+        "is_pool",
+        "node",
+        "int(pmod(xxhash64(receiver_id), shards)) AS shard",
+        f"""stack(2, false, receiver_id, to_shards, weight,
+                     true, 0L, {pool_shards}, if(to_shards = 0, {damping}D * weight, 0D))
+            AS (to_pool, to_node, to_shards, weight)""",
+    )
+    return (
+        routes.where("weight > 0 OR is_pool")
+        .groupBy("is_pool", "node", "shard", "to_pool", "to_node", "to_shards")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _merge_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in batched(batches, _BATCHES_IN_MEMORY):
+        a, b, a_order, b_order = (column.to_numpy() for column in pa.Table.from_batches(group).columns)
+        # Hashing a 64-bit id is one-to-one, so numbering the hashes also numbers the nodes.
+        orders = np.concatenate([a_order, b_order])
+        _, first_use, numbers = np.unique(orders, return_index=True, return_inverse=True)
+        nodes = np.concatenate([a, b])[first_use]
+        roots = _lowest_connected(len(nodes), *np.split(numbers, 2))
+        yield pa.record_batch({"node": nodes, "cluster": nodes[roots]})
+
+
+def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``size - 1``, the lowest node that each is connected to."""
+    roots = np.arange(size)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(shortcut := roots[roots], roots):
+            roots = shortcut
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
