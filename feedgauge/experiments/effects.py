@@ -1,18 +1,26 @@
-"""The effect of a treatment on CTR, measured in several ways and for many comparisons at once.
+"""Further views of a treatment's effect: smoothed, adjusted, by segment, and on retention.
 
-A comparison is a ``(control, treatment)`` pair of arms. Every comparison gets its rows even if
-an arm is empty, and differences are treatment minus control.
+Every comparison gets its rows even if an arm is empty, and differences are treatment minus control.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.experiments.pairs import (
+    MEANS,
+    PAIR,
+    SIZES,
+    VERDICT,
+    Pairs,
+    arm_sizes,
+    arms_of,
+    paired,
+    pooled_ctr,
+    with_every_pair,
+)
 from feedgauge.experiments.significance import (
-    FLOAT_NOISE,
     moments,
     two_sample_moments,
     welch_test,
@@ -21,128 +29,36 @@ from feedgauge.experiments.significance import (
     with_welch,
 )
 from feedgauge.experiments.units import Period, arm_rows, units_with_attributes
-from feedgauge.frames import dimension_values, literal_table, stack
+from feedgauge.frames import dimension_values
 from feedgauge.functions.measures import (
     IS_FEED,
-    IS_LIKE,
     IS_MESSAGE,
-    IS_VIEW,
     count_likes,
     count_views,
+    maxima,
     ratio,
-    totals,
 )
-from feedgauge.functions.periods import DAY, Moment, between_dates, date_range, day_of, utc, within
+from feedgauge.functions.periods import between_dates
 from feedgauge.operators.demographics import AGE_EDGES, age_band
 from feedgauge.operators.events import service_events
-from feedgauge.runtime import materialize, parallelism
-
-Pairs = Sequence[tuple[int, int]]
-
-PAIR = {"control_group": "int", "treatment_group": "int"}
-
-_SIZES = ("n_b AS n_control", "n_a AS n_treatment")
-_MEANS = ("mean_b AS mean_control", "mean_a AS mean_treatment")
-_TEST = ("t", "p_two_sided AS p_value")
-
-# The normal quantiles at 0.975 and 0.8 added up: a two-sided level of 0.05 and a power of 0.8.
-_LEVEL_AND_POWER = 2.801585
-
-
-def arms_of(pairs: Pairs) -> list[int]:
-    """The distinct arms that the comparisons involve."""
-    return sorted({arm for pair in pairs for arm in pair})
-
-
-def paired(units: DataFrame, pairs: Pairs) -> DataFrame:
-    """Each unit once per comparison that its arm is in, with the pair and ``is_treatment``."""
-    return units.join(F.broadcast(_roles(_pair_table(units.sparkSession, pairs))), "exp_group")
-
-
-def linearize(units: DataFrame, pairs: Pairs) -> DataFrame:
-    """Add ``linearized_likes``: the likes beyond what the control's pooled CTR predicts.
-
-    This turns a ratio of totals into a per-user mean that a t-test can handle, in which users
-    weigh as much as they viewed (Budylin et al., 2018).
-    """
-    members = paired(units, pairs)
-    control_ctr = members.groupBy(*PAIR).agg(_pooled_ctr("NOT is_treatment", "control_ctr"))
-    return members.join(F.broadcast(control_ctr), list(PAIR)).selectExpr(
-        "*", "likes - control_ctr * views AS linearized_likes"
-    )
-
-
-def linearized_test(units: DataFrame, pairs: Pairs) -> DataFrame:
-    """Per comparison, both pooled CTRs and Welch's test of linearized likes."""
-    tests = with_welch(_linearized_moments(_with_every_pair(paired(units, pairs), pairs), PAIR))
-    return tests.selectExpr(*PAIR, *_SIZES, "control_ctr", "treatment_ctr", *_TEST)
-
-
-def metric_sensitivity(units: DataFrame, pairs: Pairs) -> DataFrame:
-    """Per comparison, Welch's test of user CTR beside that of linearized likes."""
-    members = _with_every_pair(paired(units, pairs), pairs)
-    ctr_moments = [
-        *moments("if(is_treatment, ctr, NULL)", "_a_ctr"),
-        *moments("if(is_treatment, NULL, ctr)", "_b_ctr"),
-    ]
-    both = _linearized_moments(members, PAIR, *ctr_moments).selectExpr(
-        *PAIR,
-        "control_ctr",
-        """stack(2, 'ctr', n_a_ctr, mean_a_ctr, var_a_ctr, n_b_ctr, mean_b_ctr, var_b_ctr,
-                    'linearized_likes', if(control_ctr IS NULL, 0, n_a), mean_a, var_a,
-                                        if(control_ctr IS NULL, 0, n_b), mean_b, var_b)
-           AS (metric, n_a, mean_a, var_a, n_b, mean_b, var_b)""",
-    )
-    results = ("mean_diff", "t", "df", "p_two_sided", "p_greater", "p_less")
-    return with_welch(both).selectExpr(*PAIR, "metric", "control_ctr", *_SIZES, *results)
-
-
-def daily_progress(feed: DataFrame, pairs: Pairs, period: Period) -> DataFrame:
-    """The linearized test as it stood after each day, with no correction for repeated looks."""
-    key = {**PAIR, "through_date": "date"}
-    looks = [(*pair, day) for pair in dict.fromkeys(pairs) for day in date_range(*period)]
-    looks = literal_table(feed.sparkSession, looks, key)
-    days = _unit_days(arm_rows(feed, period, arms_of(pairs)))
-    seen = days.join(F.broadcast(_roles(looks)), "exp_group").where("event_date <= through_date")
-    tests = _test_unit_days(seen, looks)
-    return tests.selectExpr(*key, *_SIZES, "control_ctr", "mean_diff", *_TEST)
+from feedgauge.runtime import broadcast_if_small, materialize
 
-
-def scorecard(feed: DataFrame, plan: DataFrame) -> DataFrame:
-    """The linearized test of every experiment in a plan, from a single scan of the feed.
-
-    Each has its own arms and dates, and runs on while its ``end_date`` is null.
-    """
-    # There are only a few arms to join on. The salt spreads them over all tasks, should the plan
-    # ever outgrow Spark's limit for broadcasts.
-    salts = parallelism(feed.sparkSession)
-    roles = _roles(plan).withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
-    days = _unit_days(feed).withColumn("salt", F.expr(f"int(pmod(xxhash64(user_id), {salts}))"))
-    seen = days.join(roles, ["exp_group", "salt"]).where(
-        "event_date >= start_date AND (end_date IS NULL OR event_date <= end_date)"
-    )
-    tests = _test_unit_days(seen, plan.select("experiment_id"))
-    return tests.selectExpr("experiment_id", *_SIZES, "control_ctr", "treatment_ctr", *_TEST)
+_SEGMENT_DIMENSIONS = ("gender", "os", "source", "city", "age_group")
 
 
 def smoothed_ctr_test(units: DataFrame, pairs: Pairs, prior_views: float = 5) -> DataFrame:
-    """Welch's test of CTR after giving every user ``prior_views`` views at the pair's pooled CTR."""
+    """Welch's test of CTR after adding ``prior_views`` at the pair's pooled CTR to every user."""
     members = paired(units, pairs)
-    priors = members.groupBy(*PAIR).agg(_pooled_ctr("true", "prior_ctr"))
-    smoothed = members.join(F.broadcast(priors), list(PAIR)).select(
-        "*", ratio(f"likes + {prior_views}D * prior_ctr", f"views + {prior_views}D", "smoothed")
-    )
+    priors = members.groupBy(*PAIR).agg(pooled_ctr("true", "prior_ctr"))
+    members = members.join(broadcast_if_small(priors, len(pairs)), list(PAIR))
+    smoothed = f"try_divide(likes + {prior_views}D * prior_ctr, views + {prior_views}D)"
     samples = (
-        _with_every_pair(smoothed, pairs)
+        with_every_pair(members, pairs)
         .groupBy(*PAIR)
-        .agg(
-            F.max("prior_ctr").alias("prior_ctr"),
-            F.expr("count_if(NOT is_treatment) AS n_control"),
-            F.expr("count_if(is_treatment) AS n_treatment"),
-            *two_sample_moments("smoothed", "is_treatment"),
-        )
+        .agg(*maxima("prior_ctr"), *arm_sizes(), *two_sample_moments(smoothed, "is_treatment"))
     )
-    return with_welch(samples).selectExpr(*PAIR, "prior_ctr", "n_control", "n_treatment", *_MEANS, *_TEST)
+    figures = ("prior_ctr", "n_control", "n_treatment")
+    return with_welch(samples).selectExpr(*PAIR, *figures, *MEANS, *VERDICT)
 
 
 def pre_period_adjusted_test(units: DataFrame, earlier_feed: DataFrame, pairs: Pairs) -> DataFrame:
@@ -151,55 +67,59 @@ def pre_period_adjusted_test(units: DataFrame, earlier_feed: DataFrame, pairs: P
     This is CUPED (Deng et al., 2013) with slope ``theta``. Users without an earlier CTR keep
     theirs unadjusted.
     """
-    earlier = earlier_feed.groupBy("user_id").agg(ratio(f"count_if({IS_LIKE})", f"count_if({IS_VIEW})", "x"))
-    members = materialize(paired(units.where("ctr IS NOT NULL").join(earlier, "user_id", "left"), pairs))
-    slopes = members.groupBy(*PAIR).agg(
-        F.expr("if(min(x) < max(x), regr_slope(ctr, x), 0) AS theta"), F.avg("x").alias("mean_x")
+    earlier = (
+        earlier_feed.groupBy("user_id")
+        .agg(count_likes(), count_views())
+        .select("user_id", ratio("likes", "views", "earlier"))
     )
-    adjusted = members.join(F.broadcast(slopes), list(PAIR)).selectExpr(
-        "*", "ctr - coalesce(theta * (x - mean_x), 0) AS adjusted"
+    known = units.where("ctr IS NOT NULL").join(earlier, "user_id", "left")
+    members = materialize(paired(known, pairs))
+    slopes = members.groupBy(*PAIR).agg(
+        F.expr("if(min(earlier) < max(earlier), regr_slope(ctr, earlier), 0) AS theta"),
+        F.avg("earlier").alias("mean_earlier"),
     )
+    members = members.join(broadcast_if_small(slopes, len(pairs)), list(PAIR))
+    adjusted = "ctr - coalesce(theta * (earlier - mean_earlier), 0)"
     samples = (
-        _with_every_pair(adjusted, pairs)
+        with_every_pair(members, pairs)
         .groupBy(*PAIR)
-        .agg(F.expr("coalesce(max(theta), 0) AS theta"), *two_sample_moments("adjusted", "is_treatment"))
+        .agg(*maxima("theta"), *two_sample_moments(adjusted, "is_treatment"))
+        .fillna(0, "theta")
     )
-    return with_welch(samples).selectExpr(*PAIR, *_SIZES, "theta", "mean_diff", *_TEST)
+    return with_welch(samples).selectExpr(*PAIR, *SIZES, "theta", "mean_diff", *VERDICT)
 
 
 def segment_effects(feed: DataFrame, control: int, treatment: int, period: Period) -> DataFrame:
     """Welch's test of CTR within each gender, OS, source, city and age band.
 
-    With so many tests some look significant by chance, so judge by ``p_adjusted``. Segments too
+    With so many tests some look significant by chance, so go by ``p_adjusted``. Segments too
     small to test have no row.
     """
-    units = units_with_attributes(feed, period, (control, treatment))
     band = age_band(F.lit(f"to-{AGE_EDGES[0]}"), F.lit(f"over-{AGE_EDGES[-1]}"))
-    segments = dimension_values(
-        units.withColumn("age_group", band),
-        ["exp_group", "ctr"],
-        ("gender", "os", "source", "city", "age_group"),
-        "segment",
-    )
-    tests = welch_test(segments.dropna(), ["dimension", "segment"], "ctr", f"exp_group = {treatment}")
-    return with_adjusted_p(
-        tests.where("t IS NOT NULL").selectExpr(
-            "dimension", "segment", *_SIZES, "round(mean_diff, 9) AS mean_diff", "p_two_sided AS p_value"
-        )
+    units = units_with_attributes(feed, period, (control, treatment)).withColumn("age_group", band)
+    members = dimension_values(units, ["exp_group", "ctr"], _SEGMENT_DIMENSIONS, "segment").dropna()
+    segment = ["dimension", "segment"]
+    tests = (
+        welch_test(members, segment, "ctr", f"exp_group = {treatment}")
+        .where("t IS NOT NULL")
+        .selectExpr(*segment, *SIZES, "round(mean_diff, 9) AS mean_diff", "p_two_sided AS p_value")
     )
+    return with_adjusted_p(tests)
 
 
 def retention_guardrail(
     feed: DataFrame, messages: DataFrame, pairs: Pairs, period: Period, follow_up: Period
 ) -> DataFrame:
-    """Whether the arms' users differ in returning to the feed, or in sending messages, afterwards."""
+    """Whether the arms' users later differ in returning to the feed, or in sending messages."""
     later = service_events(between_dates(feed, *follow_up), between_dates(messages, *follow_up))
     outcomes = later.groupBy("user_id").agg(
-        F.expr(f"bool_or({IS_FEED}) AS feed_return"), F.expr(f"bool_or({IS_MESSAGE}) AS message_sent")
+        F.expr(f"bool_or({IS_FEED}) AS feed_return"),
+        F.expr(f"bool_or({IS_MESSAGE}) AS message_sent"),
     )
     users = arm_rows(feed, period, arms_of(pairs)).select("exp_group", "user_id").distinct()
+    members = paired(users.join(outcomes, "user_id", "left"), pairs)
     samples = (
-        _with_every_pair(paired(users.join(outcomes, "user_id", "left"), pairs), pairs)
+        with_every_pair(members, pairs)
         .unpivot([*PAIR, "is_treatment"], ["feed_return", "message_sent"], "outcome", "happened")
         .groupBy(*PAIR, "outcome")
         .agg(
@@ -209,8 +129,8 @@ def retention_guardrail(
             F.expr("count_if(NOT is_treatment AND happened) AS hits_b"),
         )
     )
-    rates = ("rate_b AS rate_control", "rate_a AS rate_treatment")
-    return with_proportion_test(samples).selectExpr(*PAIR, "outcome", *_SIZES, *rates, "z", "p_value")
+    results = ("rate_b AS rate_control", "rate_a AS rate_treatment", "z", "p_value")
+    return with_proportion_test(samples).selectExpr(*PAIR, "outcome", *SIZES, *results)
 
 
 def study_tests(units: DataFrame) -> DataFrame:
@@ -223,88 +143,5 @@ def study_tests(units: DataFrame) -> DataFrame:
         *(f"first({name}_a) {lowest} AS {name}_b" for name in ("n", "mean", "var")),
     )
     return with_welch(samples.where("exp_group != control_group")).selectExpr(
-        "study", "exp_group AS treatment_group", "control_group", *_SIZES, *_MEANS, *_TEST
-    )
-
-
-def detectable_effect(
-    feed: DataFrame, last_day: Moment, lengths: Sequence[int] = (7, 14, 21, 28), arms: int = 5
-) -> DataFrame:
-    """The smallest change in mean CTR that a test of so many ``days`` would usually detect.
-
-    It assumes traffic like that of the days up to ``last_day``, split evenly over ``arms``.
-    """
-    end = utc(utc(last_day).date()) + DAY
-    ratios = []
-    for days in lengths:
-        recent = f"time >= TIMESTAMP '{(end - days * DAY).isoformat()}'"
-        ratios.append(
-            ratio(f"count_if({recent} AND {IS_LIKE})", f"count_if({recent} AND {IS_VIEW})", f"ctr_{days}")
-        )
-    users = within(feed, [(end - max(lengths) * DAY, end)]).groupBy("user_id").agg(*ratios)
-    summary = users.agg(*(column for days in lengths for column in moments(f"ctr_{days}", f"_{days}")))
-    cells = ", ".join(f"{days}, n_{days}, mean_{days}, sqrt(var_{days})" for days in lengths)
-    return (
-        summary.selectExpr(f"stack({len(lengths)}, {cells}) AS (days, users, mean_ctr, sd_ctr)")
-        .selectExpr("*", f"{_LEVEL_AND_POWER}D * sd_ctr * sqrt(try_divide({2 * arms}, users)) AS min_effect")
-        .select("*", ratio("min_effect", "mean_ctr", "relative_effect"))
-    )
-
-
-def _pair_table(spark: SparkSession, pairs: Pairs) -> DataFrame:
-    return literal_table(spark, dict.fromkeys(map(tuple, pairs)), PAIR)
-
-
-def _with_every_pair(members: DataFrame, pairs: Pairs) -> DataFrame:
-    """Add a row of nulls per comparison: no aggregate counts it, but it makes the group exist."""
-    return stack([members, _pair_table(members.sparkSession, pairs)])
-
-
-def _roles(comparisons: DataFrame) -> DataFrame:
-    return comparisons.selectExpr(
-        "*", "stack(2, control_group, false, treatment_group, true) AS (exp_group, is_treatment)"
-    )
-
-
-def _pooled_ctr(condition: str, name: str) -> Column:
-    return ratio(f"sum(if({condition}, likes, NULL))", f"sum(if({condition}, views, NULL))", name)
-
-
-def _unit_days(feed: DataFrame) -> DataFrame:
-    return feed.groupBy("exp_group", "user_id", day_of()).agg(count_likes(), count_views())
-
-
-def _test_unit_days(seen: DataFrame, comparisons: DataFrame) -> DataFrame:
-    """The linearized test of each comparison, from the unit days that it covers."""
-    keys = comparisons.columns
-    members = seen.groupBy(*keys, "is_treatment", "user_id").agg(*totals("likes", "views"))
-    return with_welch(_linearized_moments(stack([members, comparisons]), keys))
-
-
-def _linearized_moments(members: DataFrame, keys: Iterable[str], *also: Column) -> DataFrame:
-    """The ``two_sample_moments`` of linearized likes in one pass, before the control's CTR is known.
-
-    The metric is linear in likes and views, so its moments follow from theirs.
-    """
-    aggregates, derived = [], []
-    for side, condition in (("a", "is_treatment"), ("b", "NOT is_treatment")):
-        likes, views = (f"if({condition}, {name}, NULL)" for name in ("likes", "views"))
-        aggregates += [
-            *moments(likes, f"_likes_{side}"),
-            *moments(views, f"_views_{side}"),
-            F.expr(f"covar_samp({likes}, {views}) AS cov_{side}"),
-        ]
-        squares = f"(var_likes_{side} + pow(control_ctr, 2) * var_views_{side})"
-        variance = f"({squares} - 2 * control_ctr * cov_{side})"
-        derived += [
-            f"n_likes_{side} AS n_{side}",
-            f"mean_likes_{side} - control_ctr * mean_views_{side} AS mean_{side}",
-            f"if({squares} = 0 OR {variance} <= {FLOAT_NOISE} * {squares}, 0, {variance}) AS var_{side}",
-        ]
-    samples = members.groupBy(*keys).agg(
-        _pooled_ctr("NOT is_treatment", "control_ctr"),
-        _pooled_ctr("is_treatment", "treatment_ctr"),
-        *aggregates,
-        *also,
+        "study", "exp_group AS treatment_group", "control_group", *SIZES, *MEANS, *VERDICT
     )
-    return samples.selectExpr("*", *derived)

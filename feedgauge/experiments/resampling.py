@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.experiments.significance import moments, with_welch
@@ -41,16 +41,15 @@ def poisson_bootstrap(
     arms = draws.groupBy("replicate", "exp_group").agg(
         ratio("sum(weight * double(likes))", "sum(weight * double(views))", "ctr")
     )
-    numbers = units.sparkSession.range(replicates, numPartitions=1).selectExpr("int(id) AS replicate")
-    paired = (
-        stack([arms, numbers])
+    side_by_side = (
+        stack([arms, _numbers(units.sparkSession, replicates, "replicate")])
         .groupBy("replicate")
         .agg(
             F.expr(f"max(if(exp_group = {control}, ctr, NULL)) AS ctr_control"),
             F.expr(f"max(if(exp_group = {treatment}, ctr, NULL)) AS ctr_treatment"),
         )
     )
-    return paired.selectExpr("*", "ctr_control - ctr_treatment AS diff")
+    return side_by_side.selectExpr("*", "ctr_control - ctr_treatment AS diff")
 
 
 def bootstrap_interval(replicates: DataFrame, alpha: float = ALPHA) -> DataFrame:
@@ -78,65 +77,43 @@ def subsample_tests(
     Samples hold ``size`` units, or half the smaller arm if that is less. Units are numbered once
     and each replicate draws numbers, so the draws cost the same however large the arms are.
     """
-    arms = {"a": arm_a, "b": arm_b}
+    if arm_a == arm_b:
+        raise ValueError("An A/A test needs two different arms")
+    spark = units.sparkSession
     members = units.where(F.col("exp_group").isin(arm_a, arm_b))
-    ranks = materialize(ranked(value_counts(members, ["exp_group"], "ctr"), ["exp_group"]))
-    found = dict(ranks.where("below = 0").select("exp_group", "n").collect())
-    sizes = {side: found.get(arm, 0) for side, arm in arms.items()}
-    size = min(size, min(sizes.values()) // 2)
+    members = members.withColumn("side", F.expr(f"int(exp_group = {arm_b})"))
+    ranks = materialize(ranked(value_counts(members, ["side"], "ctr"), ["side"]))
+    found = dict(ranks.where("below = 0").select("side", "n").collect())
+    populations = (found.get(0, 0), found.get(1, 0))
+    size = min(size, min(populations) // 2)
 
-    spark = units.sparkSession
-    sides = ", ".join(f"'{side}', {arms[side]}, {sizes[side]}L" for side in arms)
-    samples = spark.range(replicates, numPartitions=min(parallelism(spark), replicates)).selectExpr(
-        "int(id) AS replicate", f"stack(2, {sides}) AS (side, exp_group, population)"
-    )
-    # The first distinct values of independent uniform draws are a uniform sample.
-    attempts = _attempts_needed(size, min(sizes.values()))
-    drawn = f"transform(sequence(1, {attempts}), i -> pmod(xxhash64(key, i), greatest(population, 1)))"
-    picks = (
-        samples.selectExpr("*", f"xxhash64({seed}L, replicate, side) AS key")
-        .selectExpr("*", f"slice(array_distinct({drawn}), 1, {size}) AS picked")
-        .selectExpr(
-            "replicate",
-            "side = 'a' AS in_a",
-            "exp_group",
-            f"explode(if(size(picked) = {size}, picked, raise_error('A sample came up short')))"
-            " AS position",
-        )
-    )
     # One number identifies a unit of either arm, which makes the lookup an array access.
-    unit = F.expr(f"position * 2 + int(exp_group = {arm_a})")
-    numbered = positions(ranks, ["exp_group"]).select(unit.alias("unit"), "value")
-    sampled = (
-        picks.withColumn("unit", unit)
-        .join(broadcast_if_small(numbered, sum(found.values())), "unit", "left")
-        .groupBy("replicate", "in_a")
+    unit = F.expr("position * 2 + side AS unit")
+    numbered = positions(ranks, ["side"]).select(unit, "value")
+    samples = (
+        _draw_positions(spark, populations, replicates, size, seed)
+        .select("replicate", "side", unit)
+        .join(broadcast_if_small(numbered, sum(populations)), "unit", "left")
+        .groupBy("replicate", "side")
         .agg(*moments("value"))
     )
-    paired = (
-        stack([sampled, samples.select("replicate")])
+    side_by_side = (
+        stack([samples, _numbers(spark, replicates, "replicate")])
         .groupBy("replicate")
         .agg(
             *(
-                F.expr(f"max(if(in_a = {side == 'a'}, {name}, NULL)) AS {name}_{side}")
-                for side in arms
-                for name in ("n", "mean", "var")
+                F.expr(f"max(if(side = {side}, {moment}, NULL)) AS {moment}_{letter}")
+                for side, letter in enumerate("ab")
+                for moment in ("n", "mean", "var")
             )
         )
     )
-    return with_welch(paired).selectExpr(
-        "replicate",
-        f"{size} AS sample_size",
-        "mean_a",
-        "var_a",
-        "mean_b",
-        "var_b",
-        "p_two_sided AS p_value",
-    )
+    figures = (f"{size} AS sample_size", "mean_a", "var_a", "mean_b", "var_b")
+    return with_welch(side_by_side).selectExpr("replicate", *figures, "p_two_sided AS p_value")
 
 
 def false_positive_rate(tests: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """One row with the share of ``subsample_tests`` that reject. A fair split keeps it to ``alpha``."""
+    """The share of ``subsample_tests`` that reject, which a fair split keeps to ``alpha``."""
     rate = f"count_if(p_value <= {alpha}D) / count(*)"
     return tests.selectExpr(
         "max(sample_size) AS sample_size",
@@ -147,21 +124,50 @@ def false_positive_rate(tests: DataFrame, alpha: float = ALPHA) -> DataFrame:
 
 def p_value_histogram(tests: DataFrame, bins: int = 50) -> DataFrame:
     """P-values in equal bins of 0 to 1 that include their upper edge. A null test counts as 1."""
-    placed = tests.selectExpr(
-        f"int(greatest(ceil(coalesce(p_value, 1) * {bins}) - 1, 0)) AS bin", "1L AS replicates"
+    # Comparing with the nearest edge is exact, whereas 0.14 * 50 comes out a little above 7.
+    nearest = tests.selectExpr("coalesce(p_value, 1) AS p", f"int(rint(p * {bins})) AS edge")
+    placed = nearest.selectExpr("p", f"greatest(edge - int(p <= edge / {bins}), 0) AS bin")
+    counts = (
+        stack([placed, _numbers(tests.sparkSession, bins, "bin")])
+        .groupBy("bin")
+        .agg(F.count("p").alias("replicates"))
     )
-    empty = tests.sparkSession.range(bins, numPartitions=1).selectExpr("int(id) AS bin", "0L AS replicates")
-    counts = placed.unionByName(empty).groupBy("bin").agg(F.sum("replicates").alias("replicates"))
-    return counts.selectExpr(
+    so_far, overall = "sum(replicates) OVER (ORDER BY bin)", "sum(replicates) OVER ()"
+    return counts.select(
         "bin",
-        f"(bin + 1) / {bins} AS p_high",
+        F.expr(f"(bin + 1) / {bins} AS p_high"),
         "replicates",
-        "try_divide(sum(replicates) OVER (ORDER BY bin), sum(replicates) OVER ()) AS cumulative_share",
+        ratio(so_far, overall, "cumulative_share"),
+    )
+
+
+def _numbers(spark: SparkSession, count: int, name: str, tasks: int = 1) -> DataFrame:
+    return spark.range(count, numPartitions=tasks).selectExpr(f"int(id) AS {name}")
+
+
+def _draw_positions(
+    spark: SparkSession, populations: tuple[int, int], replicates: int, size: int, seed: int
+) -> DataFrame:
+    """For each replicate and side, ``size`` distinct positions below that side's population.
+
+    The first distinct values among independent uniform draws are a uniform sample.
+    """
+    samples = _numbers(spark, replicates, "replicate", parallelism(spark)).selectExpr(
+        "replicate",
+        f"posexplode(array({populations[0]}L, {populations[1]}L)) AS (side, population)",
+    )
+    attempts = f"sequence(1, {_attempts_needed(size, min(populations))})"
+    draws = f"transform({attempts}, i -> pmod(xxhash64(key, i), greatest(population, 1)))"
+    complete = f"if(size(picked) = {size}, picked, raise_error('A sample came up short'))"
+    return (
+        samples.selectExpr("*", f"xxhash64({seed}L, replicate, side) AS key")
+        .selectExpr("*", f"slice(array_distinct({draws}), 1, {size}) AS picked")
+        .selectExpr("replicate", "side", f"explode({complete}) AS position")
     )
 
 
 def _attempts_needed(size: int, population: int) -> int:
-    """Draws enough to find ``size`` distinct units, failing less than once in 10^15 samples."""
+    """Draws enough to find ``size`` distinct units: over nine deviations above the usual need."""
     taken_shares = [taken / population for taken in range(size)]
     repeats = sum(share / (1 - share) for share in taken_shares)
     variance = sum(share / (1 - share) ** 2 for share in taken_shares)

@@ -1,4 +1,4 @@
-"""The shape of a metric's distribution: summaries, box plots, histograms and normality.
+"""The shape of a metric's distribution: summaries, box plots, histograms and quantiles.
 
 These take a table with a ``value`` column, such as ``unit_values``, and the ``keys`` that split
 it into groups. Nulls are left out. Results are exact unless their name says otherwise.
@@ -12,26 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.frames import join_null_safe, stack
-from feedgauge.functions.distributions import normal_quantile, normal_upper_tail
-from feedgauge.operators.ordering import positions, quantiles, ranked, value_counts
+from feedgauge.functions.measures import count_rows, maxima, totals
+from feedgauge.operators.ordering import quantiles, ranked, value_counts
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # A value this close to a fence or a bin edge counts as lying on it.
 _EDGE_TOLERANCE = 1e-9
 
-# The polynomials of Royston (1992) for the Shapiro-Wilk test, lowest power first: corrections to
-# the two outermost weights in 1/sqrt(n), then the mean and log deviation of the transformed
-# statistic, in n for samples up to 11 and in ln(n) for larger ones.
-_OUTER_WEIGHT = (0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056)
-_INNER_WEIGHT = (0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633)
-_SMALL_BOUND = (-2.273, 0.459)
-_SMALL_MEAN = (0.544, -0.39978, 0.025054, -0.0006714)
-_SMALL_LOG_SD = (1.3822, -0.77857, 0.062767, -0.0020322)
-_LARGE_MEAN = (-1.5861, -0.31082, -0.083751, 0.0038915)
-_LARGE_LOG_SD = (-0.4803, -0.082676, 0.0030302)
-_CALIBRATED_UP_TO = 5000
-
 
 def describe(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes, quartiles and bias-corrected skewness."""
@@ -39,8 +27,9 @@ def describe(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     means = counts.groupBy(*keys).agg(F.expr("sum(weight * value) / sum(weight) AS mean"))
     summary = (
         join_null_safe(ranked(counts, keys), means, keys)
-        .groupBy(*keys, "n", "mean")
+        .groupBy(*keys, "n")
         .agg(
+            *maxima("mean"),
             F.min("value").alias("minimum"),
             *quantiles(QUARTILES),
             F.max("value").alias("maximum"),
@@ -90,33 +79,21 @@ def histogram(
     can be compared. ``expected_series`` get their bins even if they have no values.
     """
     counts = value_counts(values, [*keys, series])
-    series_type = dict(values.dtypes)[series]
-    expected = F.lit(list(expected_series)).cast(f"array<{series_type}>")
-    ranges = (
-        counts.groupBy(*keys, series)
-        .agg(F.expr("min(value) FILTER (WHERE weight > 0) AS lo"), F.max("value").alias("hi"))
-        .groupBy(*keys)
-        .agg(
-            F.min("lo").alias("lo"),
-            F.max("hi").alias("hi"),
-            F.array_union(F.collect_list(series), expected).alias("members"),
-        )
-    )
+    ranges = _shared_ranges(counts, keys, series, expected_series)
     position = f"floor(try_divide({bins} * (value - lo), hi - lo) + {_EDGE_TOLERANCE})"
-    placed = join_null_safe(counts, ranges, keys).selectExpr(
-        *keys, series, "lo", "hi", f"int(least(coalesce({position}, 0), {bins - 1})) AS bin", "weight"
-    )
-    empty = ranges.selectExpr(*keys, f"explode(members) AS {series}", "lo", "hi").selectExpr(
-        "*", f"explode(sequence(0, {bins - 1})) AS bin", "0L AS weight"
+    placed = join_null_safe(counts, ranges, keys).withColumn(
+        "bin", F.expr(f"int(least(coalesce({position}, 0), {bins - 1}))")
     )
-    filled = stack([placed, empty]).groupBy(*keys, series, "lo", "hi", "bin")
-    return filled.agg(F.sum("weight").alias("count")).selectExpr(
+    every_series = ranges.withColumn(series, F.explode("members"))
+    every_bin = every_series.withColumn("bin", F.expr(f"explode(sequence(0, {bins - 1}))"))
+    filled = stack([placed, every_bin]).groupBy(*keys, series, "lo", "hi", "bin")
+    return filled.agg(*totals("weight")).selectExpr(
         *keys,
         series,
         "bin",
         f"lo + bin * (hi - lo) / {bins} AS bin_low",
         f"lo + (bin + 1) * (hi - lo) / {bins} AS bin_high",
-        "count",
+        "weight AS count",
     )
 
 
@@ -126,71 +103,32 @@ def approximate_quantiles(
     percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99),
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """An ``estimate`` of each percentile in one pass, off by about ``n / accuracy`` ranks at most."""
-    shares = [percent / 100 for percent in percents]
+    """An ``estimate`` of each percentile in one pass, off by ``n / accuracy`` ranks at most."""
+    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     groups = (
         values.where("value IS NOT NULL")
         .groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.percentile_approx("value", shares, accuracy).alias("estimate"))
+        .agg(count_rows("n"), estimates.alias("estimate"))
         .withColumn("percent", F.lit(list(percents)))
     )
     rows = groups.selectExpr(*keys, "n", "inline(arrays_zip(percent, estimate))")
     return rows.select(*keys, "percent", "n", "estimate")
 
 
-def shapiro_wilk(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The Shapiro-Wilk statistic ``w`` of all of a group's values, and its p-value.
-
-    Both are null for under six values, or if all are equal. The p-value's formula was fitted to
-    samples of up to 5,000, beyond which it is flagged as approximate.
-    """
-    scored = positions(ranked(value_counts(values, keys), keys), keys).withColumn(
-        "score", normal_quantile("(position + 1 - 0.375D) / (n + 0.25D)")
-    )
-    # Weights are proportional to the normal scores except at the two outermost positions on each
-    # side. So one pass sums the scores, and keeps what is needed to correct those four.
-    sums = scored.groupBy(*keys, "n").agg(
-        F.expr("sum(score * value) AS scored_sum"),
-        F.expr("sum(score * score) AS score_squares"),
-        F.expr("var_pop(value) * n AS value_squares"),
-        *(
-            F.expr(sql)
-            for name, depth in (("outer", 0), ("inner", 1))
-            for sql in (
-                f"max(if(position = n - 1 - {depth}, score, NULL)) AS {name}_score",
-                f"max(if(position = n - 1 - {depth}, value, NULL))"
-                f" - max(if(position = {depth}, value, NULL)) AS {name}_span",
-            )
-        ),
+def _shared_ranges(
+    counts: DataFrame, keys: Sequence[str], series: str, expected_series: Sequence
+) -> DataFrame:
+    """Per group, its lowest and highest value and the series that are its ``members``."""
+    expected = F.lit(list(expected_series)).cast(f"array<{dict(counts.dtypes)[series]}>")
+    # Every weight is positive. Saying so keeps the optimizer from dropping the counting step on
+    # this branch, which could then no longer share the other branch's shuffle.
+    own_ranges = (
+        counts.where("weight > 0")
+        .groupBy(*keys, series)
+        .agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     )
-    weights = sums.selectExpr(
-        "*",
-        *(
-            f"if(n >= 6 AND outer_span > 0, {name}_score / sqrt(score_squares), NULL)"
-            f" + {_polynomial(correction, '1 / sqrt(n)')} AS {name}_weight"
-            for name, correction in (("outer", _OUTER_WEIGHT), ("inner", _INNER_WEIGHT))
-        ),
+    return own_ranges.groupBy(*keys).agg(
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+        F.array_union(F.collect_list(series), expected).alias("members"),
     )
-    middle_sum = "scored_sum - outer_score * outer_span - inner_score * inner_span"
-    middle_scale = """sqrt(try_divide(1 - 2 * pow(outer_weight, 2) - 2 * pow(inner_weight, 2),
-                           score_squares - 2 * pow(outer_score, 2) - 2 * pow(inner_score, 2)))"""
-    weighted = f"outer_weight * outer_span + inner_weight * inner_span + ({middle_sum}) * {middle_scale}"
-    statistic = weights.selectExpr(*keys, "n", f"try_divide(pow({weighted}, 2), value_squares) AS w")
-    z = f"""CASE WHEN n <= 11
-        THEN (-ln({_polynomial(_SMALL_BOUND, "n")} - ln(1 - w)) - {_polynomial(_SMALL_MEAN, "n")})
-             / exp({_polynomial(_SMALL_LOG_SD, "n")})
-        ELSE (ln(1 - w) - {_polynomial(_LARGE_MEAN, "ln(n)")})
-             / exp({_polynomial(_LARGE_LOG_SD, "ln(n)")}) END"""
-    tested = statistic.withColumn("z", F.expr(z)).withColumn("tail", normal_upper_tail("z"))
-    return tested.selectExpr(
-        *keys,
-        "n",
-        "if(w > 1, 1, w) AS w",
-        "CASE WHEN w >= 1 THEN 1 WHEN tail < 1e-300 THEN 0 ELSE tail END AS p_value",
-        f"n > {_CALIBRATED_UP_TO} AS p_is_approximate",
-    )
-
-
-def _polynomial(coefficients: Sequence[float], x: str) -> str:
-    terms = (f"{coefficient}D * pow({x}, {power})" for power, coefficient in enumerate(coefficients))
-    return f"({' + '.join(terms)})"

@@ -16,15 +16,16 @@ from feedgauge.operators.ordering import running, value_counts
 from feedgauge.runtime import materialize
 
 # Values that differ by less than this share of their size differ only by rounding.
-FLOAT_NOISE = 1e-14
+_FLOAT_NOISE = 1e-14
 
 
-def moments(value: str, suffix: str = "") -> list[Column]:
+def moments(value: str, suffix: str = "", scale: str | None = None) -> list[Column]:
     """Aggregates: ``n``, ``mean`` and sample ``var`` of a SQL expression's non-null values.
 
     Constant values get a variance of exactly 0, which merging partial results would not give.
+    If the values are differences of larger numbers, ``scale`` gives the size of those.
     """
-    constant = f"max({value}) - min({value}) <= {FLOAT_NOISE} * abs(max({value}))"
+    constant = f"max({value}) - min({value}) <= {_FLOAT_NOISE} * abs(max({scale or value}))"
     return [
         F.expr(f"count({value}) AS n{suffix}"),
         F.expr(f"avg({value}) AS mean{suffix}"),
@@ -32,11 +33,11 @@ def moments(value: str, suffix: str = "") -> list[Column]:
     ]
 
 
-def two_sample_moments(value: str, in_a: str) -> list[Column]:
-    """Aggregates: the ``moments`` of the rows that meet the SQL condition ``in_a``, and the rest."""
+def two_sample_moments(value: str, in_a: str, scale: str | None = None) -> list[Column]:
+    """Aggregates: ``moments`` of the rows that meet the SQL condition ``in_a``, and of the rest."""
     return [
-        *moments(f"if({in_a}, {value}, NULL)", "_a"),
-        *moments(f"if({in_a}, NULL, {value})", "_b"),
+        *moments(f"if({in_a}, {value}, NULL)", "_a", scale),
+        *moments(f"if({in_a}, NULL, {value})", "_b", scale),
     ]
 
 
@@ -80,16 +81,17 @@ def mann_whitney(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``u_a`` counts the pairs in which a is higher, ties counting half. P-values use the normal
     approximation with tie and continuity corrections, and are null if all values are equal.
     """
+    # Ranks are averaged over ties and centred on 0. Their sum over a is then U less its mean, and
+    # their squares give the tie-corrected variance without subtracting two huge cubes.
     sums = (
         running(counts, keys, "value", "count_a + count_b")
-        .selectExpr("*", "double(count_a + count_b) AS tied")
+        .selectExpr("*", "count_a + count_b AS tied", "running - (tied + overall) / 2 AS rank")
         .groupBy(*keys)
         .agg(
             F.expr("sum(count_a) AS n_a"),
             F.expr("sum(count_b) AS n_b"),
-            # Ranks are centred, which keeps the sums small and exact for much larger samples.
-            F.expr("sum(count_a * (running - tied / 2 - overall / 2)) AS excess"),
-            F.expr("sum(tied * pow(running - tied / 2 - overall / 2, 2)) AS rank_squares"),
+            F.expr("sum(count_a * rank) AS excess"),
+            F.expr("sum(tied * rank * rank) AS rank_squares"),
         )
     )
     pairs, everyone = "double(n_a) * n_b", "double(n_a + n_b)"
@@ -110,7 +112,7 @@ def mann_whitney(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def mann_whitney_test(values: DataFrame, keys: Sequence[str], in_a: str) -> DataFrame:
-    """``mann_whitney`` of ``value`` in each group, between the rows that meet ``in_a`` and the rest."""
+    """``mann_whitney`` of ``value`` per group, between rows that meet ``in_a`` and the rest."""
     counts = (
         values.where("value IS NOT NULL")
         .groupBy(*keys, "value")
@@ -120,7 +122,7 @@ def mann_whitney_test(values: DataFrame, keys: Sequence[str], in_a: str) -> Data
 
 
 def mann_whitney_between_arms(values: DataFrame) -> DataFrame:
-    """``mann_whitney`` of ``unit_values`` for each metric and pair of arms ``group_a < group_b``."""
+    """``mann_whitney`` of ``unit_values`` per metric and pair of arms ``group_a < group_b``."""
     keys = ["metric", "group_a", "group_b"]
     counts = materialize(value_counts(values, ["metric", "exp_group"]))
     pairs = _arm_pairs(counts.selectExpr("metric", "exp_group AS group").distinct())
@@ -137,7 +139,7 @@ def mann_whitney_between_arms(values: DataFrame) -> DataFrame:
 
 
 def with_proportion_test(samples: DataFrame) -> DataFrame:
-    """Add the pooled two-proportion z-test to rows with ``n_a``, ``hits_a``, ``n_b`` and ``hits_b``."""
+    """Add the pooled z-test of ``hits_a`` out of ``n_a`` against ``hits_b`` out of ``n_b``."""
     rates = samples.selectExpr(
         "*",
         "try_divide(hits_a, n_a) AS rate_a",
@@ -145,7 +147,9 @@ def with_proportion_test(samples: DataFrame) -> DataFrame:
         "try_divide(hits_a + hits_b, n_a + n_b) AS pooled",
     )
     variance = "pooled * (1 - pooled) * (try_divide(1, n_a) + try_divide(1, n_b))"
-    tested = rates.selectExpr("* EXCEPT (pooled)", f"try_divide(rate_a - rate_b, sqrt({variance})) AS z")
+    tested = rates.selectExpr(
+        "* EXCEPT (pooled)", f"try_divide(rate_a - rate_b, sqrt({variance})) AS z"
+    )
     return tested.withColumn("p_value", 2 * normal_upper_tail("abs(z)"))
 
 

@@ -20,6 +20,9 @@ from feedgauge.functions.periods import Moment, between_dates
 # The first and the last day of a study, both included.
 Period = tuple[Moment, Moment]
 
+# The groups of ``unit_values``.
+ARM_METRIC = ("exp_group", "metric")
+
 
 def arm_rows(feed: DataFrame, period: Period, arms: Iterable[int] | None = None) -> DataFrame:
     """The feed rows of a period that belong to the given arms, or to any arm."""
@@ -27,14 +30,16 @@ def arm_rows(feed: DataFrame, period: Period, arms: Iterable[int] | None = None)
     return between_dates(feed, *period).where(arm.isNotNull() if arms is None else arm.isin(*arms))
 
 
-def experiment_units(feed: DataFrame, period: Period, arms: Iterable[int] | None = None) -> DataFrame:
+def experiment_units(
+    feed: DataFrame, period: Period, arms: Iterable[int] | None = None
+) -> DataFrame:
     """Likes, views and CTR per arm and user. A unit without views stays, with a null CTR."""
     units = arm_rows(feed, period, arms).groupBy("exp_group", "user_id")
     return units.agg(count_likes(), count_views()).select("*", ctr())
 
 
 def units_with_attributes(feed: DataFrame, period: Period, arms: Iterable[int]) -> DataFrame:
-    """``experiment_units`` with gender, age, OS, source and city: the smallest of each if it varied."""
+    """``experiment_units`` with each user attribute; the smallest value of one that varied."""
     attributes = ("gender", "age", "os", "source", "city")
     # The minimum of a text needs a sort, so it is taken after the log is reduced to profiles.
     units = (
@@ -48,12 +53,12 @@ def units_with_attributes(feed: DataFrame, period: Period, arms: Iterable[int])
 
 
 def unit_values(units: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """The units' non-null metrics as ``(exp_group, metric, value)``, the input of most statistics."""
+    """Non-null metrics as ``(exp_group, metric, value)`` rows, the input of most statistics."""
     return metric_values(units, ["exp_group"], metrics).where("value IS NOT NULL")
 
 
 def assign_arms(users: DataFrame, salt: str, arms: int) -> DataFrame:
-    """Each distinct ``user_id`` with an ``assigned_group`` that depends on it and the salt alone."""
+    """Each distinct user with an ``assigned_group`` that depends only on the id and the salt."""
     distinct = users.select("user_id").distinct()
     return distinct.withColumn("assigned_group", hashed_arm("user_id", salt, arms))
 
@@ -75,12 +80,13 @@ def arm_balance(feed: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
     )
     sizes = members.distinct().groupBy("period", "exp_group").agg(count_rows("users"))
     period = "OVER (PARTITION BY period)"
+    arms = f"nullif(count(*) {period}, 1)"
     tested = sizes.selectExpr(
         "*",
         f"users / sum(users) {period} AS share",
         "row_number() OVER (PARTITION BY period ORDER BY users DESC, exp_group) AS size_rank",
-        f"nullif(count(*) {period}, 1) * var_pop(users) {period} / avg(users) {period} AS chi_square",
-        f"count(*) {period} - 1 AS df",
+        f"{arms} * var_pop(users) {period} / avg(users) {period} AS chi_square",
+        f"{arms} - 1 AS df",
     )
     return tested.withColumn("p_value", chi_square_upper_tail("chi_square", "df")).drop("df")
 

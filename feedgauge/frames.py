@@ -33,6 +33,17 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema)
     return spark.createDataFrame(pa.Table.from_pylist(records), ddl(schema))
 
 
+def with_computed_once(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns, given as SQL, that are costly and that later steps use often.
+
+    To push a filter through a projection, the optimizer pastes in a column's expression at each
+    use. It does not do that to the output of a generator, so the columns come from one.
+    """
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    kept = [f"`{name}`" for name in frame.columns if name not in columns]
+    return frame.selectExpr(*kept, f"inline(array(struct({fields})))")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -68,5 +79,7 @@ def dimension_values(
     """
     if not isinstance(dimensions, Mapping):
         dimensions = {name: name for name in dimensions}
-    texts = frame.selectExpr(*keep, *(f"string({sql}) AS {name}" for name, sql in dimensions.items()))
+    texts = frame.selectExpr(
+        *keep, *(f"string({sql}) AS {name}" for name, sql in dimensions.items())
+    )
     return texts.unpivot(list(keep), list(dimensions), "dimension", value_name)

@@ -49,6 +49,11 @@ def totals(*names: str) -> list[Column]:
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
 
+def maxima(*names: str) -> list[Column]:
+    """Aggregates: each column's greatest value under its own name."""
+    return [F.expr(f"max({name}) AS {name}") for name in names]
+
+
 def ratio(numerator: str, divisor: str, name: str) -> Column:
     """The quotient of two SQL expressions, null if the divisor is zero."""
     return F.expr(f"try_divide({numerator}, {divisor}) AS {name}")

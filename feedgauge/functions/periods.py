@@ -104,6 +104,14 @@ def before(log: DataFrame, moment: Moment) -> DataFrame:
     return log
 
 
+def since(log: DataFrame, moment: Moment) -> DataFrame:
+    """Rows that happened at ``moment`` or later."""
+    log = log.where(F.col("time") >= F.lit(utc(moment)))
+    if "event_date" in log.columns:
+        log = log.where(F.col("event_date") >= F.lit(utc_date(moment)))
+    return log
+
+
 def within(log: DataFrame, spans: Iterable[tuple[Moment, Moment]]) -> DataFrame:
     """Rows whose time lies in any of the half-open ``(start, end)`` spans.
 
@@ -118,15 +126,12 @@ def within(log: DataFrame, spans: Iterable[tuple[Moment, Moment]]) -> DataFrame:
             for start, end in spans
         )
     )
-    if "event_date" in log.columns:
-        log = log.where(
-            " OR ".join(
-                f"event_date BETWEEN DATE '{start.date()}'"
-                f" AND DATE '{(end - timedelta.resolution).date()}'"
-                for start, end in spans
-            )
-        )
-    return log
+    return log.where(_dates_touched(spans)) if "event_date" in log.columns else log
+
+
+def is_among(days: Iterable[date]) -> Column:
+    """Whether ``event_date`` is one of ``days``, as ranges that a scan can use."""
+    return _dates_touched(_merge_spans((utc(day), utc(day + DAY)) for day in days))
 
 
 def between_dates(log: DataFrame, first: Moment, last: Moment) -> DataFrame:
@@ -151,6 +156,14 @@ def same_slot(log: DataFrame, start: Moment, days: int, slot: timedelta = SLOT)
     return within(log, [(begin, begin + slot) for begin in starts])
 
 
+def _dates_touched(spans: list[tuple[datetime, datetime]]) -> Column:
+    ranges = (
+        f"event_date BETWEEN DATE '{start.date()}' AND DATE '{(end - timedelta.resolution).date()}'"
+        for start, end in spans
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def _merge_spans(spans: Iterable[tuple[datetime, datetime]]) -> list[tuple[datetime, datetime]]:
     merged: list[tuple[datetime, datetime]] = []
     for start, end in sorted(span for span in spans if span[0] < span[1]):

@@ -1,4 +1,8 @@
-"""Which of a week's feed users will be gone the week after: logistic regression on their habits."""
+"""Which of a week's feed users will be gone the week after: logistic regression on their habits.
+
+A user's active days are the bits of one number, with the latest day lowest. That makes a single
+aggregation by user enough for the features and labels of every week.
+"""
 
 from __future__ import annotations
 
@@ -9,29 +13,34 @@ from pyspark.sql import functions as F
 
 from feedgauge.experiments.significance import mann_whitney_test
 from feedgauge.functions.measures import IS_FEED, IS_MESSAGE
-from feedgauge.functions.periods import DAY, EPOCH, WEEK, Moment, period_number, utc, utc_date, within
+from feedgauge.functions.periods import DAY, WEEK, Moment, day_of, utc_date, within
 from feedgauge.operators.events import service_events
 from feedgauge.runtime import materialize
 
-# The model learns from this many weeks before the one it scores.
-TRAINING_WEEKS = 4
-# A week's features look back over this many weeks before it.
-LOOKBACK_WEEKS = 4
+# The model learns from this many weeks before the one it scores, and a week's features look back
+# over this many weeks before it. With the scored week they fill the 63 bits of a number.
+_TRAINING_WEEKS = 4
+_LOOKBACK_WEEKS = 4
+
+_ONE_WEEK = 2**7 - 1
+_ALL_VISIBLE = 2 ** (7 * (1 + _LOOKBACK_WEEKS)) - 1
 
-# Features of a user's week. Days are bits of a number, with the week's last day lowest.
 _FEATURES = {
-    "active_days": "bit_count(feed_days & 127)",
-    "log_active_days": "ln(bit_count(feed_days & 127))",
+    "active_days": f"bit_count(feed_days & {_ONE_WEEK})",
+    "log_active_days": f"ln(bit_count(feed_days & {_ONE_WEEK}))",
     "days_since_visit": "bit_count((feed_days & -feed_days) - 1)",
     "log_actions": "ln(actions)",
-    "log_days_week_before": "log1p(bit_count(shiftright(feed_days, 7) & 127))",
-    "log_days_earlier": "log1p(bit_count(shiftright(feed_days, 14)))",
-    "is_new": "int(shiftright(feed_days, 7) = 0)",
-    "log_message_days": "log1p(bit_count(message_days & 127))",
-    "log_message_days_earlier": "log1p(bit_count(shiftright(message_days, 7)))",
+    "log_days_week_before": f"log1p(bit_count((feed_days >> 7) & {_ONE_WEEK}))",
+    "log_days_earlier": "log1p(bit_count(feed_days >> 14))",
+    "is_new": "int((feed_days >> 7) = 0)",
+    "log_message_days": f"log1p(bit_count(message_days & {_ONE_WEEK}))",
+    "log_message_days_earlier": "log1p(bit_count(message_days >> 7))",
     "from_ads": "int(from_ads)",
 }
 
+# The weight of the penalty on coefficients, in examples. It fades as the data grows.
+_PRIOR_EXAMPLES = 10
+
 
 def predict_churn(feed: DataFrame, messages: DataFrame, week_start: Moment) -> DataFrame:
     """Each feed user of the seven days from ``week_start``, with ``p_gone`` and what happened.
@@ -39,70 +48,75 @@ def predict_churn(feed: DataFrame, messages: DataFrame, week_start: Moment) -> D
     The model sees nothing after that week: it learns from earlier weeks, each labelled by the
     week that followed it. Later rows only fill in ``gone``.
     """
-    examples = materialize(_examples(feed, messages, week_start))
-    training, scored = examples.where("weeks_back > 0"), examples.where("weeks_back = 0")
-    size, gone = training.selectExpr("count(*)", "count_if(gone)").first()
-    if 0 < gone < size:
-        vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
-        learner = GeneralizedLinearRegression(family="binomial", regParam=10 / size, tol=1e-4)
-        model = learner.fit(vectors.selectExpr("features", "double(gone) AS label"))
-        terms = (f"{weight}D * {name}" for weight, name in zip(model.coefficients, _FEATURES))
-        probability = f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
-    else:
-        probability = f"{(gone + 1) / (size + 2)}D"
-    return scored.selectExpr("user_id", "active_days", "gone", f"round({probability}, 9) AS p_gone")
+    examples = materialize(_examples(_user_histories(feed, messages, week_start)))
+    probability = _fit(examples.where("weeks_back > 0"))
+    return examples.where("weeks_back = 0").selectExpr(
+        "user_id", "active_days", "gone", f"round({probability}, 9) AS p_gone"
+    )
 
 
 def churn_quality(predictions: DataFrame) -> DataFrame:
     """The model beside two naive predictors, by area under the ROC curve and mean squared error."""
     scores = predictions.selectExpr(
-        "gone",
-        "stack(3, 'model', p_gone, 'fewest_active_days', double(-active_days), 'constant', 0D)"
-        " AS (predictor, value)",
-    )
+        "gone", "p_gone AS model", "double(-active_days) AS fewest_active_days", "0D AS constant"
+    ).unpivot("gone", None, "predictor", "value")
     ranking = mann_whitney_test(scores, ["predictor"], "gone").selectExpr(
-        "predictor", "n_a AS gone_users", "n_b AS staying_users", "try_divide(u_a, u_a + u_b) AS auc"
+        "predictor",
+        "n_a AS gone_users",
+        "n_b AS staying_users",
+        "try_divide(u_a, u_a + u_b) AS auc",
     )
     errors = predictions.selectExpr(
         "avg(pow(p_gone - int(gone), 2)) AS model", "var_pop(int(gone)) AS constant"
-    ).unpivot([], ["model", "constant"], "predictor", "mean_squared_error")
-    return ranking.join(F.broadcast(errors), "predictor", "left")
+    ).unpivot([], None, "predictor", "mean_squared_error")
+    return ranking.join(errors, "predictor", "left")
 
 
-def _examples(feed: DataFrame, messages: DataFrame, week_start: Moment) -> DataFrame:
-    """One row per user and week with feed rows; ``weeks_back`` is 0 for the week to score."""
-    cutoff = utc(utc_date(week_start)) + WEEK
-    span = [(cutoff - (1 + TRAINING_WEEKS + LOOKBACK_WEEKS) * WEEK, cutoff + WEEK)]
-    days_back = (cutoff - EPOCH).days - 1 - period_number("time", DAY)
+def _fit(training: DataFrame) -> str:
+    """SQL for the probability of leaving. Without examples of both outcomes it is a constant."""
+    size, gone = training.selectExpr("count(*)", "count_if(gone)").first()
+    if gone in (0, size):
+        return f"{(gone + 1) / (size + 2)}D"
+    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    labelled = assembler.transform(training).selectExpr("features", "double(gone) AS label")
+    penalty = _PRIOR_EXAMPLES / size
+    model = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4).fit(labelled)
+    terms = (f"{weight}D * {name}" for weight, name in zip(model.coefficients, _FEATURES))
+    return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
+
+
+def _user_histories(feed: DataFrame, messages: DataFrame, week_start: Moment) -> DataFrame:
+    """One row per user. Only ``came_back`` depends on rows after the scored week."""
+    cutoff = utc_date(week_start) + WEEK
+    span = [(cutoff - (1 + _TRAINING_WEEKS + _LOOKBACK_WEEKS) * WEEK, cutoff + WEEK)]
     events = service_events(within(feed, span), within(messages, span))
+    events = events.withColumn("days_back", F.datediff(F.lit(cutoff - DAY), day_of()))
     known = "days_back >= 0"
-    weeks = range(TRAINING_WEEKS + 1)
-    weekly_actions = ", ".join(f"count_if({IS_FEED} AND floor(days_back / 7) = {week})" for week in weeks)
-    users = (
-        events.withColumn("days_back", days_back.cast("int"))
-        .groupBy("user_id")
-        .agg(
-            F.expr(f"bit_or(if({known} AND {IS_FEED}, shiftleft(1L, days_back), 0)) AS feed_days"),
-            F.expr(f"bit_or(if({known} AND {IS_MESSAGE}, shiftleft(1L, days_back), 0)) AS message_days"),
-            F.expr(f"bool_or({known} AND source <=> 'ads') AS from_ads"),
-            F.expr(f"bool_or(NOT {known} AND {IS_FEED}) AS came_back"),
-            F.expr(f"array({weekly_actions}) AS weekly_actions"),
-        )
+    weekly_actions = ", ".join(
+        f"count_if({IS_FEED} AND floor(days_back / 7) = {weeks_back})"
+        for weeks_back in range(_TRAINING_WEEKS + 1)
     )
-    visible = 2 ** (7 * (1 + LOOKBACK_WEEKS)) - 1
-    user_weeks = (
-        users.selectExpr("*", "posexplode(weekly_actions) AS (weeks_back, actions)")
-        .where("actions > 0")
-        .selectExpr(
-            "user_id",
-            "weeks_back",
-            "actions",
-            "from_ads",
-            "if(weeks_back = 0, NOT came_back, (shiftright(feed_days, 7 * weeks_back - 7) & 127) = 0)"
-            " AS gone",
-            f"shiftright(feed_days, 7 * weeks_back) & {visible} AS feed_days",
-            f"shiftright(message_days, 7 * weeks_back) & {visible} AS message_days",
-        )
+    return events.groupBy("user_id").agg(
+        F.expr(f"bit_or(if({known} AND {IS_FEED}, 1L << days_back, 0)) AS feed_days"),
+        F.expr(f"bit_or(if({known} AND {IS_MESSAGE}, 1L << days_back, 0)) AS message_days"),
+        F.expr(f"bool_or({known} AND source <=> 'ads') AS from_ads"),
+        F.expr(f"array({weekly_actions}) AS weekly_actions"),
+        F.expr(f"bool_or(NOT {known} AND {IS_FEED}) AS came_back"),
     )
+
+
+def _examples(histories: DataFrame) -> DataFrame:
+    """One row per user and week with feed rows; ``weeks_back`` is 0 for the week to score."""
+    absent_next_week = f"((feed_days >> 7 * (weeks_back - 1)) & {_ONE_WEEK}) = 0"
+    as_of_each_week = {
+        "gone": F.expr(f"if(weeks_back = 0, NOT came_back, {absent_next_week})"),
+        "feed_days": F.expr(f"(feed_days >> 7 * weeks_back) & {_ALL_VISIBLE}"),
+        "message_days": F.expr(f"(message_days >> 7 * weeks_back) & {_ALL_VISIBLE}"),
+    }
     features = (f"{sql} AS {name}" for name, sql in _FEATURES.items())
-    return user_weeks.selectExpr("user_id", "weeks_back", "gone", *features)
+    return (
+        histories.selectExpr("*", "posexplode(weekly_actions) AS (weeks_back, actions)")
+        .where("actions > 0")
+        .withColumns(as_of_each_week)
+        .selectExpr("user_id", "weeks_back", "gone", *features)
+    )

@@ -17,13 +17,12 @@ from feedgauge.runtime import materialize
 # Probabilities are kept this far from 0 and 1, so that their logarithms are finite.
 _MARGIN = 1e-12
 
-# Cells per doubling of a count in the summary used to find a start. Counts are 64-bit, so it has
-# at most (64 * 8)^2 cells, and in practice a few thousand.
-_CELLS_PER_DOUBLING = 8
+# The grid on which starts compete. Views are below 2^63, so it has at most 127 x 51 cells.
+_GRID = ("floor(log2(views) * 2)", "floor(likes / views * 50)")
 
 
 class Mixture(NamedTuple):
-    """A share ``high_share`` of users likes a view with ``high_rate``, the rest with ``low_rate``."""
+    """Each camp's probability of liking a view, and the high camp's share of the users."""
 
     low_rate: float
     high_rate: float
@@ -45,21 +44,22 @@ def split_into_camps(units: DataFrame, tolerance: float = 1e-6, max_passes: int
         reached = likelihood
     return _with_posterior(users, mixture).selectExpr(
         *users.columns,
-        *(f"{value!r}D AS {name}" for name, value in mixture._asdict().items()),
+        *(f"{value}D AS {name}" for name, value in mixture._asdict().items()),
         "p_high",
         "if(p_high > 0.5, 'high', 'low') AS camp",
     )
 
 
 def _with_posterior(users: DataFrame, mixture: Mixture) -> DataFrame:
-    def joint(share: float, rate: float) -> str:
-        return f"{math.log(share)}D + likes * {math.log(rate)}D + (views - likes) * {math.log1p(-rate)}D"
+    def log_joint(share: float, rate: float) -> str:
+        return f"ln({share}D) + likes * ln({rate}D) + (views - likes) * log1p(-{rate}D)"
 
-    return users.selectExpr(
+    joint = users.selectExpr(
         "*",
-        f"{joint(1 - mixture.high_share, mixture.low_rate)} AS low",
-        f"{joint(mixture.high_share, mixture.high_rate)} AS high",
-    ).selectExpr(
+        f"{log_joint(1 - mixture.high_share, mixture.low_rate)} AS low",
+        f"{log_joint(mixture.high_share, mixture.high_rate)} AS high",
+    )
+    return joint.selectExpr(
         "*",
         "1 / (1 + exp(low - high)) AS p_high",
         "greatest(low, high) + log1p(exp(-abs(low - high))) AS likelihood",
@@ -68,46 +68,50 @@ def _with_posterior(users: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _improve(users: DataFrame, mixture: Mixture) -> tuple[Mixture, float]:
     """One EM pass: a better mixture, and the mean log-likelihood of the given one."""
-    *better, likelihood = (
-        _with_posterior(users, mixture)
-        .selectExpr(
-            "try_divide(sum((1 - p_high) * likes), sum((1 - p_high) * views))",
-            "try_divide(sum(p_high * likes), sum(p_high * views))",
-            "avg(p_high)",
-            "coalesce(avg(likelihood), 0)",
-        )
-        .first()
+    sums = _with_posterior(users, mixture).selectExpr(
+        "try_divide(sum((1 - p_high) * likes), sum((1 - p_high) * views)) AS low_rate",
+        "try_divide(sum(p_high * likes), sum(p_high * views)) AS high_rate",
+        "avg(p_high) AS high_share",
+        "coalesce(avg(likelihood), 0) AS likelihood",
     )
+    *better, likelihood = sums.first()
     return _ordered(old if new is None else new for old, new in zip(mixture, better)), likelihood
 
 
 def _best_start(users: DataFrame) -> Mixture:
-    cell = [F.expr(f"floor(log2(1 + {count}) * {_CELLS_PER_DOUBLING})") for count in ("likes", "views - likes")]
-    cells = users.groupBy(*cell).agg(F.count("*"), F.avg("likes"), F.avg("views")).collect()
+    grid = users.groupBy(*map(F.expr, _GRID)).agg(F.count("*"), F.avg("likes"), F.avg("views"))
+    cells = sorted(grid.collect())
     if not cells:
         return Mixture(0.5, 0.5, 0.5)
-    weights, likes, views = np.array(sorted(cells), dtype=float)[:, 2:].T
-    weights /= weights.sum()
-    # An account with very many views can be a camp by itself, so its rate is a candidate too.
+    sizes, likes, views = np.array(cells, dtype=float)[:, len(_GRID) :].T
     rates = (likes + 0.5) / (views + 1)
-    candidates = np.unique([*np.quantile(rates, [0, 0.2, 0.5, 0.8, 1]), *rates[np.argsort(views)[-3:]]])
-    starts = np.array([(*pair, 0.5) for pair in combinations_with_replacement(candidates, 2)])
+    typical = np.quantile(rates, [0, 0.2, 0.5, 0.8, 1])
+    # An account with very many views can be a camp by itself, so its rate is a candidate too.
+    heaviest = rates[np.argsort(views)[-3:]]
+    pairs = combinations_with_replacement(np.unique([*typical, *heaviest]), 2)
+    starts = np.array([(low, high, 0.5) for low, high in pairs])
+    return _ordered(_best_of_runs(starts, sizes / sizes.sum(), likes, views))
+
+
+def _best_of_runs(
+    starts: np.ndarray, weights: np.ndarray, likes: np.ndarray, views: np.ndarray
+) -> list[float]:
+    """Run EM over weighted cells from all starts at once; arrays are indexed by start and cell."""
     low, high, share = starts.T[:, :, None]
     reached = -np.inf
     for _ in range(500):
         low, high, share = np.clip([low, high, share], _MARGIN, 1 - _MARGIN)
         in_low = np.log1p(-share) + likes * np.log(low) + (views - likes) * np.log1p(-low)
         in_high = np.log(share) + likes * np.log(high) + (views - likes) * np.log1p(-high)
-        either = np.logaddexp(in_low, in_high)
-        likelihoods = either @ weights
+        in_either = np.logaddexp(in_low, in_high)
+        likelihoods = in_either @ weights
         if np.max(likelihoods - reached) < 1e-7:
             break
         reached = likelihoods
-        members = np.exp([in_low - either, in_high - either]) * weights + np.finfo(float).tiny
+        members = np.exp([in_low, in_high] - in_either) * weights + np.finfo(float).tiny
         low, high = ((members @ likes) / (members @ views))[:, :, None]
         share = members[1].sum(axis=1, keepdims=True)
-    best = np.argmax(likelihoods)
-    return _ordered(values[best, 0] for values in (low, high, share))
+    return [parameter[np.argmax(likelihoods), 0] for parameter in (low, high, share)]
 
 
 def _ordered(values: Iterable[float]) -> Mixture:

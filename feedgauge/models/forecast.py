@@ -7,17 +7,21 @@ are medians, so one outage or campaign does not move them.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.measures import IS_VIEW, count_rows, totals
+from feedgauge.frames import stack
+from feedgauge.functions.measures import IS_VIEW, count_rows, count_views, ratio
 from feedgauge.functions.periods import (
     DAY,
-    EPOCH,
     SLOT,
     Moment,
-    period_number,
+    day_of,
+    second_of_day,
     seconds,
+    slot_of,
     utc,
     utc_date,
     within,
@@ -25,15 +29,13 @@ from feedgauge.functions.periods import (
 from feedgauge.operators.slots import HISTORY_DAYS
 from feedgauge.runtime import materialize
 
-_SLOTS_PER_DAY = DAY // SLOT
-
 # How many past days inform the weekly and daily rhythm, the growth, and the level.
 _RHYTHM_DAYS = 56
 _GROWTH_DAYS = 28
 _LEVEL_DAYS = 14
 
 # A slot's share of the day is smoothed over this many neighbours on each side.
-_SMOOTHING_SLOTS = 3
+_NEIGHBOURS = 3
 
 # Growth is damped because it rarely lasts, and a launch must not be extrapolated.
 _GROWTH_DAMPING = 0.8
@@ -44,24 +46,12 @@ def forecast_slot_views(feed: DataFrame, first_day: Moment, days: int = 7) -> Da
 
     The baseline is the slot's mean over the 14 days before. Both use only earlier rows.
     """
-    origin = utc(utc_date(first_day))
-    first_slot = (origin - EPOCH) // SLOT
-    views = within(feed, [(origin - _RHYTHM_DAYS * DAY, origin + days * DAY)]).where(IS_VIEW)
-    counts = views.select((period_number("time", SLOT) - first_slot).alias("slot"), F.lit(1).alias("views"))
-    calendar = feed.sparkSession.range(-_RHYTHM_DAYS * _SLOTS_PER_DAY, days * _SLOTS_PER_DAY, 1, 1)
-    # From here on the arguments, not the log, fix the number of rows.
-    slots = materialize(
-        counts.unionByName(calendar.selectExpr("id AS slot", "0 AS views"))
-        .groupBy("slot")
-        .agg(*totals("views"))
-        .selectExpr("*", f"floor(slot / {_SLOTS_PER_DAY}) AS day", f"pmod(slot, {_SLOTS_PER_DAY}) AS clock")
-    )
-    ahead = slots.join(F.broadcast(_day_totals(slots)), "day").join(F.broadcast(_day_shape(slots)), "clock")
-    return ahead.selectExpr(
-        f"timestamp_seconds((slot + {first_slot}) * {seconds(SLOT)}) AS slot_start",
-        "views",
-        "baseline",
-        "coalesce(expected_total * share, 0) AS forecast",
+    slots = materialize(_views_per_slot(feed, utc_date(first_day), days))
+    return (
+        slots.join(_day_totals(slots), "day")
+        .join(_day_shape(slots), "clock")
+        .withColumn("forecast", F.expr("coalesce(expected_total * share, 0)"))
+        .select("slot_start", "views", "baseline", "forecast")
     )
 
 
@@ -76,34 +66,50 @@ def forecast_errors(slots: DataFrame) -> DataFrame:
     )
 
 
+def _views_per_slot(feed: DataFrame, first_day: date, days: int) -> DataFrame:
+    """Every past and coming slot, empty ones too. The arguments, not the log, fix their number.
+
+    ``day`` counts from 0 at ``first_day``, and ``clock`` is the slot's second of the day.
+    """
+    start, end = utc(first_day - _RHYTHM_DAYS * DAY), utc(first_day + days * DAY)
+    views = within(feed, [(start, end)]).where(IS_VIEW).select(slot_of(), "action")
+    ticks = feed.sparkSession.range(int(start.timestamp()), int(end.timestamp()), seconds(SLOT), 1)
+    calendar = ticks.selectExpr("timestamp_seconds(id) AS slot_start")
+    slots = stack([views, calendar]).groupBy("slot_start").agg(count_views())
+    return slots.select(
+        "*",
+        F.datediff(day_of("slot_start"), F.lit(first_day)).alias("day"),
+        second_of_day("slot_start").alias("clock"),
+    )
+
+
 def _day_totals(slots: DataFrame) -> DataFrame:
+    """The ``expected_total`` of each coming day. Effects add up on the logarithm, ``size``."""
     days = slots.groupBy("day").agg(F.expr("if(day < 0, ln(sum(views)), NULL) AS size"))
-    return (
-        days.selectExpr(
-            "*",
-            "size - lag(size, 7) OVER (ORDER BY day) AS weekly_change",
-            "size - median(size) OVER (PARTITION BY floor(day / 7)) AS above_week",
-        )
-        .selectExpr(
-            "*",
-            f"coalesce(median(if(day >= -{_GROWTH_DAYS}, weekly_change, NULL)) OVER (), 0)"
-            f" * {_GROWTH_DAMPING} * floor(day / 7)"
-            " + coalesce(median(above_week) OVER (PARTITION BY pmod(day, 7)), 0) AS explained",
-        )
-        .selectExpr(
-            "day",
-            f"exp(median(if(day >= -{_LEVEL_DAYS}, size - explained, NULL)) OVER () + explained)"
-            " AS expected_total",
-        )
-        .where("day >= 0")
+    compared = days.selectExpr(
+        "*",
+        "size - lag(size, 7) OVER (ORDER BY day) AS weekly_change",
+        "size - median(size) OVER (PARTITION BY floor(day / 7)) AS above_week",
+    )
+    growth = f"coalesce(median(if(day >= -{_GROWTH_DAYS}, weekly_change, NULL)) OVER (), 0)"
+    weekday = "coalesce(median(above_week) OVER (PARTITION BY pmod(day, 7)), 0)"
+    modelled = compared.selectExpr(
+        "*", f"{growth} * {_GROWTH_DAMPING} * floor(day / 7) + {weekday} AS explained"
     )
+    level = f"median(if(day >= -{_LEVEL_DAYS}, size - explained, NULL)) OVER ()"
+    expected = modelled.selectExpr("day", f"exp({level} + explained) AS expected_total")
+    return expected.where("day >= 0")
 
 
 def _day_shape(slots: DataFrame) -> DataFrame:
-    reach = _SMOOTHING_SLOTS
-    neighbours = slots.where("day < 0").selectExpr("*", f"explode(sequence(-{reach}, {reach})) AS step")
-    clocks = neighbours.groupBy(F.expr(f"pmod(clock + step, {_SLOTS_PER_DAY}) AS clock")).agg(
-        F.expr(f"sum(views * ({reach + 1} - abs(step))) AS smoothed"),
-        F.expr(f"sum(if(step = 0 AND day >= -{HISTORY_DAYS}, views, 0)) / {HISTORY_DAYS} AS baseline"),
+    """Each time of day's ``share`` of a day's views, and its ``baseline``."""
+    neighbours = (
+        slots.where("day < 0")
+        .withColumn("step", F.expr(f"explode(sequence(-{_NEIGHBOURS}, {_NEIGHBOURS}))"))
+        .withColumn("clock", F.expr(f"pmod(clock + step * {seconds(SLOT)}, {seconds(DAY)})"))
+    )
+    clocks = neighbours.groupBy("clock").agg(
+        F.expr(f"sum(views * ({_NEIGHBOURS + 1} - abs(step))) AS smoothed"),
+        F.expr(f"avg(views) FILTER (WHERE step = 0 AND day >= -{HISTORY_DAYS}) AS baseline"),
     )
-    return clocks.selectExpr("clock", "baseline", "try_divide(smoothed, sum(smoothed) OVER ()) AS share")
+    return clocks.select("clock", "baseline", ratio("smoothed", "sum(smoothed) OVER ()", "share"))

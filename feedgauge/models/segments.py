@@ -5,108 +5,125 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedgauge.functions.measures import count_likes, count_messages, count_rows, count_views, totals
+from feedgauge.functions import measures
 from feedgauge.functions.periods import day_of
 from feedgauge.runtime import materialize
 
 FIGURES = ("active_days", "views", "likes", "messages")
 _AXES = tuple(f"{name}_score" for name in FIGURES)
+_CELL = tuple(f"{name}_cell" for name in FIGURES)
 
-# Steps along each axis of the grid on which starts compete, which has at most 25^4 cells.
-_GRID_STEPS = 24
+# Steps along each axis of the grid on which starts compete, which has at most 17^4 cells.
+_GRID_STEPS = 16
 _STARTS = 20
 
+# Refining ends when a pass lowers the cost by less than this share, or after this many passes.
+_TOLERANCE = 2e-3
+_MAX_PASSES = 50
 
-def behaviour_segments(
-    events: DataFrame, segments: int = 5, seed: int = 0, tolerance: float = 2e-3, max_passes: int = 50
-) -> DataFrame:
+Centres = list[list[float]]
+
+
+def behaviour_segments(events: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each user's figures and ``segment``, numbered from the least active to the most.
 
     Users are points whose coordinates are their figures' standardized logarithms. A single run
-    of k-means can end far from the optimum, so many starts compete on a grid summary. The winner
-    is refined over all users until a pass lowers the cost by less than the share ``tolerance``.
+    of k-means can end far from the optimum, and Spark's own takes no starting centres. So many
+    starts compete on a grid summary, and the winner is refined over all users.
     """
     users = materialize(
         events.groupBy("user_id", day_of())
-        .agg(count_views(), count_likes(), count_messages())
+        .agg(measures.count_views(), measures.count_likes(), measures.count_messages())
         .groupBy("user_id")
-        .agg(count_rows("active_days"), *totals(*FIGURES[1:]))
+        .agg(measures.count_rows("active_days"), *measures.totals("views", "likes", "messages"))
     )
     points = _standardized(users)
-    centres = _best_start(points, segments, np.random.default_rng(seed))
-    cost_before = math.inf
-    for _ in range(max_passes):
-        clusters = _clusters(points, centres)
-        cost = sum(cluster.cost for cluster in clusters)
-        moved = [cluster.centre for cluster in clusters]
-        divisible = [cluster for cluster in clusters if cluster.divisible]
-        if len(clusters) < segments and divisible:
-            moved.append(max(cluster.furthest for cluster in divisible).point)
-        elif cost >= cost_before * (1 - tolerance) or not divisible:
-            break
-        centres, cost_before = moved, cost
-    return _assigned(points, centres).select(*users.columns, "segment")
+    start = _best_start(points, segments, np.random.default_rng(seed))
+    return _assigned(points, _refined(points, start, segments)).select(*users.columns, "segment")
 
 
 def segment_summary(users: DataFrame) -> DataFrame:
     """Each of ``behaviour_segments`` with its size and mean figures."""
-    return users.groupBy("segment").agg(
-        count_rows("users"), *(F.avg(name).alias(f"mean_{name}") for name in FIGURES)
-    )
+    means = (F.avg(name).alias(f"mean_{name}") for name in FIGURES)
+    return users.groupBy("segment").agg(measures.count_rows("users"), *means)
 
 
 def _standardized(users: DataFrame) -> DataFrame:
-    spreads = users.selectExpr(
-        *(
-            f"array({', '.join(f'coalesce({stat}(log1p({name})), 0)' for stat in ('avg', 'stddev_pop', 'min', 'max'))})"
-            for name in FIGURES
-        )
-    ).first()
+    """Add each user's coordinates, and the grid cell that they fall in."""
+    statistics = (F.avg, F.stddev_pop, F.min, F.max)
+    summaries = (F.array(*(of(F.log1p(name)) for of in statistics)) for name in FIGURES)
     columns = []
-    for name, axis, (mean, sd, low, high) in zip(FIGURES, _AXES, spreads):
-        scale, steps = (1 / sd, _GRID_STEPS / (high - low)) if low < high else (0.0, 0.0)
-        columns.append(f"(log1p({name}) - {mean}D) * {scale}D AS {axis}")
-        columns.append(f"floor((log1p({name}) - {low}D) * {steps}D) AS {name}_cell")
+    for name, axis, cell, summary in zip(FIGURES, _AXES, _CELL, users.agg(*summaries).first()):
+        mean, sd, low, high = summary
+        if low == high:
+            columns += [f"0D AS {axis}", f"0L AS {cell}"]
+        else:
+            columns += [
+                f"(log1p({name}) - {mean}D) / {sd}D AS {axis}",
+                f"floor((log1p({name}) - {low}D) / {high - low}D * {_GRID_STEPS}) AS {cell}",
+            ]
     return users.selectExpr("*", *columns)
 
 
-def _assigned(points: DataFrame, centres: list[list[float]]) -> DataFrame:
-    distances = [
+def _assigned(points: DataFrame, centres: Centres) -> DataFrame:
+    """Add the nearest centre's number as ``segment``, and the squared ``distance`` to it."""
+    distances = ", ".join(
         " + ".join(f"({axis} - {at}D) * ({axis} - {at}D)" for axis, at in zip(_AXES, centre))
         for centre in sorted(centres, key=sum)
-    ]
-    return points.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
+    )
+    return points.selectExpr("*", f"array({distances}) AS distances").selectExpr(
         "*",
         "array_min(distances) AS distance",
         "int(array_position(distances, array_min(distances))) - 1 AS segment",
     )
 
 
-def _clusters(points: DataFrame, centres: list[list[float]]) -> list:
+def _refined(points: DataFrame, centres: Centres, segments: int) -> Centres:
+    """Lloyd's algorithm. A missing segment is started at the point furthest from its centre."""
+    cost_before = math.inf
+    for _ in range(_MAX_PASSES):
+        clusters = _clusters(points, centres)
+        cost = sum(cluster.cost for cluster in clusters)
+        moved = [cluster.centre for cluster in clusters]
+        divisible = [cluster for cluster in clusters if cluster.divisible]
+        if len(clusters) < segments and divisible:
+            moved.append(max(cluster.furthest for cluster in divisible).point)
+        elif cost >= cost_before * (1 - _TOLERANCE) or not divisible:
+            break
+        centres, cost_before = moved, cost
+    return centres
+
+
+def _clusters(points: DataFrame, centres: Centres) -> list[Row]:
     """One pass over all users, giving one summary per segment that has any."""
-    clusters = _assigned(points, centres).groupBy("segment").agg(
-        F.expr(f"array({', '.join(f'avg({axis})' for axis in _AXES)}) AS centre"),
-        F.expr("sum(distance) AS cost"),
-        F.expr(f"{' OR '.join(f'min({axis}) < max({axis})' for axis in _AXES)} AS divisible"),
-        F.expr(f"max(struct(distance, array({', '.join(_AXES)}) AS point)) AS furthest"),
+    varies = " OR ".join(f"min({axis}) < max({axis})" for axis in _AXES)
+    clusters = (
+        _assigned(points, centres)
+        .groupBy("segment")
+        .agg(
+            F.array(*map(F.avg, _AXES)).alias("centre"),
+            F.sum("distance").alias("cost"),
+            F.expr(varies).alias("divisible"),
+            F.max(F.struct("distance", F.array(*_AXES).alias("point"))).alias("furthest"),
+        )
     )
     return sorted(clusters.collect())
 
 
-def _best_start(points: DataFrame, segments: int, random: np.random.Generator) -> list[list[float]]:
-    grid = points.groupBy(*(f"{name}_cell" for name in FIGURES))
-    cells = sorted(grid.agg(F.count("*"), *map(F.avg, _AXES)).collect())
+def _best_start(points: DataFrame, segments: int, random: np.random.Generator) -> Centres:
+    cells = sorted(points.groupBy(*_CELL).agg(F.count("*"), *map(F.avg, _AXES)).collect())
     if not cells:
         return [[0.0] * len(_AXES)]
-    summary = np.array(cells, dtype=float)[:, len(FIGURES) :]
+    summary = np.array(cells, dtype=float)[:, len(_CELL) :]
     weights, places = summary[:, 0], summary[:, 1:]
     if len(places) <= segments:
         return places.tolist()
     runs = (_weighted_k_means(places, weights, segments, random) for _ in range(_STARTS))
-    return min(runs, key=lambda run: run[0])[1].tolist()
+    _, centres = min(runs, key=lambda run: run[0])
+    return centres.tolist()
 
 
 def _weighted_k_means(

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.experiments.pairs import SIZES, VERDICT
 from feedgauge.experiments.significance import welch_test
 from feedgauge.experiments.units import Period, units_with_attributes
 from feedgauge.frames import dimension_values
-from feedgauge.functions.measures import IS_LIKE, IS_VIEW, totals
+from feedgauge.functions.measures import count_likes, count_views, ratio, totals
 from feedgauge.functions.periods import before, utc_date
 from feedgauge.operators.demographics import age_band
 from feedgauge.runtime import broadcast_if_small, materialize
@@ -25,9 +26,11 @@ _TRAITS = {
     "source": "source",
     "city": "city",
     "earlier_views": "floor(log1p(earlier_views))",
-    "earlier_ctr": "floor(10 * try_divide(earlier_likes, earlier_views))",
+    "earlier_ctr": "floor(10 * earlier_ctr)",
 }
 
+_FOLD_SEGMENT = ["fold", "dimension", "segment"]
+
 
 def predict_uplift(
     feed: DataFrame, control: int, treatment: int, period: Period, folds: int = 10
@@ -37,16 +40,14 @@ def predict_uplift(
     Users are hashed into folds and scored by a model of the other folds alone, so nobody's own
     outcome informs their prediction. A null trait is a segment like any other.
     """
-    units = materialize(_units_with_traits(feed, (control, treatment), period, folds))
+    units = _units_with_history(feed, (control, treatment), period)
+    units = materialize(units.withColumn("fold", F.expr(f"int(pmod(xxhash64(user_id), {folds}))")))
     unit = ["exp_group", "user_id", "ctr"]
+    traits = dimension_values(units, [*unit, "fold"], _TRAITS, "segment")
     # Segments are named by a hash, so that the table of effects is narrow whatever the texts are.
-    traits = dimension_values(units, [*unit, "fold"], _TRAITS, "segment").withColumn(
-        "segment", F.xxhash64("segment")
-    )
-    effects = materialize(_segment_effects(traits, treatment, folds))
-    scored = traits.join(
-        broadcast_if_small(effects, effects.count()), ["fold", "dimension", "segment"], "left"
-    )
+    traits = traits.withColumn("segment", F.xxhash64("segment"))
+    effects = materialize(_shrunk_effects(_sums_of_other_folds(traits, treatment, folds)))
+    scored = traits.join(broadcast_if_small(effects, effects.count()), _FOLD_SEGMENT, "left")
     return scored.groupBy(*unit).agg(
         F.expr("round(coalesce(max(overall), 0) + coalesce(sum(departure), 0), 9) AS uplift")
     )
@@ -54,75 +55,64 @@ def predict_uplift(
 
 def uplift_check(predictions: DataFrame, treatment: int) -> DataFrame:
     """The observed effect among users predicted ``high`` (above the mean) and ``low`` uplift."""
-    mean = predictions.agg(F.avg("uplift")).scalar()
-    halves = predictions.withColumn("predicted", F.when(F.col("uplift") > mean, "high").otherwise("low"))
-    return welch_test(halves, ["predicted"], "ctr", f"exp_group = {treatment}").selectExpr(
-        "predicted",
-        "n_b AS n_control",
-        "n_a AS n_treatment",
-        "mean_diff AS observed_effect",
-        "p_two_sided AS p_value",
-    )
+    is_high = F.col("uplift") > predictions.agg(F.avg("uplift")).scalar()
+    halves = predictions.withColumn("predicted", F.when(is_high, "high").otherwise("low"))
+    tests = welch_test(halves, ["predicted"], "ctr", f"exp_group = {treatment}")
+    return tests.selectExpr("predicted", *SIZES, "mean_diff AS observed_effect", *VERDICT)
 
 
-def _units_with_traits(feed: DataFrame, arms: tuple[int, int], period: Period, folds: int) -> DataFrame:
-    units = units_with_attributes(feed, period, arms)
+def _units_with_history(feed: DataFrame, arms: tuple[int, int], period: Period) -> DataFrame:
     earlier = (
         before(feed, utc_date(period[0]))
         .groupBy("user_id")
-        .agg(F.expr(f"count_if({IS_VIEW}) AS earlier_views"), F.expr(f"count_if({IS_LIKE}) AS earlier_likes"))
+        .agg(count_likes(), count_views())
+        .select("user_id", F.expr("views AS earlier_views"), ratio("likes", "views", "earlier_ctr"))
     )
     return (
-        units.where("views > 0")
+        units_with_attributes(feed, period, arms)
+        .where("ctr IS NOT NULL")
         .join(earlier, "user_id", "left")
-        .select(
-            "*",
-            age_band(F.lit("youngest"), F.lit("oldest")).alias("age_group"),
-            F.expr(f"int(pmod(xxhash64(user_id), {folds})) AS fold"),
-        )
+        .withColumn("age_group", age_band(F.lit("youngest"), F.lit("oldest")))
     )
 
 
-def _segment_effects(traits: DataFrame, treatment: int, folds: int) -> DataFrame:
-    """Per fold and segment, the ``overall`` effect and the shrunk ``departure``, from other folds."""
+def _sums_of_other_folds(traits: DataFrame, treatment: int, folds: int) -> DataFrame:
+    """Per fold and segment, sums over the treated (a) and control (b) units of all other folds."""
     treated = f"exp_group = {treatment}"
-    sums = {
-        "n_a": f"count_if({treated})",
-        "n_b": f"count_if(NOT {treated})",
-        "sum_a": f"sum(if({treated}, ctr, 0))",
-        "sum_b": f"sum(if({treated}, 0, ctr))",
-        "squares": "sum(ctr * ctr)",
-    }
-    others = (
-        traits.groupBy("fold", "dimension", "segment")
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in sums.items()))
-        .withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))"))
-        .groupBy("fold", "dimension", "segment")
-        .agg(*totals(*sums))
+    own = traits.groupBy(*_FOLD_SEGMENT).agg(
+        F.expr(f"count_if({treated}) AS n_a"),
+        F.expr(f"count_if(NOT {treated}) AS n_b"),
+        F.expr(f"sum(if({treated}, ctr, 0)) AS sum_a"),
+        F.expr(f"sum(if({treated}, 0, ctr)) AS sum_b"),
+        F.expr("sum(ctr * ctr) AS squares"),
     )
+    lent = own.withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {folds - 1}), fold))"))
+    return lent.groupBy(*_FOLD_SEGMENT).agg(*totals("n_a", "n_b", "sum_a", "sum_b", "squares"))
 
-    def across(sql: str) -> str:
-        return f"sum({sql}) OVER (PARTITION BY fold, dimension)"
-
-    def mean(total: str, size: str) -> str:
-        return f"try_divide({across(total)}, {across(size)})"
 
-    variance = f"{mean('squares', 'n_a + n_b')} - pow({mean('sum_a + sum_b', 'n_a + n_b')}, 2)"
-    measured = others.selectExpr(
-        "fold",
-        "dimension",
-        "segment",
-        f"{mean('sum_a', 'n_a')} - {mean('sum_b', 'n_b')} AS overall",
+def _shrunk_effects(sums: DataFrame) -> DataFrame:
+    """The ``overall`` effect, and as much of each segment's ``departure`` as looks real."""
+    mean = _pooled("sum_a + sum_b", "n_a + n_b")
+    variance = f"{_pooled('squares', 'n_a + n_b')} - pow({mean}, 2)"
+    measured = sums.selectExpr(
+        *_FOLD_SEGMENT,
+        f"{_pooled('sum_a', 'n_a')} - {_pooled('sum_b', 'n_b')} AS overall",
         "try_divide(sum_a, n_a) - try_divide(sum_b, n_b) AS effect",
         f"try_divide(n_a / (n_a + n_b) * n_b, greatest({variance}, 0)) AS weight",
     )
     # The variance of true effects between segments, by DerSimonian and Laird (1986).
-    surplus = f"{across('weight * pow(effect - overall, 2) - 1')} + 1"
-    scale = f"{across('weight')} - {mean('weight * weight', 'weight')}"
-    return measured.selectExpr("*", f"greatest(try_divide({surplus}, {scale}), 0) AS spread").selectExpr(
-        "fold",
-        "dimension",
-        "segment",
-        "overall",
-        "(effect - overall) * spread * weight / (spread * weight + 1) AS departure",
+    surplus = f"{_across_segments('weight * pow(effect - overall, 2) - 1')} + 1"
+    scale = f"{_across_segments('weight')} - {_pooled('weight * weight', 'weight')}"
+    weighed = measured.selectExpr(
+        "*", f"greatest(try_divide({surplus}, {scale}), 0) * weight AS signal_to_noise"
     )
+    departure = "(effect - overall) * signal_to_noise / (signal_to_noise + 1) AS departure"
+    return weighed.selectExpr(*_FOLD_SEGMENT, "overall", departure)
+
+
+def _across_segments(value: str) -> str:
+    return f"sum({value}) OVER (PARTITION BY fold, dimension)"
+
+
+def _pooled(total: str, size: str) -> str:
+    return f"try_divide({_across_segments(total)}, {_across_segments(size)})"

@@ -1,10 +1,7 @@
-"""Anomaly checks: each slot's value against the same slot on the preceding days.
+"""Anomaly checks on values with a history, which the ``histories`` module provides.
 
 A value is an alert if it lies strictly outside Tukey's fences, ``coef`` interquartile ranges
 beyond the quartiles of its history. With a constant history, any change alerts.
-
-A check takes two steps. One of the ``*_history`` functions puts a ``history`` array beside each
-value, with at most one entry per earlier day. Then ``score`` adds the fences and the status.
 """
 
 from __future__ import annotations
@@ -14,29 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.frames import literal_table, stack
+from feedgauge.frames import literal_table, stack, with_computed_once
 from feedgauge.functions.measures import IS_VIEW, count_rows, ratio
-from feedgauge.functions.periods import (
-    DAY,
-    SLOT,
-    Moment,
-    day_of,
-    minute_text,
-    period_number,
-    second_of_day,
-    seconds,
-    utc,
-)
+from feedgauge.functions.periods import DAY, SLOT, day_of, minute_text, period_number, seconds
+from feedgauge.operators import histories
 from feedgauge.operators.events import service_events
-from feedgauge.operators.slots import (
-    HISTORY_DAYS,
-    SERVICE_METRICS,
-    SLOT_KEY,
-    days_late,
-    monitored_values,
-    slot_versions,
-    user_slot_counts,
-)
+from feedgauge.operators.slots import SERVICE_METRICS, SLOT_KEY, user_slot_counts
 
 FENCE_COEFFICIENT = 1.5
 SERIES_KEY = ("service", "os", "metric")
@@ -45,34 +25,6 @@ SERIES_KEY = ("service", "os", "metric")
 _DECIMALS = 9
 
 
-def rolling_history(values: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
-    """Give every one of ``monitored_values`` its history, from complete data."""
-    return values.withColumn("history", _earlier_days(days, "slot_start", "value"))
-
-
-def slot_history(values: DataFrame, slot_start: Moment) -> DataFrame:
-    """One row per series for a single slot, from its values in that slot and on earlier days.
-
-    A series that has fallen silent keeps its row, with a null value.
-    """
-    checked = F.lit(utc(slot_start))
-    series = values.withColumn("is_checked", F.col("slot_start") == checked).groupBy(*SERIES_KEY)
-    return series.agg(
-        checked.alias("slot_start"),
-        F.expr("max(value) FILTER (WHERE is_checked) AS value"),
-        F.expr(
-            "sort_array(collect_list(struct(slot_start, value))"
-            " FILTER (WHERE NOT is_checked AND value IS NOT NULL)) AS history"
-        ),
-    )
-
-
-def live_history(versions: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
-    """Each value of ``slot_versions`` and its history as they stood when the slot ended."""
-    live = _version_history(versions, days).where("days_late = 0")
-    return live.selectExpr(*SLOT_KEY, "metric", "value", "live_history AS history")
-
-
 def score(values: DataFrame, coef: float = FENCE_COEFFICIENT) -> DataFrame:
     """Add ``history_n``, the fences, and ``no_data``, ``no_history``, ``alert`` or ``ok``."""
     fenced = _with_fences(_with_quartiles(values).withColumn("coef", F.lit(float(coef))))
@@ -87,10 +39,6 @@ def score(values: DataFrame, coef: float = FENCE_COEFFICIENT) -> DataFrame:
 
 def alert_messages(scored: DataFrame) -> DataFrame:
     """The alerts among scored values as outbox rows, with a text and the series to chart."""
-    series = F.transform(
-        F.expr("array_append(history, struct(slot_start, value))"),
-        lambda point: F.struct(_day_label(point["slot_start"]), point["value"].alias("value")),
-    )
     message = F.format_string(
         "Alert: %s %s on OS %s is %s in the slot from %s UTC, outside the usual %s to %s.",
         "service",
@@ -107,7 +55,7 @@ def alert_messages(scored: DataFrame) -> DataFrame:
         "value",
         "lower_fence",
         "upper_fence",
-        series.alias("series"),
+        _chart_series().alias("series"),
         message.alias("message"),
         day_of("slot_start"),
     )
@@ -137,7 +85,7 @@ def alert_episodes(scored: DataFrame) -> DataFrame:
 def coefficient_sweep(values: DataFrame, coefs: Sequence[float] = (1, 1.5, 2, 3)) -> DataFrame:
     """Per service, metric and coefficient, the alerts that values with a history would raise."""
     coefs = [float(coef) for coef in dict.fromkeys(coefs)]
-    usable = _with_quartiles(values.where("value IS NOT NULL AND array_size(history) > 0"))
+    usable = _with_quartiles(values).where("value IS NOT NULL AND history_n > 0")
     trials = _with_fences(usable.withColumn("coef", F.explode(F.lit(coefs))))
     key = {"service": "string", "metric": "string", "coef": "double"}
     every_key = [
@@ -158,94 +106,64 @@ def coefficient_sweep(values: DataFrame, coefs: Sequence[float] = (1, 1.5, 2, 3)
     return counts.select("*", ratio("low_alerts + high_alerts", "scored", "alert_rate"))
 
 
-def late_row_flips(
-    feed: DataFrame, coef: float = FENCE_COEFFICIENT, days: int = HISTORY_DAYS
-) -> DataFrame:
+def late_row_flips(feed: DataFrame, coef: float = FENCE_COEFFICIENT) -> DataFrame:
     """Slots whose views got one status when they were checked and another on complete data."""
     # Users play no part here, and with one stand-in for all the views combine before the shuffle.
     views = service_events(feed.where(IS_VIEW)).withColumn("user_id", F.lit(0))
-    versions = _version_history(slot_versions(user_slot_counts(views, days_late())), days)
-    on_time = "max(if(days_late = 0, value, NULL)) OVER (PARTITION BY os, slot_start)"
-    verdicts = (
-        versions.where("metric = 'views'")
-        .withColumn("live_value", F.expr(on_time))
+    versions = histories.slot_versions(user_slot_counts(views, histories.days_late()))
+    on_time = F.expr("max(if(days_late = 0, views, 0))").over(Window.partitionBy(*SLOT_KEY))
+    slots = (
+        histories.with_earlier_versions(versions.withColumn("live_views", on_time))
         .where("revised_after IS NULL")
         .selectExpr(
             "os",
             "slot_start",
-            "stack(2, 'live', live_value, live_history, 'final', value, final_history)"
-            " AS (basis, value, history)",
+            "live_views",
+            "views AS final_views",
+            f"{histories.KNOWN_AT_SLOT_END}.views AS live_history",
+            f"{histories.KNOWN_IN_THE_END}.views AS final_history",
         )
     )
-    slots = (
-        score(verdicts, coef)
-        .withColumn("views", F.expr("bigint(coalesce(value, 0))"))
-        .groupBy("os", "slot_start")
-        .agg(
-            *(
-                F.expr(f"max(if(basis = '{basis}', {name}, NULL)) AS {basis}_{name}")
-                for name in ("views", "status")
-                for basis in ("live", "final")
-            )
+    for basis in ("live", "final"):
+        values = slots.selectExpr(
+            "*", f"double(nullif({basis}_views, 0)) AS value", f"{basis}_history AS history"
         )
-    )
-    return slots.where("live_status != final_status")
-
-
-def _earlier_days(days: int, *fields: str) -> Column:
-    """The given fields of a series' non-null values in this slot on earlier days, oldest first."""
-    earlier = (
-        Window.partitionBy(*SERIES_KEY, second_of_day("slot_start"))
-        .orderBy(period_number("slot_start", DAY))
-        .rangeBetween(-days, -1)
-    )
-    return F.expr(f"collect_list(if(value IS NULL, NULL, struct({', '.join(fields)})))").over(earlier)
-
-
-def _version_history(versions: DataFrame, days: int) -> DataFrame:
-    """Values of slot versions, with the history known at the slot's end and the complete one."""
-    span = ("days_late", "revised_after")
-    values = monitored_values(versions, keep=span)
-    age = f"(unix_seconds(slot_start) - unix_seconds(past.slot_start)) DIV {seconds(DAY)}"
-    in_force = {
-        "live_history": f"past.days_late <= {age} AND (past.revised_after <= {age}) IS NOT TRUE",
-        "final_history": "past.revised_after IS NULL",
-    }
-    return values.withColumn("versions", _earlier_days(days, "slot_start", "value", *span)).selectExpr(
-        *values.columns,
-        *(
-            f"transform(filter(versions, past -> {rule}),"
-            f" past -> struct(past.slot_start AS slot_start, past.value AS value)) AS {name}"
-            for name, rule in in_force.items()
-        ),
-    )
+        slots = score(values, coef).selectExpr(*slots.columns, f"status AS {basis}_status")
+    return slots.where("live_status != final_status").drop("live_history", "final_history")
 
 
 def _with_quartiles(values: DataFrame) -> DataFrame:
-    ordered = values.selectExpr(
-        "*", "bigint(array_size(history)) AS history_n", "sort_array(history.value) AS ordered"
-    )
-    quartiles = []
-    for name, share in (("q1", 0.25), ("q3", 0.75)):
-        position = f"greatest(history_n - 1, 0) * {share}D"
+    def quantile(share: float) -> str:
+        position = f"(array_size(ordered) - 1) * {share}D"
         below, above = (f"get(ordered, int({side}({position})))" for side in ("floor", "ceil"))
-        quartiles.append(f"{below} + ({above} - {below}) * ({position} % 1) AS {name}")
-    return ordered.selectExpr("* EXCEPT (ordered)", *quartiles)
+        return f"{below} + ({above} - {below}) * ({position} % 1)"
 
-
-def _with_fences(quartiles: DataFrame) -> DataFrame:
-    return quartiles.withColumns(
-        {
-            "value": F.expr(f"round(value, {_DECIMALS})"),
-            "lower_fence": F.expr(f"round(q1 - coef * (q3 - q1), {_DECIMALS})"),
-            "upper_fence": F.expr(f"round(q3 + coef * (q3 - q1), {_DECIMALS})"),
-        }
+    return with_computed_once(values, {"ordered": "sort_array(array_compact(history))"}).selectExpr(
+        *values.columns,
+        "bigint(array_size(ordered)) AS history_n",
+        f"{quantile(0.25)} AS q1",
+        f"{quantile(0.75)} AS q3",
     )
 
 
-def _day_label(time: Column) -> Column:
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(time) / seconds(DAY)).cast("int"))
-    return F.date_format(day, "dd.MM").alias("label")
+def _with_fences(quartiles: DataFrame) -> DataFrame:
+    rounded = {
+        "value": f"round(value, {_DECIMALS})",
+        "lower_fence": f"round(q1 - coef * (q3 - q1), {_DECIMALS})",
+        "upper_fence": f"round(q3 + coef * (q3 - q1), {_DECIMALS})",
+    }
+    fenced = with_computed_once(quartiles, rounded)
+    return fenced.select(*quartiles.columns, "lower_fence", "upper_fence")
+
+
+def _chart_series() -> Column:
+    """The history and then the value itself, each labelled with its day and month."""
+    points = """arrays_zip(array_append(history_slots, slot_start), array_append(history, value))
+                ::array<struct<time: timestamp, value: double>>"""
+    day = f"date_from_unix_date(int(floor(unix_seconds(point.time) / {seconds(DAY)})))"
+    labelled = f"struct(date_format({day}, 'dd.MM') AS label, point.value AS value)"
+    known = f"filter({points}, point -> point.value IS NOT NULL)"
+    return F.expr(f"transform({known}, point -> {labelled})")
 
 
 def _number_text(name: str) -> Column:

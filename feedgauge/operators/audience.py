@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.frames import stack
@@ -65,42 +65,49 @@ def rolling_active_users(feed: DataFrame, messages: DataFrame) -> DataFrame:
     over. So a visit is +1 on its day and -1 on that later day, and the count is a running sum.
     No user day is copied into the 30 windows that it belongs to.
     """
-    longest = max(ACTIVE_USER_SPANS.values())
-    used = {FEED: "in_feed", MESSAGE: "sent", APP: "true"}
-    later = "PARTITION BY user_id ORDER BY event_date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    pauses = _services_used(feed, messages).selectExpr(
-        "event_date",
-        *(
-            f"if({flag}, least(datediff(min(if({flag}, event_date, NULL)) OVER ({later}),"
-            f" event_date), {longest}), NULL) AS {service}"
-            for service, flag in used.items()
-        ),
-    )
-    visits = (
-        pauses.unpivot("event_date", list(used), "service", "pause")
-        .where("pause IS NOT NULL")
-        .groupBy("service", "event_date", "pause")
-        .agg(count_rows("users"))
-    )
     steps = ", ".join(
         f"'{name}', event_date, users, '{name}', event_date + least(pause, {span}), -users"
         for name, span in ACTIVE_USER_SPANS.items()
     )
-    changes = visits.selectExpr(
+    changes = _visits_by_pause(_services_used(feed, messages)).selectExpr(
         "service", f"stack({2 * len(ACTIVE_USER_SPANS)}, {steps}) AS (span, event_date, change)"
     )
-    counts = changes.groupBy("service", "event_date").agg(
-        *(
-            F.expr(
-                f"sum(sum(if(span = '{name}', change, 0)))"
-                f" OVER (PARTITION BY service ORDER BY event_date) AS {name}"
-            )
-            for name in ACTIVE_USER_SPANS
-        )
+    net = [F.expr(f"sum(if(span = '{name}', change, 0)) AS {name}") for name in ACTIVE_USER_SPANS]
+    so_far = Window.partitionBy("service").orderBy("event_date")
+    counts = (
+        changes.groupBy("service", "event_date")
+        .agg(*net)
+        .withColumns({name: F.sum(name).over(so_far) for name in ACTIVE_USER_SPANS})
     )
     return counts.where("dau > 0").select("*", ratio("dau", "mau", "stickiness"))
 
 
+def _visits_by_pause(user_days: DataFrame) -> DataFrame:
+    """Per service and day, the ``users`` by the ``pause`` in days until their next visit.
+
+    Pauses longer than every span, endless ones too, count as the longest span.
+    """
+    later_days = (
+        Window.partitionBy("user_id")
+        .orderBy(F.desc("event_date"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+    def pause(used: Column) -> Column:
+        next_visit = F.min(F.when(used, F.col("event_date"))).over(later_days)
+        longest = F.lit(max(ACTIVE_USER_SPANS.values()))
+        return F.when(used, F.least(F.datediff(next_visit, "event_date"), longest))
+
+    pauses = {FEED: pause(F.col("in_feed")), MESSAGE: pause(F.col("sent")), APP: pause(F.lit(True))}
+    return (
+        user_days.withColumns(pauses)
+        .unpivot("event_date", list(pauses), "service", "pause")
+        .where("pause IS NOT NULL")
+        .groupBy("service", "event_date", "pause")
+        .agg(count_rows("users"))
+    )
+
+
 def _services_used(feed: DataFrame, messages: DataFrame) -> DataFrame:
     user_days = service_events(feed, messages).groupBy(day_of(), "user_id")
     return user_days.agg(

@@ -23,6 +23,7 @@ from feedgauge.functions.periods import (
     utc_date,
     week_of,
 )
+from feedgauge.runtime import materialize
 
 
 def user_weeks(log: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def user_weeks(log: DataFrame) -> DataFrame:
 
 
 def weekly_visits(log: DataFrame) -> DataFrame:
-    """A log cut down to each user's first time in each week, which leaves weekly figures the same."""
+    """A log cut down to one row per user and week, which leaves its weekly figures the same."""
     return log.groupBy("user_id", week_of()).agg(F.min("time").alias("time")).drop("week_start")
 
 
@@ -65,33 +66,38 @@ def horizon_weeks(as_of: Moment, horizon_days: int) -> list[date]:
     return [day for day in date_range(today - horizon_days * DAY, today) if day == monday(day)]
 
 
-def retention_matrix(retention: DataFrame, weeks: Sequence[date]) -> DataFrame:
-    """``cohort_retention`` as a heat map, with one column per given Monday and null for nobody."""
-    return retention.groupBy("date_start").agg(
-        F.max("users").alias("cohort_size"),
-        *(
-            F.expr(f"max(if(date_visit = DATE '{week}', retention, NULL)) AS w_{week:%Y_%m_%d}")
-            for week in weeks
-        ),
+def retention_matrix(retention: DataFrame, weeks: Sequence[date] | None = None) -> DataFrame:
+    """``cohort_retention`` as a heat map, with null where nobody came.
+
+    There is a column for each of the given Mondays, or else for each week that has any visit.
+    """
+    if weeks is None:
+        retention = materialize(retention)
+    labels = None if weeks is None else [f"w_{week:%Y_%m_%d}" for week in weeks]
+    cells = retention.selectExpr(
+        "*",
+        "max(users) OVER (PARTITION BY date_start) AS cohort_size",
+        "concat('w_', date_format(date_visit, 'yyyy_MM_dd')) AS week",
     )
+    return cells.groupBy("date_start", "cohort_size").pivot("week", labels).max("retention")
 
 
 def retention_by_source(feed: DataFrame) -> DataFrame:
     """Day-by-day retention of each starting day's users, by the source on their earliest row."""
     visits = feed.groupBy("user_id", day_of(), "source").agg(F.min("time").alias("time"))
     in_order = Window.partitionBy("user_id").orderBy("time", F.asc_nulls_last("source"))
-    days = visits.select(
-        "event_date",
+    dated = visits.select(
         F.first("event_date").over(in_order).alias("first_date"),
         F.first("source").over(in_order).alias("source"),
-        F.lag("event_date").over(in_order).alias("previous_date"),
-    ).where("NOT event_date <=> previous_date")
-    cells = days.groupBy(
-        "first_date", "source", F.datediff("event_date", "first_date").alias("day_offset")
-    ).agg(count_rows("users"))
-    cohort_size = F.expr("max(users) OVER (PARTITION BY first_date, source)")
-    return cells.withColumn("cohort_size", cohort_size).select(
-        "*", ratio("users", "cohort_size", "retention")
+        F.datediff("event_date", F.first("event_date").over(in_order)).alias("day_offset"),
+        F.lag("event_date").over(in_order).eqNullSafe(F.col("event_date")).alias("same_day"),
+    )
+    return (
+        dated.where("NOT same_day")
+        .groupBy("first_date", "source", "day_offset")
+        .agg(count_rows("users"))
+        .withColumn("cohort_size", F.expr("max(users) OVER (PARTITION BY first_date, source)"))
+        .select("*", ratio("users", "cohort_size", "retention"))
     )
 
 
@@ -101,7 +107,7 @@ def audience_flow(log: DataFrame, as_of: Moment) -> DataFrame:
     New only means absent the week before, so it includes people who came back; see
     ``growth_accounting`` to tell them apart. The unfinished week overstates the gone.
     """
-    weeks = _weekly_counts(before(log, as_of), through=monday(as_of))
+    weeks = _weekly_counts(before(log, as_of)).where(F.col("week_start") <= F.lit(monday(as_of)))
     return flow_statuses(
         weeks.selectExpr(
             "week_start",
@@ -125,18 +131,21 @@ def flow_statuses(weeks: DataFrame) -> DataFrame:
 
 def growth_accounting(log: DataFrame) -> DataFrame:
     """Every week's active users as first-time, retained and returned, beside those who left."""
-    weeks = _weekly_counts(log)
-    return weeks.select("*", ratio("first_time_users + returned_users", "gone_users", "quick_ratio"))
+    weeks = materialize(_weekly_counts(log))
+    calendar = weeks.where("active_users > 0").selectExpr(
+        "explode(sequence(min(week_start), max(week_start), INTERVAL 7 DAYS)) AS week_start"
+    )
+    quick_ratio = ratio("first_time_users + returned_users", "gone_users", "quick_ratio")
+    return calendar.join(weeks, "week_start", "left").fillna(0).select("*", quick_ratio)
 
 
 def active_weeks(log: DataFrame) -> DataFrame:
     """Each user's active weeks, longest streak, comebacks, and presence in the log's last week."""
-    weeks = user_weeks(log)
-    last_week = weeks.agg(F.max("week_start")).scalar()
     # Within a streak, the week and its position rise together, so their difference names it.
     streak = F.expr("week_start - 7 * row_number() OVER (PARTITION BY user_id ORDER BY week_start)")
     streaks = (
-        weeks.withColumn("streak", streak)
+        user_weeks(log)
+        .withColumn("streak", streak)
         .groupBy("user_id", "streak")
         .agg(F.collect_list("week_start").alias("weeks"))
     )
@@ -145,35 +154,24 @@ def active_weeks(log: DataFrame) -> DataFrame:
         F.expr("max(size(weeks)) AS longest_streak"),
         F.expr("int(count(*) - 1) AS comebacks"),
     )
-    return users.withColumn("active_in_last_week", F.array_max("weeks_visited") == last_week)
+    users = materialize(users)
+    last_visit = F.array_max("weeks_visited")
+    last_week = users.agg(F.max(last_visit)).scalar()
+    return users.withColumn("active_in_last_week", last_visit == last_week)
 
 
-def _weekly_counts(log: DataFrame, through: date | None = None) -> DataFrame:
-    """User counts for every week from the first active one to the last, or on to ``through``."""
+def _weekly_counts(log: DataFrame) -> DataFrame:
+    """User counts for every week that has activity or follows one that has."""
     previous = F.expr("lag(week_start) OVER (PARTITION BY user_id ORDER BY week_start)")
-    active = (
-        user_weeks(log)
-        .withColumn("previous", previous)
-        .groupBy("week_start")
-        .agg(
-            count_rows("active"),
-            F.expr("count_if(previous IS NULL) AS first_time"),
-            F.expr("count_if(previous = week_start - 7) AS retained"),
-        )
-    )
-    # Each active week also produces the empty weeks that follow it.
-    until = F.coalesce(
-        F.expr("lead(week_start) OVER (ORDER BY week_start) - 7"), F.lit(through), "week_start"
+    visits = user_weeks(log).withColumn("pause", F.datediff("week_start", previous))
+    # A visit counts in its own week, and in the next as someone who could be retained or gone.
+    both_weeks = visits.selectExpr(
+        "pause", "stack(2, week_start, true, week_start + 7, false) AS (week_start, is_active)"
     )
-    calendar = active.withColumn("until", until).selectExpr(
-        "*", "explode(sequence(0, datediff(until, week_start), 7)) AS days_on"
-    )
-    filled = calendar.selectExpr(
-        "week_start + days_on AS week_start",
-        *(f"if(days_on = 0, {name}, 0) AS {name}_users" for name in ("active", "first_time", "retained")),
-    )
-    return filled.selectExpr(
-        "*",
-        "active_users - first_time_users - retained_users AS returned_users",
-        "lag(active_users, 1, 0) OVER (ORDER BY week_start) - retained_users AS gone_users",
+    return both_weeks.groupBy("week_start").agg(
+        F.expr("count_if(is_active) AS active_users"),
+        F.expr("count_if(is_active AND pause IS NULL) AS first_time_users"),
+        F.expr("count_if(is_active AND pause = 7) AS retained_users"),
+        F.expr("count_if(is_active AND pause > 7) AS returned_users"),
+        F.expr("count_if(NOT is_active) - count_if(is_active AND pause = 7) AS gone_users"),
     )

@@ -1,8 +1,8 @@
 """The activity cube: six daily measures summed by gender, by age and by OS.
 
 A user counts fully once per profile, so totals exceed the logs' wherever attributes changed;
-``overcount_audit`` shows by how much, and passing ``latest_profiles`` to ``attach_profiles``
-avoids it. The ``users_*`` measures count sender-recipient pairs, not people.
+``overcount_audit`` shows by how much. The ``users_*`` measures count sender-recipient pairs, not
+people.
 """
 
 from __future__ import annotations
@@ -13,12 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.frames import dimension_values
-from feedgauge.functions.measures import IS_FEED, count_likes, count_rows, count_views, ratio, totals
+from feedgauge.functions.measures import (
+    IS_FEED,
+    count_likes,
+    count_rows,
+    count_views,
+    ratio,
+    totals,
+)
 from feedgauge.functions.parsing import strict_date
 from feedgauge.functions.periods import Moment, before, day_of, seconds, trailing_days
 from feedgauge.operators.activity import USER_DAY, user_activity
 from feedgauge.operators.events import service_events
-from feedgauge.operators.profiles import ATTRIBUTES, distinct_profiles
+from feedgauge.operators.profiles import ATTRIBUTES, distinct_profiles, latest_profiles
 from feedgauge.sources.schemas import CUBE_MEASURES
 
 CUBE_KEY = ("event_date", "dimension", "dimension_value")
@@ -51,10 +58,16 @@ def dimension_cube(profiled: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
     return rows.fillna(unknown, "dimension_value").groupBy(*CUBE_KEY).agg(*totals(*CUBE_MEASURES))
 
 
-def yesterday_cube(feed: DataFrame, messages: DataFrame, run_time: Moment) -> DataFrame:
-    """The cube for the day before ``run_time``, with all profiles seen before that moment."""
+def yesterday_cube(
+    feed: DataFrame, messages: DataFrame, run_time: Moment, latest_profile: bool = False
+) -> DataFrame:
+    """The cube for the day before ``run_time``.
+
+    It uses all profiles seen before that moment, or with ``latest_profile`` each user's last.
+    """
     activity = user_activity(trailing_days(feed, run_time, 1), trailing_days(messages, run_time, 1))
-    profiles = distinct_profiles(before(feed, run_time), before(messages, run_time))
+    find_profiles = latest_profiles if latest_profile else distinct_profiles
+    profiles = find_profiles(before(feed, run_time), before(messages, run_time))
     return dimension_cube(attach_profiles(activity, profiles))
 
 
@@ -77,11 +90,9 @@ def profile_periods(sightings: DataFrame, run_delay: timedelta = DAILY_RUN_DELAY
 
 def historical_cube(activity: DataFrame, periods: DataFrame) -> DataFrame:
     """The cube for many days at once, each as its daily run would have computed it."""
-    in_force = F.expr(
-        "user_id = owner AND event_date >= from_day AND (until_day IS NULL OR event_date < until_day)"
-    )
-    profiled = activity.join(periods.withColumnRenamed("user_id", "owner"), in_force, "left")
-    return dimension_cube(profiled)
+    in_force = "event_date >= from_day AND (until_day IS NULL OR event_date < until_day)"
+    owned = periods.withColumnRenamed("user_id", "owner")
+    return dimension_cube(activity.join(owned, F.expr(f"user_id = owner AND {in_force}"), "left"))
 
 
 def overcount_audit(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -93,9 +104,10 @@ def overcount_audit(feed: DataFrame, messages: DataFrame) -> DataFrame:
         .agg(count_views(), count_likes(), F.count("receiver_id").alias("messages_sent"))
     )
     profiles = distinct_profiles(feed, messages).groupBy("user_id").agg(count_rows("profiles"))
-    rows = counts.join(profiles, "user_id").unpivot(["event_date", "profiles"], measures, "measure", "n")
     audit = (
-        rows.where("n > 0")
+        counts.join(profiles, "user_id")
+        .unpivot(["event_date", "profiles"], measures, "measure", "n")
+        .where("n > 0")
         .groupBy("event_date", "measure")
         .agg(
             F.expr("sum(n) AS log_total"),

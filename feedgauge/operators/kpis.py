@@ -147,7 +147,11 @@ def _running_activity(feed: DataFrame, period: Column, name: str) -> DataFrame:
     periods = (
         visits.withColumn("is_first", F.expr(f"{name} = min({name}) OVER (PARTITION BY user_id)"))
         .groupBy(name)
-        .agg(count_rows("users"), F.expr("count_if(is_first) AS new_users"), *totals("views", "likes"))
+        .agg(
+            count_rows("users"),
+            F.expr("count_if(is_first) AS new_users"),
+            *totals("views", "likes"),
+        )
     )
     return periods.select("*", ctr()).selectExpr(
         "*",

@@ -70,7 +70,7 @@ def value_counts(frame: DataFrame, keys: Sequence[str], value: str = "value") ->
 
 
 def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to ``value_counts`` the number of rows ``below`` each value, and the group's size ``n``."""
+    """Add to ``value_counts`` the rows ``below`` each value, and the group's size ``n``."""
     return running(counts, keys, "value", "weight").selectExpr(
         *keys, "value", "weight", "running - weight AS below", "overall AS n"
     )
@@ -101,6 +101,8 @@ def quantiles(shares: Mapping[str, float]) -> list[Column]:
     columns = []
     for name, share in shares.items():
         position = f"(n - 1) * {float(share)}D"
-        low, high = (f"max(if(below <= {side}({position}), value, NULL))" for side in ("floor", "ceil"))
+        low, high = (
+            f"max(if(below <= {side}({position}), value, NULL))" for side in ("floor", "ceil")
+        )
         columns.append(F.expr(f"{low} + ({high} - {low}) * (max({position}) % 1) AS {name}"))
     return columns

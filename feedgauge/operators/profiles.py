@@ -44,7 +44,9 @@ def latest_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
     latest = (
         _prefer_feed(sightings)
         .groupBy("user_id", "service")
-        .agg(F.expr(f"max(struct(recency, {_ATTRIBUTE_LIST}, time)) AS row"), count_rows("profiles"))
+        .agg(
+            F.expr(f"max(struct(recency, {_ATTRIBUTE_LIST}, time)) AS row"), count_rows("profiles")
+        )
     )
     return latest.selectExpr(
         "user_id",

@@ -35,7 +35,9 @@ def _audit(log: DataFrame, service: str, unusable: str, late_after: timedelta) -
     return events.groupBy(F.lit(service).alias("service"), day_of()).agg(
         F.expr("sum(copies) AS total_rows"),
         F.expr(f"sum(if({unusable}, copies, 0)) AS unusable_rows"),
-        F.expr("sum(if(gender IS NULL OR age IS NULL OR os IS NULL, copies, 0)) AS incomplete_rows"),
+        F.expr(
+            "sum(if(gender IS NULL OR age IS NULL OR os IS NULL, copies, 0)) AS incomplete_rows"
+        ),
         F.expr("sum(copies - 1) AS resent_rows"),
         *totals("late_rows", "early_rows"),
         F.expr("floor(max(delay) / 1e6) AS max_delay_seconds"),

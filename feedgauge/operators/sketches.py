@@ -39,7 +39,7 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
 
 
 def rolling_user_estimates(sketches: DataFrame) -> DataFrame:
-    """Daily, weekly, monthly and lifetime users per service and for the app, from sketches alone."""
+    """Daily, weekly, monthly and lifetime users per service and for the app."""
     days = (
         sketches.selectExpr(f"explode(array(service, '{APP}')) AS service", "event_date", "sketch")
         .groupBy("service", "event_date")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.frames import dimension_values, metric_values
+from feedgauge.frames import dimension_values
 from feedgauge.functions.measures import (
     FEED,
     IS_FEED,
@@ -20,10 +20,10 @@ from feedgauge.functions.measures import (
     count_users,
     count_views,
     ctr,
+    maxima,
     totals,
 )
 from feedgauge.functions.periods import (
-    DAY,
     SLOT,
     WEEK,
     Moment,
@@ -36,6 +36,7 @@ from feedgauge.functions.periods import (
 
 SLOT_KEY = ("service", "os", "slot_start")
 SLOT_COUNTS = ("likes", "views", "messages")
+METRICS = ("users", "views", "likes", "ctr", "messages")
 SERVICE_METRICS = {FEED: ("users", "views", "likes", "ctr"), MESSAGE: ("users", "messages")}
 
 # A slot is compared with the same slot on this many earlier days.
@@ -58,9 +59,9 @@ def message_slot_metrics(
 
 
 def user_slot_counts(events: DataFrame, *also_by: Column | str) -> DataFrame:
-    """Likes, views and messages per service, OS, slot and user. Such rows add up across batches."""
+    """Counts and the last load time per service, OS, slot and user; they merge across batches."""
     users = events.groupBy("service", "os", slot_of(), "user_id", *also_by)
-    return users.agg(count_likes(), count_views(), count_messages())
+    return users.agg(count_likes(), count_views(), count_messages(), *maxima("loaded_at"))
 
 
 def slot_metrics(user_slots: DataFrame) -> DataFrame:
@@ -88,52 +89,6 @@ def with_service_metrics(counts: DataFrame) -> DataFrame:
     )
 
 
-def monitored_values(slots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One ``(service, os, slot_start, metric, value)`` row per metric of the slot's service."""
-    metrics = list(dict.fromkeys(name for names in SERVICE_METRICS.values() for name in names))
-    monitored = " OR ".join(
-        f"service = '{service}' AND metric IN {names}" for service, names in SERVICE_METRICS.items()
-    )
-    return metric_values(slots, [*SLOT_KEY, *keep], metrics).where(monitored)
-
-
-def days_late() -> Column:
-    """After how many days a row first takes part in the checks of its time of day.
-
-    It is 0 for a row loaded by the end of its slot, 1 for one loaded within a day of that, and
-    so on.
-    """
-    slot_end = (period_number("time", SLOT) + 1) * (seconds(SLOT) * 10**6)
-    overdue = (F.unix_micros("loaded_at") - slot_end) / (seconds(DAY) * 10**6)
-    return F.greatest(F.ceil(overdue), F.lit(0)).alias("days_late")
-
-
-def slot_versions(user_slots: DataFrame) -> DataFrame:
-    """Each slot's metrics as they grew while late rows came in.
-
-    ``user_slots`` is ``user_slot_counts`` grouped also by ``days_late``. A version is what the
-    checks saw from ``days_late`` days after the slot until, not including, ``revised_after``
-    days. The last version, with null there, is the complete one.
-    """
-    # A row gives its counts to the day it arrived, but its user only to the user's first arrival.
-    # Grouping the two halves by different keys settles both in one shuffle.
-    halves = user_slots.groupingSets(
-        [[*SLOT_KEY, "user_id"], [*SLOT_KEY, "days_late"]], *SLOT_KEY, "user_id", "days_late"
-    ).agg(F.min("days_late").alias("arrival"), *totals(*SLOT_COUNTS))
-    arrivals = halves.groupBy(*SLOT_KEY, "arrival").agg(
-        F.count("user_id").alias("users"),
-        *(F.expr(f"sum(if(user_id IS NULL, {name}, 0)) AS {name}") for name in SLOT_COUNTS),
-    )
-    so_far = f"PARTITION BY {', '.join(SLOT_KEY)} ORDER BY arrival"
-    versions = arrivals.selectExpr(
-        *SLOT_KEY,
-        "arrival AS days_late",
-        f"lead(arrival) OVER ({so_far}) AS revised_after",
-        *(f"sum({name}) OVER ({so_far}) AS {name}" for name in ("users", *SLOT_COUNTS)),
-    )
-    return with_service_metrics(versions)
-
-
 def silent_gaps(events: DataFrame) -> DataFrame:
     """Runs of empty slots between two that have rows, with the traffic they had a week before.
 
@@ -147,19 +102,21 @@ def silent_gaps(events: DataFrame) -> DataFrame:
         "os",
         f"stack(2, slot, true, 0L, slot + {WEEK // SLOT}, false, count) AS (slot, has_rows, echo)",
     )
-    in_order = "PARTITION BY service, os ORDER BY slot"
-    active = marks.selectExpr(
+    in_order = Window.partitionBy("service", "os").orderBy("slot")
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    active = marks.select(
         "*",
-        f"sum(echo) OVER ({in_order}) AS echoes_through",
-        f"sum(echo) OVER ({in_order} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS echoes_before",
+        F.sum("echo").over(in_order).alias("echoes_through"),
+        F.sum("echo").over(earlier).alias("echoes_before"),
     ).where("has_rows")
-    gaps = active.selectExpr(
+    start, end = F.lag("slot").over(in_order) + 1, F.col("slot")
+    gaps = active.select(
         "service",
         "os",
-        f"timestamp_seconds((lag(slot) OVER ({in_order}) + 1) * {seconds(SLOT)}) AS gap_start",
-        f"timestamp_seconds(slot * {seconds(SLOT)}) AS gap_end",
-        f"slot - lag(slot) OVER ({in_order}) - 1 AS slots",
-        f"echoes_before - lag(echoes_through) OVER ({in_order}) AS rows_week_before",
+        F.timestamp_seconds(start * seconds(SLOT)).alias("gap_start"),
+        F.timestamp_seconds(end * seconds(SLOT)).alias("gap_end"),
+        (end - start).alias("slots"),
+        (F.col("echoes_before") - F.lag("echoes_through").over(in_order)).alias("rows_week_before"),
     )
     return gaps.where("slots > 0")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import FEED, MESSAGE, count_rows, ctr, totals
 from feedgauge.functions.parsing import strict_integer, strict_utc_timestamp
+from feedgauge.runtime import spread_if_narrow
 
 OK = "ok"
 
@@ -37,9 +38,12 @@ UNIT_FIELDS = {"exp_group": "int", "user_id": "bigint", "likes": "bigint", "view
 
 def parse_log_export(lines: DataFrame) -> DataFrame:
     """Type exported lines; a bad one is ``bad_shape``, ``missing_key`` or ``bad_value``."""
-    split = lines.withColumn("fields", F.split("line", "\t", -1))
+    split = spread_if_narrow(lines, "line_id").withColumn("fields", F.split("line", "\t", -1))
     texts = split.withColumns(
-        {f"{name}_text": F.nullif(F.expr(_export_field(name)), F.lit(EXPORT_NULL)) for name in EXPORT_TYPES}
+        {
+            f"{name}_text": F.nullif(F.expr(_export_field(name)), F.lit(EXPORT_NULL))
+            for name in EXPORT_TYPES
+        }
     )
     values = {}
     for name, data_type in EXPORT_TYPES.items():
@@ -73,7 +77,9 @@ def parse_unit_files(files: DataFrame) -> DataFrame:
     Columns are found by name and any others are ignored, the stored CTR too. A bad line is
     ``bad_header``, ``bad_shape`` or ``bad_value``.
     """
-    split = files.selectExpr("file_id", "study", r"split(csv_text, r'\r?\n', -1) AS lines")
+    split = spread_if_narrow(files, "file_id").selectExpr(
+        "file_id", "study", r"split(replace(csv_text, '\r\n', '\n'), '\n', -1) AS lines"
+    )
     layouts = split.withColumn("header", F.expr("split(lines[0], ',', -1)")).selectExpr(
         *split.columns,
         "array_size(header) AS width",

@@ -1,13 +1,15 @@
-"""The quarter-hourly anomaly check, and its replay over all history."""
+"""The quarter-hourly anomaly check, and the same check over past slots."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedgauge.functions.periods import Moment, last_closed_slot, same_slot
-from feedgauge.operators import anomalies, slots
+from feedgauge.functions.periods import DAY, SLOT, Moment, last_closed_slot, same_slot, within
+from feedgauge.operators import anomalies, histories
 from feedgauge.operators.anomalies import FENCE_COEFFICIENT
 from feedgauge.operators.events import service_events
+from feedgauge.operators.slots import HISTORY_DAYS, event_slot_metrics
 from feedgauge.runtime import materialize
 from feedgauge.sources.outbox import alert_outbox
 
@@ -18,30 +20,48 @@ def check_last_slot(
     run_time: Moment,
     outbox: str,
     coef: float = FENCE_COEFFICIENT,
+    silence_as_zero: bool = False,
 ) -> DataFrame:
     """Score the last slot that closed by ``run_time``, post its alerts, and return all scores.
 
     The slot comes from the clock rather than from the data, so a slice that has fallen silent
-    shows as ``no_data``. Only the 15 quarter hours involved are read.
+    shows as ``no_data``. With ``silence_as_zero`` its counts are scored as 0 and can alert.
+    Only the 15 quarter hours involved are read.
     """
     slot = last_closed_slot(run_time)
-    events = service_events(*(same_slot(log, slot, slots.HISTORY_DAYS) for log in (feed, messages)))
-    values = slots.monitored_values(slots.event_slot_metrics(events))
-    scored = materialize(anomalies.score(anomalies.slot_history(values, slot), coef))
+    events = service_events(*(same_slot(log, slot, HISTORY_DAYS) for log in (feed, messages)))
+    values = histories.slot_history(event_slot_metrics(events), slot)
+    if silence_as_zero:
+        values = values.withColumn("value", F.expr("coalesce(value, if(metric = 'ctr', NULL, 0))"))
+    scored = materialize(anomalies.score(values, coef))
     alert_outbox(feed.sparkSession, outbox).post(anomalies.alert_messages(scored), [slot.date()])
-    return scored.drop("history")
+    results = ("slot_start", "value", "history_n", "lower_fence", "upper_fence", "status")
+    return scored.select(*anomalies.SERIES_KEY, *results)
 
 
-def values_with_history(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Every monitored value of both whole logs, ready to be scored."""
-    metrics = slots.event_slot_metrics(service_events(feed, messages))
-    return anomalies.rolling_history(slots.monitored_values(metrics))
+def past_values(
+    feed: DataFrame, messages: DataFrame, between: tuple[Moment, Moment] | None = None
+) -> DataFrame:
+    """Every monitored value with its history, or those of the slots that closed ``between``."""
+    if between is None:
+        return histories.rolling_history(event_slot_metrics(service_events(feed, messages)))
+    first, end = (last_closed_slot(moment) + SLOT for moment in between)
+    logs = (within(log, [(first - HISTORY_DAYS * DAY, end)]) for log in (feed, messages))
+    return past_values(*logs).where(F.col("slot_start") >= F.lit(first))
 
 
 def post_past_alerts(
-    feed: DataFrame, messages: DataFrame, outbox: str, coef: float = FENCE_COEFFICIENT
+    feed: DataFrame,
+    messages: DataFrame,
+    outbox: str,
+    coef: float = FENCE_COEFFICIENT,
+    between: tuple[Moment, Moment] | None = None,
 ) -> DataFrame:
-    """Post the alerts of all history that the outbox lacks, and return the whole outbox."""
+    """Post the past alerts that the outbox lacks, and return the whole outbox.
+
+    To catch up on missed checks, pass the time of the last one and the present as ``between``.
+    """
+    scored = anomalies.score(past_values(feed, messages, between), coef)
     box = alert_outbox(feed.sparkSession, outbox)
-    box.post(anomalies.alert_messages(anomalies.score(values_with_history(feed, messages), coef)))
+    box.post(anomalies.alert_messages(scored))
     return box.read()

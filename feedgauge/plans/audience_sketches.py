@@ -21,4 +21,6 @@ def read_rolling_users(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _sketch_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, {"service": "string", "sketch": "binary", "event_date": "date"}, summary=True)
+    return Table(
+        spark, path, {"service": "string", "sketch": "binary", "event_date": "date"}, summary=True
+    )

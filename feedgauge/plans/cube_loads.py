@@ -28,16 +28,22 @@ def cube_table(spark: SparkSession, path: str) -> Table:
 
 
 def load_daily_cube(
-    feed: DataFrame, messages: DataFrame, run_time: Moment, target: str, append: bool = False
+    feed: DataFrame,
+    messages: DataFrame,
+    run_time: Moment,
+    target: str,
+    append: bool = False,
+    latest_profile: bool = False,
 ) -> DataFrame:
     """Store the cube for the day before ``run_time`` and return the whole target.
 
-    The day replaces any earlier load of it, unless ``append`` asks to add to it.
+    The day replaces any earlier load of it, unless ``append`` asks to add to it. With
+    ``latest_profile``, a user whose attributes changed counts once rather than once per profile.
     """
     table = cube_table(feed.sparkSession, target)
     table.create()
     store = table.append if append else table.replace_partitions
-    store(cube.yesterday_cube(feed, messages, run_time))
+    store(cube.yesterday_cube(feed, messages, run_time, latest_profile))
     return table.read()
 
 
@@ -59,23 +65,20 @@ def backfill_cube(
     table = cube_table(feed.sparkSession, target)
     table.create()
     ledger = Ledger(feed.sparkSession, f"{target}/_backfill")
-    noted = ledger.latest.get("rows", {})
-    days = date_range(first_day, last_day)
-    stored = _rows_per_day(table.read(day for day in days if str(day) in noted), days)
-    pending = [day for day in days if noted.get(str(day)) != stored[str(day)]]
+    pending = _unfinished_days(table, ledger, date_range(first_day, last_day))
     steps = list(batched(pending, days_per_step))[:max_steps]
     if not steps:
         return pending
     last_run = utc(steps[-1][-1]) + DAY + cube.DAILY_RUN_DELAY
-    periods = cube.profile_periods(profile_sightings(before(feed, last_run), before(messages, last_run)))
+    sightings = profile_sightings(before(feed, last_run), before(messages, last_run))
+    periods = cube.profile_periods(sightings)
     if len(steps) > 1:
         periods = materialize(periods)
-    for step in steps:
-        activity = user_activity(on_days(feed, step), on_days(messages, step))
+    for days in steps:
+        activity = user_activity(on_days(feed, days), on_days(messages, days))
         rows = materialize(cube.historical_cube(activity, periods))
         table.replace_partitions(rows)
-        noted |= _rows_per_day(rows, step)
-        ledger.record(rows=noted)
+        ledger.record(**_rows_per_day(rows, days))
     return pending[len(steps) * days_per_step :]
 
 
@@ -102,8 +105,8 @@ def refresh_stale_days(
     table = _legacy_table(feed.sparkSession, target)
     if stale:
         activity = user_activity(on_days(feed, stale), on_days(messages, stale))
-        rows = cube.dimension_cube(cube.attach_profiles(activity, distinct_profiles(feed, messages)))
-        table.replace_partitions(_with_stored_day(rows))
+        profiled = cube.attach_profiles(activity, distinct_profiles(feed, messages))
+        table.replace_partitions(_with_stored_day(cube.dimension_cube(profiled)))
     return table.read().select(*LEGACY_CUBE)
 
 
@@ -128,6 +131,12 @@ def migrate_legacy_cube(stored: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
+def _unfinished_days(table: Table, ledger: Ledger, days: list[date]) -> list[date]:
+    noted = ledger.latest
+    stored = _rows_per_day(table.read(day for day in days if noted.get(str(day))), days)
+    return [day for day in days if noted.get(str(day)) != stored[str(day)]]
+
+
 def _rows_per_day(rows: DataFrame, days: Iterable[date]) -> dict[str, int]:
     counts = dict(rows.groupBy("event_date").count().collect())
     return {str(day): counts.get(day, 0) for day in days}

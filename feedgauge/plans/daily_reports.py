@@ -12,6 +12,7 @@ from feedgauge.operators import cohorts, demographics, kpis
 from feedgauge.plans.sections import ReportFolder, Sections
 from feedgauge.runtime import materialize, run_together
 from feedgauge.sources.csv_files import read_csv, write_csv
+from feedgauge.sources.files import Folder
 from feedgauge.sources.outbox import REPORT_SCHEMA, report_outbox
 
 FEED_REPORT_DAYS = 7
@@ -32,10 +33,11 @@ _APP_SECTIONS = {
 
 def feed_report(feed: DataFrame, run_time: Moment, output: str) -> DataFrame:
     """Store the last week's chart series and post a digest of the latest day; return the days."""
-    day = utc_date(run_time)
-    folder = ReportFolder(output, str(day))
+    spark, day = feed.sparkSession, utc_date(run_time)
+    folder = ReportFolder(Folder(spark, output).uri, str(day))
     week = kpis.feed_kpis(trailing_days(feed, run_time, FEED_REPORT_DAYS))
-    days = materialize(kpis.with_digest(week.select("event_date", "dau", "views", "likes", "ctr")))
+    headline = week.select("event_date", "dau", "views", "likes", "ctr")
+    days = materialize(kpis.with_digest(headline).orderBy("event_date"))
     folder.write("feed_series", _in_chart_order(kpis.metric_series({FEED: days})))
     digest = days.where("digest IS NOT NULL").select(
         F.lit("feed").alias("report"),
@@ -44,7 +46,7 @@ def feed_report(feed: DataFrame, run_time: Moment, output: str) -> DataFrame:
         F.lit(folder.location("feed_series")).alias("attachment"),
         F.lit(day).alias("report_date"),
     )
-    report_outbox(feed.sparkSession, f"{output}/outbox").post(digest, [day])
+    report_outbox(spark, f"{output}/outbox").post(digest, [day])
     return days
 
 
@@ -53,42 +55,36 @@ def app_report(
 ) -> Sections:
     """Store KPIs, retention, audience flow and demographics; return the sections as stored."""
     spark, day = feed.sparkSession, utc_date(run_time)
-    folder = ReportFolder(output, str(day))
+    folder = ReportFolder(Folder(spark, output).uri, str(day))
 
     def trends() -> Sections:
         daily = {
             FEED: kpis.feed_kpis(trailing_days(feed, run_time, APP_REPORT_DAYS)),
             MESSAGE: kpis.message_kpis(trailing_days(messages, run_time, APP_REPORT_DAYS)),
         }
-        return folder.write_all(
-            {
-                "kpi_series": _in_chart_order(kpis.metric_series(daily)),
-                "message_retention": cohorts.cohort_retention(messages, run_time),
-            }
-        )
+        series = _in_chart_order(kpis.metric_series(daily))
+        retention = cohorts.cohort_retention(messages, run_time)
+        return folder.write_all({"kpi_series": series, "message_retention": retention})
 
     def loyalty() -> Sections:
         visits = materialize(cohorts.weekly_visits(before(feed, run_time)))
-        return folder.write_all(
-            {
-                "feed_retention": cohorts.cohort_retention(visits, run_time, FEED_COHORT_HORIZON_DAYS),
-                "audience_flow": cohorts.audience_flow(visits, run_time),
-            }
-        )
+        retention = cohorts.cohort_retention(visits, run_time, FEED_COHORT_HORIZON_DAYS)
+        flow = cohorts.audience_flow(visits, run_time)
+        return folder.write_all({"feed_retention": retention, "audience_flow": flow})
 
     def people() -> Sections:
-        profiles = materialize(demographics.user_demographics(before(feed, run_time)))
+        profiles = demographics.user_demographics(before(feed, run_time))
         return {
             "demographics": folder.write("demographics", demographics.cross_counts(profiles)),
             "user_slices": export_user_slices(profiles, run_time, output),
         }
 
     parts = run_together(spark, trends, loyalty, people)
-    announcements = [
+    texts = [
         ("app", section, f"App report of {day}: {title}.", folder.location(section), day)
         for section, title in _APP_SECTIONS.items()
     ]
-    report_outbox(spark, f"{output}/outbox").post(literal_table(spark, announcements, REPORT_SCHEMA), [day])
+    report_outbox(spark, f"{output}/outbox").post(literal_table(spark, texts, REPORT_SCHEMA), [day])
     return {name: rows for part in parts for name, rows in part.items()}
 
 

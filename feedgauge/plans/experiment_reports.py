@@ -11,16 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.experiments import effects, resampling, shapes, significance
-from feedgauge.experiments.units import arm_totals, low_exposure, unit_values
+from feedgauge.experiments import linearization, resampling, shapes, significance
+from feedgauge.experiments.effects import study_tests
+from feedgauge.experiments.normality import shapiro_wilk
+from feedgauge.experiments.pairs import PAIR, VERDICT, Pairs, arms_of, pooled_ctr
+from feedgauge.experiments.units import ARM_METRIC, arm_totals, low_exposure, unit_values
 from feedgauge.frames import metric_values, stack
-from feedgauge.functions.measures import ratio
+from feedgauge.functions.measures import maxima
 from feedgauge.operators import uploads
 from feedgauge.plans.sections import ReportFolder, Sections
 from feedgauge.runtime import materialize, run_together
 
-_ARM_METRIC = ["exp_group", "metric"]
-
 
 def aa_report(
     units: DataFrame,
@@ -31,32 +32,23 @@ def aa_report(
     replicates: int = 10_000,
 ) -> Sections:
     """Validate the split: two untreated arms should differ no more often than chance allows."""
-    arms = (arm_a, arm_b)
-    units = _reduced(units, arms)
-
-    def distributions() -> Sections:
-        values = unit_values(units, ["ctr"])
-        return folder.write_all(
-            {
-                "arm_sizes": arm_totals(units),
-                "histograms": shapes.histogram(values, ["metric"], "exp_group", expected_series=arms),
-                "box_summaries": shapes.box_summary(values, _ARM_METRIC),
-            }
-        )
-
-    def tests() -> Sections:
+    units = _reduced(units, (arm_a, arm_b))
+
+    def show() -> Sections:
+        return folder.write_all(_overview(units, (arm_a, arm_b), ["ctr"]))
+
+    def test() -> Sections:
         subsamples = resampling.subsample_tests(units, arm_a, arm_b, replicates, seed=seed)
         subsamples = folder.write("p_values", subsamples)
-        full = significance.welch_test(units, [], "ctr", f"exp_group = {arm_a}").selectExpr(
-            "n_a", "n_b", "mean_a", "mean_b", "t", "p_two_sided AS p_value"
-        )
+        full = significance.welch_test(units, [], "ctr", f"exp_group = {arm_a}")
+        full = full.selectExpr("n_a", "n_b", "mean_a", "mean_b", *VERDICT)
         derived = {
             "p_value_histogram": resampling.p_value_histogram(subsamples),
             "summary": _one_row(full, resampling.false_positive_rate(subsamples)),
         }
         return {"p_values": subsamples, **folder.write_all(derived)}
 
-    shown, tested = run_together(units.sparkSession, distributions, tests)
+    shown, tested = run_together(units.sparkSession, show, test)
     return shown | tested
 
 
@@ -68,67 +60,58 @@ def ab_report(
     seed: int = 0,
     replicates: int = 1000,
 ) -> Sections:
-    """Judge whether a treatment changed CTR, by rank tests and a bootstrap of pooled CTR.
+    """Decide whether a treatment changed CTR, by rank tests and a bootstrap of pooled CTR.
 
     User CTR is seldom normal, which the shape sections show. Views are tested too, because a
     change in exposure would by itself change the spread of CTR.
     """
-    arms = (control, treatment)
-    units = _reduced(units, arms)
-    values, ctrs = unit_values(units, ["ctr", "views"]), unit_values(units, ["ctr"])
-
-    def distributions() -> Sections:
-        return folder.write_all(
-            {
-                "arm_sizes": arm_totals(units),
-                "ctr_summaries": shapes.describe(ctrs, _ARM_METRIC),
-                "normality": shapes.shapiro_wilk(ctrs, _ARM_METRIC),
-                "histograms": shapes.histogram(values, ["metric"], "exp_group", expected_series=arms),
-                "box_summaries": shapes.box_summary(ctrs, _ARM_METRIC),
-                "low_exposure": low_exposure(units),
-            }
-        )
-
-    def tests() -> Sections:
+    units = _reduced(units, (control, treatment))
+
+    def show() -> Sections:
+        ctrs = unit_values(units, ["ctr"])
+        diagnostics = {
+            "ctr_summaries": shapes.describe(ctrs, ARM_METRIC),
+            "normality": shapiro_wilk(ctrs, ARM_METRIC),
+            "low_exposure": low_exposure(units),
+        }
+        overview = _overview(units, (control, treatment), ["ctr", "views"])
+        return folder.write_all(overview | diagnostics)
+
+    def test() -> Sections:
         draws = resampling.poisson_bootstrap(units, control, treatment, replicates, seed)
         draws = folder.write("replicates", draws)
         interval = resampling.bootstrap_interval(draws)
-        charted = metric_values(draws, ["replicate"]).selectExpr(
-            "*", "if(metric = 'diff', 'difference', 'pooled_ctr') AS chart"
-        )
+        chart = F.expr("if(metric = 'diff', 'difference', 'pooled_ctr')")
+        charted = metric_values(draws, ["replicate"]).withColumn("chart", chart)
+        comparisons = _arm_comparisons(units, control, treatment)
         derived = {
             "replicate_histograms": shapes.histogram(charted, ["chart"], "metric", bins=100),
             "bootstrap_interval": interval,
-            "summary": _one_row(
-                *_arm_comparisons(units, control, treatment), interval.select("diff_mean", "diff_sd")
-            ),
+            "summary": _one_row(*comparisons, interval.select("diff_mean", "diff_sd")),
         }
         return {"replicates": draws, **folder.write_all(derived)}
 
-    shown, tested = run_together(units.sparkSession, distributions, tests)
+    shown, tested = run_together(units.sparkSession, show, test)
     return shown | tested
 
 
-def linearized_report(units: DataFrame, pairs: effects.Pairs, folder: ReportFolder) -> Sections:
+def linearized_report(units: DataFrame, pairs: Pairs, folder: ReportFolder) -> Sections:
     """Test each pair of arms by CTR and by linearized likes, to see which is more sensitive."""
-    units = _reduced(units, effects.arms_of(pairs))
-    values = metric_values(
-        effects.linearize(units, pairs), [*effects.PAIR, "exp_group"], ["ctr", "linearized_likes"]
-    )
-    return folder.write_all(
-        {
-            "histograms": shapes.histogram(values, [*effects.PAIR, "metric"], "exp_group"),
-            "summary": effects.metric_sensitivity(units, pairs),
-        }
-    )
+    units = _reduced(units, arms_of(pairs))
+    members = linearization.linearize(units, pairs)
+    values = metric_values(members, [*PAIR, "exp_group"], ["ctr", "linearized_likes"])
+    sections = {
+        "histograms": shapes.histogram(values, [*PAIR, "metric"], "exp_group"),
+        "summary": linearization.metric_sensitivity(units, pairs),
+    }
+    return folder.write_all(sections)
 
 
 def past_studies_report(files: DataFrame, folder: ReportFolder) -> Sections:
     """Test the arms of past studies straight from their uploaded CSV files."""
     units = materialize(uploads.latest_uploads(uploads.parse_unit_files(files)))
-    return folder.write_all(
-        {"line_tallies": uploads.upload_tallies(units), "summary": effects.study_tests(units)}
-    )
+    sections = {"line_tallies": uploads.upload_tallies(units), "summary": study_tests(units)}
+    return folder.write_all(sections)
 
 
 def _reduced(units: DataFrame, arms: Sequence[int]) -> DataFrame:
@@ -136,28 +119,35 @@ def _reduced(units: DataFrame, arms: Sequence[int]) -> DataFrame:
     return materialize(units.where(F.col("exp_group").isin(*arms)))
 
 
+def _overview(units: DataFrame, arms: Sequence[int], charted: Sequence[str]) -> Sections:
+    values = unit_values(units, charted)
+    return {
+        "arm_sizes": arm_totals(units),
+        "histograms": shapes.histogram(values, ["metric"], "exp_group", expected_series=arms),
+        "box_summaries": shapes.box_summary(unit_values(units, ["ctr"]), ARM_METRIC),
+    }
+
+
 def _arm_comparisons(units: DataFrame, control: int, treatment: int) -> list[DataFrame]:
-    roles = {"control": f"exp_group = {control}", "treatment": f"exp_group = {treatment}"}
+    in_control, in_treatment = f"exp_group = {control}", f"exp_group = {treatment}"
     sizes = units.agg(
-        *(F.expr(f"count_if({rule}) AS n_{role}") for role, rule in roles.items()),
-        *(
-            ratio(f"sum(if({rule}, likes, 0))", f"sum(if({rule}, views, 0))", f"pooled_{role}")
-            for role, rule in roles.items()
-        ),
+        F.expr(f"count_if({in_control}) AS n_control"),
+        F.expr(f"count_if({in_treatment}) AS n_treatment"),
+        pooled_ctr(in_control, "pooled_control"),
+        pooled_ctr(in_treatment, "pooled_treatment"),
     )
-    ranks = significance.mann_whitney_test(
-        unit_values(units, ["ctr", "views"]), ["metric"], roles["control"]
-    ).selectExpr(
+    values = unit_values(units, ["ctr", "views"])
+    ranks = significance.mann_whitney_test(values, ["metric"], in_control).selectExpr(
         "if(metric = 'ctr', p_two_sided, NULL) AS ctr_p",
         "if(metric = 'ctr', p_less, NULL) AS ctr_p_less",
         "if(metric = 'ctr', p_greater, NULL) AS ctr_p_greater",
         "if(metric = 'views', p_two_sided, NULL) AS views_rank_p",
     )
-    means = significance.welch_test(units, [], "views", roles["control"])
+    means = significance.welch_test(units, [], "views", in_control)
     return [sizes, ranks, means.selectExpr("p_two_sided AS views_welch_p")]
 
 
 def _one_row(*parts: DataFrame) -> DataFrame:
     """Side by side, the one non-null value that each column of the parts has."""
     rows = stack(parts)
-    return rows.selectExpr(*(f"max({name}) AS {name}" for name in rows.columns))
+    return rows.agg(*maxima(*rows.columns))

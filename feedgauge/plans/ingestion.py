@@ -6,20 +6,20 @@ rows, and other deliveries stay, even those of the same days.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.frames import stack
+from feedgauge.frames import Schema, stack
 from feedgauge.functions.periods import day_of
 from feedgauge.operators import uploads
-from feedgauge.runtime import materialize, run_together
+from feedgauge.runtime import cached, run_together
 from feedgauge.sources.schemas import EXPERIMENT_UNITS
 from feedgauge.sources.tables import Table
 
 _DELIVERY = {"delivery": "string"}
-_REJECTION = {"line": "string", "status": "string", **_DELIVERY}
 _IS_OK = f"status = '{uploads.OK}'"
 
 
@@ -29,16 +29,15 @@ def ingest_log_export(lines: DataFrame, delivery: str, output: str) -> DataFrame
     Returns what became of each line of the delivery, as read back from those tables.
     """
     spark = lines.sparkSession
-    parsed = materialize(uploads.parse_log_export(lines)).select("*", day_of())
     identity = {"line_id": "bigint", "service": "string"}
-    quarantine = Table(spark, f"{output}/quarantine", {**identity, **_REJECTION}, ("delivery",))
-    loads = [(quarantine, parsed.where(f"NOT {_IS_OK}"))]
+    tables = {f"NOT {_IS_OK}": _quarantine(spark, output, identity)}
     for service, fields in uploads.EXPORT_FIELDS.items():
         columns = {name: uploads.EXPORT_TYPES[name] for name in fields}
         schema = {**identity, **columns, "event_date": "date", **_DELIVERY}
         table = Table(spark, f"{output}/{service}", schema, ("event_date", "delivery"))
-        loads.append((table, parsed.where(f"{_IS_OK} AND service = '{service}'")))
-    return _load(loads, delivery).select(*identity, "status", *uploads.EXPORT_TYPES)
+        tables[f"{_IS_OK} AND service = '{service}'"] = table
+    stored = _load(uploads.parse_log_export(lines).select("*", day_of()), tables, delivery)
+    return stored.select(*identity, "status", *uploads.EXPORT_TYPES)
 
 
 def ingest_unit_files(files: DataFrame, delivery: str, output: str) -> DataFrame:
@@ -47,19 +46,29 @@ def ingest_unit_files(files: DataFrame, delivery: str, output: str) -> DataFrame
     Returns what became of each line of the delivery, as read back from those tables.
     """
     spark = files.sparkSession
-    parsed = materialize(uploads.parse_unit_files(files))
     identity = {"file_id": "bigint", "line_no": "int", "study": "string"}
-    units = Table(spark, f"{output}/units", {**identity, **EXPERIMENT_UNITS, **_DELIVERY}, ("delivery",))
-    quarantine = Table(spark, f"{output}/quarantine", {**identity, **_REJECTION}, ("delivery",))
-    loads = [(units, parsed.where(_IS_OK)), (quarantine, parsed.where(f"NOT {_IS_OK}"))]
-    return _load(loads, delivery).select(*identity, "status", *EXPERIMENT_UNITS)
+    schema = {**identity, **EXPERIMENT_UNITS, **_DELIVERY}
+    tables = {
+        _IS_OK: Table(spark, f"{output}/units", schema, ("delivery",)),
+        f"NOT {_IS_OK}": _quarantine(spark, output, identity),
+    }
+    stored = _load(uploads.parse_unit_files(files), tables, delivery)
+    return stored.select(*identity, "status", *EXPERIMENT_UNITS)
 
 
-def _load(loads: list[tuple[Table, DataFrame]], delivery: str) -> DataFrame:
-    def load_one(table: Table, rows: DataFrame) -> DataFrame:
-        table.replace_partitions(rows.withColumn("delivery", F.lit(delivery)))
-        return table.read().where(F.col("delivery") == delivery)
+def _quarantine(spark: SparkSession, output: str, identity: Schema) -> Table:
+    schema = {**identity, "line": "string", "status": "string", **_DELIVERY}
+    return Table(spark, f"{output}/quarantine", schema, ("delivery",))
 
-    spark = loads[0][0].spark
-    stored = run_together(spark, *(partial(load_one, table, rows) for table, rows in loads))
+
+def _load(parsed: DataFrame, tables: Mapping[str, Table], delivery: str) -> DataFrame:
+    """Store the lines that meet each SQL condition in its table, and read them all back."""
+    parsed = parsed.withColumn("delivery", F.lit(delivery))
+
+    def load(condition: str) -> DataFrame:
+        tables[condition].replace_partitions(parsed.where(condition))
+        return tables[condition].read().where(F.col("delivery") == delivery)
+
+    with cached(parsed):
+        stored = run_together(parsed.sparkSession, *(partial(load, rule) for rule in tables))
     return stack(stored).fillna(uploads.OK, "status")

@@ -1,7 +1,10 @@
-"""Jobs that fit a model and store its output together with the figures by which to judge it."""
+"""Jobs that fit a model and store its ``predictions`` beside a measure of their ``quality``."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from feedgauge.experiments.units import Period
@@ -11,25 +14,36 @@ from feedgauge.operators.events import service_events
 from feedgauge.plans.sections import ReportFolder, Sections
 
 
-def churn_report(feed: DataFrame, messages: DataFrame, week_start: Moment, folder: ReportFolder) -> Sections:
-    """Store a week's churn ``predictions``, and their ``quality`` on the held-out week after."""
-    predictions = folder.write("predictions", churn.predict_churn(feed, messages, week_start))
-    return {"predictions": predictions, "quality": folder.write("quality", churn.churn_quality(predictions))}
+def churn_report(
+    feed: DataFrame, messages: DataFrame, week_start: Moment, folder: ReportFolder
+) -> Sections:
+    """Predict who of a week's users will leave, and score that on the held-out week after."""
+    return _store(folder, churn.predict_churn(feed, messages, week_start), churn.churn_quality)
 
 
 def forecast_report(feed: DataFrame, first_day: Moment, folder: ReportFolder) -> Sections:
-    """Store a week's ``predictions`` of views, and the ``quality`` of forecast and baseline."""
-    predictions = folder.write("predictions", forecast.forecast_slot_views(feed, first_day))
-    return {"predictions": predictions, "quality": folder.write("quality", forecast.forecast_errors(predictions))}
+    """Forecast a week's views, and give the errors of forecast and baseline."""
+    return _store(folder, forecast.forecast_slot_views(feed, first_day), forecast.forecast_errors)
+
+
+def uplift_report(
+    feed: DataFrame, control: int, treatment: int, period: Period, folder: ReportFolder
+) -> Sections:
+    """Predict each user's uplift, and give the effects observed where it is high and low."""
+    predictions = uplift.predict_uplift(feed, control, treatment, period)
+    return _store(folder, predictions, partial(uplift.uplift_check, treatment=treatment))
 
 
-def uplift_report(feed: DataFrame, control: int, treatment: int, period: Period, folder: ReportFolder) -> Sections:
-    """Store uplift ``predictions``, and as their ``quality`` the effects seen at high and low uplift."""
-    predictions = folder.write("predictions", uplift.predict_uplift(feed, control, treatment, period))
-    return {"predictions": predictions, "quality": folder.write("quality", uplift.uplift_check(predictions, treatment))}
+def segment_report(
+    feed: DataFrame, messages: DataFrame, folder: ReportFolder, count: int = 5
+) -> Sections:
+    """Put all users into ``count`` behaviour segments, and give each one's size and means."""
+    users = segments.behaviour_segments(service_events(feed, messages), count)
+    return _store(folder, users, segments.segment_summary)
 
 
-def segment_report(feed: DataFrame, messages: DataFrame, folder: ReportFolder, count: int = 5) -> Sections:
-    """Store all ``users`` with one of ``count`` behaviour segments, and a ``summary`` of each."""
-    users = folder.write("users", segments.behaviour_segments(service_events(feed, messages), count))
-    return {"users": users, "summary": folder.write("summary", segments.segment_summary(users))}
+def _store(
+    folder: ReportFolder, predictions: DataFrame, assess: Callable[[DataFrame], DataFrame]
+) -> Sections:
+    stored = folder.write("predictions", predictions)
+    return {"predictions": stored, "quality": folder.write("quality", assess(stored))}

@@ -34,7 +34,9 @@ def merge_delivery(feed: DataFrame, messages: DataFrame, delivery: str, target:
     merged = ledger.latest.get("deliveries", [])
     if delivery in merged:
         return False
-    users = merge_user_totals(_snapshot(spark, target, ledger), user_totals(service_events(feed, messages)))
+    users = merge_user_totals(
+        _snapshot(spark, target, ledger), user_totals(service_events(feed, messages))
+    )
     snapshot = f"snapshot-{len(merged) + 1:06d}-{uuid.uuid4().hex[:8]}"
     users.write.parquet(f"{target}/{snapshot}")
     ledger.record(snapshot=snapshot, deliveries=[*merged, delivery])

@@ -6,10 +6,19 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.experiments import effects, resampling, shapes, significance, units
+from feedgauge.experiments import (
+    effects,
+    linearization,
+    normality,
+    planning,
+    resampling,
+    shapes,
+    significance,
+    units,
+)
+from feedgauge.experiments.pairs import arms_of
 from feedgauge.functions.periods import between_dates
 from feedgauge.plans import experiment_reports
-from feedgauge.plans.sections import ReportFolder
 from feedgauge.queries import inputs
 from feedgauge.queries.inputs import AA_ARMS, AA_WEEK, AB_WEEK, MAIN_PAIR, RANKER_PAIRS
 from feedgauge.runtime import scratch_folder
@@ -18,12 +27,12 @@ from feedgauge.sources import csv_files, schemas
 SPLIT_SALT = "exp1"
 SPLIT_ARMS = 5
 
-_RANKER_ARMS = effects.arms_of(RANKER_PAIRS)
+_RANKER_ARMS = arms_of(RANKER_PAIRS)
 
 
 def aa_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the A/A analysis and return its verdict on the split."""
-    folder = _report_folder(spark, "aa-report")
+    folder = inputs.report_folder(spark, "aa")
     return experiment_reports.aa_report(_aa_units(spark, data_dir), *AA_ARMS, folder)["summary"]
 
 
@@ -39,20 +48,21 @@ def aa_pvalue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_ctr_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the A/B analysis of the main pair and return its tests."""
-    folder = _report_folder(spark, "ab-report")
-    return experiment_reports.ab_report(_ab_units(spark, data_dir, MAIN_PAIR), *MAIN_PAIR, folder)["summary"]
+    members, folder = _ab_units(spark, data_dir, MAIN_PAIR), inputs.report_folder(spark, "ab")
+    return experiment_reports.ab_report(members, *MAIN_PAIR, folder)["summary"]
 
 
 def linearized_likes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analysis of both rankers by CTR and by linearized likes, and return its tests."""
-    folder = _report_folder(spark, "linearized-report")
-    return experiment_reports.linearized_report(_ab_units(spark, data_dir), RANKER_PAIRS, folder)["summary"]
+    members, folder = _ab_units(spark, data_dir), inputs.report_folder(spark, "linearized")
+    return experiment_reports.linearized_report(members, RANKER_PAIRS, folder)["summary"]
 
 
 def unit_files_ab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arm of each uploaded study, tested against that study's control."""
     files = inputs.table(spark, data_dir, "unit_files", schemas.UNIT_FILES)
-    return experiment_reports.past_studies_report(files, _report_folder(spark, "past-studies"))["summary"]
+    folder = inputs.report_folder(spark, "past-studies")
+    return experiment_reports.past_studies_report(files, folder)["summary"]
 
 
 def experiment_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +94,13 @@ def arm_pooled_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arm_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of CTR, views and likes in each arm."""
-    return shapes.describe(_ab_values(spark, data_dir, "ctr", "views", "likes"), ["exp_group", "metric"])
+    return shapes.describe(_ab_values(spark, data_dir, "ctr", "views", "likes"), units.ARM_METRIC)
 
 
 def arm_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of CTR and views in each arm."""
-    return shapes.approximate_quantiles(_ab_values(spark, data_dir, "ctr", "views"), ["exp_group", "metric"])
+    values = _ab_values(spark, data_dir, "ctr", "views")
+    return shapes.approximate_quantiles(values, units.ARM_METRIC)
 
 
 def arm_metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +117,7 @@ def ctr_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ctr_normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Shapiro-Wilk test of user CTR in each arm."""
-    return shapes.shapiro_wilk(_ab_values(spark, data_dir, "ctr"), ["exp_group"])
+    return normality.shapiro_wilk(_ab_values(spark, data_dir, "ctr"), ["exp_group"])
 
 
 def low_exposure_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +127,8 @@ def low_exposure_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linearized_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit's linearized likes, measured against its pair's control."""
-    return effects.linearize(_ab_units(spark, data_dir, _RANKER_ARMS), RANKER_PAIRS).selectExpr(
+    members = linearization.linearize(_ab_units(spark, data_dir, _RANKER_ARMS), RANKER_PAIRS)
+    return members.selectExpr(
         "exp_group",
         "user_id",
         "control_group",
@@ -161,7 +173,7 @@ def pre_period_adjusted_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_daily_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """How both rankers' effects and p-values developed over the experiment week."""
-    return effects.daily_progress(inputs.feed(spark, data_dir), RANKER_PAIRS, AB_WEEK)
+    return linearization.daily_progress(inputs.feed(spark, data_dir), RANKER_PAIRS, AB_WEEK)
 
 
 def segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,18 +183,20 @@ def segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arm_retention_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether either ranker changed how many users came back or wrote in the week after."""
-    return effects.retention_guardrail(*inputs.logs(spark, data_dir), RANKER_PAIRS, AB_WEEK, inputs.FOLLOW_UP_WEEK)
+    logs = inputs.logs(spark, data_dir)
+    return effects.retention_guardrail(*logs, RANKER_PAIRS, AB_WEEK, inputs.FOLLOW_UP_WEEK)
 
 
 def planned_experiments_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linearized test of every experiment in the plan."""
     plan = inputs.table(spark, data_dir, "experiment_plan", schemas.EXPERIMENT_PLAN)
-    return effects.scorecard(inputs.feed(spark, data_dir), plan)
+    return linearization.scorecard(inputs.feed(spark, data_dir), plan)
 
 
 def detectable_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest CTR change that a test of one to four weeks could detect at present traffic."""
-    return effects.detectable_effect(inputs.feed(spark, data_dir), inputs.YESTERDAY, arms=SPLIT_ARMS)
+    feed = inputs.feed(spark, data_dir)
+    return planning.detectable_effect(feed, inputs.YESTERDAY, arms=SPLIT_ARMS)
 
 
 def _aa_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +209,3 @@ def _ab_units(spark: SparkSession, data_dir: str, arms: Iterable[int] | None = N
 
 def _ab_values(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
     return units.unit_values(_ab_units(spark, data_dir), metrics)
-
-
-def _report_folder(spark: SparkSession, purpose: str) -> ReportFolder:
-    return ReportFolder(scratch_folder(spark, purpose), "standard")

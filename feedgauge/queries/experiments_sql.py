@@ -37,7 +37,8 @@ members AS (SELECT * FROM pairs LEFT JOIN units ON {_IN_PAIR})"""
 
 def _linearized(members: str, keys: str) -> str:
     pooled = ", ".join(
-        f"sum(likes) FILTER ({rule}) OVER w / nullif(sum(views) FILTER ({rule}) OVER w, 0) AS {name}"
+        f"sum(likes) FILTER ({rule}) OVER w / nullif(sum(views) FILTER ({rule}) OVER w, 0)"
+        f" AS {name}"
         for name, rule in (("control_ctr", _CONTROL), ("treatment_ctr", _TREATED))
     )
     return f"""(SELECT *, {pooled}, likes - control_ctr * views AS linearized_likes
@@ -57,7 +58,8 @@ SELECT exp_group, user_id, {_COUNTS} FROM feed WHERE {_IN_AA_WEEK} GROUP BY ALL"
 
 AA_FULL_TEST = f"""
 SELECT n_a, n_b, mean_a, mean_b, {_TEST}
-FROM {welch(f"SELECT {sample_moments('ctr', 'exp_group = 2', 'exp_group = 3')} FROM ({AA_UNITS})")}"""
+FROM {welch(f'''
+    SELECT {sample_moments("ctr", "exp_group = 2", "exp_group = 3")} FROM ({AA_UNITS})''')}"""
 
 HASHED_ARMS = f"""{WITH_LOGS}
 SELECT user_id, ((('0x' || digest[:16])::UBIGINT::UHUGEINT * 18446744073709551616::UHUGEINT
@@ -134,7 +136,8 @@ SELECT exp_group, user_id, control_group, likes, views, control_ctr,
 FROM {_linearized("members", _PAIR)} WHERE user_id IS NOT NULL"""
 
 LINEARIZED_TEST = f"""{_WITH_UNITS}
-SELECT {_PAIR}, {_SIZES}, control_ctr, treatment_ctr, {_TEST} FROM {_linearized_test("members", _PAIR)}"""
+SELECT {_PAIR}, {_SIZES}, control_ctr, treatment_ctr, {_TEST}
+FROM {_linearized_test("members", _PAIR)}"""
 
 METRIC_SENSITIVITY = _WITH_UNITS + " UNION ALL ".join(
     f"""
@@ -167,8 +170,8 @@ tallies AS (
 tests AS (
     SELECT metric, group_a, group_b, sum(a)::BIGINT AS n_a, sum(b)::BIGINT AS n_b,
            sum(a * (b_so_far - b / 2)) AS u_a, n_a * n_b - u_a AS u_b, n_a + n_b AS n,
-           if(count(*) > 1, sqrt(n_a * n_b / 12 * (n + 1 - sum((a + b) ^ 3 - (a + b)) / (n * (n - 1)))),
-              NULL) AS sd
+           sum((a + b) ^ 3 - (a + b)) AS ties,
+           if(count(*) > 1, sqrt(n_a * n_b / 12 * (n + 1 - ties / (n * (n - 1)))), NULL) AS sd
     FROM (SELECT *, sum(b) OVER (PARTITION BY metric, group_a, group_b ORDER BY value) AS b_so_far
           FROM tallies)
     GROUP BY metric, group_a, group_b)
@@ -194,7 +197,8 @@ adjusted AS (
                   AS theta,
            if(x IS NULL, ctr, ctr - theta * (x - avg(x) OVER w)) AS value
     FROM pairs LEFT JOIN units ON {_IN_PAIR} AND ctr IS NOT NULL
-    LEFT JOIN (SELECT user_id, {CTR} AS x FROM feed WHERE {_IN_AA_WEEK} GROUP BY ALL) USING (user_id)
+    LEFT JOIN (SELECT user_id, {CTR} AS x FROM feed WHERE {_IN_AA_WEEK} GROUP BY ALL)
+    USING (user_id)
     WINDOW w AS (PARTITION BY {_PAIR}))
 SELECT {_PAIR}, {_SIZES}, theta, mean_diff, {_TEST}
 FROM {welch(f'''
@@ -227,7 +231,8 @@ USING (experiment_id)"""
 
 SEGMENT_EFFECTS = f"""{WITH_LOGS},
 segments AS (
-    SELECT exp_group, {CTR} AS ctr, unnest(['gender', 'os', 'source', 'city', 'age_group']) AS dimension,
+    SELECT exp_group, {CTR} AS ctr,
+           unnest(['gender', 'os', 'source', 'city', 'age_group']) AS dimension,
            unnest([min(gender)::VARCHAR, min(os), min(source), min(city),
                    CASE WHEN min(age) <= 18 THEN 'to-18' WHEN min(age) <= 25 THEN '18-25'
                         WHEN min(age) <= 35 THEN '25-35' WHEN min(age) <= 50 THEN '35-50'
@@ -246,14 +251,15 @@ RETENTION_GUARDRAIL = f"""{_WITH_UNITS},
 later AS (SELECT * FROM acts WHERE event_date BETWEEN '2023-01-08' AND '2023-01-14'),
 rates AS (
     SELECT {_PAIR}, outcome, count(*) FILTER ({_CONTROL}) AS n_control,
-           count(*) FILTER ({_TREATED}) AS n_treatment, avg(hit) FILTER ({_CONTROL}) AS rate_control,
+           count(*) FILTER ({_TREATED}) AS n_treatment,
+           avg(hit) FILTER ({_CONTROL}) AS rate_control,
            avg(hit) FILTER ({_TREATED}) AS rate_treatment,
-           (rate_treatment - rate_control) / nullif(sqrt(
-               avg(hit) * (1 - avg(hit)) * (1 / nullif(n_control, 0) + 1 / nullif(n_treatment, 0))), 0)
-               AS z
+           (rate_treatment - rate_control) / nullif(sqrt(avg(hit) * (1 - avg(hit))), 0)
+               / sqrt(1 / nullif(n_control, 0) + 1 / nullif(n_treatment, 0)) AS z
     FROM (SELECT *, unnest(['feed_return', 'message_sent']) AS outcome,
                  unnest([user_id IN (SELECT user_id FROM later WHERE service = 'feed'),
-                         user_id IN (SELECT user_id FROM later WHERE service = 'message')])::INT AS hit
+                         user_id IN (SELECT user_id FROM later WHERE service = 'message')])::INT
+                     AS hit
           FROM members)
     GROUP BY {_PAIR}, outcome)
 SELECT *, 2 * {normal_tail("abs(z)")} AS p_value FROM rates"""

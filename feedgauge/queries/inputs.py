@@ -1,4 +1,4 @@
-"""What the standard queries read, and the dates and arms that they are about."""
+"""Where the standard queries read and write, and the dates and arms that they are about."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgauge.frames import Schema
 from feedgauge.functions.measures import FEED, MESSAGE
 from feedgauge.operators.events import service_events
+from feedgauge.plans.sections import ReportFolder
+from feedgauge.runtime import scratch_folder
 from feedgauge.sources.logs import read_log, read_table
 
 # When the scheduled jobs run on the reporting day, in UTC.
@@ -26,27 +28,28 @@ FOLLOW_UP_WEEK = ("2023-01-08", "2023-01-14")
 MAIN_PAIR = (1, 2)
 RANKER_PAIRS = ((0, 3), MAIN_PAIR)
 
-_LOG_FILES = {FEED: "feed_actions", MESSAGE: "message_actions"}
-
 
 def table(spark: SparkSession, data_dir: str, name: str, schema: Schema) -> DataFrame:
     """One of the folder's Parquet tables."""
     return read_table(spark, f"{data_dir}/{name}.parquet", schema)
 
 
-def log(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
-    """A service's log."""
-    return read_log(spark, f"{data_dir}/{_LOG_FILES[service]}.parquet", service)
+def log_locations(data_dir: str) -> dict[str, str]:
+    """Where each service's log is stored."""
+    return {
+        FEED: f"{data_dir}/feed_actions.parquet",
+        MESSAGE: f"{data_dir}/message_actions.parquet",
+    }
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed log."""
-    return log(spark, data_dir, FEED)
+    return read_log(spark, log_locations(data_dir)[FEED], FEED)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log."""
-    return log(spark, data_dir, MESSAGE)
+    return read_log(spark, log_locations(data_dir)[MESSAGE], MESSAGE)
 
 
 def logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -57,3 +60,8 @@ def logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both logs as one table."""
     return service_events(*logs(spark, data_dir))
+
+
+def report_folder(spark: SparkSession, purpose: str) -> ReportFolder:
+    """A new place for the sections of one report."""
+    return ReportFolder(scratch_folder(spark, purpose), "standard")

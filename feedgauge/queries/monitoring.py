@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.periods import last_closed_slot
-from feedgauge.operators import anomalies, slots
+from feedgauge.operators import anomalies, histories, slots
 from feedgauge.plans import alert_checks
 from feedgauge.queries import inputs
 from feedgauge.runtime import scratch_folder
@@ -29,7 +29,8 @@ def slot_alert_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fences and status of every slot and metric in all history."""
-    return anomalies.score(alert_checks.values_with_history(*inputs.logs(spark, data_dir))).drop("history")
+    values = alert_checks.past_values(*inputs.logs(spark, data_dir))
+    return anomalies.score(values).drop(*histories.HISTORY_COLUMNS)
 
 
 def alert_outbox_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_coefficient_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts each of four fence coefficients would have raised."""
-    return anomalies.coefficient_sweep(alert_checks.values_with_history(*inputs.logs(spark, data_dir)))
+    return anomalies.coefficient_sweep(alert_checks.past_values(*inputs.logs(spark, data_dir)))
 
 
 def silent_slot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

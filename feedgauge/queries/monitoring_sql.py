@@ -5,7 +5,7 @@ from __future__ import annotations
 from feedgauge.queries.shared_sql import CTR, LIKES, VIEWS, WITH_LOGS
 
 _CHECKED_SLOT = "TIMESTAMP '2023-02-22 11:45'"
-_IN_CHECKED_SLOTS = "slot_start::TIME = '11:45' AND event_date BETWEEN '2023-02-08' AND '2023-02-22'"
+_IN_CHECK = "slot_start::TIME = '11:45' AND event_date BETWEEN '2023-02-08' AND '2023-02-22'"
 
 
 def metric_rows(rows: str, keys: str) -> str:
@@ -29,7 +29,8 @@ def fences(past: str, coef: str = "1.5") -> str:
 def _with_status(fenced: str) -> str:
     return f"""
     SELECT *, CASE WHEN value IS NULL THEN 'no_data' WHEN history_n = 0 THEN 'no_history'
-                   WHEN value BETWEEN lower_fence AND upper_fence THEN 'ok' ELSE 'alert' END AS status
+                   WHEN value BETWEEN lower_fence AND upper_fence THEN 'ok'
+                   ELSE 'alert' END AS status
     FROM ({fenced})"""
 
 
@@ -38,7 +39,8 @@ slot_values AS ({metric_rows("acts", "os, slot_start")}),
 compared AS (
     SELECT now.*, past.slot_start AS past_slot, past.value AS past_value
     FROM slot_values AS now
-    LEFT JOIN (SELECT *, slot_start + to_days(unnest(range(1, 15))) AS later FROM slot_values) AS past
+    LEFT JOIN (SELECT *, slot_start + to_days(unnest(range(1, 15))) AS later
+               FROM slot_values) AS past
       ON (past.service, past.metric, later) = (now.service, now.metric, now.slot_start)
      AND past.os IS NOT DISTINCT FROM now.os AND past.value IS NOT NULL),
 scored AS ({_with_status(f'''
@@ -58,7 +60,7 @@ NOON_CHECK = WITH_LOGS + _with_status(f"""
 SELECT service, os, metric, {_CHECKED_SLOT} AS slot_start,
        round(max(value) FILTER (event_date = '2023-02-22'), 9) AS value,
        {fences("if(event_date < '2023-02-22', value, NULL)")}
-FROM ({metric_rows(f"acts WHERE {_IN_CHECKED_SLOTS}", "os, event_date")}) GROUP BY ALL""")
+FROM ({metric_rows(f"acts WHERE {_IN_CHECK}", "os, event_date")}) GROUP BY ALL""")
 
 SCORED_SLOTS = f"{WITH_LOGS}, {_VALUES} SELECT * FROM scored"
 
@@ -66,7 +68,8 @@ ALERTS_WITH_SERIES = f"""{WITH_LOGS}, {_VALUES}
 SELECT * EXCLUDE (history_n) FROM (
     SELECT service, os, slot_start, metric, round(value, 9) AS value, {fences("past_value")},
            list({{'label': strftime(past_slot, '%d.%m'), 'value': past_value}} ORDER BY past_slot)
-           || [{{'label': strftime(slot_start, '%d.%m'), 'value': round(compared.value, 9)}}] AS series
+           || [{{'label': strftime(slot_start, '%d.%m'), 'value': round(compared.value, 9)}}]
+               AS series
     FROM compared GROUP BY service, os, slot_start, metric, compared.value)
 WHERE value NOT BETWEEN lower_fence AND upper_fence"""
 
@@ -117,7 +120,7 @@ SELECT os, dimension, dimension_value, count(*) FILTER (slot_start = {_CHECKED_S
        (count(*) - views) / 14 AS usual_views, views - usual_views AS excess
 FROM (SELECT os, slot_start, unnest(['gender', 'source', 'city', 'exp_group']) AS dimension,
              unnest([gender::VARCHAR, source, city, exp_group::VARCHAR]) AS dimension_value
-      FROM feed WHERE action = 'view' AND {_IN_CHECKED_SLOTS})
+      FROM feed WHERE action = 'view' AND {_IN_CHECK})
 GROUP BY os, dimension, dimension_value"""
 
 _VERDICTS = ", ".join(
@@ -137,5 +140,6 @@ counts AS (
     GROUP BY ALL), {_VERDICTS}
 SELECT live.os, live.checked AS slot_start, coalesce(live.value, 0) AS live_views,
        complete.value AS final_views, live.status AS live_status, complete.status AS final_status
-FROM live JOIN complete ON live.os IS NOT DISTINCT FROM complete.os AND live.checked = complete.checked
+FROM live JOIN complete
+  ON live.os IS NOT DISTINCT FROM complete.os AND live.checked = complete.checked
 WHERE complete.value > 0 AND live.status != complete.status"""

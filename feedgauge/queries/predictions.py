@@ -8,10 +8,8 @@ from feedgauge.experiments.units import experiment_units
 from feedgauge.models.ctr_camps import split_into_camps
 from feedgauge.models.ctr_prior import fit_ctr_prior
 from feedgauge.plans import model_reports
-from feedgauge.plans.sections import ReportFolder
 from feedgauge.queries import inputs
 from feedgauge.queries.inputs import AB_WEEK, MAIN_PAIR
-from feedgauge.runtime import scratch_folder
 
 # The latest weeks whose outcome the logs already hold in full.
 CHURN_WEEK_START = "2023-02-06"
@@ -31,23 +29,23 @@ def ctr_two_camps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week's feed users with their predicted and actual absence in the next."""
-    folder = ReportFolder(scratch_folder(spark, "churn"), CHURN_WEEK_START)
-    return model_reports.churn_report(*inputs.logs(spark, data_dir), CHURN_WEEK_START, folder)["predictions"]
+    logs, folder = inputs.logs(spark, data_dir), inputs.report_folder(spark, "churn")
+    return model_reports.churn_report(*logs, CHURN_WEEK_START, folder)["predictions"]
 
 
 def slot_views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week's feed views per quarter hour, beside their forecast and a 14-day mean."""
-    folder = ReportFolder(scratch_folder(spark, "forecast"), FORECAST_WEEK_START)
-    return model_reports.forecast_report(inputs.feed(spark, data_dir), FORECAST_WEEK_START, folder)["predictions"]
+    feed, folder = inputs.feed(spark, data_dir), inputs.report_folder(spark, "forecast")
+    return model_reports.forecast_report(feed, FORECAST_WEEK_START, folder)["predictions"]
 
 
 def treatment_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user of the main pair, the predicted effect of the new ranker on their CTR."""
-    folder = ReportFolder(scratch_folder(spark, "uplift"), AB_WEEK[0])
-    return model_reports.uplift_report(inputs.feed(spark, data_dir), *MAIN_PAIR, AB_WEEK, folder)["predictions"]
+    feed, folder = inputs.feed(spark, data_dir), inputs.report_folder(spark, "uplift")
+    return model_reports.uplift_report(feed, *MAIN_PAIR, AB_WEEK, folder)["predictions"]
 
 
 def user_behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's usage figures and one of five behaviour segments."""
-    folder = ReportFolder(scratch_folder(spark, "segments"), "standard")
-    return model_reports.segment_report(*inputs.logs(spark, data_dir), folder)["users"]
+    logs, folder = inputs.logs(spark, data_dir), inputs.report_folder(spark, "segments")
+    return model_reports.segment_report(*logs, folder)["predictions"]

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.measures import FEED, MESSAGE
 from feedgauge.functions.periods import before
-from feedgauge.operators import audience, cohorts, demographics, graph, kpis, sessions, sketches
+from feedgauge.operators import (
+    audience,
+    circles,
+    cohorts,
+    demographics,
+    influence,
+    kpis,
+    sessions,
+    sketches,
+)
 from feedgauge.plans import audience_sketches, daily_reports
 from feedgauge.plans.daily_reports import FEED_COHORT_HORIZON_DAYS
 from feedgauge.queries import inputs
@@ -22,8 +31,8 @@ def feed_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole app's report and return its 31-day KPI series."""
-    output = scratch_folder(spark, "app-report")
-    return daily_reports.app_report(*inputs.logs(spark, data_dir), APP_REPORT_TIME, output)["kpi_series"]
+    logs, output = inputs.logs(spark, data_dir), scratch_folder(spark, "app-report")
+    return daily_reports.app_report(*logs, APP_REPORT_TIME, output)["kpi_series"]
 
 
 def feed_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +109,8 @@ def feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention of the feed cohorts of the last 70 days."""
-    return cohorts.cohort_retention(inputs.feed(spark, data_dir), APP_REPORT_TIME, FEED_COHORT_HORIZON_DAYS)
+    feed = inputs.feed(spark, data_dir)
+    return cohorts.cohort_retention(feed, APP_REPORT_TIME, FEED_COHORT_HORIZON_DAYS)
 
 
 def message_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +124,11 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention_matrix(feed_cohort_retention(spark, data_dir), weeks)
 
 
+def message_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cohorts of senders by calendar week, with a column for each week that has any."""
+    return cohorts.retention_matrix(message_cohort_retention(spark, data_dir))
+
+
 def retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily retention of each starting day's users, by how they were won."""
     return cohorts.retention_by_source(inputs.feed(spark, data_dir))
@@ -151,15 +166,15 @@ def demographic_cross_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_slices_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed profiles by gender, OS and age band, as read back from the report's CSV."""
-    output = scratch_folder(spark, "slices")
-    return daily_reports.export_user_slices(user_demographics(spark, data_dir), APP_REPORT_TIME, output)
+    profiles, output = user_demographics(spark, data_dir), scratch_folder(spark, "slices")
+    return daily_reports.export_user_slices(profiles, APP_REPORT_TIME, output)
 
 
 def message_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messenger users grouped into circles by two-way conversations."""
-    return graph.message_circles(inputs.messages(spark, data_dir))
+    return circles.message_circles(inputs.messages(spark, data_dir))
 
 
 def message_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messenger users' PageRank, by who writes to them."""
-    return graph.influence_rank(inputs.messages(spark, data_dir))
+    return influence.influence_rank(inputs.messages(spark, data_dir))

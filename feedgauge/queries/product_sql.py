@@ -63,7 +63,8 @@ FROM series WHERE event_date BETWEEN '2023-01-22' AND '2023-02-21'"""
 
 KPI_PERIOD_CHANGES = f"""{WITH_LOGS}, {_SERIES}
 SELECT now.*, day.value AS day_before, week.value AS week_before,
-       now.value / nullif(day.value, 0) AS day_ratio, now.value / nullif(week.value, 0) AS week_ratio
+       now.value / nullif(day.value, 0) AS day_ratio,
+       now.value / nullif(week.value, 0) AS week_ratio
 FROM series AS now
 LEFT JOIN series AS day
   ON (day.service, day.metric, day.event_date + 1) = (now.service, now.metric, now.event_date)
@@ -194,7 +195,8 @@ calendar AS (
                AS week_start FROM acts),
 states AS (
     SELECT week_start, list_contains(weeks, week_start) AS is_active,
-           list_contains(weeks, week_start - 7) AS was_active, list_min(weeks) = week_start AS is_first
+           list_contains(weeks, week_start - 7) AS was_active,
+           list_min(weeks) = week_start AS is_first
     FROM calendar JOIN users ON list_min(weeks) <= week_start)
 SELECT week_start, count(*) FILTER (is_active) AS active_users,
        count(*) FILTER (is_first) AS first_time_users,
@@ -260,7 +262,8 @@ WITH edges AS MATERIALIZED (
 users AS MATERIALIZED (
     SELECT user_id, count(*) FILTER (incoming) AS contacts_in,
            count(*) FILTER (NOT incoming) AS contacts_out, count(*) OVER () AS n
-    FROM (SELECT user_id, false AS incoming FROM edges UNION ALL SELECT receiver_id, true FROM edges)
+    FROM (SELECT user_id, false AS incoming FROM edges
+          UNION ALL SELECT receiver_id, true FROM edges)
     GROUP BY user_id),
 scores_0 AS MATERIALIZED (SELECT *, 1 / n AS score FROM users), {_RANK_STEPS}
 SELECT * EXCLUDE (n) FROM scores_20"""

@@ -13,7 +13,7 @@ from feedgauge.streaming.replay import replay
 
 def stream_feed_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's quarter-hour metrics per OS, revised as late rows arrive."""
-    return _replayed(spark, data_dir, live_metrics.FeedSlots)
+    return _replayed(spark, data_dir, live_metrics.FeedSlots).drop("event_date")
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +43,19 @@ def stream_daily_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot of both services as it was published, a quarter hour after its end."""
-    return _replayed(spark, data_dir, closing_slots.ClosedSlots)
+    return _replayed(spark, data_dir, closing_slots.ClosedSlots).drop("event_date")
 
 
 def stream_slot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by checking each slot at the moment it ended."""
-    return _replayed(spark, data_dir, closing_slots.SlotAlerts).drop("series", "message")
+    outbox = _replayed(spark, data_dir, closing_slots.SlotAlerts)
+    return outbox.drop("series", "message", "event_date")
 
 
 def stream_experiment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's last result for both rankers."""
-    return _replayed(spark, data_dir, experiment_monitor.ExperimentMonitor, inputs.RANKER_PAIRS, inputs.AB_WEEK)
+    experiment = (inputs.RANKER_PAIRS, inputs.AB_WEEK)
+    return _replayed(spark, data_dir, experiment_monitor.ExperimentMonitor, *experiment)
 
 
 def stream_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,8 @@ def stream_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, archive.FeedArchive)
 
 
-def _replayed(spark: SparkSession, data_dir: str, job_type: type[StreamJob], *settings) -> DataFrame:
+def _replayed(
+    spark: SparkSession, data_dir: str, job_type: type[StreamJob], *settings
+) -> DataFrame:
     job = job_type(spark, scratch_folder(spark, job_type.__name__), *settings)
-    return replay(job, {service: inputs.log(spark, data_dir, service) for service in job.services})
+    return replay(job, inputs.log_locations(data_dir))

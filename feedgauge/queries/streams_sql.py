@@ -14,7 +14,8 @@ SELECT event_date, count(DISTINCT user_id) FILTER (service = 'feed') AS feed_dau
 FROM acts GROUP BY event_date"""
 
 DAILY_USERS_PER_OS = f"""{WITH_LOGS}
-SELECT event_date, os, count(*) AS actions, count(DISTINCT user_id) AS users FROM feed GROUP BY ALL"""
+SELECT event_date, os, count(*) AS actions, count(DISTINCT user_id) AS users
+FROM feed GROUP BY ALL"""
 
 SHARED_AUDIENCE = f"""{WITH_LOGS}
 SELECT event_date, user_id FROM feed INTERSECT SELECT event_date, user_id FROM messages"""
@@ -30,7 +31,8 @@ visible AS (
     SELECT * FROM (SELECT *, slot_start + to_days(unnest(range(15))) AS checked FROM acts)
     WHERE loaded_at <= checked + INTERVAL 15 MINUTE)
 SELECT service, os, checked AS slot_start, metric, value, lower_fence, upper_fence
-FROM (SELECT service, os, checked, metric, round(max(value) FILTER (slot_start = checked), 9) AS value,
+FROM (SELECT service, os, checked, metric,
+             round(max(value) FILTER (slot_start = checked), 9) AS value,
              {fences("if(slot_start < checked, value, NULL)")}
       FROM ({metric_rows("visible", "os, checked, slot_start")}) GROUP BY ALL)
 WHERE value NOT BETWEEN lower_fence AND upper_fence"""

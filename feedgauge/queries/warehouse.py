@@ -46,7 +46,9 @@ def cube_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_cube_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cube with proper types and without the duplicates that reruns left."""
-    return cube_loads.migrate_legacy_cube(_stored_cube(spark, data_dir), scratch_folder(spark, "migration"))
+    return cube_loads.migrate_legacy_cube(
+        _stored_cube(spark, data_dir), scratch_folder(spark, "migration")
+    )
 
 
 def cube_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ profiled AS (
 CUBE_OF_YESTERDAY = f"SELECT * FROM ({CUBE_OF_EVERY_DAY}) WHERE event_date = '2023-02-21'"
 
 REFRESHED_CUBE = f"""{WITH_LOGS}, {_ACTIVITY}, {_PROFILES},
-stale AS (SELECT DISTINCT event_date::VARCHAR AS day FROM acts WHERE loaded_at > '2023-02-20 12:00'),
+stale AS (
+    SELECT DISTINCT event_date::VARCHAR AS day FROM acts WHERE loaded_at > '2023-02-20 12:00'),
 profiled AS (
     SELECT * REPLACE (event_date::VARCHAR AS event_date)
     FROM activity LEFT JOIN profiles USING (user_id)

@@ -11,9 +11,11 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.sources.files import Folder
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -21,6 +23,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A million rows of a few fixed-width columns take some tens of megabytes on each executor.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+_CONCURRENT_ACTIONS = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -30,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="feedgauge-")
     if not context.getCheckpointDir():
@@ -49,13 +53,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame, purpose: str) -> DataFrame:
+def store(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose true size the optimizer knows.
 
     A checkpoint inherits its plan's size estimate, which a loop of self-joins squares each time.
+    The table gets a new folder, which is removed when the application ends.
     """
-    path = scratch_folder(frame.sparkSession, purpose)
+    path = scratch_folder(frame.sparkSession, "step")
     frame.write.parquet(path)
+    Folder(frame.sparkSession, path).remove_on_exit()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -73,7 +79,7 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= BROADCAST_ROW_LIMIT else frame
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over all cores before a step that costs far more than their size suggests.
 
     Adaptive execution sizes tasks by bytes, and would hand such rows to a single task.
@@ -81,10 +87,18 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession), *keys)
 
 
+def spread_if_narrow(scan: DataFrame, *keys: str) -> DataFrame:
+    """``spread`` a table only if it is read by fewer tasks than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks keep the cluster busy, allowing for executors that have yet to join."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -97,6 +111,10 @@ def ship_with_tasks(module_name: str) -> None:
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -28,7 +28,10 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get or create a session. Without ``master``, the one given to spark-submit applies."""
+    """Get or create a session with ``DEFAULT_SETTINGS``, which ``settings`` can override.
+
+    Without ``master``, the one given to spark-submit applies.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

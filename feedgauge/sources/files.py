@@ -15,6 +15,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._resolve().getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same in any working directory."""
+        return self._files.makeQualified(self._resolve()).toString()
+
     def create(self) -> None:
         """Create the folder and its parents if they are absent."""
         if not self.exists():
@@ -38,6 +43,10 @@ class Folder:
         if not self._files.rename(self._resolve(child), self._resolve(destination)):
             raise OSError(f"Could not move {child} to {destination} in {self.path}")
 
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for scratch data of its own."""
+        self._files.deleteOnExit(self._resolve())
+
     def write_text(self, name: str, text: str) -> None:
         """Add a small file. Readers see all of it or nothing."""
         draft = f".{name}-{uuid.uuid4().hex}"

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedgauge.frames import Schema, ddl
 from feedgauge.functions.measures import FEED, MESSAGE
 from feedgauge.sources import schemas
-from feedgauge.sources.schemas import conform
+from feedgauge.sources.schemas import conform, stored_names
 
 LOG_SCHEMAS = {FEED: schemas.FEED_ACTIONS, MESSAGE: schemas.MESSAGE_ACTIONS}
 
@@ -34,7 +37,7 @@ def read_table(
     ``location``, or ``table`` with a catalog name, or ``jdbc`` with a URL and a ``dbtable``
     option.
     """
-    return conform(_load(spark, location, schema, kind, options), schema, _label(location, kind))
+    return _read(spark, location, schema, kind, options)
 
 
 def read_log(
@@ -51,14 +54,11 @@ def read_log(
     when they happened. If the log is laid out by ``event_date``, the UTC date of ``time``, that
     column is kept so that filters on time skip whole partitions.
     """
-    schema = LOG_SCHEMAS[service]
-    log = _load(spark, location, schema, kind, options)
-    if basic:
-        stand_ins = [f"{sql} AS {name}" for name, sql in _STAND_INS.items() if name not in log.columns]
-        log = log.selectExpr("*", *stand_ins)
-    if ("event_date", "date") in log.dtypes:
-        schema = {**schema, "event_date": "date"}
-    return conform(log, schema, f"{service} log in {_label(location, kind)}")
+    schema = {**LOG_SCHEMAS[service], "event_date": "date"}
+    stand_ins = {name: sql for name, sql in _STAND_INS.items() if basic and name in schema}
+    log = _read(spark, location, schema, kind, options, optional={"event_date", *stand_ins})
+    absent = {name: F.expr(sql) for name, sql in stand_ins.items() if name not in log.columns}
+    return log.withColumns(absent) if absent else log
 
 
 def stream_log(
@@ -79,19 +79,32 @@ def stream_log(
     )
 
 
-def _load(
-    spark: SparkSession, location: str, schema: Schema, kind: str, options: dict[str, str]
+def _read(
+    spark: SparkSession,
+    location: str,
+    schema: Schema,
+    kind: str,
+    options: dict[str, str],
+    optional: Collection[str] = (),
 ) -> DataFrame:
+    """The declared columns of a source. It may lack ``optional`` ones, and text files do."""
     reader = spark.read.options(**{**_TEXT_FORMAT_OPTIONS.get(kind, {}), **options})
-    if kind == "table":
-        return reader.table(location)
-    if kind == "jdbc":
-        return reader.format(kind).option("url", location).load()
     if kind in _TEXT_FORMAT_OPTIONS:
-        reader = reader.schema(ddl(schema))
-    return reader.format(kind).load(location)
-
-
-def _label(location: str, kind: str) -> str:
-    # A JDBC URL can hold a password, which must not reach an error message.
-    return "the JDBC source" if kind == "jdbc" else location
+        required = {name: schema[name] for name in schema if name not in optional}
+        return reader.schema(ddl(required)).load(location, kind)
+    if kind == "table":
+        stored, origin = reader.table(location), location
+    elif kind == "jdbc":
+        # The URL can hold a password, which must not reach an error message.
+        stored, origin = reader.load(format=kind, url=location), "the JDBC source"
+    else:
+        stored, origin = reader.load(location, kind), location
+    absent = {name for name in optional if name not in stored.columns}
+    schema = {name: schema[name] for name in schema if name not in absent}
+    if kind == "parquet":
+        # One file vouches for the columns. Reading with the declared types also copes with a
+        # folder whose other files store wider ones.
+        names = stored_names(stored, schema, origin)
+        declared = {names[name]: data_type for name, data_type in schema.items()}
+        stored = reader.schema(ddl(declared)).parquet(location)
+    return conform(stored, schema, origin)

@@ -85,30 +85,41 @@ class SchemaError(ValueError):
     """An input lacks a declared column, or stores it as another type."""
 
 
-def conform(frame: DataFrame, schema: Schema, origin: str) -> DataFrame:
-    """Exactly the declared columns of ``frame``, under their declared names and types.
+def stored_names(frame: DataFrame, schema: Schema, origin: str) -> dict[str, str]:
+    """The name under which ``frame`` holds each declared column.
 
-    Spark fills a column that files lack with nulls, which would turn a renamed column into a
-    report full of zeros. This raises ``SchemaError`` instead, naming every problem at once.
+    Spark fills a declared column that files lack with nulls, which would turn a renamed column
+    into a report full of zeros. This raises ``SchemaError`` instead, naming every problem at once.
     """
-    stored = {name.lower(): data_type for name, data_type in frame.dtypes}
-    columns, problems = [], []
+    stored = _stored_types(frame)
+    names, problems = {}, []
     for name, declared in schema.items():
         spellings = (name, *OTHER_SPELLINGS.get(name, ()))
-        found = next((spelling for spelling in spellings if spelling in stored), None)
+        names[name] = found = next((each for each in spellings if each in stored), None)
         if found is None:
             problems.append(f"column {name} ({declared}) is missing")
         elif stored[found] not in (declared, *_NARROWER_TYPES.get(declared, ())):
             problems.append(f"column {found} is {stored[found]}, but must be {declared}")
-        else:
-            columns.append(f"{_converted(found, stored[found], declared)} AS `{name}`")
     if problems:
         raise SchemaError(f"{origin}: " + "; ".join(problems))
+    return names
+
+
+def conform(frame: DataFrame, schema: Schema, origin: str) -> DataFrame:
+    """Exactly the declared columns of ``frame``, under their declared names and types."""
+    stored = _stored_types(frame)
+    columns = []
+    for name, found in stored_names(frame, schema, origin).items():
+        if (found, stored[found]) == (name, schema[name]):
+            # Even a needless alias can keep two branches of a plan from sharing one scan.
+            columns.append(name)
+        elif stored[found] == "timestamp_ntz":
+            # A plain cast would read the wall time in the session's zone rather than in UTC.
+            columns.append(f"CAST(concat(CAST({found} AS string), 'Z') AS timestamp) AS {name}")
+        else:
+            columns.append(f"CAST({found} AS {schema[name]}) AS {name}")
     return frame.selectExpr(*columns)
 
 
-def _converted(name: str, stored: str, declared: str) -> str:
-    if stored == "timestamp_ntz":
-        # A plain cast would read the wall time in the session's zone rather than in UTC.
-        return f"CAST(concat(CAST(`{name}` AS string), 'Z') AS timestamp)"
-    return f"CAST(`{name}` AS {declared})"
+def _stored_types(frame: DataFrame) -> dict[str, str]:
+    return {name.lower(): data_type for name, data_type in frame.dtypes}

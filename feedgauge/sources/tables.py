@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from feedgauge.frames import Schema, ddl, join_null_safe, literal_table
 from feedgauge.runtime import spread
@@ -19,7 +20,8 @@ class Table:
     """A folder of Parquet files with a declared schema, which any Parquet reader can open.
 
     A ``summary`` table has few rows per partition however large the logs are, and gets one file
-    for each. In other tables a large partition is split over as many tasks as it needs.
+    for each. In other tables laid out by ``event_date``, a large day is split over as many tasks
+    as it needs. The remaining tables take one partition per write, which needs no shuffle.
     """
 
     spark: SparkSession
@@ -35,7 +37,7 @@ class Table:
     def register(self, name: str) -> None:
         """Make the table and its current partitions known to the catalog as ``name``."""
         self.create()
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        location = Folder(self.spark, self.path).uri.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(self.schema)}) USING parquet"
             f" PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION '{location}'",
@@ -43,22 +45,16 @@ class Table:
         )
         self.spark.catalog.recoverPartitions(name)
 
-    def days(self) -> list[date]:
-        """The stored days of a table whose first partition column is a date."""
-        names = Folder(self.spark, self.path).names()
-        values = (name.removeprefix(f"{self.partition_by[0]}=") for name in names)
-        return [date.fromisoformat(value) for value in values if value[0].isdigit()]
+    def read(self, partitions: Iterable[date | int] | None = None) -> DataFrame:
+        """All rows, or those with the given values of the first partition column.
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of some days without listing the files of any other.
-
-        An absent table has no rows.
+        Only the folders asked for are listed. An absent table has no rows.
         """
-        if days is None:
-            paths = [self.path] if Folder(self.spark, self.path).exists() else []
-        else:
-            stored = sorted(set(days) & set(self.days()))
-            paths = [f"{self.path}/{self.partition_by[0]}={day}" for day in stored]
+        folder = Folder(self.spark, self.path)
+        wanted = [""]
+        if partitions is not None:
+            wanted = [f"{self.partition_by[0]}={value}" for value in sorted(set(partitions))]
+        paths = [f"{self.path}/{name}" for name in wanted if folder.exists(name)]
         if not paths:
             return literal_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
@@ -92,6 +88,12 @@ class Table:
         )
         if self.summary:
             rows = spread(rows, *self.partition_by)
-        else:
-            rows = rows.hint("rebalance", *self.partition_by)
+        elif "event_date" in self.partition_by:
+            rows = self._gather_days(rows)
         return rows.write.partitionBy(*self.partition_by)
+
+    def _gather_days(self, rows: DataFrame) -> DataFrame:
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return rows.hint("rebalance", *self.partition_by)
+        # Rebalancing needs adaptive execution, which stateful streams switch off.
+        return rows.repartitionByRange(*self.partition_by, F.xxhash64(*rows.columns))

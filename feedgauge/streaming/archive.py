@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.measures import FEED
@@ -11,7 +11,7 @@ from feedgauge.sources.schemas import FEED_ACTIONS
 from feedgauge.streaming.job import StreamJob, days_in
 
 # There is no event id, so rows are the same event if only their load times differ.
-_EVENT = [name for name in FEED_ACTIONS if name != "loaded_at"]
+_EVENT = {name: data_type for name, data_type in FEED_ACTIONS.items() if name != "loaded_at"}
 
 
 class FeedArchive(StreamJob):
@@ -22,14 +22,9 @@ class FeedArchive(StreamJob):
     """
 
     services = (FEED,)
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.target = self.table("target", {**FEED_ACTIONS, "event_date": "date"})
+    schema = {**_EVENT, "event_date": "date", "loaded_at": "timestamp"}
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        events = batch.groupBy(*_EVENT).agg(F.min("loaded_at").alias("loaded_at"))
-        self.target.insert_new(events.select("*", day_of()), _EVENT, days_in(batch.select(day_of())))
-
-    def read(self) -> DataFrame:
-        return self.target.read().select(*_EVENT, "event_date", "loaded_at")
+        dated = batch.select("*", day_of())
+        events = dated.groupBy(*_EVENT, "event_date").agg(F.min("loaded_at").alias("loaded_at"))
+        self.target.insert_new(events, list(_EVENT), days_in(dated))

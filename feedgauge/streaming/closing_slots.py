@@ -2,45 +2,78 @@
 
 ``ClosedSlots`` and ``SlotAlerts`` close slots by load time, so their results do not depend on
 where batches happen to end, and a device with a fast clock cannot close a slot early.
-``watermarked_slot_metrics`` is the lighter choice for a source that has no load times.
+``WatermarkedSlots`` is the lighter choice, and the one for a source that has no load times.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.measures import count_likes, count_messages, count_rows, count_views, totals
+from feedgauge.functions import measures
 from feedgauge.functions.periods import DAY, EPOCH, SLOT, Moment, day_of, seconds, slot_of, utc
-from feedgauge.operators import anomalies, slots
+from feedgauge.operators import anomalies, histories, slots
 from feedgauge.operators.anomalies import FENCE_COEFFICIENT
 from feedgauge.runtime import cached, run_together
 from feedgauge.sources.ledger import Ledger
-from feedgauge.sources.outbox import alert_outbox
+from feedgauge.sources.outbox import ALERT_SCHEMA, alert_outbox
 from feedgauge.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
-from feedgauge.streaming.job import StreamJob
+from feedgauge.sources.tables import Table
+from feedgauge.streaming.job import StreamJob, days_in
 from feedgauge.streaming.sinks import Journal
 
 _SLOT_KEY = {"service": "string", "os": "string", "slot_start": "timestamp"}
-
-
-def watermarked_slot_metrics(events: DataFrame, lateness: timedelta, slot: timedelta = SLOT) -> DataFrame:
-    """A stream, for append mode, of each slot's metrics once event time is ``lateness`` past it.
+_SLOT_METRICS = {
+    **_SLOT_KEY,
+    "users": "bigint",
+    "likes": "bigint",
+    "views": "bigint",
+    "ctr": "double",
+    "messages": "bigint",
+    "event_date": "date",
+}
+_USER_SLOTS = {
+    **_SLOT_KEY,
+    **dict.fromkeys(("user_id", "days_late", *slots.SLOT_COUNTS), "bigint"),
+    "loaded_at": "timestamp",
+}
+_LATE_ROWS = {"service": "string", **FEED_ACTIONS, **MESSAGE_ACTIONS, "batch_id": "bigint"}
+
+_BEFORE_ANY_SLOT = "0002-01-01"
+_MICROSECOND = timedelta(microseconds=1)
+
+
+class WatermarkedSlots(StreamJob):
+    """Both services' metrics per OS, appended once event time is ``lateness`` past a slot's end.
 
     Users are counted exactly by aggregating twice, and state is dropped as slots close.
     """
-    users = (
-        events.withWatermark("time", f"{seconds(lateness)} seconds")
-        .groupBy(F.window("time", f"{seconds(slot)} seconds"), "service", "os", "user_id")
-        .agg(count_likes(), count_views(), count_messages())
-    )
-    counts = users.groupBy("window", "service", "os").agg(count_rows("users"), *totals(*slots.SLOT_COUNTS))
-    return slots.with_service_metrics(
-        counts.selectExpr("service", "os", "window.start AS slot_start", "users", *slots.SLOT_COUNTS)
-    )
+
+    columns = ("user_id", "time", "action", "os")
+    schema = _SLOT_METRICS
+    summary = True
+
+    def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = SLOT):
+        super().__init__(spark, folder)
+        self.lateness = lateness
+
+    def transform(self, events: DataFrame) -> DataFrame:
+        counts = (
+            events.withWatermark("time", f"{seconds(self.lateness)} seconds")
+            .groupBy(F.window("time", f"{seconds(SLOT)} seconds"), "service", "os", "user_id")
+            .agg(measures.count_likes(), measures.count_views(), measures.count_messages())
+            .groupBy("window", "service", "os")
+            .agg(measures.count_rows("users"), *measures.totals(*slots.SLOT_COUNTS))
+        )
+        return slots.with_service_metrics(counts.withColumn("slot_start", F.col("window.start")))
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.select("*", day_of("slot_start"))) as closed:
+            self.target.insert_new(closed, slots.SLOT_KEY, days_in(closed))
 
 
 class ClosingJob(StreamJob):
@@ -50,28 +83,27 @@ class ClosingJob(StreamJob):
     """
 
     needs_load_order = True
+    summary = True
 
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta):
         super().__init__(spark, folder)
         self.wait = wait
-        counts = dict.fromkeys(("user_id", "days_late", *slots.SLOT_COUNTS), "bigint")
-        self._journal = Journal(spark, f"{folder}/journal", {**_SLOT_KEY, **counts})
+        self._journal = Journal(spark, f"{folder}/journal", _USER_SLOTS)
         self._ledger = Ledger(spark, f"{folder}/ledger")
 
     @property
     def open_from(self) -> datetime:
         """Slots that start before this instant are closed."""
-        return utc(self._ledger.latest.get("open_from", date.min + 365 * DAY))
+        return utc(self._ledger.latest.get("open_from", _BEFORE_ANY_SLOT))
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         if self._ledger.latest.get("batch_id") == batch_id:
             return
-        loaded = dict(self._ledger.latest.get("loaded_micros", {}))
-        for service, micros in self.take_in(batch, batch_id).items():
-            loaded[service] = max(micros, loaded.get(service, micros))
+        self.take_in(batch, batch_id)
+        loaded = self._load_times(batch_id)
         until = self.open_from
         if set(loaded) == set(self.services):
-            until = EPOCH + timedelta(microseconds=min(loaded.values())) - self.wait - SLOT
+            until = EPOCH + min(loaded.values()) * _MICROSECOND - self.wait - SLOT
         self._advance(until, batch_id=batch_id, loaded_micros=loaded)
 
     def close_before(self, moment: Moment) -> None:
@@ -82,19 +114,23 @@ class ClosingJob(StreamJob):
         if days := self._journal.days():
             self.close_before(days[-1] + DAY)
 
-    def take_in(self, rows: DataFrame, batch_id: int) -> dict[str, int]:
-        """Journal a batch and return each service's latest load time, in microseconds."""
-        counts = rows.groupBy(day_of(), "service", "os", slot_of(), "user_id", slots.days_late()).agg(
-            count_likes(), count_views(), count_messages(), F.max("loaded_at").alias("loaded_at")
-        )
-        with cached(counts):
-            self._journal.record(counts, batch_id)
-            return dict(counts.groupBy("service").agg(F.expr("unix_micros(max(loaded_at))")).collect())
+    def take_in(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows to the journal."""
+        counts = slots.user_slot_counts(rows, histories.days_late(), day_of())
+        self._journal.record(counts, batch_id)
 
     @abstractmethod
     def close(self, start: datetime, end: datetime, days: list[date]) -> None:
         """Publish the slots that start from ``start`` up to ``end``, which fall on ``days``."""
 
+    def _load_times(self, batch_id: int) -> dict[str, int]:
+        """Each service's latest load time up to and including a batch, in microseconds."""
+        loaded = dict(self._ledger.latest.get("loaded_micros", {}))
+        services = self._journal.batch(batch_id).groupBy("service")
+        for service, micros in services.agg(F.expr("unix_micros(max(loaded_at))")).collect():
+            loaded[service] = max(micros, loaded.get(service, micros))
+        return loaded
+
     def _advance(self, until: datetime, **progress) -> None:
         start = self.open_from
         days = [day for day in self._journal.days() if start.date() <= day <= until.date()]
@@ -110,59 +146,55 @@ class ClosedSlots(ClosingJob):
     rows that arrive out of order for a slot already closed.
     """
 
+    schema = _SLOT_METRICS
+
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = SLOT):
         super().__init__(spark, folder, wait)
-        metrics = {"users": "bigint", "likes": "bigint", "views": "bigint", "ctr": "double", "messages": "bigint"}
-        self.target = self.table("target", {**_SLOT_KEY, **metrics, "event_date": "date"}, summary=True)
-        event = {"service": "string", **FEED_ACTIONS, **MESSAGE_ACTIONS, "batch_id": "bigint"}
-        self.late_rows = self.table("late_rows", event, partition_by=("batch_id",))
+        self.late_rows = Table(spark, f"{folder}/late_rows", _LATE_ROWS, ("batch_id",))
 
-    def take_in(self, rows: DataFrame, batch_id: int) -> dict[str, int]:
+    def take_in(self, rows: DataFrame, batch_id: int) -> None:
         deadline = F.timestamp_seconds(F.unix_seconds(slot_of()) + seconds(SLOT + self.wait))
         on_time = (F.col("loaded_at") <= deadline) & (slot_of() >= F.lit(self.open_from))
         late = rows.where(~on_time).withColumn("batch_id", F.lit(batch_id))
-        journal = super().take_in
-        loaded, _ = run_together(
+        run_together(
             self.spark,
-            lambda: journal(rows.where(on_time), batch_id),
-            lambda: self.late_rows.replace_partitions(late),
+            partial(super().take_in, rows.where(on_time), batch_id),
+            partial(self.late_rows.replace_partitions, late),
         )
-        return loaded
 
     def close(self, start: datetime, end: datetime, days: list[date]) -> None:
         closed = slots.slot_metrics(_starting_between(self._journal.read(days), start, end))
         self.target.insert_new(closed.select("*", day_of("slot_start")), slots.SLOT_KEY, days)
 
-    def read(self) -> DataFrame:
-        return self.target.read().drop("event_date")
-
 
 class SlotAlerts(ClosingJob):
-    """Checks each slot as it ends, and posts every alert to an outbox exactly once.
+    """Checks each slot as it ends, and posts every alert exactly once to its target, an outbox.
 
     A check sees only the rows loaded by then, so a late row misses its own slot's check but is
     part of the history of later ones.
     """
 
     columns = ("user_id", "time", "action", "os", "loaded_at")
+    schema = ALERT_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str, coef: float = FENCE_COEFFICIENT):
         super().__init__(spark, folder, wait=timedelta(0))
         self.coef = coef
-        self.outbox = alert_outbox(spark, f"{folder}/outbox")
 
     def close(self, start: datetime, end: datetime, days: list[date]) -> None:
-        counts = self._journal.read(day - back * DAY for day in days for back in range(slots.HISTORY_DAYS + 1))
-        # A live batch closes a slot or two, and needs only those times of day from the history.
-        micro = timedelta.resolution
-        offset = F.pmod(F.unix_micros("slot_start") - (start - EPOCH) // micro, F.lit(DAY // micro))
-        history = anomalies.live_history(slots.slot_versions(counts.where(offset < (end - start) // micro)))
-        scored = anomalies.score(_starting_between(history, start, end), self.coef)
-        self.outbox.post(anomalies.alert_messages(scored), days)
-
-    def read(self) -> DataFrame:
-        return self.outbox.read().drop("event_date")
+        needed = {day - back * DAY for day in days for back in range(slots.HISTORY_DAYS + 1)}
+        counts = _same_times_of_day(self._journal.read(needed), start, end)
+        values = histories.live_history(histories.slot_versions(counts))
+        scored = anomalies.score(_starting_between(values, start, end), self.coef)
+        alert_outbox(self.spark, self.target.path).post(anomalies.alert_messages(scored), days)
 
 
 def _starting_between(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
     return rows.where((F.col("slot_start") >= F.lit(start)) & (F.col("slot_start") < F.lit(end)))
+
+
+def _same_times_of_day(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """A live batch closes a slot or two, and needs only those times of day from the history."""
+    since_start = F.unix_micros("slot_start") - (start - EPOCH) // _MICROSECOND
+    into_day = F.pmod(since_start, F.lit(DAY // _MICROSECOND))
+    return rows.where(into_day < (end - start) // _MICROSECOND)

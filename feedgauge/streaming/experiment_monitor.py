@@ -5,45 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.experiments.effects import PAIR, Pairs, arms_of, linearized_test
+from feedgauge.experiments.linearization import linearized_test
+from feedgauge.experiments.pairs import PAIR, Pairs, arms_of
 from feedgauge.experiments.units import Period, experiment_units
 from feedgauge.frames import literal_table
 from feedgauge.functions.measures import FEED
-from feedgauge.sources.files import Folder
+from feedgauge.runtime import cached
+from feedgauge.sources.ledger import Ledger
 from feedgauge.sources.schemas import EXPERIMENT_UNITS
 from feedgauge.streaming.job import StreamJob
 
-_RESULT = {
-    **PAIR,
-    **dict.fromkeys(("n_control", "n_treatment"), "bigint"),
-    **dict.fromkeys(("control_ctr", "treatment_ctr", "t", "p_value"), "double"),
-}
-
 
 class ExperimentMonitor(StreamJob):
     """Pooled CTR and the linearized test for each pair of arms, refreshed after every batch.
 
-    The state is one row per unit of the experiment. Earlier results stay in the table
-    ``results``; acting on the first significant one would inflate the false-positive rate.
+    The state is one row per unit of the experiment. The target keeps every batch's result;
+    acting on the first significant one would inflate the false-positive rate.
     """
 
     services = (FEED,)
     columns = ("user_id", "time", "action", "exp_group")
     output_mode = "complete"
+    partition_by = ("batch_id",)
+    schema = {
+        **PAIR,
+        **dict.fromkeys(("n_control", "n_treatment"), "bigint"),
+        **dict.fromkeys(("control_ctr", "treatment_ctr", "t", "p_value"), "double"),
+        "batch_id": "bigint",
+    }
 
     def __init__(self, spark: SparkSession, folder: str, pairs: Pairs, period: Period):
         super().__init__(spark, folder)
         self.pairs, self.period = pairs, period
-        self.results = self.table("results", {**_RESULT, "batch_id": "bigint"}, partition_by=("batch_id",))
+        self._ledger = Ledger(spark, f"{folder}/ledger")
 
     def transform(self, events: DataFrame) -> DataFrame:
         return experiment_units(events, self.period, arms_of(self.pairs))
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self.results.replace_partitions(linearized_test(batch, self.pairs).withColumn("batch_id", F.lit(batch_id)))
+        with cached(batch):
+            tests = linearized_test(batch, self.pairs)
+            self.target.replace_partitions(tests.withColumn("batch_id", F.lit(batch_id)))
+        self._ledger.record(batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        batches = [int(name.partition("=")[2]) for name in Folder(self.spark, self.results.path).names()]
-        if not batches:
+        """The latest result."""
+        if not self._ledger.latest:
             return linearized_test(literal_table(self.spark, [], EXPERIMENT_UNITS), self.pairs)
-        return self.results.read().where(F.col("batch_id") == max(batches)).drop("batch_id")
+        return self.target.read([self._ledger.latest["batch_id"]]).drop("batch_id")

@@ -15,7 +15,7 @@ from feedgauge.sources.tables import Table
 
 
 class StreamJob(ABC):
-    """A streaming query with everything that it stores in one folder.
+    """A streaming query that keeps the table ``<folder>/target`` current.
 
     Starting a job again on the same folder resumes it. Spark repeats a batch that was cut short,
     with the same rows and number, so ``publish`` must give the same result when called again.
@@ -30,9 +30,15 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # The target's schema and layout, as ``Table`` describes them.
+    schema: Schema
+    partition_by = ("event_date",)
+    summary = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.target = Table(spark, f"{folder}/target", self.schema, self.partition_by, self.summary)
 
     def start(
         self, feed: DataFrame | None = None, messages: DataFrame | None = None, **trigger
@@ -61,13 +67,9 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Publish whatever is still held back, once the logs are known to have ended."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
-
-    def table(self, name: str, schema: Schema, **layout) -> Table:
-        """A table in the job's folder."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, **layout)
+        return self.target.read()
 
 
 def days_in(rows: DataFrame) -> list[date]:

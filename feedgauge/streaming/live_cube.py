@@ -13,25 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.frames import join_null_safe
-from feedgauge.functions.measures import (
-    IS_FEED,
-    IS_MESSAGE,
-    MESSAGE,
-    count_likes,
-    count_messages,
-    count_views,
-    totals,
-)
+from feedgauge.functions import measures
+from feedgauge.functions.measures import IS_FEED, IS_MESSAGE, MESSAGE
 from feedgauge.functions.periods import day_of
 from feedgauge.operators import activity, cube
 from feedgauge.operators.profiles import ATTRIBUTES
-from feedgauge.runtime import cached, run_together
 from feedgauge.sources.schemas import CUBE, FEED_ACTIONS
-from feedgauge.streaming.job import StreamJob, days_in
+from feedgauge.sources.tables import Table
+from feedgauge.streaming.job import StreamJob
 from feedgauge.streaming.sinks import Journal
 
 _CONTACTS = dict.fromkeys(("user_id", "receiver_id", "messages"), "bigint")
 _PROFILE = {name: FEED_ACTIONS[name] for name in ("user_id", *ATTRIBUTES)} | {"service": "string"}
+_SIGHTINGS = {**_PROFILE, "first_seen": "timestamp", "batch_id": "bigint"}
 
 
 class MessageActivity(StreamJob):
@@ -39,49 +33,45 @@ class MessageActivity(StreamJob):
 
     services = (MESSAGE,)
     columns = ("user_id", "receiver_id", "time")
+    schema = {"event_date": "date"} | dict.fromkeys(
+        ("user_id", *activity.MESSAGE_MEASURES), "bigint"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        measures = dict.fromkeys(("user_id", *activity.MESSAGE_MEASURES), "bigint")
-        self.target = self.table("target", {"event_date": "date", **measures})
         self._journal = Journal(spark, f"{folder}/journal", _CONTACTS)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(activity.daily_contacts(batch)) as contacts:
-            self._journal.record(contacts, batch_id)
-            days = days_in(contacts)
-        self.target.replace_partitions(activity.contact_activity(_whole_contacts(self._journal.read(days))))
-
-    def read(self) -> DataFrame:
-        return self.target.read()
+        days = self._journal.record(activity.daily_contacts(batch), batch_id)
+        contacts = _whole_contacts(self._journal.read(days))
+        self.target.replace_partitions(activity.contact_activity(contacts))
 
 
 class DailyCube(StreamJob):
     """The cube for every day, each with the profiles that its daily run would have known."""
 
     columns = ("user_id", "receiver_id", "time", "action", *ATTRIBUTES)
+    schema = CUBE
+    summary = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.target = self.table("target", CUBE, summary=True)
-        counts = {"service": "string", **_CONTACTS, "views": "bigint", "likes": "bigint"}
-        self._journal = Journal(spark, f"{folder}/journal", counts)
-        sighting = {**_PROFILE, "first_seen": "timestamp", "batch_id": "bigint"}
-        self._sightings = self.table("sightings", sighting, partition_by=("batch_id",))
+        partials = {**_SIGHTINGS, **_CONTACTS, "views": "bigint", "likes": "bigint"}
+        self._journal = Journal(spark, f"{folder}/journal", partials)
+        self._sightings = Table(spark, f"{folder}/sightings", _SIGHTINGS, ("batch_id",))
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         partials = batch.groupBy(day_of(), *_PROFILE, "receiver_id").agg(
-            count_views(), count_likes(), count_messages(), F.min("time").alias("first_seen")
+            measures.count_views(),
+            measures.count_likes(),
+            measures.count_messages(),
+            F.min("time").alias("first_seen"),
         )
-        with cached(partials):
-            days = days_in(partials)
-            _, reprofiled_from = run_together(
-                self.spark,
-                lambda: self._journal.record(partials, batch_id),
-                lambda: self._note_new_profiles(partials, batch_id),
-            )
+        days = self._journal.record(partials, batch_id)
         # A profile also changes the cube of later days on which the batch has no rows.
-        rows = self._journal.read([*days, *(day for day in self._journal.days() if day >= reprofiled_from)])
+        if reprofiled_from := self._note_new_profiles(batch_id):
+            days += [day for day in self._journal.days() if day >= reprofiled_from]
+        rows = self._journal.read(days)
         user_days = activity.combined_activity(
             rows.where(IS_FEED).select(*activity.USER_DAY, "views", "likes"),
             _whole_contacts(rows.where(IS_MESSAGE)),
@@ -89,23 +79,18 @@ class DailyCube(StreamJob):
         periods = cube.profile_periods(_earliest(self._sightings.read()))
         self.target.replace_partitions(cube.historical_cube(user_days, periods))
 
-    def read(self) -> DataFrame:
-        return self.target.read()
-
-    def _note_new_profiles(self, partials: DataFrame, batch_id: int) -> date:
+    def _note_new_profiles(self, batch_id: int) -> date | None:
         """Store the sightings that are new or earlier than known; return the first day affected."""
+        seen = _earliest(self._journal.batch(batch_id))
         known = _earliest(self._sightings.read().where(F.col("batch_id") < batch_id), "known_since")
-        news = join_null_safe(_earliest(partials), known, list(_PROFILE), "left").where(
-            "known_since IS NULL OR first_seen < known_since"
-        )
-        with cached(news):
-            (first_day,) = news.agg(F.min(cube.first_day_in_force())).first()
-            self._sightings.replace_partitions(news.withColumn("batch_id", F.lit(batch_id)))
-        return first_day or date.max
+        compared = join_null_safe(seen, known, list(_PROFILE), "left")
+        news = compared.where("known_since IS NULL OR first_seen < known_since")
+        self._sightings.replace_partitions(news.withColumn("batch_id", F.lit(batch_id)))
+        return self._sightings.read([batch_id]).agg(F.min(cube.first_day_in_force())).first()[0]
 
 
 def _whole_contacts(partials: DataFrame) -> DataFrame:
-    return partials.groupBy(*activity.USER_DAY, "receiver_id").agg(*totals("messages"))
+    return partials.groupBy(*activity.USER_DAY, "receiver_id").agg(*measures.totals("messages"))
 
 
 def _earliest(sightings: DataFrame, name: str = "first_seen") -> DataFrame:

@@ -7,13 +7,12 @@ which bounds the state and drops rows that come later than that.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.frames import stack
 from feedgauge.functions.measures import (
     FEED,
     IS_FEED,
@@ -23,6 +22,7 @@ from feedgauge.functions.measures import (
     count_rows,
     count_views,
     ctr,
+    maxima,
     ratio,
     totals,
 )
@@ -34,7 +34,7 @@ from feedgauge.streaming.sinks import Upserts
 
 
 class LiveJob(StreamJob):
-    """A job whose state is grouped by a period of the calendar."""
+    """A job whose state is grouped by a ``period`` of the calendar."""
 
     output_mode = "update"
     period = DAY
@@ -48,19 +48,41 @@ class LiveJob(StreamJob):
         events = events.withColumn("slot_start", slot_of(slot=self.period))
         if self.forget_after is None:
             return events
-        return events.withWatermark("slot_start", f"{seconds(self.forget_after + self.period)} seconds")
+        delay = seconds(self.period + self.forget_after)
+        return events.withWatermark("slot_start", f"{delay} seconds")
 
-    def running_counts(self, events: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Per period and slice, a row of running counts, and a row per user when first seen.
 
-        The row of counts has a null user. Streams cannot count distinct values, and
-        ``dropDuplicates`` would send all of a robot's rows to one task. An aggregation combines
-        them first, and a user is new if all their rows came with one batch.
+class LiveSummary(LiveJob):
+    """A job that merges each batch's changes into a table with few rows per day."""
+
+    summary = True
+
+    def __init__(self, spark: SparkSession, folder: str, forget_after: timedelta | None = None):
+        super().__init__(spark, folder, forget_after)
+        self._upserts = Upserts(self.target, self.merge)
+
+    @abstractmethod
+    def changes(self, updates: DataFrame) -> DataFrame:
+        """Reduce the state rows that a batch updated to one change per row of the target."""
+
+    @abstractmethod
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Combine stored rows with their changes. Of two running counts, the greater is newer."""
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        self._upserts.apply(self.changes(batch.select("*", day_of("slot_start"))), batch_id)
+
+    def running_counts(self, events: DataFrame, by: str) -> DataFrame:
+        """Running counts per period and slice, in total and for each user, who may be ``is_new``.
+
+        Streams cannot count distinct values, and ``dropDuplicates`` would send all of a robot's
+        rows to one task. An aggregation combines them first, and a user is new if all their rows
+        came with one batch. The total, which is the row without a user, has the greatest counts.
         """
         rows = self.with_period(events).withColumns(
             {"user_id": F.expr("explode(array(user_id, NULL))"), "batch": F.current_timestamp()}
         )
-        return rows.groupBy("slot_start", *by, "user_id").agg(
+        return rows.groupBy("slot_start", by, "user_id").agg(
             F.expr("user_id IS NOT NULL AND min(batch) = max(batch) AS is_new"),
             count_views(),
             count_likes(),
@@ -68,120 +90,91 @@ class LiveJob(StreamJob):
         )
 
 
-class FeedSlots(LiveJob):
+class FeedSlots(LiveSummary):
     """The feed's users, likes, views and CTR per OS and quarter hour."""
 
     services = (FEED,)
     columns = ("user_id", "time", "action", "os")
     period = SLOT
-
-    def __init__(self, spark: SparkSession, folder: str, forget_after: timedelta | None = None):
-        super().__init__(spark, folder, forget_after)
-        schema = {
-            "os": "string",
-            "slot_start": "timestamp",
-            **dict.fromkeys(("users", "likes", "views"), "bigint"),
-            "ctr": "double",
-            "event_date": "date",
-        }
-        self.target = self.table("target", schema, summary=True)
-        self._upserts = Upserts(self.target, self._merge)
+    schema = {
+        "os": "string",
+        "slot_start": "timestamp",
+        "users": "bigint",
+        "likes": "bigint",
+        "views": "bigint",
+        "ctr": "double",
+        "event_date": "date",
+    }
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return self.running_counts(events, ["os"])
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy(day_of("slot_start"), "os", "slot_start").agg(
-            F.expr("count_if(is_new) AS users"), *_latest("likes", "views")
-        )
-        self._upserts.apply(changes, batch_id)
+        return self.running_counts(events, "os")
 
-    def read(self) -> DataFrame:
-        return self.target.read().drop("event_date")
+    def changes(self, updates: DataFrame) -> DataFrame:
+        slots = updates.groupBy("event_date", "os", "slot_start")
+        return slots.agg(F.expr("count_if(is_new) AS users"), *maxima("likes", "views"))
 
-    @staticmethod
-    def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        slots = stack([stored, changes]).groupBy("event_date", "os", "slot_start")
-        return slots.agg(*totals("users"), *_latest("likes", "views")).select("*", ctr())
+    def merge(self, rows: DataFrame) -> DataFrame:
+        slots = rows.groupBy("event_date", "os", "slot_start")
+        return slots.agg(*totals("users"), *maxima("likes", "views")).select("*", ctr())
 
 
-class DailyKpis(LiveJob):
+class DailyKpis(LiveSummary):
     """Each day's key figures of both services, side by side."""
 
     columns = ("user_id", "time", "action")
-
-    def __init__(self, spark: SparkSession, folder: str, forget_after: timedelta | None = None):
-        super().__init__(spark, folder, forget_after)
-        schema = {
-            "event_date": "date",
-            **dict.fromkeys(("feed_dau", "views", "likes"), "bigint"),
-            "ctr": "double",
-            **dict.fromkeys(("message_dau", "messages"), "bigint"),
-            "messages_per_user": "double",
-        }
-        self.target = self.table("target", schema, summary=True)
-        self._upserts = Upserts(self.target, self._merge)
+    schema = {
+        "event_date": "date",
+        "feed_dau": "bigint",
+        "views": "bigint",
+        "likes": "bigint",
+        "ctr": "double",
+        "message_dau": "bigint",
+        "messages": "bigint",
+        "messages_per_user": "double",
+    }
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return self.running_counts(events, ["service"])
+        return self.running_counts(events, "service")
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy(day_of("slot_start")).agg(
+    def changes(self, updates: DataFrame) -> DataFrame:
+        return updates.groupBy("event_date").agg(
             F.expr(f"count_if(is_new AND {IS_FEED}) AS feed_dau"),
             F.expr(f"count_if(is_new AND {IS_MESSAGE}) AS message_dau"),
-            *_latest("views", "likes", "messages"),
+            *maxima("views", "likes", "messages"),
         )
-        self._upserts.apply(changes, batch_id)
 
-    def read(self) -> DataFrame:
-        return self.target.read()
-
-    @staticmethod
-    def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        days = (
-            stack([stored, changes])
-            .groupBy("event_date")
-            .agg(*totals("feed_dau", "message_dau"), *_latest("views", "likes", "messages"))
+    def merge(self, rows: DataFrame) -> DataFrame:
+        days = rows.groupBy("event_date").agg(
+            *totals("feed_dau", "message_dau"), *maxima("views", "likes", "messages")
         )
         return days.select("*", ctr(), ratio("messages", "message_dau", "messages_per_user"))
 
 
-class DailyUserEstimates(LiveJob):
+class DailyUserEstimates(LiveSummary):
     """Each day's feed rows and estimated users per OS. The state of each is one small sketch."""
 
     services = (FEED,)
     columns = ("user_id", "time", "os")
-
-    def __init__(self, spark: SparkSession, folder: str, forget_after: timedelta | None = None):
-        super().__init__(spark, folder, forget_after)
-        schema = {"event_date": "date", "os": "string", "actions": "bigint", "users_estimate": "bigint"}
-        self.target = self.table("target", schema, summary=True)
-        self._upserts = Upserts(self.target, self._merge)
+    schema = {"event_date": "date", "os": "string", "actions": "bigint", "users_estimate": "bigint"}
 
     def transform(self, events: DataFrame) -> DataFrame:
+        users = F.hll_sketch_estimate(user_sketch()).alias("users_estimate")
         days = self.with_period(events).groupBy("slot_start", "os")
-        return days.agg(count_rows("actions"), F.hll_sketch_estimate(user_sketch()).alias("users_estimate"))
+        return days.agg(count_rows("actions"), users)
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self._upserts.apply(batch.select(day_of("slot_start"), "os", "actions", "users_estimate"), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.target.read()
+    def changes(self, updates: DataFrame) -> DataFrame:
+        return updates.select(*self.schema)
 
-    @staticmethod
-    def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        days = stack([stored, changes]).groupBy("event_date", "os")
-        return days.agg(*_latest("actions"), F.expr("max_by(users_estimate, actions) AS users_estimate"))
+    def merge(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by("users_estimate", "actions").alias("users_estimate")
+        return rows.groupBy("event_date", "os").agg(*maxima("actions"), newest)
 
 
 class SharedAudience(LiveJob):
     """Each user day, appended as soon as the user has used both services on it."""
 
     columns = ("user_id", "time")
-
-    def __init__(self, spark: SparkSession, folder: str, forget_after: timedelta | None = None):
-        super().__init__(spark, folder, forget_after)
-        self.target = self.table("target", {"event_date": "date", "user_id": "bigint"})
+    schema = {"event_date": "date", "user_id": "bigint"}
 
     def transform(self, events: DataFrame) -> DataFrame:
         user_days = self.with_period(events).groupBy("slot_start", "user_id")
@@ -190,11 +183,3 @@ class SharedAudience(LiveJob):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.where("used_both").select(day_of("slot_start"), "user_id")) as user_days:
             self.target.insert_new(user_days, user_days.columns, days_in(user_days))
-
-    def read(self) -> DataFrame:
-        return self.target.read()
-
-
-def _latest(*counts: str) -> list[Column]:
-    """Aggregates: the current value of running counts, which never fall."""
-    return [F.expr(f"max({name}) AS {name}") for name in counts]

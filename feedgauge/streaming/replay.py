@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Mapping
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,49 +16,70 @@ from feedgauge.functions.measures import FEED, MESSAGE
 from feedgauge.runtime import run_together
 from feedgauge.sources.files import Folder
 from feedgauge.sources.ledger import Ledger
-from feedgauge.sources.logs import LOG_SCHEMAS, stream_log
+from feedgauge.sources.logs import LOG_SCHEMAS, read_log, stream_log
 from feedgauge.streaming.job import StreamJob
 
 
-def replay(job: StreamJob, logs: Mapping[str, DataFrame], deliveries: int = 3) -> DataFrame:
-    """Feed ``logs``, keyed by service, to the job in load order, and return its final result.
+def replay(job: StreamJob, locations: Mapping[str, str], batches: int = 3) -> DataFrame:
+    """Stream stored Parquet logs, keyed by service, through a job and return its final result.
 
-    The logs are cut into deliveries of similar size, which land in the job's inbox one at a
-    time. The query drains the inbox and stops after each, then resumes from its checkpoint. A
-    replay that was interrupted carries on where it was when it is called again.
+    Logs of many files are streamed where they lie, if the job takes rows in any order. Otherwise
+    they are first copied into deliveries by load time. A replay that was interrupted carries on
+    where it was when it is called again.
     """
-    folder = Folder(job.spark, job.folder)
-    progress = Ledger(job.spark, f"{job.folder}/replay")
-    if not progress.latest:
-        _cut_into_deliveries(job, logs, deliveries)
-        progress.record(deliveries=deliveries)
-    streams = {}
-    for service in job.services:
-        inbox = Folder(job.spark, f"{job.folder}/inbox/{service}")
-        inbox.create()
-        streams[service] = stream_log(job.spark, inbox.path, service, recursiveFileLookup="true")
-    for number in range(progress.latest["deliveries"]):
-        for service in job.services:
-            if folder.exists(waiting := f"waiting/{service}/delivery={number}"):
-                folder.move(waiting, f"inbox/{service}/{number}")
-        if number > progress.latest.get("drained", -1):
-            job.start(streams.get(FEED), streams.get(MESSAGE)).awaitTermination()
-            progress.record(drained=number)
+    logs = {service: read_log(job.spark, locations[service], service) for service in job.services}
+    files = {service: len(log.inputFiles()) for service, log in logs.items()}
+    if job.needs_load_order or min(files.values()) < max(batches, 2):
+        _deliver_in_load_order(job, logs, batches)
+    else:
+        limits = {service: math.ceil(count / batches) for service, count in files.items()}
+        _drain(job, locations, limits)
     job.finish()
     return job.read()
 
 
-def _cut_into_deliveries(job: StreamJob, logs: Mapping[str, DataFrame], deliveries: int) -> None:
-    load_second = F.unix_seconds("loaded_at").alias("second")
-    times = stack(logs[service].select(load_second) for service in job.services)
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = times.approxQuantile("second", shares, 0.1 / deliveries)
-    delivery = sum(((load_second > cut).cast("int") for cut in cuts), F.lit(0))
+def _drain(job: StreamJob, folders: Mapping[str, str], files_per_batch: Mapping[str, int]) -> None:
+    streams = {}
+    for service in job.services:
+        options = {"recursiveFileLookup": "true"}
+        if service in files_per_batch:
+            options["maxFilesPerTrigger"] = str(files_per_batch[service])
+        streams[service] = stream_log(job.spark, folders[service], service, **options)
+    job.start(streams.get(FEED), streams.get(MESSAGE)).awaitTermination()
+
+
+def _deliver_in_load_order(job: StreamJob, logs: Mapping[str, DataFrame], batches: int) -> None:
+    """Land one delivery at a time. The query stops after each and resumes from its checkpoint."""
+    folder = Folder(job.spark, job.folder)
+    progress = Ledger(job.spark, f"{job.folder}/replay")
+    if not progress.latest:
+        waiting = f"waiting-{uuid.uuid4().hex[:8]}"
+        deliveries = _cut_into_deliveries(job, logs, batches, f"{job.folder}/{waiting}")
+        progress.record(waiting=waiting, deliveries=deliveries, drained=0)
+    inboxes = {service: f"{job.folder}/inbox/{service}" for service in job.services}
+    for inbox in inboxes.values():
+        Folder(job.spark, inbox).create()
+    for number in range(progress.latest["drained"], progress.latest["deliveries"]):
+        for service in job.services:
+            if folder.exists(delivery := f"{progress.latest['waiting']}/{service}-{number}"):
+                folder.move(delivery, f"inbox/{service}/{number}")
+        _drain(job, inboxes, {})
+        progress.record(drained=number + 1)
 
-    def write(service: str) -> None:
-        columns = [name for name in LOG_SCHEMAS[service] if name in (job.columns or [name])]
-        writer = logs[service].select(*columns, delivery.alias("delivery")).write.partitionBy("delivery")
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{job.folder}/waiting/{service}", mode="overwrite")
 
-    run_together(job.spark, *(partial(write, service) for service in job.services))
+def _cut_into_deliveries(
+    job: StreamJob, logs: Mapping[str, DataFrame], batches: int, folder: str
+) -> int:
+    """Copy the columns that the job reads into deliveries of similar size; return their number."""
+    times = stack(log.select(F.unix_seconds("loaded_at").alias("second")) for log in logs.values())
+    shares = [number / batches for number in range(1, batches)]
+    cuts = times.approxQuantile("second", shares, 0.1 / batches) if shares else []
+    reached = [F.col("loaded_at") > F.timestamp_seconds(F.lit(int(cut))) for cut in cuts]
+    writes = []
+    for number, (this, following) in enumerate(pairwise([F.lit(True), *reached, F.lit(False)])):
+        for service, log in logs.items():
+            columns = [name for name in LOG_SCHEMAS[service] if name in (job.columns or [name])]
+            rows = log.where(this & ~following).select(*columns)
+            writes.append(partial(rows.write.parquet, f"{folder}/{service}-{number}"))
+    run_together(job.spark, *writes)
+    return len(cuts) + 1

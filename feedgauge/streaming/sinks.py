@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.frames import Schema
+from feedgauge.frames import Schema, stack
+from feedgauge.functions.periods import is_among
 from feedgauge.runtime import cached
 from feedgauge.sources.ledger import Ledger
 from feedgauge.sources.tables import Table
@@ -16,27 +17,44 @@ from feedgauge.streaming.job import days_in
 
 
 class Journal:
-    """Partial aggregates by day and batch, from which a job recomputes the days that changed.
+    """Each batch's partial aggregates, from which a job recomputes the days that changed.
 
-    A repeated batch replaces its own partitions. Days that get no more rows cost nothing but
-    storage, which suits state that must be kept per user for as long as rows may come.
+    A repeated batch replaces its own partition. A ledger notes which batches have rows of which
+    day, so old days cost nothing but storage. That suits state which must be kept per user for
+    as long as late rows may come.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        partitions = {"event_date": "date", "batch_id": "bigint"}
-        self._table = Table(spark, path, {**schema, **partitions}, tuple(partitions))
+        schema = {**schema, "event_date": "date", "batch_id": "bigint"}
+        self._table = Table(spark, path, schema, ("batch_id",))
+        self._ledger = Ledger(spark, f"{path}/_ledger")
 
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's partial aggregates."""
+    def record(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Store a batch's partial aggregates and return the days they fall on."""
         self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+        days = days_in(self.batch(batch_id))
+        runs = {str(day): _extended(self._runs(day), batch_id) for day in days}
+        self._ledger.record(**runs)
+        return days
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """One batch's rows."""
+        return self._table.read([batch_id])
 
     def days(self) -> list[date]:
         """Every day that has rows."""
-        return self._table.days()
+        return sorted(map(date.fromisoformat, self._ledger.latest))
 
     def read(self, days: Iterable[date]) -> DataFrame:
-        """All batches' rows for the given days."""
-        return self._table.read(days)
+        """All batches' rows of the given days."""
+        days = set(days)
+        runs = (run for day in days for run in self._runs(day))
+        rows = self._table.read(batch for first, last in runs for batch in range(first, last + 1))
+        return rows.where(is_among(days))
+
+    def _runs(self, day: date) -> list[list[int]]:
+        """The first and last number of each unbroken run of batches with rows of a day."""
+        return self._ledger.latest.get(str(day), [])
 
 
 class Upserts:
@@ -46,7 +64,7 @@ class Upserts:
     repeated batch swaps the staged days in again rather than merging twice.
     """
 
-    def __init__(self, table: Table, merge: Callable[[DataFrame, DataFrame], DataFrame]):
+    def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame]):
         self._table = table
         self._merge = merge
         self._ledger = Ledger(table.spark, f"{table.path}/_ledger")
@@ -54,13 +72,19 @@ class Upserts:
         self._staged = Table(table.spark, f"{table.path}-staged", schema, ("stage",))
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace the touched days with ``merge(their stored rows, changes)``."""
+        """Replace the touched days with the ``merge`` of their stored rows and the changes."""
         with cached(changes):
             days = days_in(changes)
             if not days:
                 return
             if self._ledger.latest.get("staged_batch") != batch_id:
-                merged = self._merge(self._table.read(days), changes)
+                merged = self._merge(stack([self._table.read(days), changes]))
                 self._staged.replace_partitions(merged.withColumn("stage", F.lit("latest")))
                 self._ledger.record(staged_batch=batch_id)
         self._table.replace_partitions(self._staged.read())
+
+
+def _extended(runs: list[list[int]], batch_id: int) -> list[list[int]]:
+    if runs and runs[-1][1] >= batch_id - 1:
+        return [*runs[:-1], [runs[-1][0], batch_id]]
+    return [*runs, [batch_id, batch_id]]

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from datetime import datetime, timezone
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -45,7 +48,9 @@ def messages_of(spark: SparkSession, records: Iterable[dict] = ()) -> DataFrame:
 
 def units_of(spark: SparkSession, arms: dict[int, Iterable[tuple[int, int]]]) -> DataFrame:
     """Experiment units from each arm's ``(likes, views)`` pairs."""
-    flat = [(arm, int(likes), int(views)) for arm, counts in arms.items() for likes, views in counts]
+    flat = [
+        (arm, int(likes), int(views)) for arm, counts in arms.items() for likes, views in counts
+    ]
     units = [
         (arm, user_id, likes, views, likes / views if views else None)
         for user_id, (arm, likes, views) in enumerate(flat)
@@ -53,6 +58,41 @@ def units_of(spark: SparkSession, arms: dict[int, Iterable[tuple[int, int]]]) ->
     return literal_table(spark, units, EXPERIMENT_UNITS)
 
 
+class Stop(Exception):
+    """Stands for a crash of the application."""
+
+
+@contextmanager
+def stop_after(owner, method: str, calls: int = 1) -> Iterator[None]:
+    """Within the block, raise ``Stop`` once a method has done its work ``calls`` times."""
+    original, made = getattr(owner, method), count(1)
+
+    def work_then_stop(*args, **options):
+        result = original(*args, **options)
+        if next(made) >= calls:
+            raise Stop
+        return result
+
+    with patch.object(owner, method, work_then_stop):
+        yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, the session has these settings."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the folder's tables."""
     with duckdb.connect() as connection:
@@ -100,14 +140,14 @@ def _columns(table: pa.Table) -> list[tuple[str, int]]:
 
 
 def _plain(value):
-    if isinstance(value, datetime):
-        return utc(value).astimezone(timezone.utc)
-    return value
+    return utc(value) if isinstance(value, datetime) else value
 
 
 def _sort_key(row: dict) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float | list | None)]
-    inexact = [f"{value + 0:.6e}" if isinstance(value, float) else repr(value) for value in row.values()]
+    inexact = [
+        f"{value + 0:.6e}" if isinstance(value, float) else repr(value) for value in row.values()
+    ]
     return exact, inexact
 
 

@@ -1,4 +1,6 @@
-"""Every query with an exact result equals its plain SQL statement, on sample and on odd tables."""
+"""Every query with an exact result equals its plain SQL statement, on all kinds of tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -98,6 +100,20 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, datasets):
+    """The selected comparisons, run a few at a time because each leaves most cores idle."""
+
+    def compare(query, dataset):
+        assert_matches_sql(query(spark, datasets[dataset]), STATEMENTS[query], datasets[dataset])
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["query"], case["dataset"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_equals_its_statement(comparisons, query, dataset):
+    comparisons[query, dataset].result()
