@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.experiments.units import assign_arms, experiment_units
 from feedgauge.functions.measures import FEED, MESSAGE
-from feedgauge.functions.periods import between_dates, utc, utc_date
+from feedgauge.functions.periods import before, between_dates, utc, utc_date
 from feedgauge.operators.anomalies import FENCE_COEFFICIENT
 from feedgauge.operators.events import service_events
 from feedgauge.operators.kpis import intraday_activity
+from feedgauge.operators.profiles import latest_profiles
 from feedgauge.plans import (
     alert_checks,
     audience_sketches,
@@ -24,6 +25,7 @@ from feedgauge.plans import (
     experiment_reports,
     ingestion,
     model_reports,
+    profile_store,
     user_state,
 )
 from feedgauge.plans.sections import ReportFolder
@@ -31,7 +33,7 @@ from feedgauge.queries import experiments, monitoring, predictions, product, str
 from feedgauge.session import build_session
 from feedgauge.sources import schemas
 from feedgauge.sources.csv_files import read_units_csv
-from feedgauge.sources.logs import read_log, read_table, stream_log
+from feedgauge.sources.logs import read_log, read_table
 from feedgauge.streaming import archive, closing_slots, live_cube, live_metrics
 from feedgauge.streaming.experiment_monitor import ExperimentMonitor
 from feedgauge.streaming.job import StreamJob
@@ -94,6 +96,7 @@ _OPTIONS = {
     "--delivery": {"help": "name of this delivery; loading a name again adds nothing"},
     "--append": {"action": "store_true", "help": "add to the day instead of replacing it"},
     "--latest-profile": {"action": "store_true", "help": "count each user under one profile only"},
+    "--profile-store": {"help": "folder that remembers profiles, so only new loads are read"},
     "--register": {"help": "also enter the table in the cluster's metastore under this name"},
     "--coef": {"type": float, "default": FENCE_COEFFICIENT, "help": "width of the alert fences"},
     "--silence-as-zero": {"action": "store_true", "help": "let an empty slot raise alerts"},
@@ -105,12 +108,14 @@ _OPTIONS = {
     "--arm-count": {"type": positive_int},
     "--edition": {"default": "latest", "help": "name under which the report is stored"},
     "--every": {"help": "keep running with this interval, such as '1 minute'; else drain and stop"},
+    "--files-per-batch": {"type": positive_int, "help": "most files of a log in one batch"},
     "--forget-after-days": {"type": int, "help": "drop state, and rows later than this"},
 }
 
 _READING = "[--format] [--basic]"
 _LOGS = f"--feed --messages {_READING}"
 _REPORT = "--output [--edition]"
+_STREAMING = "--output [--every] [--files-per-batch]"
 _UNITS = f"[--units] [--feed] {_READING} [--first-day] [--last-day]"
 
 _COMMANDS: dict[str, tuple[str, Handler]] = {}
@@ -126,12 +131,20 @@ def _command(name: str, usage: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command("load-cube", f"{_LOGS} --output [--run-time] [--append] [--latest-profile] [--register]")
+@_command(
+    "load-cube",
+    f"{_LOGS} --output [--run-time] [--append] [--latest-profile] [--profile-store] [--register]",
+)
 def _load_cube(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store yesterday's activity by gender, age and OS."""
-    cube = cube_loads.load_daily_cube(
-        *_logs(spark, args), args.run_time, args.output, args.append, args.latest_profile
-    )
+    if args.latest_profile and args.profile_store:
+        raise UsageError("give either --latest-profile or --profile-store")
+    logs, profiles = _logs(spark, args), None
+    if args.latest_profile:
+        profiles = latest_profiles(*(before(log, args.run_time) for log in logs))
+    if args.profile_store:
+        profiles = profile_store.refresh_profiles(*logs, args.run_time, args.profile_store)
+    cube = cube_loads.load_daily_cube(*logs, args.run_time, args.output, args.append, profiles)
     if args.register:
         cube_loads.cube_table(spark, args.output).register(args.register)
     return cube
@@ -271,7 +284,7 @@ def _predict_uplift(spark: SparkSession, args: Namespace) -> DataFrame:
     return report["quality"]
 
 
-@_command("stream", "job [--feed] [--messages] --output [--every] [--forget-after-days]")
+@_command("stream", f"job [--feed] [--messages] {_STREAMING} [--forget-after-days]")
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow folders of Parquet log files with a streaming job."""
     job_type, settings = STREAM_JOBS[args.job], {}
@@ -282,7 +295,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return _follow(job_type(spark, args.output, **settings), args)
 
 
-@_command("monitor-experiment", "--feed --pairs --first-day --last-day --output [--every]")
+@_command("monitor-experiment", f"--feed --pairs --first-day --last-day {_STREAMING}")
 def _monitor_experiment(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow a running experiment from a folder of Parquet feed files."""
     period = (args.first_day, args.last_day)
@@ -345,12 +358,12 @@ def _report(args: Namespace) -> ReportFolder:
 
 
 def _follow(job: StreamJob, args: Namespace) -> DataFrame:
-    options = {FEED: "feed", MESSAGE: "messages"}
-    logs = {}
-    for service in job.services:
-        if not (folder := getattr(args, options[service])):
-            raise UsageError(f"this job needs --{options[service]}")
-        logs[options[service]] = stream_log(job.spark, folder, service, recursiveFileLookup="true")
+    folders = {}
+    for service, option in ((FEED, "feed"), (MESSAGE, "messages")):
+        folders[service] = getattr(args, option, None)
+        if service in job.services and not folders[service]:
+            raise UsageError(f"this job needs --{option}")
+    limits = dict.fromkeys(folders, args.files_per_batch) if args.files_per_batch else None
     trigger = {"processingTime": args.every} if args.every else {}
-    job.start(**logs, **trigger).awaitTermination()
+    job.follow(folders, limits, **trigger).awaitTermination()
     return job.read()

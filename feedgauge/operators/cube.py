@@ -25,7 +25,7 @@ from feedgauge.functions.parsing import strict_date
 from feedgauge.functions.periods import Moment, before, day_of, seconds, trailing_days
 from feedgauge.operators.activity import USER_DAY, user_activity
 from feedgauge.operators.events import service_events
-from feedgauge.operators.profiles import ATTRIBUTES, distinct_profiles, latest_profiles
+from feedgauge.operators.profiles import ATTRIBUTES, distinct_profiles
 from feedgauge.sources.schemas import CUBE_MEASURES
 
 CUBE_KEY = ("event_date", "dimension", "dimension_value")
@@ -59,15 +59,12 @@ def dimension_cube(profiled: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
 
 
 def yesterday_cube(
-    feed: DataFrame, messages: DataFrame, run_time: Moment, latest_profile: bool = False
+    feed: DataFrame, messages: DataFrame, run_time: Moment, profiles: DataFrame | None = None
 ) -> DataFrame:
-    """The cube for the day before ``run_time``.
-
-    It uses all profiles seen before that moment, or with ``latest_profile`` each user's last.
-    """
+    """The cube for the day before ``run_time``, by default with all profiles seen before then."""
+    if profiles is None:
+        profiles = distinct_profiles(before(feed, run_time), before(messages, run_time))
     activity = user_activity(trailing_days(feed, run_time, 1), trailing_days(messages, run_time, 1))
-    find_profiles = latest_profiles if latest_profile else distinct_profiles
-    profiles = find_profiles(before(feed, run_time), before(messages, run_time))
     return dimension_cube(attach_profiles(activity, profiles))
 
 

@@ -9,26 +9,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.frames import join_null_safe
 from feedgauge.functions.measures import IS_FEED, count_rows
 from feedgauge.functions.periods import day_of
 from feedgauge.operators.events import service_events
 from feedgauge.runtime import broadcast_if_small, materialize
 
 ATTRIBUTES = ("gender", "age", "os")
+SIGHTING_KEY = ("user_id", *ATTRIBUTES, "service")
+
 _ATTRIBUTE_LIST = ", ".join(ATTRIBUTES)
 _PROFILE = f"struct({_ATTRIBUTE_LIST})"
 
 
 def profile_sightings(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Each distinct profile of a user in each service, with the time it was ``first_seen``."""
-    profiles = service_events(feed, messages).groupBy("user_id", *ATTRIBUTES, "service")
-    return profiles.agg(F.min("time").alias("first_seen"))
+    events = service_events(feed, messages)
+    return earliest_sightings(events.withColumnRenamed("time", "first_seen"))
+
+
+def earliest_sightings(sightings: DataFrame) -> DataFrame:
+    """Merge sightings that were taken from different rows."""
+    return sightings.groupBy(*SIGHTING_KEY).agg(F.min("first_seen").alias("first_seen"))
+
+
+def new_sightings(seen: DataFrame, known: DataFrame) -> DataFrame:
+    """Those ``seen`` that are not ``known`` at all, or only from a later time."""
+    known = earliest_sightings(known).withColumnRenamed("first_seen", "known_since")
+    compared = join_null_safe(earliest_sightings(seen), known, SIGHTING_KEY, "left")
+    return compared.where("known_since IS NULL OR first_seen < known_since").drop("known_since")
+
+
+def sighted_profiles(sightings: DataFrame) -> DataFrame:
+    """The profiles that count among merged sightings, with their log as ``origin``."""
+    return _prefer_feed(sightings).selectExpr("user_id", *ATTRIBUTES, "service AS origin")
 
 
 def distinct_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Every profile that a user ever had, with the log it came from as ``origin``."""
-    sightings = _prefer_feed(profile_sightings(feed, messages))
-    return sightings.selectExpr("user_id", *ATTRIBUTES, "service AS origin")
+    return sighted_profiles(profile_sightings(feed, messages))
 
 
 def latest_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -36,7 +55,7 @@ def latest_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
     Ties go to the latest load and then to the greatest attributes, so row order plays no part.
     """
-    profiles = service_events(feed, messages).groupBy("user_id", *ATTRIBUTES, "service")
+    profiles = service_events(feed, messages).groupBy(*SIGHTING_KEY)
     # Both instants are packed into one number, because a struct's maximum would make Spark sort
     # the whole log. 10^20 exceeds the distance between any two instants in microseconds.
     recency = "CAST(unix_micros(time) AS decimal(19)) * 1e20BD + unix_micros(loaded_at)"

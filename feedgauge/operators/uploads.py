@@ -67,8 +67,8 @@ def parse_log_export(lines: DataFrame) -> DataFrame:
                  WHEN {unreadable} THEN 'bad_value'
                  ELSE '{OK}' END"""
     )
-    judged = texts.withColumns(values).withColumn("status", status)
-    return judged.selectExpr("line_id", "service", "line", "status", *map(_if_ok, EXPORT_TYPES))
+    checked = texts.withColumns(values).withColumn("status", status)
+    return checked.selectExpr("line_id", "service", "line", "status", *map(_if_ok, EXPORT_TYPES))
 
 
 def parse_unit_files(files: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def parse_unit_files(files: DataFrame) -> DataFrame:
     Columns are found by name and any others are ignored, the stored CTR too. A bad line is
     ``bad_header``, ``bad_shape`` or ``bad_value``.
     """
-    split = spread_if_narrow(files, "file_id").selectExpr(
+    split = files.selectExpr(
         "file_id", "study", r"split(replace(csv_text, '\r\n', '\n'), '\n', -1) AS lines"
     )
     layouts = split.withColumn("header", F.expr("split(lines[0], ',', -1)")).selectExpr(
@@ -85,11 +85,9 @@ def parse_unit_files(files: DataFrame) -> DataFrame:
         "array_size(header) AS width",
         *(f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in UNIT_FIELDS),
     )
-    lines = (
-        layouts.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (position, line)")
-        .where("position > 0 AND line != ''")
-        .withColumn("fields", F.split("line", ",", -1))
-    )
+    lines = layouts.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (position, line)")
+    lines = spread_if_narrow(lines.where("position > 0 AND line != ''"), "file_id", "position")
+    lines = lines.withColumn("fields", F.split("line", ",", -1))
     values = {
         name: strict_integer(F.expr(f"get(fields, {name}_at)"), data_type, signed=False)
         for name, data_type in UNIT_FIELDS.items()
@@ -100,10 +98,9 @@ def parse_unit_files(files: DataFrame) -> DataFrame:
                  WHEN {" OR ".join(f"{name} IS NULL" for name in UNIT_FIELDS)} THEN 'bad_value'
                  ELSE '{OK}' END"""
     )
-    judged = lines.withColumns(values).withColumn("status", status)
-    return judged.selectExpr(
-        "file_id", "position + 1 AS line_no", "study", "line", "status", *map(_if_ok, UNIT_FIELDS)
-    ).select("*", ctr())
+    checked = lines.withColumns(values).withColumn("status", status)
+    identity = ("file_id", "position + 1 AS line_no", "study", "line")
+    return checked.selectExpr(*identity, "status", *map(_if_ok, UNIT_FIELDS)).select("*", ctr())
 
 
 def latest_uploads(lines: DataFrame) -> DataFrame:

@@ -33,17 +33,18 @@ def load_daily_cube(
     run_time: Moment,
     target: str,
     append: bool = False,
-    latest_profile: bool = False,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
     """Store the cube for the day before ``run_time`` and return the whole target.
 
-    The day replaces any earlier load of it, unless ``append`` asks to add to it. With
-    ``latest_profile``, a user whose attributes changed counts once rather than once per profile.
+    The day replaces any earlier load of it, unless ``append`` asks to add to it. Profiles are
+    recovered from all history unless they are given: ``refresh_profiles`` has the same ones
+    without rereading it, and ``latest_profiles`` counts each user only once.
     """
     table = cube_table(feed.sparkSession, target)
     table.create()
     store = table.append if append else table.replace_partitions
-    store(cube.yesterday_cube(feed, messages, run_time, latest_profile))
+    store(cube.yesterday_cube(feed, messages, run_time, profiles))
     return table.read()
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.frames import Schema
 from feedgauge.functions.measures import FEED, MESSAGE
 from feedgauge.operators.events import service_events
 from feedgauge.plans.sections import ReportFolder
-from feedgauge.runtime import scratch_folder
+from feedgauge.runtime import run_together, scratch_folder
 from feedgauge.sources.logs import read_log, read_table
 
 # When the scheduled jobs run on the reporting day, in UTC.
@@ -54,7 +56,8 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The feed log and the message log."""
-    return feed(spark, data_dir), messages(spark, data_dir)
+    reads = (partial(read, spark, data_dir) for read in (feed, messages))
+    return tuple(run_together(spark, *reads))
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:

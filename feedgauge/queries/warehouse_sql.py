@@ -122,7 +122,7 @@ typed AS (
         if(length(time) = 19 AND try_cast(time AS TIMESTAMP)::VARCHAR = time,
            try_cast(time AS TIMESTAMP), NULL) AS time)
     FROM texts),
-judged AS (
+checked AS (
     SELECT line_id, service,
            CASE WHEN texts.line_id IS NULL THEN 'bad_shape'
                 WHEN texts.user_id IS NULL OR texts.time IS NULL THEN 'missing_key'
@@ -130,8 +130,8 @@ judged AS (
                                   for n in (*_EXPORT_INTEGERS, "time"))} THEN 'bad_value'
                 ELSE 'ok' END AS status
     FROM split LEFT JOIN texts USING (line_id) LEFT JOIN typed USING (line_id))
-SELECT judged.*, {", ".join(_EXPORT_COLUMNS)}
-FROM judged LEFT JOIN typed ON judged.line_id = typed.line_id AND status = 'ok'"""
+SELECT checked.*, {", ".join(_EXPORT_COLUMNS)}
+FROM checked LEFT JOIN typed ON checked.line_id = typed.line_id AND status = 'ok'"""
 
 _UNIT_COLUMNS = {"exp_group": "INT", "user_id": "BIGINT", "likes": "BIGINT", "views": "BIGINT"}
 
@@ -148,7 +148,7 @@ typed AS (
            {", ".join(f"{_digits(f"fields[list_position(header, '{n}')]", t)} AS {n}"
                       for n, t in _UNIT_COLUMNS.items())}
     FROM lines WHERE line_no > 1 AND line != ''),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN NOT list_has_all(header, {list(_UNIT_COLUMNS)}) THEN 'bad_header'
                    WHEN len(fields) != len(header) THEN 'bad_shape'
                    WHEN {" OR ".join(f"{n} IS NULL" for n in _UNIT_COLUMNS)} THEN 'bad_value'
@@ -157,7 +157,7 @@ judged AS (
 SELECT file_id, line_no, study, status,
        {", ".join(f"if(status = 'ok', {n}, NULL) AS {n}" for n in _UNIT_COLUMNS)},
        if(status = 'ok', likes / nullif(views, 0), NULL) AS ctr
-FROM judged"""
+FROM checked"""
 
 USER_LIFETIME_TOTALS = f"""{WITH_LOGS}
 SELECT user_id, min(time) AS first_seen, max(time) AS last_seen,

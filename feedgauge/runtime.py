@@ -19,6 +19,7 @@ from feedgauge.sources.files import Folder
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 # A million rows of a few fixed-width columns take some tens of megabytes on each executor.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -98,7 +99,7 @@ def parallelism(spark: SparkSession) -> int:
     cores = spark.sparkContext.defaultParallelism
     if _is_single_machine(spark):
         return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores, int(spark.conf.get(SHUFFLE_SETTING)))
 
 
 def ship_with_tasks(module_name: str) -> None:

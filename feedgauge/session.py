@@ -18,7 +18,14 @@ DEFAULT_SETTINGS = {
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every Column operation triples the time spent building plans.
+    # A report has more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Per-user stream state outgrows the heap, so it is kept on the executors' disks.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a call site costs each Column operation several extra calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

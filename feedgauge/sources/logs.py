@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from feedgauge.frames import Schema, ddl
 from feedgauge.functions.measures import FEED, MESSAGE
 from feedgauge.sources import schemas
-from feedgauge.sources.schemas import conform, stored_names
+from feedgauge.sources.schemas import OTHER_SPELLINGS, check, conform, with_other_spellings
 
 LOG_SCHEMAS = {FEED: schemas.FEED_ACTIONS, MESSAGE: schemas.MESSAGE_ACTIONS}
 
@@ -21,23 +22,47 @@ _STAND_INS = {
     "loaded_at": "time",
 }
 
-# These formats carry no types, so the declared schema is used to parse them.
-_TEXT_FORMAT_OPTIONS = {
+# A damaged line, or a CSV file whose header differs from the first one's, fails the read.
+_FORMAT_OPTIONS = {
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "timeZone": "UTC"},
     "json": {"mode": "FAILFAST", "timeZone": "UTC"},
 }
 
 
 def read_table(
-    spark: SparkSession, location: str, schema: Schema, kind: str = "parquet", **options: str
+    spark: SparkSession,
+    location: str,
+    schema: Schema,
+    kind: str = "parquet",
+    optional: Collection[str] = (),
+    **options: str,
 ) -> DataFrame:
-    """Read a table and hold it to its declared schema.
+    """Read a table with its declared schema, of which only the ``optional`` columns may be absent.
 
     ``kind`` is a file format (``parquet``, ``orc``, ``csv``, ``json``) with a path as
     ``location``, or ``table`` with a catalog name, or ``jdbc`` with a URL and a ``dbtable``
-    option.
+    option. JSON leaves nulls out, so there an absent column is null rather than an error.
     """
-    return _read(spark, location, schema, kind, options)
+    reader = spark.read.options(**_FORMAT_OPTIONS.get(kind, {}) | options)
+    if kind == "json":
+        return _in_any_spelling(reader.format(kind), location, schema)
+    if kind == "table":
+        stored, origin = reader.table(location), location
+    elif kind == "jdbc":
+        # The URL can hold a password, which must not reach an error message.
+        stored, origin = reader.load(format=kind, url=location), "the JDBC source"
+    else:
+        stored, origin = reader.load(location, kind), location
+    absent = set(optional) - set(stored.columns)
+    schema = {name: data_type for name, data_type in schema.items() if name not in absent}
+    if kind == "parquet":
+        check(stored, schema, origin)
+    if kind in ("parquet", "csv"):
+        # One file tells the columns' names. All files are then read with the declared types.
+        declared = with_other_spellings(schema)
+        layout = {name: declared.get(name.lower(), data_type) for name, data_type in stored.dtypes}
+        stored = reader.schema(ddl(layout)).load(location, kind)
+    return conform(stored, schema, origin)
 
 
 def read_log(
@@ -54,57 +79,37 @@ def read_log(
     when they happened. If the log is laid out by ``event_date``, the UTC date of ``time``, that
     column is kept so that filters on time skip whole partitions.
     """
-    schema = {**LOG_SCHEMAS[service], "event_date": "date"}
+    schema = dict(LOG_SCHEMAS[service])
     stand_ins = {name: sql for name, sql in _STAND_INS.items() if basic and name in schema}
-    log = _read(spark, location, schema, kind, options, optional={"event_date", *stand_ins})
-    absent = {name: F.expr(sql) for name, sql in stand_ins.items() if name not in log.columns}
-    return log.withColumns(absent) if absent else log
+    if kind != "json":
+        schema["event_date"] = "date"
+    log = read_table(spark, location, schema, kind, {"event_date", *stand_ins}, **options)
+    for name, sql in stand_ins.items():
+        filled = f"coalesce({name}, {sql})" if name in log.columns else sql
+        log = log.withColumn(name, F.expr(filled))
+    return log
 
 
 def stream_log(
     spark: SparkSession, folder: str, service: str, kind: str = "parquet", **options: str
 ) -> DataFrame:
-    """Follow a folder into which files of a service's log are delivered.
+    """Follow a folder into which ``parquet``, ``orc`` or ``json`` files of a log are delivered.
 
     Pass ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` to limit the size of a batch.
     """
-    schema = LOG_SCHEMAS[service]
-    # CSV matches columns by position, so it has no room for a second spelling.
-    spellings = {} if kind == "csv" else schemas.OTHER_SPELLINGS
-    variants = {other: schema[name] for name in schema for other in spellings.get(name, ())}
-    reader = spark.readStream.format(kind).schema(ddl({**schema, **variants}))
-    stream = reader.options(**{**_TEXT_FORMAT_OPTIONS.get(kind, {}), **options}).load(folder)
-    return stream.selectExpr(
-        *(f"coalesce({', '.join((name, *spellings.get(name, ())))}) AS {name}" for name in schema)
-    )
+    options = {"recursiveFileLookup": "true"} | _FORMAT_OPTIONS.get(kind, {}) | options
+    reader = spark.readStream.format(kind).options(**options)
+    return _in_any_spelling(reader, folder, LOG_SCHEMAS[service])
 
 
-def _read(
-    spark: SparkSession,
-    location: str,
-    schema: Schema,
-    kind: str,
-    options: dict[str, str],
-    optional: Collection[str] = (),
+def _in_any_spelling(
+    reader: DataFrameReader | DataStreamReader, location: str, schema: Schema
 ) -> DataFrame:
-    """The declared columns of a source. It may lack ``optional`` ones, and text files do."""
-    reader = spark.read.options(**{**_TEXT_FORMAT_OPTIONS.get(kind, {}), **options})
-    if kind in _TEXT_FORMAT_OPTIONS:
-        required = {name: schema[name] for name in schema if name not in optional}
-        return reader.schema(ddl(required)).load(location, kind)
-    if kind == "table":
-        stored, origin = reader.table(location), location
-    elif kind == "jdbc":
-        # The URL can hold a password, which must not reach an error message.
-        stored, origin = reader.load(format=kind, url=location), "the JDBC source"
-    else:
-        stored, origin = reader.load(location, kind), location
-    absent = {name for name in optional if name not in stored.columns}
-    schema = {name: schema[name] for name in schema if name not in absent}
-    if kind == "parquet":
-        # One file vouches for the columns. Reading with the declared types also copes with a
-        # folder whose other files store wider ones.
-        names = stored_names(stored, schema, origin)
-        declared = {names[name]: data_type for name, data_type in schema.items()}
-        stored = reader.schema(ddl(declared)).parquet(location)
-    return conform(stored, schema, origin)
+    """Read files whose columns are not known beforehand, and may differ from file to file."""
+    columns = (
+        f"coalesce({name}, {', '.join(OTHER_SPELLINGS[name])}) AS {name}"
+        if name in OTHER_SPELLINGS
+        else name
+        for name in schema
+    )
+    return reader.schema(ddl(with_other_spellings(schema))).load(location).selectExpr(*columns)

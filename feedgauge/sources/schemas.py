@@ -1,4 +1,4 @@
-"""The declared schemas of all inputs, and the check that a table meets them."""
+"""The declared schemas of the inputs and shared tables, and the check that a table meets them."""
 
 from __future__ import annotations
 
@@ -50,6 +50,15 @@ EXPERIMENT_PLAN: Schema = {
     "end_date": "date",
 }
 
+PROFILE_SIGHTINGS: Schema = {
+    "user_id": "bigint",
+    "gender": "int",
+    "age": "int",
+    "os": "string",
+    "service": "string",
+    "first_seen": "timestamp",
+}
+
 CUBE_MEASURES = (
     "views",
     "likes",
@@ -85,8 +94,14 @@ class SchemaError(ValueError):
     """An input lacks a declared column, or stores it as another type."""
 
 
-def stored_names(frame: DataFrame, schema: Schema, origin: str) -> dict[str, str]:
-    """The name under which ``frame`` holds each declared column.
+def with_other_spellings(schema: Schema) -> Schema:
+    """The schema with each column also under its other spellings."""
+    others = {other: schema[name] for name in schema for other in OTHER_SPELLINGS.get(name, ())}
+    return {**schema, **others}
+
+
+def check(frame: DataFrame, schema: Schema, origin: str) -> dict[str, str]:
+    """Make sure that ``frame`` has each declared column, and return the names it has them under.
 
     Spark fills a declared column that files lack with nulls, which would turn a renamed column
     into a report full of zeros. This raises ``SchemaError`` instead, naming every problem at once.
@@ -109,7 +124,7 @@ def conform(frame: DataFrame, schema: Schema, origin: str) -> DataFrame:
     """Exactly the declared columns of ``frame``, under their declared names and types."""
     stored = _stored_types(frame)
     columns = []
-    for name, found in stored_names(frame, schema, origin).items():
+    for name, found in check(frame, schema, origin).items():
         if (found, stored[found]) == (name, schema[name]):
             # Even a needless alias can keep two branches of a plan from sharing one scan.
             columns.append(name)

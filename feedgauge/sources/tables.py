@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.frames import Schema, ddl, join_null_safe, literal_table
-from feedgauge.runtime import spread
 from feedgauge.sources.files import Folder
 
+# Writing many small partitions is mostly waiting for the file system, so a few tasks share it.
+_SUMMARY_WRITERS = 8
+
 
 @dataclass(frozen=True)
 class Table:
@@ -87,7 +89,7 @@ class Table:
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items())
         )
         if self.summary:
-            rows = spread(rows, *self.partition_by)
+            rows = rows.repartition(_SUMMARY_WRITERS, *self.partition_by)
         elif "event_date" in self.partition_by:
             rows = self._gather_days(rows)
         return rows.write.partitionBy(*self.partition_by)

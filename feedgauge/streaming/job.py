@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from feedgauge.frames import Schema
 from feedgauge.functions.measures import FEED, MESSAGE
 from feedgauge.operators.events import service_events
+from feedgauge.runtime import SHUFFLE_SETTING, parallelism
+from feedgauge.sources.logs import stream_log
 from feedgauge.sources.tables import Table
 
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A streaming query that keeps the table ``<folder>/target`` current.
@@ -40,21 +47,35 @@ class StreamJob(ABC):
         self.folder = folder
         self.target = Table(spark, f"{folder}/target", self.schema, self.partition_by, self.summary)
 
+    def follow(
+        self,
+        folders: Mapping[str, str],
+        files_per_batch: Mapping[str, int] | None = None,
+        **trigger,
+    ) -> StreamingQuery:
+        """``start`` on folders of Parquet files. Both mappings are keyed by service."""
+        streams = {}
+        for service in self.services:
+            limit = {"maxFilesPerTrigger": str(files_per_batch[service])} if files_per_batch else {}
+            streams[service] = stream_log(self.spark, folders[service], service, **limit)
+        return self.start(streams.get(FEED), streams.get(MESSAGE), **trigger)
+
     def start(
         self, feed: DataFrame | None = None, messages: DataFrame | None = None, **trigger
     ) -> StreamingQuery:
-        """Follow the given streams. Without a ``trigger``, stop once they are drained."""
+        """Run on the given streams. Without a ``trigger``, stop once they are drained."""
         events = service_events(feed, messages)
         if self.columns:
             events = events.select("service", *self.columns)
-        return (
+        writer = (
             self.transform(events)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.publish)
             .trigger(**(trigger or {"availableNow": True}))
-            .start()
         )
+        with _no_idle_partitions(events.sparkSession):
+            return writer.start()
 
     def transform(self, events: DataFrame) -> DataFrame:
         """The streaming plan, whose state Spark keeps."""
@@ -75,3 +96,19 @@ class StreamJob(ABC):
 def days_in(rows: DataFrame) -> list[date]:
     """The distinct values of ``event_date``."""
     return sorted(row.event_date for row in rows.select("event_date").distinct().collect())
+
+
+@contextmanager
+def _no_idle_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give a query that starts on a single machine no more shuffle partitions than cores.
+
+    Each partition of a stream's state writes files in every batch, and is never merged with
+    another. The query copies the session's settings as it starts, so they are restored at once.
+    """
+    with _STARTING:
+        configured = spark.conf.get(SHUFFLE_SETTING)
+        spark.conf.set(SHUFFLE_SETTING, min(int(configured), parallelism(spark)))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_SETTING, configured)

@@ -12,20 +12,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.frames import join_null_safe
 from feedgauge.functions import measures
 from feedgauge.functions.measures import IS_FEED, IS_MESSAGE, MESSAGE
 from feedgauge.functions.periods import day_of
 from feedgauge.operators import activity, cube
-from feedgauge.operators.profiles import ATTRIBUTES
-from feedgauge.sources.schemas import CUBE, FEED_ACTIONS
+from feedgauge.operators.profiles import ATTRIBUTES, SIGHTING_KEY, earliest_sightings, new_sightings
+from feedgauge.sources.schemas import CUBE, PROFILE_SIGHTINGS
 from feedgauge.sources.tables import Table
 from feedgauge.streaming.job import StreamJob
 from feedgauge.streaming.sinks import Journal
 
 _CONTACTS = dict.fromkeys(("user_id", "receiver_id", "messages"), "bigint")
-_PROFILE = {name: FEED_ACTIONS[name] for name in ("user_id", *ATTRIBUTES)} | {"service": "string"}
-_SIGHTINGS = {**_PROFILE, "first_seen": "timestamp", "batch_id": "bigint"}
+_SIGHTINGS = {**PROFILE_SIGHTINGS, "batch_id": "bigint"}
 
 
 class MessageActivity(StreamJob):
@@ -33,9 +31,10 @@ class MessageActivity(StreamJob):
 
     services = (MESSAGE,)
     columns = ("user_id", "receiver_id", "time")
-    schema = {"event_date": "date"} | dict.fromkeys(
-        ("user_id", *activity.MESSAGE_MEASURES), "bigint"
-    )
+    schema = {
+        "event_date": "date",
+        **dict.fromkeys(("user_id", *activity.MESSAGE_MEASURES), "bigint"),
+    }
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -61,7 +60,7 @@ class DailyCube(StreamJob):
         self._sightings = Table(spark, f"{folder}/sightings", _SIGHTINGS, ("batch_id",))
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        partials = batch.groupBy(day_of(), *_PROFILE, "receiver_id").agg(
+        partials = batch.groupBy(day_of(), *SIGHTING_KEY, "receiver_id").agg(
             measures.count_views(),
             measures.count_likes(),
             measures.count_messages(),
@@ -76,22 +75,16 @@ class DailyCube(StreamJob):
             rows.where(IS_FEED).select(*activity.USER_DAY, "views", "likes"),
             _whole_contacts(rows.where(IS_MESSAGE)),
         )
-        periods = cube.profile_periods(_earliest(self._sightings.read()))
+        periods = cube.profile_periods(earliest_sightings(self._sightings.read()))
         self.target.replace_partitions(cube.historical_cube(user_days, periods))
 
     def _note_new_profiles(self, batch_id: int) -> date | None:
         """Store the sightings that are new or earlier than known; return the first day affected."""
-        seen = _earliest(self._journal.batch(batch_id))
-        known = _earliest(self._sightings.read().where(F.col("batch_id") < batch_id), "known_since")
-        compared = join_null_safe(seen, known, list(_PROFILE), "left")
-        news = compared.where("known_since IS NULL OR first_seen < known_since")
+        known = self._sightings.read().where(F.col("batch_id") < batch_id)
+        news = new_sightings(self._journal.batch(batch_id), known)
         self._sightings.replace_partitions(news.withColumn("batch_id", F.lit(batch_id)))
         return self._sightings.read([batch_id]).agg(F.min(cube.first_day_in_force())).first()[0]
 
 
 def _whole_contacts(partials: DataFrame) -> DataFrame:
     return partials.groupBy(*activity.USER_DAY, "receiver_id").agg(*measures.totals("messages"))
-
-
-def _earliest(sightings: DataFrame, name: str = "first_seen") -> DataFrame:
-    return sightings.groupBy(*_PROFILE).agg(F.min("first_seen").alias(name))

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.frames import stack
-from feedgauge.functions.measures import FEED, MESSAGE
 from feedgauge.runtime import run_together
 from feedgauge.sources.files import Folder
 from feedgauge.sources.ledger import Ledger
-from feedgauge.sources.logs import LOG_SCHEMAS, read_log, stream_log
+from feedgauge.sources.logs import LOG_SCHEMAS, read_log
 from feedgauge.streaming.job import StreamJob
 
 
@@ -33,21 +32,11 @@ def replay(job: StreamJob, locations: Mapping[str, str], batches: int = 3) -> Da
         _deliver_in_load_order(job, logs, batches)
     else:
         limits = {service: math.ceil(count / batches) for service, count in files.items()}
-        _drain(job, locations, limits)
+        job.follow(locations, limits).awaitTermination()
     job.finish()
     return job.read()
 
 
-def _drain(job: StreamJob, folders: Mapping[str, str], files_per_batch: Mapping[str, int]) -> None:
-    streams = {}
-    for service in job.services:
-        options = {"recursiveFileLookup": "true"}
-        if service in files_per_batch:
-            options["maxFilesPerTrigger"] = str(files_per_batch[service])
-        streams[service] = stream_log(job.spark, folders[service], service, **options)
-    job.start(streams.get(FEED), streams.get(MESSAGE)).awaitTermination()
-
-
 def _deliver_in_load_order(job: StreamJob, logs: Mapping[str, DataFrame], batches: int) -> None:
     """Land one delivery at a time. The query stops after each and resumes from its checkpoint."""
     folder = Folder(job.spark, job.folder)
@@ -63,7 +52,7 @@ def _deliver_in_load_order(job: StreamJob, logs: Mapping[str, DataFrame], batche
         for service in job.services:
             if folder.exists(delivery := f"{progress.latest['waiting']}/{service}-{number}"):
                 folder.move(delivery, f"inbox/{service}/{number}")
-        _drain(job, inboxes, {})
+        job.follow(inboxes).awaitTermination()
         progress.record(drained=number + 1)
 
 

@@ -15,6 +15,8 @@ WEEK = "--first-day 2023-01-01 --last-day 2023-01-07"
 # Each command line, with a column of its result and a value that must appear there.
 RUNS = {
     f"load-cube {LOGS} --run-time 2023-01-05T12:00 --register cube": ("event_date", "2023-01-04"),
+    f"load-cube {LOGS} --run-time 2023-01-05 --latest-profile": ("event_date", "2023-01-04"),
+    f"load-cube {LOGS} --run-time 2023-01-05 --profile-store {{data}}/known": ("dimension", "os"),
     f"backfill-cube {LOGS} {WEEK}": ("event_date", "2023-01-07"),
     f"refresh-cube {LOGS} --last-refresh 2023-03-20 --input {{data}}/stored_cube": (
         "event_date", "a/b=c"
@@ -37,7 +39,7 @@ RUNS = {
     f"forecast-views {FEED} --first-day 2023-01-09": ("slots", "672"),
     f"predict-uplift {FEED} {WEEK} --arms 0,3": ("predicted", "low"),
     f"stream daily-kpis {LOGS} --forget-after-days 5": ("event_date", "2023-02-23"),
-    f"monitor-experiment {FEED} {WEEK} --pairs 3,0": ("control_group", "3"),
+    f"monitor-experiment {FEED} {WEEK} --pairs 3,0 --files-per-batch 1": ("control_group", "3"),
     "query service_overlap_totals --data {odd}": ("segment", "recipient_only"),
 }
 

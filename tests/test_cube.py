@@ -3,10 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedgauge.frames import literal_table
-from feedgauge.operators import cube
+from feedgauge.functions.periods import before, utc
+from feedgauge.operators import cube, profiles
 from feedgauge.plans import cube_loads
+from feedgauge.plans.profile_store import refresh_profiles
+from feedgauge.queries import inputs
 from feedgauge.sources.schemas import CUBE_MEASURES, LEGACY_CUBE
 from feedgauge.sources.tables import Table
 from tests.support import Stop, act, assert_same, feed_of, messages_of, rows, send, stop_after
@@ -43,12 +47,26 @@ def test_each_dimension_splits_the_same_activity(spark):
 def test_latest_profiles_count_nobody_twice(spark):
     logs = feed_of(spark, [act(1, "2023-01-01", os="Android"), act(1, DAY)]), messages_of(spark)
 
-    def views_by_os(latest_profile):
-        day = cube.yesterday_cube(*logs, RUN, latest_profile).where("dimension = 'os'")
+    def views_by_os(known=None):
+        day = cube.yesterday_cube(*logs, RUN, known).where("dimension = 'os'")
         return rows(day, "dimension_value", "views")
 
-    assert views_by_os(latest_profile=False) == [("Android", 1), ("iOS", 1)]
-    assert views_by_os(latest_profile=True) == [("iOS", 1)]
+    assert views_by_os() == [("Android", 1), ("iOS", 1)]
+    assert views_by_os(profiles.latest_profiles(*logs)) == [("iOS", 1)]
+
+
+def test_the_profile_store_needs_only_new_loads_to_match_all_history(spark, datasets, tmp_path):
+    def loaded(first, end):
+        is_visible = F.col("loaded_at").between(utc(first), utc(end))
+        return [log.where(is_visible) for log in inputs.logs(spark, datasets["odd"])]
+
+    runs = [
+        ("2022-01-01", "2023-01-05"), ("2023-01-04", "2023-02-22"), ("2023-02-21", "2023-02-22")
+    ]
+    for oldest_load, run_time in runs:
+        stored = refresh_profiles(*loaded(oldest_load, run_time), run_time, str(tmp_path))
+        history = (before(log, run_time) for log in loaded("2022-01-01", run_time))
+        assert_same(stored, profiles.distinct_profiles(*history))
 
 
 def test_a_daily_load_replaces_only_its_day_unless_it_appends(week, tmp_path):

@@ -32,8 +32,11 @@ def messages(spark):
 
 
 @pytest.mark.parametrize("kind", ["parquet", "orc", "json", "csv"])
-def test_a_log_reads_the_same_from_every_format(spark, messages, tmp_path, kind):
-    messages.write.option("header", "true").save(str(tmp_path / "log"), kind)
+@pytest.mark.parametrize("spelling", ["receiver_id", "reciever_id"])
+def test_columns_are_found_by_name_in_every_format(spark, messages, tmp_path, kind, spelling):
+    stored = messages.select(F.lit("x").alias("extra"), *reversed(messages.columns))
+    stored = stored.withColumnRenamed("receiver_id", spelling)
+    stored.write.option("header", "true").save(str(tmp_path / "log"), kind)
     assert_same(read_log(spark, str(tmp_path / "log"), "message", kind), messages)
 
 

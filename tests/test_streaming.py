@@ -10,13 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from feedgauge.functions.periods import utc
 from feedgauge.queries import experiments_sql, inputs, monitoring_sql, streams_sql, warehouse_sql
-from feedgauge.sources.logs import LOG_SCHEMAS, stream_log
+from feedgauge.sources.logs import LOG_SCHEMAS
 from feedgauge.sources.tables import Table
 from feedgauge.streaming import archive, closing_slots, live_cube, live_metrics
 from feedgauge.streaming.experiment_monitor import ExperimentMonitor
 from feedgauge.streaming.replay import replay
 from tests import odd_tables
-from tests.support import Stop, act, assert_same, rows, run_sql, send, stop_after
+from tests.support import Stop, act, assert_same, rows, run_sql, send, session_settings, stop_after
 
 JOBS = {
     "feed_slots": (live_metrics.FeedSlots, monitoring_sql.FEED_SLOT_METRICS),
@@ -51,10 +51,7 @@ class Inbox:
             odd_tables.write_file(folder / f"{self.deliveries}.parquet", own, LOG_SCHEMAS[service])
 
     def drain(self, job):
-        streams = {
-            name: stream_log(job.spark, str(self.folders[name]), name) for name in job.services
-        }
-        job.start(streams.get("feed"), streams.get("message")).awaitTermination()
+        job.follow({name: str(folder) for name, folder in self.folders.items()}).awaitTermination()
         return job.read()
 
 
@@ -128,6 +125,15 @@ def test_a_watermark_bounds_the_state_and_drops_only_older_rows(spark, inbox, tm
     assert min(rows(state, "key.slot_start")) == (utc("2023-01-08"),)
 
 
+def test_state_has_no_more_partitions_than_a_single_machine_has_cores(spark, inbox, tmp_path):
+    inbox.deliver(act(1, "2023-01-02"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        inbox.drain(live_metrics.FeedSlots(spark, str(tmp_path / "job")))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    state = spark.read.format("state-metadata").load(str(tmp_path / "job" / "checkpoint"))
+    assert rows(state, "numPartitions") == [(spark.sparkContext.defaultParallelism,)]
+
+
 def test_a_late_profile_revises_the_cube_of_later_days(spark, inbox, tmp_path):
     job = live_cube.DailyCube(spark, str(tmp_path / "job"))
     later_day = "dimension = 'os' AND event_date = '2023-01-09' AND messages_sent = 1"
