@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
@@ -79,7 +79,7 @@ def positive_int(text: str) -> int:
 
 
 _OPTIONS = {
-    "query": {"choices": STANDARD_QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "query": {"choices": STANDARD_QUERIES, "metavar": "QUERY", "help": "one of those listed below"},
     "job": {"choices": STREAM_JOBS},
     "--feed": {"help": "location of the feed log"},
     "--messages": {"help": "location of the message log"},
@@ -320,6 +320,11 @@ def build_parser() -> ArgumentParser:
             required = {"required": True} if word.startswith("--") else {}
             command.add_argument(option, **_OPTIONS[option], **required)
         command.set_defaults(handler=handler, run_time=datetime.now(timezone.utc))
+    catalogue = commands.choices["query"]
+    catalogue.formatter_class = RawDescriptionHelpFormatter
+    catalogue.epilog = "\n".join(
+        f"{name}\n    {query.__doc__}" for name, query in STANDARD_QUERIES.items()
+    )
     return parser
 
 

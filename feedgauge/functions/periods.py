@@ -60,24 +60,27 @@ def seconds(span: timedelta) -> int:
 
 def period_number(time: str, length: timedelta) -> Column:
     """How many whole periods of ``length`` lie between the epoch and a timestamp."""
-    return F.expr(f"floor(unix_seconds({time}) / {seconds(length)})")
+    return F.expr(_period_sql(time, length))
+
+
+def day_sql(time: str) -> str:
+    """SQL for the UTC date of a timestamp."""
+    return f"date_from_unix_date(int({_period_sql(time, DAY)}))"
 
 
 def day_of(time: str = "time") -> Column:
     """The UTC date of a timestamp, named ``event_date``."""
-    return F.date_from_unix_date(period_number(time, DAY).cast("int")).alias("event_date")
+    return F.expr(f"{day_sql(time)} AS event_date")
 
 
 def week_of(time: str = "time") -> Column:
     """The Monday of a timestamp's UTC week, named ``week_start``."""
-    day = period_number(time, DAY).cast("int")
-    # Day 0 of the epoch was a Thursday, three days after a Monday.
-    return F.date_from_unix_date(day - F.pmod(day + 3, 7)).alias("week_start")
+    return F.expr(f"trunc({day_sql(time)}, 'week') AS week_start")
 
 
 def slot_of(time: str = "time", slot: timedelta = SLOT) -> Column:
     """The start of the slot in which a timestamp falls, named ``slot_start``."""
-    return F.timestamp_seconds(period_number(time, slot) * seconds(slot)).alias("slot_start")
+    return F.expr(f"timestamp_seconds({_period_sql(time, slot)} * {seconds(slot)}) AS slot_start")
 
 
 def second_of_day(time: str) -> Column:
@@ -156,6 +159,10 @@ def same_slot(log: DataFrame, start: Moment, days: int, slot: timedelta = SLOT)
     return within(log, [(begin, begin + slot) for begin in starts])
 
 
+def _period_sql(time: str, length: timedelta) -> str:
+    return f"floor(unix_seconds({time}) / {seconds(length)})"
+
+
 def _dates_touched(spans: list[tuple[datetime, datetime]]) -> Column:
     ranges = (
         f"event_date BETWEEN DATE '{start.date()}' AND DATE '{(end - timedelta.resolution).date()}'"

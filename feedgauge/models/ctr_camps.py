@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.measures import count_rows
 from feedgauge.models.ctr_prior import IS_BINOMIAL
 from feedgauge.runtime import materialize
 
@@ -33,12 +34,14 @@ def split_into_camps(units: DataFrame, tolerance: float = 1e-6, max_passes: int
     """Each unit with the fitted mixture, its probability ``p_high`` of the high camp, and its camp.
 
     EM finds only a local optimum, so many starts compete on a coarse summary of the units. The
-    winner is then refined over all of them until a pass gains less than ``tolerance``.
+    winner is then refined over all of them until a pass gains less than ``tolerance``. Users
+    with equal counts are tallied first, so a pass reads far fewer rows than there are users.
     """
     users = materialize(units.where(IS_BINOMIAL).select("user_id", "likes", "views"))
-    mixture, reached = _best_start(users), -math.inf
+    tallies = materialize(users.groupBy("likes", "views").agg(count_rows("n")))
+    mixture, reached = _best_start(tallies), -math.inf
     for _ in range(max_passes):
-        mixture, likelihood = _improve(users, mixture)
+        mixture, likelihood = _improve(tallies, mixture)
         if likelihood - reached < tolerance:
             break
         reached = likelihood
@@ -66,20 +69,25 @@ def _with_posterior(users: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _improve(users: DataFrame, mixture: Mixture) -> tuple[Mixture, float]:
+def _improve(tallies: DataFrame, mixture: Mixture) -> tuple[Mixture, float]:
     """One EM pass: a better mixture, and the mean log-likelihood of the given one."""
-    sums = _with_posterior(users, mixture).selectExpr(
-        "try_divide(sum((1 - p_high) * likes), sum((1 - p_high) * views)) AS low_rate",
-        "try_divide(sum(p_high * likes), sum(p_high * views)) AS high_rate",
-        "avg(p_high) AS high_share",
-        "coalesce(avg(likelihood), 0) AS likelihood",
+    camps = _with_posterior(tallies, mixture).selectExpr(
+        "*", "n * (1 - p_high) AS n_low", "n * p_high AS n_high"
+    )
+    sums = camps.selectExpr(
+        "try_divide(sum(n_low * likes), sum(n_low * views)) AS low_rate",
+        "try_divide(sum(n_high * likes), sum(n_high * views)) AS high_rate",
+        "sum(n_high) / sum(n) AS high_share",
+        "coalesce(sum(n * likelihood) / sum(n), 0) AS likelihood",
     )
     *better, likelihood = sums.first()
     return _ordered(old if new is None else new for old, new in zip(mixture, better)), likelihood
 
 
-def _best_start(users: DataFrame) -> Mixture:
-    grid = users.groupBy(*map(F.expr, _GRID)).agg(F.count("*"), F.avg("likes"), F.avg("views"))
+def _best_start(tallies: DataFrame) -> Mixture:
+    grid = tallies.groupBy(*map(F.expr, _GRID)).agg(
+        F.sum("n"), F.expr("sum(n * likes) / sum(n)"), F.expr("sum(n * views) / sum(n)")
+    )
     cells = sorted(grid.collect())
     if not cells:
         return Mixture(0.5, 0.5, 0.5)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.frames import literal_table, stack, with_computed_once
 from feedgauge.functions.measures import IS_VIEW, count_rows, ratio
-from feedgauge.functions.periods import DAY, SLOT, day_of, minute_text, period_number, seconds
+from feedgauge.functions.periods import SLOT, day_of, day_sql, minute_text, period_number, seconds
 from feedgauge.operators import histories
 from feedgauge.operators.events import service_events
 from feedgauge.operators.slots import SERVICE_METRICS, SLOT_KEY, user_slot_counts
@@ -160,7 +160,7 @@ def _chart_series() -> Column:
     """The history and then the value itself, each labelled with its day and month."""
     points = """arrays_zip(array_append(history_slots, slot_start), array_append(history, value))
                 ::array<struct<time: timestamp, value: double>>"""
-    day = f"date_from_unix_date(int(floor(unix_seconds(point.time) / {seconds(DAY)})))"
+    day = day_sql("point.time")
     labelled = f"struct(date_format({day}, 'dd.MM') AS label, point.value AS value)"
     known = f"filter({points}, point -> point.value IS NOT NULL)"
     return F.expr(f"transform({known}, point -> {labelled})")

@@ -86,9 +86,9 @@ def slot_versions(user_slots: DataFrame) -> DataFrame:
     """
     # A row gives its counts to the day it arrived, but its user only to the user's first arrival.
     # Grouping the two halves by different keys settles both in one shuffle.
-    halves = user_slots.groupingSets(
-        [[*SLOT_KEY, "user_id"], [*SLOT_KEY, "days_late"]], *SLOT_KEY, "user_id", "days_late"
-    ).agg(F.min("days_late").alias("arrival"), *totals(*SLOT_COUNTS))
+    by_user, by_arrival = [*SLOT_KEY, "user_id"], [*SLOT_KEY, "days_late"]
+    grouped = user_slots.groupingSets([by_user, by_arrival], *by_user, "days_late")
+    halves = grouped.agg(F.min("days_late").alias("arrival"), *totals(*SLOT_COUNTS))
     arrivals = halves.groupBy(*SLOT_KEY, "arrival").agg(
         F.count("user_id").alias("users"),
         *(F.expr(f"sum(if(user_id IS NULL, {name}, 0)) AS {name}") for name in SLOT_COUNTS),

@@ -20,7 +20,8 @@ from feedgauge.runtime import materialize, store
 _STEPS_PER_CHECKPOINT = 7
 
 _SCORES = {"is_pool": "boolean", "node": "bigint", "shards": "int", "score": "double"}
-_ORIGIN = ("is_pool", "node", "shard")
+# The node comes first, because a sort is fastest when its first key tells most rows apart.
+_ORIGIN = ("node", "is_pool", "shard")
 _DESTINATION = ("to_pool", "to_node", "to_shards")
 
 

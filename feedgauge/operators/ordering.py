@@ -43,18 +43,13 @@ def running(
     )
     combine = F.expr(f"{aggregate}(_term)")
     across = Window.partitionBy(*keys).orderBy("_range")
+    lower_ranges = across.rowsBetween(Window.unboundedPreceding, -1)
+    all_ranges = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Each range gets one extra row, ordered first, that stands for all the ranges below it.
     carried = (
         rows.groupBy(*keys, "_range")
         .agg(combine.alias("_term"))
-        .select(
-            *keys,
-            "_range",
-            combine.over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_term"),
-            combine.over(
-                across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ).alias("_overall"),
-        )
+        .withColumns({"_term": combine.over(lower_ranges), "_overall": combine.over(all_ranges)})
     )
     inside = Window.partitionBy(*keys, "_range").orderBy(F.asc_nulls_first("_order"))
     totals = stack([rows, carried]).withColumns(

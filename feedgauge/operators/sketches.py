@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedgauge.frames import literal_table
@@ -63,15 +63,9 @@ def estimated_audience_flow(log: DataFrame, as_of: Moment, bits: int = THETA_BIT
     A small difference between two large weeks rests on few hashes, or on none. Weeks with such
     a figure are counted exactly instead, so every status appears and keeps its accuracy.
     """
-    estimates, doubtful = [], []
-    for week in _flow_estimates(log, as_of, bits).collect():
-        counts = (week["new"], week["retained"], week["gone"])
-        kept_all = week["larger_week"] < 2 ** (bits - 1)
-        fewest_hashes = min(counts) * 2**bits / week["larger_week"]
-        if kept_all or not week["compared"] or fewest_hashes >= _TRUSTED_HASHES:
-            estimates.append((week["week_start"], *counts))
-        else:
-            doubtful.append(week["week_start"])
+    weeks = _flow_estimates(log, as_of, bits).collect()
+    doubtful = [week.week_start for week in weeks if not _is_trusted(week, bits)]
+    estimates = [week[: len(_FLOW_COUNTS)] for week in weeks if _is_trusted(week, bits)]
     flow = flow_statuses(literal_table(log.sparkSession, estimates, _FLOW_COUNTS))
     if not doubtful:
         return flow
@@ -96,6 +90,12 @@ def heavy_users(events: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def _is_trusted(week: Row, bits: int) -> bool:
+    kept_every_hash = week.larger_week < 2 ** (bits - 1)
+    fewest_hashes = min(week.new, week.retained, week.gone) * 2**bits / week.larger_week
+    return kept_every_hash or not week.compared or fewest_hashes >= _TRUSTED_HASHES
+
+
 def _flow_estimates(log: DataFrame, as_of: Moment, bits: int) -> DataFrame:
     """One row per week with users in it or in the week before."""
     sketches = (

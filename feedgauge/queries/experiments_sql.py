@@ -47,7 +47,9 @@ def _linearized(members: str, keys: str) -> str:
 
 def _linearized_test(members: str, keys: str, metric: str = "linearized_likes") -> str:
     return welch(f"""
-        SELECT {keys}, control_ctr, treatment_ctr, {sample_moments(metric, _TREATED, _CONTROL)}
+        SELECT {keys}, control_ctr, treatment_ctr, {sample_moments(metric, _TREATED, _CONTROL)},
+               count(*) FILTER ({_CONTROL}) AS n_control,
+               count(*) FILTER ({_TREATED}) AS n_treatment
         FROM {_linearized(members, keys)} GROUP BY ALL""")
 
 
@@ -136,7 +138,7 @@ SELECT exp_group, user_id, control_group, likes, views, control_ctr,
 FROM {_linearized("members", _PAIR)} WHERE user_id IS NOT NULL"""
 
 LINEARIZED_TEST = f"""{_WITH_UNITS}
-SELECT {_PAIR}, {_SIZES}, control_ctr, treatment_ctr, {_TEST}
+SELECT {_PAIR}, n_control, n_treatment, control_ctr, treatment_ctr, {_TEST}
 FROM {_linearized_test("members", _PAIR)}"""
 
 METRIC_SENSITIVITY = _WITH_UNITS + " UNION ALL ".join(
@@ -212,10 +214,7 @@ so_far AS (
     LEFT JOIN feed ON {_IN_PAIR} AND event_date BETWEEN '2023-01-01' AND through_date
     GROUP BY ALL)
 SELECT {_PAIR}, through_date, n_control, n_treatment, control_ctr, mean_diff, {_TEST}
-FROM {_linearized_test("so_far", f"{_PAIR}, through_date")}
-JOIN (SELECT {_PAIR}, through_date, count(*) FILTER ({_CONTROL}) AS n_control,
-             count(*) FILTER ({_TREATED}) AS n_treatment FROM so_far GROUP BY ALL)
-USING ({_PAIR}, through_date)"""
+FROM {_linearized_test("so_far", f"{_PAIR}, through_date")}"""
 
 SCORECARD = f"""{WITH_LOGS},
 members AS (
@@ -224,10 +223,7 @@ members AS (
       ON {_IN_PAIR} AND event_date BETWEEN start_date AND coalesce(end_date, 'infinity')
     GROUP BY ALL)
 SELECT experiment_id, n_control, n_treatment, control_ctr, treatment_ctr, {_TEST}
-FROM {_linearized_test("members", "experiment_id")}
-JOIN (SELECT experiment_id, count(*) FILTER ({_CONTROL}) AS n_control,
-             count(*) FILTER ({_TREATED}) AS n_treatment FROM members GROUP BY ALL)
-USING (experiment_id)"""
+FROM {_linearized_test("members", "experiment_id")}"""
 
 SEGMENT_EFFECTS = f"""{WITH_LOGS},
 segments AS (

@@ -35,8 +35,8 @@ _ARROW_TYPES = {
 }
 
 _USERS = [0, -1, 2**63 - 1, -(2**63), *range(1, 70)]
-_TEXTS = [None, "", " ", "0", "iOS ", "ios", 'a,"b"', "two\nlines", "cr\rlf\r\n", "\\N", "é", "é"]
-_TEXTS += ["\uffee", "\U0001f600", "x" * 500]
+_TEXTS = [None, "", " ", "0", "iOS ", "ios", 'a,"b"', "two\nlines", "cr\rlf\r\n", "\\N"]
+_TEXTS += ["\u00e9", "e\u0301", "\uffee", "\U0001f600", "x" * 500]
 _ODD_VALUES = {
     "gender": [None, 0, 2, -1],
     "age": [None, 0, 18, 19, 25, 35, 50, 51, 2**31 - 1, -(2**31)],

@@ -11,6 +11,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,6 +116,10 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def pandas(result: DataFrame) -> pd.DataFrame:
+    return result.toArrow().to_pandas()
+
+
 def one(result: DataFrame | pa.Table) -> dict:
     (row,) = records(result)
     return row

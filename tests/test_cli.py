@@ -87,3 +87,10 @@ def test_mistakes_are_explained(spark, data, tmp_path, capsys, line, complaint):
     with pytest.raises(SystemExit, match="2"):
         cli.main([*(word.format(data=data) for word in line.split()), "--output", str(tmp_path)])
     assert complaint in capsys.readouterr().err
+
+
+def test_the_help_describes_every_standard_query(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(query.__doc__ in shown for query in cli.STANDARD_QUERIES.values())

@@ -86,9 +86,8 @@ def test_normal_and_chi_square_functions(spark):
     for share in (1e-9, 0.3, 0.975):
         quantile = evaluate(spark, distributions.normal_quantile(f"{share}D"))
         assert quantile == pytest.approx(NormalDist().inv_cdf(share))
-    assert evaluate(
-        spark, distributions.chi_square_upper_tail("6", "2")
-    ) == pytest.approx(math.exp(-3))
+    tail = evaluate(spark, distributions.chi_square_upper_tail("6", "2"))
+    assert tail == pytest.approx(math.exp(-3))
     assert evaluate(spark, distributions.normal_upper_tail("double(NULL)")) is None
 
 

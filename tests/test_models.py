@@ -17,6 +17,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same,
     feed_of,
+    pandas,
     records,
     rows,
     run_sql,
@@ -26,10 +27,6 @@ from tests.support import (
 log_gamma = np.vectorize(math.lgamma)
 
 
-def pandas(result):
-    return result.toArrow().to_pandas()
-
-
 def beta_binomial_likelihood(likes, views, alpha, beta):
     def log_beta(a, b):
         return log_gamma(a) + log_gamma(b) - log_gamma(a + b)
@@ -50,9 +47,8 @@ def assert_best_prior(fit, counts):
         for name in ("alpha", "beta")
     )
     assert 0.01 <= min(fit["alpha"], fit["beta"]) and max(fit["alpha"], fit["beta"]) <= 10_000
-    assert reached > max(
-        beta_binomial_likelihood(likes, views, a, b) for a in alphas for b in betas
-    ) - 1e-5
+    rivals = [beta_binomial_likelihood(likes, views, a, b) for a in alphas for b in betas]
+    assert reached > max(rivals) - 1e-5
 
 
 def test_priors_of_the_logged_arms_cannot_be_bettered(spark, datasets):
@@ -196,12 +192,9 @@ def test_the_forecast_beats_the_baseline(spark, datasets, dataset):
 def test_the_forecast_knows_weekdays_and_ignores_an_outage_and_the_future(spark):
     days = [utc("2023-01-02 12:00") + number * DAY for number in range(28) if number != 24]
     history = [act(1, day) for day in days for _ in range(30 if day.weekday() == 5 else 10)]
-    slots = forecast.forecast_slot_views(
-        feed_of(spark, history + [act(1, "2023-01-30")] * 99), "2023-01-30"
-    )
-    totals = np.reshape(
-        [value for _, value in rows(slots, "slot_start", "forecast")], (7, 96)
-    ).sum(axis=1)
+    future = [act(1, "2023-01-30")] * 99
+    slots = pandas(forecast.forecast_slot_views(feed_of(spark, history + future), "2023-01-30"))
+    totals = slots.groupby(slots.slot_start.dt.date).forecast.sum().to_numpy()
     assert totals == approx([10, 10, 10, 10, 10, 30, 10])
 
 
@@ -214,14 +207,11 @@ def test_uplift_finds_the_users_whom_the_ranker_helps(spark, datasets):
 
 def test_nobodys_own_outcome_informs_their_uplift(spark, datasets):
     feed = inputs.feed(spark, datasets["odd"])
-    likes = [
-        act(5, "2023-01-03", "like", gender=None, age=None, os=None, source=None, city=None)
-    ] * 500
+    unknown = dict.fromkeys(("gender", "age", "os", "source", "city"))
+    likes = feed_of(spark, [act(5, "2023-01-03", "like", **unknown)] * 500)
     original, changed = (
-        uplift.predict_uplift(log, 1, 2, inputs.AB_WEEK).toArrow().to_pandas().set_index(
-            ["user_id", "exp_group"]
-        )
-        for log in (feed, feed.unionByName(feed_of(spark, likes)))
+        pandas(uplift.predict_uplift(log, 1, 2, inputs.AB_WEEK)).set_index(["user_id", "exp_group"])
+        for log in (feed, feed.unionByName(likes))
     )
     assert changed.ctr[5, 1] > original.ctr[5, 1]
     assert changed.uplift[5, 1] == original.uplift[5, 1]

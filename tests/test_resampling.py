@@ -15,7 +15,16 @@ from feedgauge.plans import experiment_reports
 from feedgauge.plans.sections import ReportFolder
 from feedgauge.queries import experiments, experiments_sql
 from feedgauge.sources import schemas
-from tests.support import assert_matches_sql, assert_same, one, records, rows, run_sql, units_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same,
+    one,
+    pandas,
+    records,
+    rows,
+    run_sql,
+    units_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +36,7 @@ def units(spark):
 
 def test_bootstrap_replicates_have_the_spread_that_theory_predicts(spark, datasets):
     logged = run_sql(experiments_sql.EXPERIMENT_UNITS, datasets["large"]).to_pandas()
-    replicates = experiments.poisson_bootstrap_ctr(spark, datasets["large"]).toArrow().to_pandas()
+    replicates = pandas(experiments.poisson_bootstrap_ctr(spark, datasets["large"]))
     assert sorted(replicates.replicate) == list(range(1000))
     for arm, column in ((1, "ctr_control"), (2, "ctr_treatment")):
         members = logged[logged.exp_group == arm]
@@ -84,7 +93,7 @@ def test_tiny_arms_still_get_every_replicate(spark, arm, size):
 def test_subsample_means_vary_as_draws_without_replacement_do(spark, datasets):
     logged = run_sql(experiments_sql.AA_UNITS, datasets["large"]).to_pandas().dropna()
     arms = {side: logged.ctr[logged.exp_group == arm] for side, arm in (("a", 2), ("b", 3))}
-    tests = experiments.aa_subsample_pvalues(spark, datasets["large"]).toArrow().to_pandas()
+    tests = pandas(experiments.aa_subsample_pvalues(spark, datasets["large"]))
     size = min(500, min(map(len, arms.values())) // 2)
     assert sorted(tests.replicate) == list(range(10_000)) and set(tests.sample_size) == {size}
     for side, ctr in arms.items():
@@ -108,9 +117,8 @@ def test_the_aa_verdict_rests_on_the_full_test_and_the_subsamples(spark, dataset
     report = experiments.aa_split_report(spark, datasets[dataset])
     full = report.select("n_a", "n_b", "mean_a", "mean_b", "t", "p_value")
     assert_matches_sql(full, experiments_sql.AA_FULL_TEST, datasets[dataset])
-    rejected = experiments.aa_subsample_pvalues(spark, datasets[dataset]).where(
-        "p_value <= 0.05"
-    ).count()
+    subsamples = experiments.aa_subsample_pvalues(spark, datasets[dataset])
+    rejected = subsamples.where("p_value <= 0.05").count()
     assert rows(report, "false_positive_rate", "passed") == [(rejected / 10_000, rejected <= 500)]
 
 
@@ -125,9 +133,7 @@ def test_the_ab_verdict_has_the_tests_of_its_pair(spark, datasets, dataset):
     control, treatment = (
         stated(experiments_sql.ARM_POOLED_CTR, f"exp_group = {arm}") for arm in (1, 2)
     )
-    diffs = experiments.poisson_bootstrap_ctr(
-        spark, datasets[dataset]
-    ).toArrow().to_pandas()["diff"]
+    diffs = pandas(experiments.poisson_bootstrap_ctr(spark, datasets[dataset]))["diff"]
     expected = {
         "n_control": control["users"],
         "n_treatment": treatment["users"],

@@ -137,7 +137,9 @@ def test_rewriting_an_edition_touches_nothing_else_in_the_output(spark, tmp_path
 
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.text(), min_size=1, max_size=30))
-@example(["", " a ", '"', '""', ",", "\r", "a\r\nb", "\n", "\\", "\\N", "#", "\x00", "﻿", "text"])
+@example(
+    ["", " a ", '"', '""', ",", "\r", "a\r\nb", "\n", "\\", "\\N", "#", "\x00", "\ufeff", "text"]
+)
 def test_any_text_survives_a_csv_export(spark, tmp_path_factory, texts):
     folder, schema = str(tmp_path_factory.mktemp("export")), {"text": "string", "n": "bigint"}
     table = literal_table(spark, [(text, 2**63 - 1 if text else None) for text in texts], schema)

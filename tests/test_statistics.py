@@ -175,7 +175,7 @@ def test_the_linearized_test_is_null_where_only_float_noise_varies(spark):
     arms = {0: proportional, 1: proportional[:3], 2: [(1, 0), (2, 0)], 3: [(0, 5), (4, 5)]}
     tests = linearization.linearized_test(units_of(spark, arms), [(0, 1), (0, 3), (2, 3), (0, 9)])
     assert rows(tests.where("t IS NOT NULL"), "control_group", "treatment_group") == [(0, 3)]
-    assert tests.count() == 4
+    assert rows(tests, "n_control", "n_treatment") == [(2, 2), (4, 0), (4, 2), (4, 3)]
 
 
 def test_the_one_pass_linearized_test_keeps_its_precision_beside_a_robot(spark):

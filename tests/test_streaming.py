@@ -151,9 +151,8 @@ def test_a_slot_closes_once_both_logs_are_loaded_past_its_wait(spark, inbox, tmp
         return rows(inbox.drain(job), "slot_start", "views")
 
     fast_clock = act(3, "2023-01-02 15:00", loaded_at="2023-01-02 10:05")
-    assert closed_after(
-        act(1, "2023-01-02 10:00"), fast_clock, send(1, 2, "2023-01-02 12:00")
-    ) == []
+    messages_ahead = send(1, 2, "2023-01-02 12:00")
+    assert closed_after(act(1, "2023-01-02 10:00"), fast_clock, messages_ahead) == []
     just_in_time = act(2, "2023-01-02 10:01", loaded_at="2023-01-02 10:30")
     too_late = act(4, "2023-01-02 10:02", loaded_at="2023-01-02 10:30:01")
     published = [(utc("2023-01-02 10:00"), 2)]
