@@ -53,6 +53,19 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, words: int = 1_000_000) -> DataFrame:
+    """All rows that match one of ``wanted`` in its columns, and by chance a few others.
+
+    Unlike a semi join, this never shuffles ``rows``. What it broadcasts is a bitmap of the wanted
+    keys' hashes, which has at most ``words`` numbers however many keys there are.
+    """
+    key = f"xxhash64({', '.join(wanted.columns)})"
+    word, bit = F.expr(f"pmod({key} >> 6, {words}) AS _word"), f"1L << int({key} & 63)"
+    bitmap = wanted.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    candidates = rows.select("*", word).join(F.broadcast(bitmap), "_word")
+    return candidates.where(f"(_bits & ({bit})) != 0").select(*rows.columns)
+
+
 def metric_values(
     frame: DataFrame, keys: Sequence[str], metrics: Sequence[str] | None = None
 ) -> DataFrame:

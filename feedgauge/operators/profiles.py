@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.frames import join_null_safe
+from feedgauge.frames import join_null_safe, probably_among
 from feedgauge.functions.measures import IS_FEED, count_rows
 from feedgauge.functions.periods import day_of
 from feedgauge.operators.events import service_events
-from feedgauge.runtime import broadcast_if_small, materialize
+from feedgauge.runtime import materialize
 
 ATTRIBUTES = ("gender", "age", "os")
 SIGHTING_KEY = ("user_id", *ATTRIBUTES, "service")
@@ -90,6 +90,7 @@ def profile_history(log: DataFrame) -> DataFrame:
         .orderBy(F.desc("event_date"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    # A day's first run starts no version if it continues the user's last profile.
     continues = F.lag("closing_profile").over(by_day).eqNullSafe(F.col("profile"))
     days = (
         runs.where("run = 1")
@@ -121,7 +122,7 @@ def _observations(log: DataFrame) -> DataFrame:
     """The instants at which a profile may have changed, with the profile held then.
 
     Nearly every user day has one profile, and its first instant says all there is to know. Only
-    the rows of the other days are looked at one by one.
+    the rows of the other days have to be looked at one by one; looking at more does no harm.
     """
     user_day = ["user_id", "event_date"]
     rows = log.select("user_id", day_of(), "time", *ATTRIBUTES)
@@ -130,9 +131,8 @@ def _observations(log: DataFrame) -> DataFrame:
         .agg(F.min("time").alias("time"))
         .withColumn("mixed", F.expr("count(*) OVER (PARTITION BY user_id, event_date) > 1"))
     )
-    mixed_days = sightings.where("mixed").select(*user_day)
     contested = (
-        rows.join(broadcast_if_small(mixed_days, mixed_days.count()), user_day, "left_semi")
+        probably_among(rows, sightings.where("mixed").select(*user_day))
         .groupBy(*user_day, "time")
         .agg(F.expr(f"max({_PROFILE}) AS profile"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.frames import probably_among, stack
 from feedgauge.functions.measures import FEED
 from feedgauge.functions.periods import day_of
 from feedgauge.sources.schemas import FEED_ACTIONS
@@ -18,13 +19,20 @@ class FeedArchive(StreamJob):
     """Appends each event once, however late its copies come.
 
     With no limit on lateness, a state store would have to hold a second copy of the whole feed.
-    The archive is its own memory instead: a batch is checked against just the days it touches.
+    The archive is its own memory instead. A batch scans just the days that it touches, and
+    shuffles only those of their rows that may be copies of its own.
     """
 
     services = (FEED,)
     schema = {**_EVENT, "event_date": "date", "loaded_at": "timestamp"}
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.select("*", day_of())
-        events = dated.groupBy(*_EVENT, "event_date").agg(F.min("loaded_at").alias("loaded_at"))
-        self.target.insert_new(events, list(_EVENT), days_in(dated))
+        fresh = batch.select("*", day_of(), F.lit(True).alias("is_fresh"))
+        archived = probably_among(self.target.read(days_in(fresh)), fresh.select("user_id", "time"))
+        # One aggregation drops both the batch's own repeats and what the archive already has.
+        events = (
+            stack([fresh, archived.withColumn("is_fresh", F.lit(False))])
+            .groupBy(*_EVENT, "event_date")
+            .agg(F.min("loaded_at").alias("loaded_at"), F.bool_and("is_fresh").alias("is_new"))
+        )
+        self.target.append(events.where("is_new"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Mapping
 from functools import partial
@@ -18,6 +17,9 @@ from feedgauge.sources.ledger import Ledger
 from feedgauge.sources.logs import LOG_SCHEMAS, read_log
 from feedgauge.streaming.job import StreamJob
 
+# A log that is streamed in place gets more batches if need be, so a stop loses no more than this.
+_MOST_FILES = 10_000
+
 
 def replay(job: StreamJob, locations: Mapping[str, str], batches: int = 3) -> DataFrame:
     """Stream stored Parquet logs, keyed by service, through a job and return its final result.
@@ -31,7 +33,7 @@ def replay(job: StreamJob, locations: Mapping[str, str], batches: int = 3) -> Da
     if job.needs_load_order or min(files.values()) < max(batches, 2):
         _deliver_in_load_order(job, logs, batches)
     else:
-        limits = {service: math.ceil(count / batches) for service, count in files.items()}
+        limits = {service: min(files[service] // batches, _MOST_FILES) for service in files}
         job.follow(locations, limits).awaitTermination()
     job.finish()
     return job.read()

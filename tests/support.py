@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
@@ -94,6 +95,12 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
+    """Do the work for each case, a few at a time because each leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the folder's tables."""
     with duckdb.connect() as connection:

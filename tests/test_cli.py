@@ -1,12 +1,10 @@
 """Every subcommand runs its job with the options given."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from feedgauge import cli
 from tests import odd_tables
-from tests.support import records
+from tests.support import records, side_by_side
 
 LOGS = "--feed {data}/feed_actions --messages {data}/message_actions"
 FEED = "--feed {data}/feed_actions"
@@ -56,13 +54,14 @@ def data(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, data, datasets, tmp_path_factory):
-    def run(line, output):
+    outputs = {line: str(tmp_path_factory.mktemp("output")) for line in RUNS}
+
+    def run(line):
         words = [word.format(data=data, odd=datasets["odd"]) for word in line.split()]
-        args = cli.build_parser().parse_args([*words, "--output", str(output)])
+        args = cli.build_parser().parse_args([*words, "--output", outputs[line]])
         return records(args.handler(spark, args))
 
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        return {line: pool.submit(run, line, tmp_path_factory.mktemp("output")) for line in RUNS}
+    return side_by_side(run, RUNS)
 
 
 @pytest.mark.parametrize("line", RUNS, ids=lambda line: line.split()[0])

@@ -1,7 +1,5 @@
 """Every query with an exact result equals its plain SQL statement, on all kinds of tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from feedgauge.queries import (
@@ -16,7 +14,7 @@ from feedgauge.queries import (
     warehouse,
     warehouse_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 
 STATEMENTS = {
     warehouse.daily_cube_load: warehouse_sql.CUBE_OF_YESTERDAY,
@@ -102,15 +100,12 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, datasets):
-    """The selected comparisons, run a few at a time because each leaves most cores idle."""
-
-    def compare(query, dataset):
-        assert_matches_sql(query(spark, datasets[dataset]), STATEMENTS[query], datasets[dataset])
+    def compare(case):
+        query, folder = case[0], datasets[case[1]]
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {(case["query"], case["dataset"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    return side_by_side(compare, [(case["query"], case["dataset"]) for case in selected])
 
 
 @pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])

@@ -7,11 +7,12 @@ import pytest
 
 from feedgauge import runtime
 from feedgauge.experiments import linearization, normality, shapes, units
+from feedgauge.frames import probably_among
 from feedgauge.functions.periods import day_of, trailing_days
 from feedgauge.operators import activity, audience, cohorts, cube, kpis, profiles, sessions, slots
-from feedgauge.queries import inputs
+from feedgauge.queries import inputs, warehouse_sql
 from feedgauge.sources.logs import read_log
-from tests.support import session_settings
+from tests.support import assert_matches_sql, session_settings, side_by_side
 
 WEEK = ("2023-01-01", "2023-01-07")
 ROBOT_ROWS = 300_000
@@ -61,9 +62,15 @@ def plan_text(result, capsys):
     return capsys.readouterr().out
 
 
+@pytest.fixture(scope="module")
+def sample_plans(spark, datasets):
+    logs = inputs.logs(spark, datasets["sample"])
+    return side_by_side(lambda name: executed_nodes(SINGLE_SCAN[name](*logs)), SINGLE_SCAN)
+
+
 @pytest.mark.parametrize("name", SINGLE_SCAN)
-def test_the_feed_is_scanned_once_without_nested_loops_or_python(spark, datasets, name):
-    nodes = executed_nodes(SINGLE_SCAN[name](*inputs.logs(spark, datasets["sample"])))
+def test_the_feed_is_scanned_once_without_nested_loops_or_python(sample_plans, name):
+    nodes = sample_plans[name].result()
     names = [node.nodeName() for node in nodes]
     scans = [node for node in nodes if node.nodeName().startswith("Scan parquet")]
     paths = [scan.relation().location().rootPaths().head().getName() for scan in scans]
@@ -71,8 +78,8 @@ def test_the_feed_is_scanned_once_without_nested_loops_or_python(spark, datasets
     assert not re.search("Cartesian|NestedLoop|Python", " ".join(names))
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_a_robots_rows_are_combined_before_any_shuffle(spark, name):
+@pytest.fixture(scope="module")
+def robot_plans(spark):
     robot = spark.range(ROBOT_ROWS, numPartitions=4).selectExpr(
         "id DIV 1000000 AS user_id",
         "id DIV 1000000 AS receiver_id",
@@ -82,10 +89,15 @@ def test_a_robots_rows_are_combined_before_any_shuffle(spark, name):
         *(f"1 AS {column}" for column in ("gender", "age", "exp_group")),
         *(f"'a' AS {column}" for column in ("os", "source")),
     )
-    nodes = executed_nodes(OPERATORS[name](robot.drop("receiver_id"), robot.drop("action")))
-    shuffles = [node for node in nodes if node.nodeName() == "Exchange"]
+    logs = robot.drop("receiver_id"), robot.drop("action")
+    return side_by_side(lambda name: executed_nodes(OPERATORS[name](*logs)), OPERATORS)
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_a_robots_rows_are_combined_before_any_shuffle(robot_plans, name):
+    shuffles = [node for node in robot_plans[name].result() if node.nodeName() == "Exchange"]
     moved = [shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles]
-    assert sum(moved) < ROBOT_ROWS / 100
+    assert 0 < sum(moved) < ROBOT_ROWS / 100
 
 
 def test_a_report_reads_only_its_days_and_columns(spark, datasets, tmp_path, capsys):
@@ -111,6 +123,20 @@ def test_only_small_tables_are_marked_for_broadcast(spark, capsys, size, broadca
         assert ("BroadcastHashJoin" in plan_text(joined, capsys)) == broadcast
 
 
+def test_the_bitmap_filter_keeps_every_wanted_row_and_few_others(spark):
+    kept = probably_among(spark.range(100_000), spark.range(0, 100_000, 1000), words=100)
+    assert kept.where("id % 1000 = 0").count() == 100
+    assert kept.count() < 3000
+
+
+def test_profile_history_is_exact_even_if_the_filter_lets_everything_through(
+    spark, datasets, monkeypatch
+):
+    monkeypatch.setattr(profiles, "probably_among", lambda rows, wanted: rows)
+    history = profiles.profile_history(inputs.feed(spark, datasets["odd"]))
+    assert_matches_sql(history, warehouse_sql.PROFILE_HISTORY, datasets["odd"])
+
+
 def test_a_cluster_never_falls_back_to_a_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

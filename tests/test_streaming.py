@@ -1,7 +1,6 @@
 """Streaming jobs give the batch result whatever the arrival order, and wherever they stop."""
 
 import random
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
 
@@ -16,7 +15,17 @@ from feedgauge.streaming import archive, closing_slots, live_cube, live_metrics
 from feedgauge.streaming.experiment_monitor import ExperimentMonitor
 from feedgauge.streaming.replay import replay
 from tests import odd_tables
-from tests.support import Stop, act, assert_same, rows, run_sql, send, session_settings, stop_after
+from tests.support import (
+    Stop,
+    act,
+    assert_same,
+    rows,
+    run_sql,
+    send,
+    session_settings,
+    side_by_side,
+    stop_after,
+)
 
 JOBS = {
     "feed_slots": (live_metrics.FeedSlots, monitoring_sql.FEED_SLOT_METRICS),
@@ -60,8 +69,9 @@ def inbox(tmp_path):
     return Inbox(tmp_path)
 
 
-def run_with_a_repeated_batch(spark, make_job, folder):
+def run_with_a_repeated_batch(spark, parent, name):
     """Deliver the odd logs in three parts, and stop just before the second is acknowledged."""
+    make_job, folder = JOBS[name][0], parent / name
     tables, inbox = odd_tables.build(), Inbox(folder)
     events = tables["feed_actions"] + tables["message_actions"]
     random.Random(0).shuffle(events)
@@ -82,13 +92,8 @@ def run_with_a_repeated_batch(spark, make_job, folder):
 
 @pytest.fixture(scope="module")
 def interrupted_runs(spark, tmp_path_factory):
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        return {
-            name: pool.submit(
-                run_with_a_repeated_batch, spark, make_job, tmp_path_factory.mktemp(name)
-            )
-            for name, (make_job, _) in JOBS.items()
-        }
+    folder = tmp_path_factory.mktemp("interrupted")
+    return side_by_side(partial(run_with_a_repeated_batch, spark, folder), JOBS)
 
 
 @pytest.mark.parametrize("name", JOBS)
