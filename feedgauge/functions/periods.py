@@ -115,20 +115,17 @@ def since(log: DataFrame, moment: Moment) -> DataFrame:
     return log
 
 
-def within(log: DataFrame, spans: Iterable[tuple[Moment, Moment]]) -> DataFrame:
-    """Rows whose time lies in any of the half-open ``(start, end)`` spans.
+def within(log: DataFrame, spans: Iterable[tuple[Moment, Moment]], time: str = "time") -> DataFrame:
+    """Rows whose ``time`` column lies in any of the half-open ``(start, end)`` spans.
 
     A log that is laid out by ``event_date`` is pruned by that column too.
     """
     spans = _merge_spans((utc(start), utc(end)) for start, end in spans)
-    if not spans:
-        return log.where(F.lit(False))
-    log = log.where(
-        " OR ".join(
-            f"(time >= TIMESTAMP '{start.isoformat()}' AND time < TIMESTAMP '{end.isoformat()}')"
-            for start, end in spans
-        )
+    ranges = (
+        f"{time} >= TIMESTAMP '{start.isoformat()}' AND {time} < TIMESTAMP '{end.isoformat()}'"
+        for start, end in spans
     )
+    log = log.where(" OR ".join(ranges) or "false")
     return log.where(_dates_touched(spans)) if "event_date" in log.columns else log
 
 

@@ -37,6 +37,7 @@ FROM (SELECT service, os, checked, metric,
       FROM ({metric_rows("visible", "os, checked, slot_start")}) GROUP BY ALL)
 WHERE value NOT BETWEEN lower_fence AND upper_fence"""
 
+# The archive keeps the copy that reaches it first, which in load order is the earliest loaded.
 DISTINCT_FEED_EVENTS = f"""{WITH_LOGS}
 SELECT user_id, post_id, time, action, gender, age, os, source, city, exp_group, event_date,
        min(loaded_at) AS loaded_at

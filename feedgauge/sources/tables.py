@@ -24,6 +24,7 @@ class Table:
     A ``summary`` table has few rows per partition however large the logs are, and gets one file
     for each. In other tables laid out by ``event_date``, a large day is split over as many tasks
     as it needs. The remaining tables take one partition per write, which needs no shuffle.
+    Files are sorted by ``order_by``, so that a filter on those columns skips most of each.
     """
 
     spark: SparkSession
@@ -31,6 +32,7 @@ class Table:
     schema: Schema
     partition_by: tuple[str, ...] = ("event_date",)
     summary: bool = False
+    order_by: tuple[str, ...] = ()
 
     def create(self) -> None:
         """Create the table if it is absent."""
@@ -92,6 +94,8 @@ class Table:
             rows = rows.repartition(_SUMMARY_WRITERS, *self.partition_by)
         elif "event_date" in self.partition_by:
             rows = self._gather_days(rows)
+        if self.order_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.order_by)
         return rows.write.partitionBy(*self.partition_by)
 
     def _gather_days(self, rows: DataFrame) -> DataFrame:

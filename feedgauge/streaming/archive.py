@@ -16,7 +16,7 @@ _EVENT = {name: data_type for name, data_type in FEED_ACTIONS.items() if name !=
 
 
 class FeedArchive(StreamJob):
-    """Appends each event once, however late its copies come.
+    """Appends the first copy of each event to arrive, and drops the others however late they are.
 
     With no limit on lateness, a state store would have to hold a second copy of the whole feed.
     The archive is its own memory instead. A batch scans just the days that it touches, and

@@ -15,7 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
-from feedgauge.functions.periods import DAY, EPOCH, SLOT, Moment, day_of, seconds, slot_of, utc
+from feedgauge.functions.periods import (
+    DAY,
+    EPOCH,
+    SLOT,
+    Moment,
+    day_of,
+    seconds,
+    slot_of,
+    utc,
+    within,
+)
 from feedgauge.operators import anomalies, histories, slots
 from feedgauge.operators.anomalies import FENCE_COEFFICIENT
 from feedgauge.runtime import cached, run_together
@@ -88,7 +98,7 @@ class ClosingJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta):
         super().__init__(spark, folder)
         self.wait = wait
-        self._journal = Journal(spark, f"{folder}/journal", _USER_SLOTS)
+        self._journal = Journal(spark, f"{folder}/journal", _USER_SLOTS, order_by="slot_start")
         self._ledger = Ledger(spark, f"{folder}/ledger")
 
     @property
@@ -163,7 +173,7 @@ class ClosedSlots(ClosingJob):
         )
 
     def close(self, start: datetime, end: datetime, days: list[date]) -> None:
-        closed = slots.slot_metrics(_starting_between(self._journal.read(days), start, end))
+        closed = slots.slot_metrics(within(self._journal.read(days), [(start, end)], "slot_start"))
         self.target.insert_new(closed.select("*", day_of("slot_start")), slots.SLOT_KEY, days)
 
 
@@ -182,19 +192,10 @@ class SlotAlerts(ClosingJob):
         self.coef = coef
 
     def close(self, start: datetime, end: datetime, days: list[date]) -> None:
-        needed = {day - back * DAY for day in days for back in range(slots.HISTORY_DAYS + 1)}
-        counts = _same_times_of_day(self._journal.read(needed), start, end)
+        shifts = [back * DAY for back in range(slots.HISTORY_DAYS + 1)]
+        journal = self._journal.read(day - shift for day in days for shift in shifts)
+        # A live batch closes a slot or two, and needs only those times of day from the history.
+        counts = within(journal, [(start - shift, end - shift) for shift in shifts], "slot_start")
         values = histories.live_history(histories.slot_versions(counts))
-        scored = anomalies.score(_starting_between(values, start, end), self.coef)
+        scored = anomalies.score(within(values, [(start, end)], "slot_start"), self.coef)
         alert_outbox(self.spark, self.target.path).post(anomalies.alert_messages(scored), days)
-
-
-def _starting_between(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    return rows.where((F.col("slot_start") >= F.lit(start)) & (F.col("slot_start") < F.lit(end)))
-
-
-def _same_times_of_day(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """A live batch closes a slot or two, and needs only those times of day from the history."""
-    since_start = F.unix_micros("slot_start") - (start - EPOCH) // _MICROSECOND
-    into_day = F.pmod(since_start, F.lit(DAY // _MICROSECOND))
-    return rows.where(into_day < (end - start) // _MICROSECOND)

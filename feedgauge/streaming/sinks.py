@@ -24,9 +24,11 @@ class Journal:
     as long as late rows may come.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, order_by: str = "event_date"
+    ):
         schema = {**schema, "event_date": "date", "batch_id": "bigint"}
-        self._table = Table(spark, path, schema, ("batch_id",))
+        self._table = Table(spark, path, schema, ("batch_id",), order_by=(order_by,))
         self._ledger = Ledger(spark, f"{path}/_ledger")
 
     def record(self, rows: DataFrame, batch_id: int) -> list[date]:

@@ -90,6 +90,13 @@ def test_replacing_a_day_leaves_the_others(spark, tmp_path):
     assert rows(table.read([TUESDAY, date(2020, 1, 1)])) == [(TUESDAY, "c")]
 
 
+def test_files_are_sorted_as_the_table_asks(spark, tmp_path):
+    schema = {"id": "bigint", "batch_id": "bigint"}
+    table = Table(spark, str(tmp_path), schema, ("batch_id",), order_by=("id",))
+    table.replace_partitions(spark.range(50, 0, -1, 1).withColumn("batch_id", F.lit(7)))
+    assert [row.id for row in table.read().collect()] == list(range(1, 51))
+
+
 def test_inserting_known_keys_adds_nothing_even_if_they_are_null(spark, tmp_path):
     table = Table(spark, str(tmp_path / "notes"), NOTES)
     table.insert_new(literal_table(spark, [(MONDAY, None)], NOTES), list(NOTES))

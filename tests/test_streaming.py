@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -167,6 +168,21 @@ def test_a_slot_closes_once_both_logs_are_loaded_past_its_wait(spark, inbox, tmp
     assert rows(job.late_rows.read(), "user_id") == [(4,), (5,)]
 
 
+def test_quarter_hour_batches_raise_each_slots_alerts_as_it_ends(spark, datasets, inbox, tmp_path):
+    tables = odd_tables.build()
+    events = tables["feed_actions"] + tables["message_actions"]
+    job = closing_slots.SlotAlerts(spark, str(tmp_path / "job"))
+    ends = [utc(f"2023-02-22 {clock}") for clock in ("11:30", "11:45", "12:00")]
+    for since, end in pairwise([utc("2022-01-01"), *ends]):
+        inbox.deliver(*(event for event in events if since < event["loaded_at"] <= end))
+        inbox.drain(job)
+        job.close_before(end)
+    statement = f"SELECT * FROM ({streams_sql.LIVE_ALERTS}) WHERE slot_start < '2023-02-22 12:00'"
+    expected = run_sql(statement, datasets["odd"])
+    assert_same(job.read().select(expected.column_names), expected)
+    assert max(rows(job.read(), "slot_start")) >= (ends[0],)
+
+
 def test_the_monitor_publishes_after_every_batch(spark, inbox, tmp_path):
     job = ExperimentMonitor(spark, str(tmp_path / "job"), [(1, 2)], inputs.AB_WEEK)
     assert rows(job.read(), "n_control", "control_ctr") == [(0, None)]
