@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.frames import stack
-from feedgauge.functions.measures import count_rows
-from feedgauge.runtime import ship_with_tasks, store
-
-ship_with_tasks(__name__)
-
-# Links are merged in memory this many Arrow batches at a time: a million rows by default.
-_BATCHES_IN_MEMORY = 100
+from feedgauge.operators.components import connected_components
+from feedgauge.runtime import store
+from feedgauge.skew import with_group_totals
 
 
 def message_circles(messages: DataFrame) -> DataFrame:
@@ -35,68 +26,6 @@ def message_circles(messages: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.expr("coalesce(max(component), node) AS component"))
     )
-    circles = members.groupBy("component").agg(
-        F.min("node").alias("circle_id"), count_rows("circle_size")
-    )
-    # With a plain scan on both sides, adaptive execution can split a giant circle's rows.
-    labelled = members.join(store(circles), "component")
+    totals = {"circle_id": ("min", "node"), "circle_size": ("sum", "1")}
+    labelled = with_group_totals(members, "component", "node", totals)
     return labelled.selectExpr("node AS user_id", "circle_id", "circle_size")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected links ``(a, b)``, with a member's id as its ``component``.
-
-    In each pass, every task merges the nodes that its own links connect into clusters, and
-    clusters that share a node become the links of a smaller graph. Clusters take the name of
-    their first node in a freshly shuffled order, so even a long chain shrinks by a constant
-    factor per pass (Bögeholz, Brand and Todor, 2020).
-    """
-    levels = []
-    for seed in count():
-        clusters = store(_local_clusters(links, seed))
-        levels.append(store(clusters.groupBy("node").agg(F.min("cluster").alias("component"))))
-        shared = clusters.join(levels[-1], "node").where("cluster != component")
-        links = store(shared.selectExpr("component AS a", "cluster AS b").distinct())
-        if links.isEmpty():
-            break
-    components = levels.pop()
-    for finer in reversed(levels):
-        coarser = components.selectExpr("node AS component", "component AS merged")
-        traced = finer.join(coarser, "component", "left")
-        components = store(traced.selectExpr("node", "coalesce(merged, component) AS component"))
-    return components
-
-
-def _local_clusters(links: DataFrame, seed: int) -> DataFrame:
-    """Each node with its ``cluster`` in every task that saw it. A hub's links go to many tasks."""
-    neighbourhoods = (
-        links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        .hint("rebalance", "a")
-        .sortWithinPartitions("a")
-        .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_order", f"xxhash64({seed}, b) AS b_order")
-    )
-    return neighbourhoods.mapInArrow(_merge_links, "node bigint, cluster bigint")
-
-
-def _merge_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in batched(batches, _BATCHES_IN_MEMORY):
-        links = pa.Table.from_batches(group)
-        ends = np.concatenate([links["a"], links["b"]])
-        orders = np.concatenate([links["a_order"], links["b_order"]])
-        # Hashing a 64-bit id is one-to-one, so numbering the hashes also numbers the nodes.
-        _, first_use, numbers = np.unique(orders, return_index=True, return_inverse=True)
-        nodes = ends[first_use]
-        roots = _lowest_connected(len(nodes), *np.split(numbers, 2))
-        yield pa.record_batch({"node": nodes, "cluster": nodes[roots]})
-
-
-def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For the nodes 0 to ``size - 1``, the lowest node that each is connected to."""
-    roots = np.arange(size)
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(shortcut := roots[roots], roots):
-            roots = shortcut
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return roots
