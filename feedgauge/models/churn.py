@@ -1,7 +1,7 @@
 """Which of a week's feed users will be gone the week after: logistic regression on their habits.
 
-A user's active days are the bits of one number, with the latest day lowest. That makes a single
-aggregation by user enough for the features and labels of every week.
+The logs are reduced to one row per user and week, so the calendar bounds every per-user window.
+A week's features use only that week and earlier ones.
 """
 
 from __future__ import annotations
@@ -13,28 +13,23 @@ from pyspark.sql import functions as F
 
 from feedgauge.experiments.significance import mann_whitney_test
 from feedgauge.functions.measures import IS_FEED, IS_MESSAGE
-from feedgauge.functions.periods import DAY, WEEK, Moment, day_of, utc_date, within
+from feedgauge.functions.periods import DAY, WEEK, Moment, before, day_of, utc_date
 from feedgauge.operators.events import service_events
 from feedgauge.runtime import materialize
 
-# The model learns from this many weeks before the one it scores, and a week's features look back
-# over this many weeks before it. With the scored week they fill the 63 bits of a number.
-_TRAINING_WEEKS = 4
-_LOOKBACK_WEEKS = 4
-
-_ONE_WEEK = 2**7 - 1
-_ALL_VISIBLE = 2 ** (7 * (1 + _LOOKBACK_WEEKS)) - 1
+# Among a user's earlier active days, each week of age leaves this share of the weight.
+_FADING = 0.8
 
 _FEATURES = {
-    "active_days": f"bit_count(feed_days & {_ONE_WEEK})",
-    "log_active_days": f"ln(bit_count(feed_days & {_ONE_WEEK}))",
-    "days_since_visit": "bit_count((feed_days & -feed_days) - 1)",
+    "active_days": "feed_days",
+    "log_active_days": "ln(feed_days)",
+    "days_since_visit": "bit_count((feed_mask & -feed_mask) - 1)",
     "log_actions": "ln(actions)",
-    "log_days_week_before": f"log1p(bit_count((feed_days >> 7) & {_ONE_WEEK}))",
-    "log_days_earlier": "log1p(bit_count(feed_days >> 14))",
-    "is_new": "int((feed_days >> 7) = 0)",
-    "log_message_days": f"log1p(bit_count(message_days & {_ONE_WEEK}))",
-    "log_message_days_earlier": "log1p(bit_count(message_days >> 7))",
+    "log_days_week_before": "log1p(days_week_before)",
+    "log_days_earlier": "log1p(feed_days_earlier)",
+    "is_new": "int(is_new)",
+    "log_message_days": "log1p(message_days)",
+    "log_message_days_earlier": "log1p(message_days_earlier)",
     "from_ads": "int(from_ads)",
 }
 
@@ -45,16 +40,40 @@ _PRIOR_EXAMPLES = 10
 def predict_churn(feed: DataFrame, messages: DataFrame, week_start: Moment) -> DataFrame:
     """Each feed user of the seven days from ``week_start``, with ``p_gone`` and what happened.
 
-    The model sees nothing after that week: it learns from earlier weeks, each labelled by the
-    week that followed it. Later rows only fill in ``gone``.
+    The model sees nothing after that week: it learns from all earlier weeks, each labelled by
+    the week that followed it. Later rows only fill in ``gone``.
     """
-    examples = materialize(_examples(_user_histories(feed, messages, week_start)))
-    probability = _fit(examples.where("weeks_back > 0"))
-    return examples.where("weeks_back = 0").selectExpr(
+    examples = materialize(weekly_examples(feed, messages, week_start))
+    probability = _fit(examples.where("week < 0"))
+    return examples.where("week = 0").selectExpr(
         "user_id", "active_days", "gone", f"round({probability}, 9) AS p_gone"
     )
 
 
+def weekly_examples(feed: DataFrame, messages: DataFrame, week_start: Moment) -> DataFrame:
+    """Features and ``gone`` per user and ``week`` with feed rows; the given week is number 0."""
+    in_order = "PARTITION BY user_id ORDER BY week"
+
+    def faded(days: str, weeks_ago: int) -> str:
+        frame = f"{in_order} RANGE BETWEEN UNBOUNDED PRECEDING AND {weeks_ago} PRECEDING"
+        weight = f"pow({_FADING}, -week)"
+        return f"coalesce(try_divide(sum({days} * {weight}) OVER ({frame}), {weight}), 0)"
+
+    week_before = f"{in_order} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    histories = _user_weeks(feed, messages, week_start).selectExpr(
+        "*",
+        f"NOT lead(if(actions > 0, week, NULL)) OVER ({in_order}) <=> week + 1 AS gone",
+        f"coalesce(sum(feed_days) OVER ({week_before}), 0) AS days_week_before",
+        f"{faded('feed_days', 2)} AS feed_days_earlier",
+        f"{faded('message_days', 1)} AS message_days_earlier",
+        f"sum(actions) OVER ({in_order}) = actions AS is_new",
+        f"bool_or(saw_ads) OVER ({in_order}) AS from_ads",
+    )
+    features = (f"{sql} AS {name}" for name, sql in _FEATURES.items())
+    active = histories.where("actions > 0 AND week <= 0")
+    return active.selectExpr("user_id", "week", "gone", *features)
+
+
 def churn_quality(predictions: DataFrame) -> DataFrame:
     """The model beside two naive predictors, by area under the ROC curve and mean squared error."""
     scores = predictions.selectExpr(
@@ -85,38 +104,19 @@ def _fit(training: DataFrame) -> str:
     return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
 
 
-def _user_histories(feed: DataFrame, messages: DataFrame, week_start: Moment) -> DataFrame:
-    """One row per user. Only ``came_back`` depends on rows after the scored week."""
-    cutoff = utc_date(week_start) + WEEK
-    span = [(cutoff - (1 + _TRAINING_WEEKS + _LOOKBACK_WEEKS) * WEEK, cutoff + WEEK)]
-    events = service_events(within(feed, span), within(messages, span))
-    events = events.withColumn("days_back", F.datediff(F.lit(cutoff - DAY), day_of()))
-    known = "days_back >= 0"
-    weekly_actions = ", ".join(
-        f"count_if({IS_FEED} AND floor(days_back / 7) = {weeks_back})"
-        for weeks_back in range(_TRAINING_WEEKS + 1)
-    )
-    return events.groupBy("user_id").agg(
-        F.expr(f"bit_or(if({known} AND {IS_FEED}, 1L << days_back, 0)) AS feed_days"),
-        F.expr(f"bit_or(if({known} AND {IS_MESSAGE}, 1L << days_back, 0)) AS message_days"),
-        F.expr(f"bool_or({known} AND source <=> 'ads') AS from_ads"),
-        F.expr(f"array({weekly_actions}) AS weekly_actions"),
-        F.expr(f"bool_or(NOT {known} AND {IS_FEED}) AS came_back"),
-    )
-
-
-def _examples(histories: DataFrame) -> DataFrame:
-    """One row per user and week with feed rows; ``weeks_back`` is 0 for the week to score."""
-    absent_next_week = f"((feed_days >> 7 * (weeks_back - 1)) & {_ONE_WEEK}) = 0"
-    as_of_each_week = {
-        "gone": F.expr(f"if(weeks_back = 0, NOT came_back, {absent_next_week})"),
-        "feed_days": F.expr(f"(feed_days >> 7 * weeks_back) & {_ALL_VISIBLE}"),
-        "message_days": F.expr(f"(message_days >> 7 * weeks_back) & {_ALL_VISIBLE}"),
-    }
-    features = (f"{sql} AS {name}" for name, sql in _FEATURES.items())
+def _user_weeks(feed: DataFrame, messages: DataFrame, week_start: Moment) -> DataFrame:
+    """Activity up to the week after the given one. In a mask, the latest day is the lowest bit."""
+    last_day = utc_date(week_start) + WEEK - DAY
+    events = before(service_events(feed, messages), last_day + DAY + WEEK)
+    day_bit = "1 << pmod(days_back, 7)"
     return (
-        histories.selectExpr("*", "posexplode(weekly_actions) AS (weeks_back, actions)")
-        .where("actions > 0")
-        .withColumns(as_of_each_week)
-        .selectExpr("user_id", "weeks_back", "gone", *features)
+        events.withColumn("days_back", F.datediff(F.lit(last_day), day_of()))
+        .groupBy("user_id", F.expr("-floor(days_back / 7) AS week"))
+        .agg(
+            F.expr(f"bit_or(if({IS_FEED}, {day_bit}, 0)) AS feed_mask"),
+            F.expr(f"bit_count(bit_or(if({IS_MESSAGE}, {day_bit}, 0))) AS message_days"),
+            F.expr(f"count_if({IS_FEED}) AS actions"),
+            F.expr("bool_or(source <=> 'ads') AS saw_ads"),
+        )
+        .withColumn("feed_days", F.bit_count("feed_mask"))
     )

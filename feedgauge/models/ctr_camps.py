@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable
-from itertools import combinations_with_replacement
+from collections.abc import Iterable, Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.measures import count_rows
+from feedgauge.functions.measures import count_rows, totals
 from feedgauge.models.ctr_prior import IS_BINOMIAL
+from feedgauge.operators.ordering import quantiles, ranked
 from feedgauge.runtime import materialize
 
 # Probabilities are kept this far from 0 and 1, so that their logarithms are finite.
 _MARGIN = 1e-12
 
-# The grid on which starts compete. Views are below 2^63, so it has at most 127 x 51 cells.
-_GRID = ("floor(log2(views) * 2)", "floor(likes / views * 50)")
+# Runs start from every two of these quantiles of user CTR.
+_START_SHARES = (0, 0.1, 0.35, 0.65, 0.9, 1)
+# An account with very many views can be a camp by itself, so the rates of so many are added.
+_HEAVIEST = 3
+
+# EM crawls where camps overlap, so each pass tries these multiples of its step and keeps the best.
+_STRIDES = (1, 2, 6, 30)
 
 
 class Mixture(NamedTuple):
@@ -30,98 +37,88 @@ class Mixture(NamedTuple):
     high_share: float
 
 
-def split_into_camps(units: DataFrame, tolerance: float = 1e-6, max_passes: int = 200) -> DataFrame:
+def split_into_camps(units: DataFrame, tolerance: float = 1e-6, max_passes: int = 500) -> DataFrame:
     """Each unit with the fitted mixture, its probability ``p_high`` of the high camp, and its camp.
 
-    EM finds only a local optimum, so many starts compete on a coarse summary of the units. The
-    winner is then refined over all of them until a pass gains less than ``tolerance``. Users
-    with equal counts are tallied first, so a pass reads far fewer rows than there are users.
+    EM finds only a local optimum, so many runs compete. One aggregation per pass advances them
+    all, over the exact tallies of users with equal counts. A run ends when a pass gains less than
+    ``tolerance`` in mean log-likelihood; it is an error if one is left after ``max_passes``.
     """
     users = materialize(units.where(IS_BINOMIAL).select("user_id", "likes", "views"))
-    tallies = materialize(users.groupBy("likes", "views").agg(count_rows("n")))
-    mixture, reached = _best_start(tallies), -math.inf
-    for _ in range(max_passes):
-        mixture, likelihood = _improve(tallies, mixture)
-        if likelihood - reached < tolerance:
-            break
-        reached = likelihood
-    return _with_posterior(users, mixture).selectExpr(
-        *users.columns,
-        *(f"{value}D AS {name}" for name, value in mixture._asdict().items()),
-        "p_high",
-        "if(p_high > 0.5, 'high', 'low') AS camp",
+    tallies = materialize(users.groupBy("likes", "views").agg(count_rows("weight")))
+    return _with_posterior(users, [_best_mixture(tallies, tolerance, max_passes)]).selectExpr(
+        *users.columns, *Mixture._fields, "p_high", "if(p_high > 0.5, 'high', 'low') AS camp"
     )
 
 
-def _with_posterior(users: DataFrame, mixture: Mixture) -> DataFrame:
-    def log_joint(share: float, rate: float) -> str:
-        return f"ln({share}D) + likes * ln({rate}D) + (views - likes) * log1p(-{rate}D)"
-
-    joint = users.selectExpr(
-        "*",
-        f"{log_joint(1 - mixture.high_share, mixture.low_rate)} AS low",
-        f"{log_joint(mixture.high_share, mixture.high_rate)} AS high",
+def _best_mixture(tallies: DataFrame, tolerance: float, max_passes: int) -> Mixture:
+    runs = [(-math.inf, [start]) for start in _starts(tallies)]
+    best, passes = (-math.inf, Mixture(0.5, 0.5, 0.5)), 0
+    while runs:
+        if (passes := passes + 1) > max_passes:
+            raise RuntimeError(f"The camps did not converge in {max_passes} passes")
+        results = _improve(tallies, [trial for _, trials in runs for trial in trials])
+        rising = []
+        for reached, trials in runs:
+            likelihood, mixture = max((results[trial][0], trial) for trial in trials)
+            best = max(best, (likelihood, mixture))
+            if likelihood - reached >= tolerance:
+                rising.append((likelihood, _trials(mixture, results[mixture][1])))
+        runs = rising
+    low, high, share = best[1]
+    return best[1] if low <= high else Mixture(high, low, 1 - share)
+
+
+def _starts(tallies: DataFrame) -> list[Mixture]:
+    """Pairs of different rates. EM never parts equal ones, so those are only a last resort."""
+    rates = tallies.withColumn("value", F.expr("(likes + 0.5D) / (views + 1)"))
+    ranks = ranked(rates.groupBy("value").agg(*totals("weight")), [])
+    typical = ranks.agg(*quantiles({f"q{n}": share for n, share in enumerate(_START_SHARES)}))
+    heaviest = rates.orderBy(F.desc("views"), "likes").take(_HEAVIEST)
+    values = sorted({*typical.first(), *(row.value for row in heaviest)} - {None})
+    pairs = list(combinations(values, 2)) or [(value, value) for value in values]
+    return [_inside((low, high, 0.5)) for low, high in pairs]
+
+
+def _trials(mixture: Mixture, improved: Mixture) -> list[Mixture]:
+    """Points along the EM step, which is lengthened on the scale of log odds."""
+    before, after = (np.log(point) - np.log1p(np.negative(point)) for point in (mixture, improved))
+    log_odds = (before + stride * (after - before) for stride in _STRIDES)
+    return [_inside(np.exp(-np.logaddexp(0, -point))) for point in log_odds]
+
+
+def _improve(
+    tallies: DataFrame, mixtures: Sequence[Mixture]
+) -> dict[Mixture, tuple[float, Mixture]]:
+    """One EM pass: each mixture's mean log-likelihood, and a better mixture."""
+    camps = _with_posterior(tallies, mixtures).selectExpr(
+        "*", "weight * (1 - p_high) AS n_low", "weight * p_high AS n_high"
     )
-    return joint.selectExpr(
-        "*",
-        "1 / (1 + exp(low - high)) AS p_high",
-        "greatest(low, high) + log1p(exp(-abs(low - high))) AS likelihood",
+    sums = camps.groupBy("trial").agg(
+        F.expr("sum(weight * likelihood) / sum(weight)"),
+        F.expr("coalesce(try_divide(sum(n_low * likes), sum(n_low * views)), max(low_rate))"),
+        F.expr("coalesce(try_divide(sum(n_high * likes), sum(n_high * views)), max(high_rate))"),
+        F.expr("sum(n_high) / sum(weight)"),
     )
+    return {mixtures[trial]: (mean, _inside(better)) for trial, mean, *better in sums.collect()}
 
 
-def _improve(tallies: DataFrame, mixture: Mixture) -> tuple[Mixture, float]:
-    """One EM pass: a better mixture, and the mean log-likelihood of the given one."""
-    camps = _with_posterior(tallies, mixture).selectExpr(
-        "*", "n * (1 - p_high) AS n_low", "n * p_high AS n_high"
-    )
-    sums = camps.selectExpr(
-        "try_divide(sum(n_low * likes), sum(n_low * views)) AS low_rate",
-        "try_divide(sum(n_high * likes), sum(n_high * views)) AS high_rate",
-        "sum(n_high) / sum(n) AS high_share",
-        "coalesce(sum(n * likelihood) / sum(n), 0) AS likelihood",
-    )
-    *better, likelihood = sums.first()
-    return _ordered(old if new is None else new for old, new in zip(mixture, better)), likelihood
+def _with_posterior(users: DataFrame, mixtures: Sequence[Mixture]) -> DataFrame:
+    """Each row once per numbered ``trial``, with ``p_high`` and its log ``likelihood``."""
 
+    def log_joint(share: str, rate: str) -> str:
+        return f"ln({share}) + likes * ln({rate}) + (views - likes) * log1p(-{rate})"
 
-def _best_start(tallies: DataFrame) -> Mixture:
-    grid = tallies.groupBy(*map(F.expr, _GRID)).agg(
-        F.sum("n"), F.expr("sum(n * likes) / sum(n)"), F.expr("sum(n * views) / sum(n)")
+    trials = F.from_json(F.lit(json.dumps(mixtures)), "array<array<double>>")
+    return users.select("*", F.posexplode(trials).alias("trial", "mixture")).selectExpr(
+        "*",
+        *(f"mixture[{place}] AS {name}" for place, name in enumerate(Mixture._fields)),
+        f"{log_joint('1 - high_share', 'low_rate')} AS low",
+        f"{log_joint('high_share', 'high_rate')} AS high",
+        "1 / (1 + exp(low - high)) AS p_high",
+        "greatest(low, high) + log1p(exp(-abs(low - high))) AS likelihood",
     )
-    cells = sorted(grid.collect())
-    if not cells:
-        return Mixture(0.5, 0.5, 0.5)
-    sizes, likes, views = np.array(cells, dtype=float)[:, len(_GRID) :].T
-    rates = (likes + 0.5) / (views + 1)
-    typical = np.quantile(rates, [0, 0.2, 0.5, 0.8, 1])
-    # An account with very many views can be a camp by itself, so its rate is a candidate too.
-    heaviest = rates[np.argsort(views)[-3:]]
-    pairs = combinations_with_replacement(np.unique([*typical, *heaviest]), 2)
-    starts = np.array([(low, high, 0.5) for low, high in pairs])
-    return _ordered(_best_of_runs(starts, sizes / sizes.sum(), likes, views))
-
-
-def _best_of_runs(
-    starts: np.ndarray, weights: np.ndarray, likes: np.ndarray, views: np.ndarray
-) -> list[float]:
-    """Run EM over weighted cells from all starts at once; arrays are indexed by start and cell."""
-    low, high, share = starts.T[:, :, None]
-    reached = -np.inf
-    for _ in range(500):
-        low, high, share = np.clip([low, high, share], _MARGIN, 1 - _MARGIN)
-        in_low = np.log1p(-share) + likes * np.log(low) + (views - likes) * np.log1p(-low)
-        in_high = np.log(share) + likes * np.log(high) + (views - likes) * np.log1p(-high)
-        in_either = np.logaddexp(in_low, in_high)
-        likelihoods = in_either @ weights
-        if np.max(likelihoods - reached) < 1e-7:
-            break
-        reached = likelihoods
-        members = np.exp([in_low, in_high] - in_either) * weights + np.finfo(float).tiny
-        low, high = ((members @ likes) / (members @ views))[:, :, None]
-        share = members[1].sum(axis=1, keepdims=True)
-    return [parameter[np.argmax(likelihoods), 0] for parameter in (low, high, share)]
-
-
-def _ordered(values: Iterable[float]) -> Mixture:
-    low, high, share = (min(max(float(value), _MARGIN), 1 - _MARGIN) for value in values)
-    return Mixture(low, high, share) if low <= high else Mixture(high, low, 1 - share)
+
+
+def _inside(values: Iterable[float]) -> Mixture:
+    return Mixture(*(min(max(float(value), _MARGIN), 1 - _MARGIN) for value in values))

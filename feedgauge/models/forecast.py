@@ -18,19 +18,22 @@ from feedgauge.functions.periods import (
     DAY,
     SLOT,
     Moment,
+    before,
     day_of,
     second_of_day,
     seconds,
     slot_of,
     utc,
     utc_date,
-    within,
 )
 from feedgauge.operators.slots import HISTORY_DAYS
 from feedgauge.runtime import materialize
 
-# How many past days inform the weekly and daily rhythm, the growth, and the level.
-_RHYTHM_DAYS = 56
+# All past days inform the weekly and the daily rhythm. In the latter, a day's weight halves with
+# every so many days of age.
+_HALF_LIFE_DAYS = 56
+
+# The days that "recent" means for the growth and for the level.
 _GROWTH_DAYS = 28
 _LEVEL_DAYS = 14
 
@@ -67,12 +70,12 @@ def forecast_errors(slots: DataFrame) -> DataFrame:
 
 
 def _views_per_slot(feed: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Every past and coming slot, empty ones too. The arguments, not the log, fix their number.
+    """Every past slot with views, and all slots of the baseline's days and the coming ones.
 
     ``day`` counts from 0 at ``first_day``, and ``clock`` is the slot's second of the day.
     """
-    start, end = utc(first_day - _RHYTHM_DAYS * DAY), utc(first_day + days * DAY)
-    views = within(feed, [(start, end)]).where(IS_VIEW).select(slot_of(), "action")
+    start, end = utc(first_day - HISTORY_DAYS * DAY), utc(first_day + days * DAY)
+    views = before(feed, end).where(IS_VIEW).select(slot_of(), "action")
     ticks = feed.sparkSession.range(int(start.timestamp()), int(end.timestamp()), seconds(SLOT), 1)
     calendar = ticks.selectExpr("timestamp_seconds(id) AS slot_start")
     slots = stack([views, calendar]).groupBy("slot_start").agg(count_views())
@@ -88,7 +91,8 @@ def _day_totals(slots: DataFrame) -> DataFrame:
     days = slots.groupBy("day").agg(F.expr("if(day < 0, ln(sum(views)), NULL) AS size"))
     compared = days.selectExpr(
         "*",
-        "size - lag(size, 7) OVER (ORDER BY day) AS weekly_change",
+        "size - max(size) OVER (ORDER BY day RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"
+        " AS weekly_change",
         "size - median(size) OVER (PARTITION BY floor(day / 7)) AS above_week",
     )
     growth = f"coalesce(median(if(day >= -{_GROWTH_DAYS}, weekly_change, NULL)) OVER (), 0)"
@@ -105,11 +109,12 @@ def _day_shape(slots: DataFrame) -> DataFrame:
     """Each time of day's ``share`` of a day's views, and its ``baseline``."""
     neighbours = (
         slots.where("day < 0")
+        .withColumn("faded", F.expr(f"views * pow(2, day / {_HALF_LIFE_DAYS})"))
         .withColumn("step", F.expr(f"explode(sequence(-{_NEIGHBOURS}, {_NEIGHBOURS}))"))
         .withColumn("clock", F.expr(f"pmod(clock + step * {seconds(SLOT)}, {seconds(DAY)})"))
     )
     clocks = neighbours.groupBy("clock").agg(
-        F.expr(f"sum(views * ({_NEIGHBOURS + 1} - abs(step))) AS smoothed"),
+        F.expr(f"sum(faded * ({_NEIGHBOURS + 1} - abs(step))) AS smoothed"),
         F.expr(f"avg(views) FILTER (WHERE step = 0 AND day >= -{HISTORY_DAYS}) AS baseline"),
     )
     return clocks.select("clock", "baseline", ratio("smoothed", "sum(smoothed) OVER ()", "share"))

@@ -20,7 +20,7 @@ _CELL = tuple(f"{name}_cell" for name in FIGURES)
 _GRID_STEPS = 16
 _STARTS = 20
 
-# Refining ends when a pass lowers the cost by less than this share, or after this many passes.
+# Refining ends when a pass lowers the cost by less than this share, and fails after so many passes.
 _TOLERANCE = 2e-3
 _MAX_PASSES = 50
 
@@ -92,9 +92,9 @@ def _refined(points: DataFrame, centres: Centres, segments: int) -> Centres:
         if len(clusters) < segments and divisible:
             moved.append(max(cluster.furthest for cluster in divisible).point)
         elif cost >= cost_before * (1 - _TOLERANCE) or not divisible:
-            break
+            return centres
         centres, cost_before = moved, cost
-    return centres
+    raise RuntimeError(f"The segments did not converge in {_MAX_PASSES} passes")
 
 
 def _clusters(points: DataFrame, centres: Centres) -> list[Row]:

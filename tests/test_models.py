@@ -17,6 +17,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same,
     feed_of,
+    messages_of,
     pandas,
     records,
     rows,
@@ -85,7 +86,7 @@ def mixture_terms(likes, views, low, high, share):
     )
 
 
-def assert_best_mixture(result):
+def assert_best_mixture(result, *true_rates):
     users = pandas(result)
     likes, views = users.likes.to_numpy(), users.views.to_numpy()
     (fitted,) = set(zip(users.low_rate, users.high_rate, users.high_share))
@@ -93,7 +94,7 @@ def assert_best_mixture(result):
     assert fitted[0] <= fitted[1]
     assert users.p_high.to_numpy() == approx(np.exp(terms[1] - np.logaddexp(*terms)), abs=1e-8)
     assert ((users.camp == "high") == (users.p_high > 0.5)).all()
-    for rates in combinations(np.linspace(0.001, 0.999, 9), 2):
+    for rates in [*true_rates, *combinations(np.linspace(0.001, 0.999, 9), 2)]:
         rival = (*rates, 0.5)
         for _ in range(150):
             joint = mixture_terms(likes, views, *rival)
@@ -120,6 +121,29 @@ def test_camps_of_degenerate_arms_and_of_one_with_a_robot(spark, counts):
     assert_best_mixture(ctr_camps.split_into_camps(units_of(spark, {2: counts})))
 
 
+@pytest.mark.parametrize(
+    ("rates", "views"), [((0.002, 0.01), (1000, 3000)), ((0.201, 0.219), (100_000, 100_001))]
+)
+def test_camps_with_low_or_close_rates_are_told_apart(spark, rates, views):
+    draw = np.random.default_rng(0)
+    views = draw.integers(*views, size=400)
+    units = units_of(spark, {2: zip(draw.binomial(views, rates * 200), views)})
+    assert_best_mixture(ctr_camps.split_into_camps(units), rates)
+
+
+def test_two_exact_camps_under_two_percent(spark):
+    units = units_of(spark, {2: [(1, 1000), (19, 1000)] * 50})
+    assert_best_mixture(ctr_camps.split_into_camps(units), (0.001, 0.019))
+
+
+def test_a_model_that_has_not_converged_is_an_error(spark, datasets, monkeypatch):
+    with pytest.raises(RuntimeError, match="converge"):
+        ctr_camps.split_into_camps(units_of(spark, {2: [(1, 9), (5, 9)]}), max_passes=1)
+    monkeypatch.setattr(segments, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="converge"):
+        segments.behaviour_segments(inputs.events(spark, datasets["odd"]))
+
+
 @pytest.mark.parametrize("dataset", ["sample", "odd"])
 def test_segments_are_about_as_tight_as_the_best_of_many_runs(spark, datasets, dataset):
     result = predictions.user_behaviour_segments(spark, datasets[dataset])
@@ -175,6 +199,19 @@ def test_churn_predictions_ignore_everything_after_their_week(spark, datasets):
     assert_same(whole.drop("gone"), cut_off.drop("gone"))
 
 
+def test_churn_learns_from_the_oldest_week_with_features_as_of_that_week(spark):
+    visits = [act(1, "2021-02-08", source="organic"), act(1, "2021-02-15"), act(1, "2023-02-06")]
+    logs = feed_of(spark, visits), messages_of(spark)
+    examples = churn.weekly_examples(*logs, "2023-02-06")
+    assert rows(examples, "week", "gone", "is_new", "from_ads") == [
+        (-104, False, 1, 0),
+        (-103, True, 0, 1),
+        (0, True, 0, 1),
+    ]
+    only_leavers = churn.predict_churn(feed_of(spark, visits[::2]), logs[1], "2023-02-06")
+    assert rows(only_leavers, "p_gone") == [(approx(2 / 3),)]
+
+
 def test_churn_without_history_is_a_coin_toss(spark, datasets):
     messages = inputs.messages(spark, datasets["empty"])
     result = churn.predict_churn(feed_of(spark, [act(1, "2023-02-06")]), messages, "2023-02-06")
@@ -198,6 +235,13 @@ def test_the_forecast_knows_weekdays_and_ignores_an_outage_and_the_future(spark)
     assert totals == approx([10, 10, 10, 10, 10, 30, 10])
 
 
+def test_the_oldest_day_informs_the_forecast(spark):
+    recent = [act(1, utc("2023-01-16 12:00") + number * DAY) for number in range(14)]
+    feed = feed_of(spark, [act(1, "2022-01-03 03:00"), *recent])
+    slots = dict(rows(forecast.forecast_slot_views(feed, "2023-01-30"), "slot_start", "forecast"))
+    assert slots[utc("2023-01-30 03:00")] > slots[utc("2023-01-30 06:00")] == 0
+
+
 def test_uplift_finds_the_users_whom_the_ranker_helps(spark, datasets):
     result = predictions.treatment_uplift_model(spark, datasets["large"])
     assert_matches_sql(result.drop("uplift"), predictions_sql.MAIN_PAIR_CTRS, datasets["large"])
