@@ -66,7 +66,7 @@ def _load(parsed: DataFrame, tables: Mapping[str, Table], delivery: str) -> Data
     parsed = parsed.withColumn("delivery", F.lit(delivery))
 
     def load(condition: str) -> DataFrame:
-        tables[condition].replace_partitions(parsed.where(condition))
+        tables[condition].replace_load(parsed.where(condition), delivery)
         return tables[condition].read().where(F.col("delivery") == delivery)
 
     with cached(parsed):

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedgauge.runtime import run_together
+from feedgauge.sources.files import Folder, partition_name
 
 Sections = dict[str, DataFrame]
 
@@ -18,7 +18,7 @@ Sections = dict[str, DataFrame]
 class ReportFolder:
     """One edition of a report, stored as ``<output>/<section>/edition=<edition>``.
 
-    Writing an edition again replaces it, and leaves the other editions alone.
+    Writing an edition again replaces it, even with no rows, and leaves the other editions alone.
     """
 
     output: str
@@ -26,16 +26,13 @@ class ReportFolder:
 
     def location(self, section: str) -> str:
         """Where this edition of a section is stored."""
-        return f"{self.output}/{section}/edition={self.edition}"
+        return f"{self.output}/{section}/{partition_name('edition', self.edition)}"
 
     def write(self, section: str, rows: DataFrame) -> DataFrame:
         """Store a section in the order given, and return it as stored."""
-        path = f"{self.output}/{section}"
-        labelled = rows.withColumn("edition", F.lit(self.edition))
-        writer = labelled.write.partitionBy("edition").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite")
-        stored = rows.sparkSession.read.schema(labelled.schema).parquet(path)
-        return stored.where(F.col("edition") == self.edition).drop("edition")
+        folder = Folder(rows.sparkSession, f"{self.output}/{section}")
+        folder.publish(partition_name("edition", self.edition), rows.write.parquet)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.location(section))
 
     def write_all(self, sections: Mapping[str, DataFrame]) -> Sections:
         """``write`` several sections side by side."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.frames import Schema, ddl
+from feedgauge.frames import Schema, ddl, literal_table, stack
 from feedgauge.functions.measures import ctr
+from feedgauge.sources.files import Folder, partition_name
 from feedgauge.sources.schemas import EXPERIMENT_UNITS, SchemaError
 
 # RFC 4180 quoting, with no trimming and no guessing of line ends.
@@ -22,17 +25,16 @@ _DIALECT = {
 def write_csv(frame: DataFrame, folder: str, edition: str) -> None:
     """Export ``frame`` with a header to ``folder/edition=<edition>``, replacing that edition."""
     has_text = "string" in dict(frame.dtypes).values()
-    writer = frame.withColumn("edition", F.lit(edition)).write.partitionBy("edition")
-    writer = writer.options(**_DIALECT, quoteAll=has_text, partitionOverwriteMode="dynamic")
-    writer.csv(folder, mode="overwrite")
+    writer = frame.write.options(**_DIALECT, quoteAll=has_text)
+    Folder(frame.sparkSession, folder).publish(partition_name("edition", edition), writer.csv)
 
 
 def read_csv(spark: SparkSession, folder: str, edition: str, schema: Schema) -> DataFrame:
     """Read an export back. An empty field is a null number, but an empty text."""
     text_columns = [name for name, data_type in schema.items() if data_type == "string"]
-    reader = spark.read.schema(ddl({**schema, "edition": "string"}))
+    reader = spark.read.schema(ddl(schema))
     reader = reader.options(**_DIALECT, multiLine=bool(text_columns), mode="FAILFAST")
-    rows = reader.csv(folder).where(F.col("edition") == edition).select(*schema)
+    rows = reader.csv(f"{folder}/{partition_name('edition', edition)}")
     return rows.fillna("", text_columns) if text_columns else rows
 
 
@@ -58,3 +60,35 @@ def read_units_csv(spark: SparkSession, path: str) -> DataFrame:
         for name, data_type in counts.items()
     ]
     return lines.where(f"NOT ({is_header})").selectExpr(*parsed).select("*", ctr())
+
+
+def read_study_files(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -> DataFrame:
+    """Each study's files or folders as uploads: ``study``, ``csv_text``, and the path as id.
+
+    A file becomes one row, so a large study should come as many files.
+    """
+    uploads = [literal_table(spark, [], dict.fromkeys(("file_id", "study", "csv_text"), "string"))]
+    for study, own in paths.items():
+        own = [own] if isinstance(own, str) else list(own)
+        files = spark.read.text(own, wholetext=True, recursiveFileLookup=True)
+        texts = files.selectExpr("_metadata.file_path AS file_id", "value AS csv_text")
+        uploads.append(texts.withColumn("study", F.lit(study)))
+    return stack(uploads)
+
+
+def write_study_files(uploads: DataFrame, folder: str) -> dict[str, str]:
+    """Store a table of uploads as one file each in a new folder; return each study's path.
+
+    The files' paths sort as their ids do.
+    """
+    files = uploads.selectExpr(
+        "study",
+        "md5(study) AS study_key",
+        "lpad(hex(file_id ^ (1L << 63)), 16, '0') AS upload",
+        "csv_text",
+    )
+    writer = files.drop("study").write.partitionBy("study_key", "upload")
+    # A bare line feed would complete the line end of a file that was cut after a carriage return.
+    writer.text(folder, lineSep="\r\n")
+    studies = files.select("study", "study_key").distinct().collect()
+    return {study: f"{folder}/study_key={key}" for study, key in studies}

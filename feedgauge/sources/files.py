@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
+def partition_name(column: str, value: object) -> str:
+    """The name that Spark gives to the folder of one value of a partition column."""
+    reserved = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+    escaped = re.sub(reserved, lambda found: f"%{ord(found[0]):02X}", str(value))
+    return f"{column}={escaped or '__HIVE_DEFAULT_PARTITION__'}"
+
+
 class Folder:
     """A folder on HDFS, an object store or a mounted disk. It need not exist yet."""
 
@@ -43,6 +52,19 @@ class Folder:
         if not self._files.rename(self._resolve(child), self._resolve(destination)):
             raise OSError(f"Could not move {child} to {destination} in {self.path}")
 
+    def supersede(self, child: str) -> None:
+        """Keep a path, if it exists, under ``_superseded``, where readers of the folder skip it."""
+        if self.exists(child):
+            self._files.mkdirs(self._resolve(shelf := f"_superseded/{uuid.uuid4().hex}"))
+            self.move(child, f"{shelf}/{child.replace('/', ',')}")
+
+    def publish(self, child: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a new path, which takes the place of ``child`` once it is whole."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        write(f"{self.path}/{draft}")
+        self.supersede(child)
+        self.move(draft, child)
+
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends. Only for scratch data of its own."""
         self._files.deleteOnExit(self._resolve())

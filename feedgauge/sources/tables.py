@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.frames import Schema, ddl, join_null_safe, literal_table
-from feedgauge.sources.files import Folder
+from feedgauge.sources.files import Folder, partition_name
 
 # Writing many small partitions is mostly waiting for the file system, so a few tasks share it.
 _SUMMARY_WRITERS = 8
@@ -69,6 +69,19 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 
+    def replace_load(self, rows: DataFrame, load: str) -> None:
+        """Make ``rows`` all that the table holds of one value of its last partition column.
+
+        There may be one partition column before it, such as the day.
+        """
+        self.replace_partitions(rows)
+        folder, columns = Folder(self.spark, self.path), self.partition_by
+        filled = rows.select(*columns).distinct().collect()
+        parents = [f"{name}/" for name in folder.names()] if len(columns) > 1 else [""]
+        earlier = {parent + partition_name(columns[-1], load) for parent in parents}
+        for emptied in earlier - {"/".join(map(partition_name, columns, row)) for row in filled}:
+            folder.supersede(emptied)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, whatever the table holds."""
         # Under the default attempt id, this write would also commit any task output that a

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrameWriter
 
 from feedgauge.frames import literal_table
 from feedgauge.plans import ingestion, user_state
+from feedgauge.plans.sections import ReportFolder
 from feedgauge.sources import schemas
+from feedgauge.sources.csv_files import read_csv, write_csv
 from feedgauge.sources.logs import read_log
 from tests.support import Stop, act, feed_of, messages_of, rows, send, stop_after
 
@@ -26,6 +28,36 @@ def test_an_export_is_stored_once_beside_other_deliveries_of_the_same_day(spark,
     assert rows(quarantine, "line", "status") == [("cut sho", "bad_shape")] * 2
 
 
+def test_a_corrected_delivery_leaves_none_of_its_old_rows(spark, tmp_path):
+    def load(delivery, *texts):
+        lines = [(number, "feed", text) for number, text in enumerate(texts)]
+        table = literal_table(spark, lines, schemas.LOG_EXPORT_LINES)
+        return rows(ingestion.ingest_log_export(table, delivery, str(tmp_path)), "status")
+
+    other_day = FEED_LINE.replace("01-02", "01-03")
+    load("other", FEED_LINE, "cut sho")
+    assert load("a/b: é", FEED_LINE, "cut sho") == [("bad_shape",), ("ok",)]
+    assert load("a/b: é", other_day, other_day) == [("ok",), ("ok",)]
+    assert load("a/b: é") == []
+    for table in ("feed", "quarantine"):
+        assert rows(spark.read.parquet(str(tmp_path / table)), "delivery") == [("other",)]
+
+
+def test_an_empty_rerun_replaces_its_edition_and_a_failed_one_does_not(spark, tmp_path):
+    def write(edition, numbers):
+        ReportFolder(str(tmp_path), edition).write("section", numbers)
+        write_csv(numbers, str(tmp_path / "export"), edition)
+
+    write("kept", spark.range(1))
+    write("../10:00", spark.range(3))
+    write("../10:00", spark.range(0))
+    with pytest.raises(Exception, match="broken"):
+        write("kept", spark.range(1).where("raise_error('broken') IS NULL"))
+    assert rows(spark.read.parquet(str(tmp_path / "section"))) == [(0, "kept")]
+    for edition, expected in {"kept": [(0,)], "../10:00": []}.items():
+        assert rows(read_csv(spark, str(tmp_path / "export"), edition, {"id": "int"})) == expected
+
+
 def test_unit_files_are_stored_once_with_their_bad_lines_set_aside(spark, tmp_path):
     text = "exp_group,user_id,likes,views\n1,5,1,4\n\n1,6,one,4"
     files = literal_table(spark, [(1, "study", text)], schemas.UNIT_FILES)
