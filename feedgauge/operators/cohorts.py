@@ -31,9 +31,10 @@ def user_weeks(log: DataFrame) -> DataFrame:
     return log.select("user_id", week_of()).distinct()
 
 
-def weekly_visits(log: DataFrame) -> DataFrame:
-    """A log cut down to one row per user and week, which leaves its weekly figures the same."""
-    return log.groupBy("user_id", week_of()).agg(F.min("time").alias("time")).drop("week_start")
+def weekly_visits(log: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """A log cut down to one row per user, week and ``attributes``, with the same weekly figures."""
+    visits = log.groupBy("user_id", week_of(), *attributes)
+    return visits.agg(F.min("time").alias("time")).drop("week_start")
 
 
 def cohort_retention(log: DataFrame, as_of: Moment, horizon_days: int | None = None) -> DataFrame:
@@ -108,19 +109,17 @@ def audience_flow(log: DataFrame, as_of: Moment) -> DataFrame:
     ``growth_accounting`` to tell them apart. The unfinished week overstates the gone.
     """
     weeks = _weekly_counts(before(log, as_of)).where(F.col("week_start") <= F.lit(monday(as_of)))
-    return flow_statuses(
-        weeks.selectExpr(
-            "week_start",
-            "active_users - retained_users AS new",
-            "retained_users AS retained",
-            "gone_users AS gone",
-        )
+    counts = weeks.selectExpr(
+        "week_start",
+        "active_users - retained_users AS new",
+        "retained_users AS retained",
+        "gone_users AS gone",
     )
+    return flow_rows(counts.unpivot("week_start", None, "status", "users"))
 
 
-def flow_statuses(weeks: DataFrame) -> DataFrame:
-    """Turn weekly ``new``, ``retained`` and ``gone`` counts into the rows of the flow chart."""
-    statuses = weeks.unpivot("week_start", ["new", "retained", "gone"], "status", "users")
+def flow_rows(statuses: DataFrame) -> DataFrame:
+    """Turn the ``users`` of each week and ``status`` into the rows of the flow chart."""
     return statuses.where("users > 0").selectExpr(
         "week_start AS this_week",
         "week_start - 7 AS previous_week",

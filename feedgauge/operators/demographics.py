@@ -18,6 +18,8 @@ from feedgauge.runtime import materialize
 # The upper edges of all age bands but the last. An edge belongs to the band below it.
 AGE_EDGES = (18, 25, 35, 50)
 
+TRAITS = ("age", "gender", "os", "source")
+
 
 def age_band(youngest: Column, oldest: Column, edges: Sequence[int] = AGE_EDGES) -> Column:
     """The band of ``age``, such as ``18-25``, given the labels of the two open-ended bands."""
@@ -34,7 +36,7 @@ def user_demographics(feed: DataFrame, edges: Sequence[int] = AGE_EDGES) -> Data
     The outer bands are labelled with the ages found, so ages 14 to 66 give ``13-18`` and
     ``50-66``. The logs use 0 for female; every other value, null too, is labelled male.
     """
-    profiles = materialize(feed.select("user_id", "age", "gender", "os", "source").distinct())
+    profiles = materialize(feed.select("user_id", *TRAITS).distinct())
     ages = profiles.agg(F.expr("struct(bigint(min(age)) - 1 AS below, max(age) AS top)")).scalar()
     youngest = F.concat_ws("-", ages["below"], F.lit(edges[0]))
     oldest = F.concat_ws("-", F.lit(edges[-1]), ages["top"])

@@ -4,29 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.frames import literal_table
 from feedgauge.functions.measures import APP, count_rows
-from feedgauge.functions.periods import WEEK, Moment, before, day_of, monday, week_of, within
+from feedgauge.functions.periods import Moment, before, day_of, monday, week_of
 from feedgauge.operators.audience import ACTIVE_USER_SPANS
-from feedgauge.operators.cohorts import audience_flow, flow_statuses
+from feedgauge.operators.cohorts import flow_rows, user_weeks
 
 # 2^15 HyperLogLog registers take 32 KB and have a standard error of 0.6%.
 HLL_BITS = 15
 
-# A theta sketch keeps up to 2^17 hashes (1 MB), and is exact for fewer users than that.
-THETA_BITS = 17
-
-# An estimate that rests on this many hashes has a standard error of 1%.
-_TRUSTED_HASHES = 10_000
-
-# The sketches of all tasks are merged in this many groups first, so no task receives them all.
-_MERGE_GROUPS = 64
-
-_FLOW_COUNTS = {"week_start": "date", "new": "bigint", "retained": "bigint", "gone": "bigint"}
-
 
 def user_sketch() -> Column:
     """Aggregate: a mergeable summary of the distinct users."""
@@ -57,20 +45,26 @@ def rolling_user_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def estimated_audience_flow(log: DataFrame, as_of: Moment, bits: int = THETA_BITS) -> DataFrame:
-    """``audience_flow`` from intersections and differences of one theta sketch per week.
+def estimated_audience_flow(log: DataFrame, as_of: Moment) -> DataFrame:
+    """``audience_flow`` from one sketch per week and status.
 
-    A small difference between two large weeks rests on few hashes, or on none. Weeks with such
-    a figure are counted exactly instead, so every status appears and keeps its accuracy.
+    Statuses are derived per user first. The difference of two weeks' sketches would lose a few
+    leavers among millions, whereas a sketch of their own keeps its relative accuracy.
     """
-    weeks = _flow_estimates(log, as_of, bits).collect()
-    doubtful = [week.week_start for week in weeks if not _is_trusted(week, bits)]
-    estimates = [week[: len(_FLOW_COUNTS)] for week in weeks if _is_trusted(week, bits)]
-    flow = flow_statuses(literal_table(log.sparkSession, estimates, _FLOW_COUNTS))
-    if not doubtful:
-        return flow
-    rows = within(log, [(week - WEEK, week + WEEK) for week in doubtful])
-    return flow.unionByName(audience_flow(rows, as_of).where(F.col("this_week").isin(doubtful)))
+    in_order = "OVER (PARTITION BY user_id ORDER BY week_start)"
+    visits = user_weeks(before(log, as_of)).selectExpr(
+        "*",
+        f"if(lag(week_start) {in_order} = week_start - 7, 'retained', 'new') AS now",
+        f"if(lead(week_start) {in_order} = week_start + 7, NULL, 'gone') AS next",
+    )
+    statuses = visits.selectExpr(
+        "user_id", "stack(2, week_start, now, week_start + 7, next) AS (week_start, status)"
+    )
+    return flow_rows(
+        statuses.where(F.col("status").isNotNull() & (F.col("week_start") <= F.lit(monday(as_of))))
+        .groupBy("week_start", "status")
+        .agg(F.hll_sketch_estimate(user_sketch()).alias("users"))
+    )
 
 
 def heavy_users(events: DataFrame, share: float = 0.01) -> DataFrame:
@@ -88,41 +82,3 @@ def heavy_users(events: DataFrame, share: float = 0.01) -> DataFrame:
     return users.where(f"rows_estimate >= {0.75 * share}D * total_rows").select(
         "service", "week_start", "user_id", "total_rows", "rows_estimate"
     )
-
-
-def _is_trusted(week: Row, bits: int) -> bool:
-    kept_every_hash = week.larger_week < 2 ** (bits - 1)
-    fewest_hashes = min(week.new, week.retained, week.gone) * 2**bits / week.larger_week
-    return kept_every_hash or not week.compared or fewest_hashes >= _TRUSTED_HASHES
-
-
-def _flow_estimates(log: DataFrame, as_of: Moment, bits: int) -> DataFrame:
-    """One row per week with users in it or in the week before."""
-    sketches = (
-        before(log, as_of)
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy(week_of(), "merge_group")
-        .agg(F.expr(f"theta_sketch_agg(user_id, {bits}) AS sketch"))
-        .groupBy("week_start")
-        .agg(F.expr(f"theta_union_agg(sketch, {bits}) AS sketch"))
-    )
-    pairs = (
-        sketches.selectExpr(
-            "stack(2, week_start, sketch, NULL, week_start + 7, NULL, sketch)"
-            " AS (week_start, present, previous)"
-        )
-        .where(F.col("week_start") <= F.lit(monday(as_of)))
-        .groupBy("week_start")
-        .agg(F.max("present").alias("present"), F.max("previous").alias("previous"))
-    )
-    figures = {
-        "new": "coalesce(theta_difference(present, previous), present)",
-        "retained": "theta_intersection(present, previous)",
-        "gone": "coalesce(theta_difference(previous, present), previous)",
-    }
-    return pairs.selectExpr(
-        "week_start",
-        *(f"coalesce(theta_sketch_estimate({sql}), 0) AS {name}" for name, sql in figures.items()),
-        "greatest(theta_sketch_estimate(present), theta_sketch_estimate(previous)) AS larger_week",
-        "present IS NOT NULL AND previous IS NOT NULL AS compared",
-    )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,9 @@ _SERIES_ORDER = ("service", "metric", "event_date")
 _APP_SECTIONS = {
     "kpi_series": f"Key figures of the feed and the messenger over the last {APP_REPORT_DAYS} days",
     "feed_retention": "Weekly retention of recent feed cohorts",
+    "feed_heat_map": "Recent feed cohorts by calendar week",
     "message_retention": "Weekly retention of message senders",
+    "message_heat_map": "Cohorts of message senders by calendar week",
     "audience_flow": "New, retained and gone feed users by week",
     "demographics": "Feed users by age and gender, and by OS and source",
     "user_slices": "Feed users by gender, OS and age, as CSV",
@@ -53,7 +58,7 @@ def feed_report(feed: DataFrame, run_time: Moment, output: str) -> DataFrame:
 def app_report(
     feed: DataFrame, messages: DataFrame, run_time: Moment, output: str
 ) -> Sections:
-    """Store KPIs, retention, audience flow and demographics; return the sections as stored."""
+    """Store KPIs, retention with its heat maps, audience flow and demographics; return them."""
     spark, day = feed.sparkSession, utc_date(run_time)
     folder = ReportFolder(Folder(spark, output).uri, str(day))
 
@@ -63,23 +68,31 @@ def app_report(
             MESSAGE: kpis.message_kpis(trailing_days(messages, run_time, APP_REPORT_DAYS)),
         }
         series = _in_chart_order(kpis.metric_series(daily))
-        retention = cohorts.cohort_retention(messages, run_time)
-        return folder.write_all({"kpi_series": series, "message_retention": retention})
-
-    def loyalty() -> Sections:
-        visits = materialize(cohorts.weekly_visits(before(feed, run_time)))
-        retention = cohorts.cohort_retention(visits, run_time, FEED_COHORT_HORIZON_DAYS)
-        flow = cohorts.audience_flow(visits, run_time)
-        return folder.write_all({"feed_retention": retention, "audience_flow": flow})
-
-    def people() -> Sections:
-        profiles = demographics.user_demographics(before(feed, run_time))
-        return {
-            "demographics": folder.write("demographics", demographics.cross_counts(profiles)),
-            "user_slices": export_user_slices(profiles, run_time, output),
+        return {"kpi_series": folder.write("kpi_series", series)}
+
+    def retention(service: str, log: DataFrame, horizon_days: int | None = None) -> Sections:
+        name, heat_map = f"{service}_retention", f"{service}_heat_map"
+        cells = folder.write(name, cohorts.cohort_retention(log, run_time, horizon_days))
+        weeks = None if horizon_days is None else cohorts.horizon_weeks(run_time, horizon_days)
+        matrix = folder.write(heat_map, cohorts.retention_matrix(cells, weeks))
+        return {name: cells, heat_map: matrix}
+
+    def people(visits: DataFrame) -> Sections:
+        profiles = demographics.user_demographics(visits)
+        charts = {
+            "audience_flow": cohorts.audience_flow(visits, run_time),
+            "demographics": demographics.cross_counts(profiles),
         }
+        slices = export_user_slices(profiles, run_time, output)
+        return {**folder.write_all(charts), "user_slices": slices}
+
+    def feed_history() -> Sections:
+        # The one scan of the whole feed, which retention, flow and demographics share.
+        visits = materialize(cohorts.weekly_visits(before(feed, run_time), demographics.TRAITS))
+        loyalty = partial(retention, FEED, visits, FEED_COHORT_HORIZON_DAYS)
+        return or_(*run_together(spark, loyalty, partial(people, visits)))
 
-    parts = run_together(spark, trends, loyalty, people)
+    parts = run_together(spark, trends, partial(retention, MESSAGE, messages), feed_history)
     texts = [
         ("app", section, f"App report of {day}: {title}.", folder.location(section), day)
         for section, title in _APP_SECTIONS.items()

@@ -14,6 +14,7 @@ from tests.support import (
     Stop,
     act,
     assert_matches_sql,
+    assert_same,
     feed_of,
     one,
     records,
@@ -118,6 +119,7 @@ def test_a_retried_app_report_has_every_section_and_message_once(spark, datasets
     statements = {
         "kpi_series": product_sql.APP_KPI_SERIES,
         "feed_retention": product_sql.FEED_RETENTION,
+        "feed_heat_map": product_sql.RETENTION_MATRIX,
         "message_retention": product_sql.MESSAGE_RETENTION,
         "audience_flow": product_sql.AUDIENCE_FLOW,
         "demographics": product_sql.DEMOGRAPHIC_CROSS_COUNTS,
@@ -125,6 +127,8 @@ def test_a_retried_app_report_has_every_section_and_message_once(spark, datasets
     }
     for name, statement in statements.items():
         assert_matches_sql(sections[name], statement, datasets["odd"])
+    message_matrix = product.message_retention_matrix(spark, datasets["odd"])
+    assert_same(sections["message_heat_map"], message_matrix)
     posted = rows(outbox.read(), "section", "attachment")
-    assert [section for section, _ in posted] == sorted(statements)
+    assert [section for section, _ in posted] == sorted([*statements, "message_heat_map"])
     assert all(Folder(spark, attachment).exists() for _, attachment in posted)
