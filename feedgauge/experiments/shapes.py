@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.frames import join_null_safe, stack
+from feedgauge.frames import stack
 from feedgauge.functions.measures import count_rows, maxima, totals
 from feedgauge.operators.ordering import quantiles, ranked, value_counts
+from feedgauge.skew import join_summaries
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -26,7 +27,7 @@ def describe(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = value_counts(values, keys)
     means = counts.groupBy(*keys).agg(F.expr("sum(weight * value) / sum(weight) AS mean"))
     summary = (
-        join_null_safe(ranked(counts, keys), means, keys)
+        join_summaries(ranked(counts, keys), means, keys, "value")
         .groupBy(*keys, "n")
         .agg(
             *maxima("mean"),
@@ -55,7 +56,7 @@ def box_summary(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = value_counts(values, keys)
     boxes = ranked(counts, keys).groupBy(*keys, "n").agg(*quantiles(QUARTILES))
     reach = f"(1.5 * (q3 - q1) + {_EDGE_TOLERANCE})"
-    placed = join_null_safe(counts, boxes, keys).selectExpr(
+    placed = join_summaries(counts, boxes, keys, "value").selectExpr(
         "*", f"value < q1 - {reach} AS is_low", f"value > q3 + {reach} AS is_high"
     )
     return placed.groupBy(*keys, "n", *QUARTILES).agg(
@@ -81,7 +82,7 @@ def histogram(
     counts = value_counts(values, [*keys, series])
     ranges = _shared_ranges(counts, keys, series, expected_series)
     position = f"floor(try_divide({bins} * (value - lo), hi - lo) + {_EDGE_TOLERANCE})"
-    placed = join_null_safe(counts, ranges, keys).withColumn(
+    placed = join_summaries(counts, ranges, keys, "value").withColumn(
         "bin", F.expr(f"int(least(coalesce({position}, 0), {bins - 1}))")
     )
     every_series = ranges.withColumn(series, F.explode("members"))

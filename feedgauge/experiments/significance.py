@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.distributions import normal_upper_tail, student_two_sided
 from feedgauge.operators.ordering import running, value_counts
 from feedgauge.runtime import materialize
+from feedgauge.skew import join_summaries
 
 # Values that differ by less than this share of their size differ only by rounding.
 _FLOAT_NOISE = 1e-14
@@ -128,7 +129,7 @@ def mann_whitney_between_arms(values: DataFrame) -> DataFrame:
     pairs = _arm_pairs(counts.selectExpr("metric", "exp_group AS group").distinct())
     members = pairs.selectExpr("*", "explode(array(group_a, group_b)) AS exp_group")
     pair_counts = (
-        counts.join(members, ["metric", "exp_group"])
+        join_summaries(counts, members, ["metric", "exp_group"], "value")
         .groupBy(*keys, "value")
         .agg(
             F.expr("sum(if(exp_group = group_a, weight, 0)) AS count_a"),

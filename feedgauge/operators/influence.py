@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedgauge.frames import literal_table
 from feedgauge.functions.measures import totals
 from feedgauge.runtime import materialize, store
+from feedgauge.skew import salted_join
 
 # The plan is cut after this many steps, which limits what a lost executor costs.
 _STEPS_PER_CHECKPOINT = 7
@@ -65,16 +66,13 @@ def _routes(
 ) -> DataFrame:
     """Every way that score moves in one step, with the ``weight`` of it that does."""
     receivers = users.selectExpr("user_id AS receiver_id", "shards AS to_shards")
-    from_users = (
-        edges.join(users, "user_id")
-        .join(receivers, "receiver_id")
-        .selectExpr(
-            "false AS is_pool",
-            "user_id AS node",
-            "shards",
-            *receivers.columns,
-            f"{damping}D / contacts_out AS weight",
-        )
+    sent = store(salted_join(edges, users.drop("contacts_in"), "user_id", "receiver_id"))
+    from_users = salted_join(sent, receivers, "receiver_id", "user_id").selectExpr(
+        "false AS is_pool",
+        "user_id AS node",
+        "shards",
+        *receivers.columns,
+        f"{damping}D / contacts_out AS weight",
     )
     from_pool = receivers.selectExpr(
         "true AS is_pool",

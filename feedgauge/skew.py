@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.frames import join_null_safe
 from feedgauge.runtime import SHUFFLE_SETTING
 
 # With fewer salts than this, a key's pieces would often meet again in one partition.
@@ -26,6 +27,17 @@ def salted_join(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_summaries(
+    rows: DataFrame, summaries: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Join ``rows`` to the summaries of a few large groups, such as arms. Null keys match.
+
+    Every summary is copied for every salt, so ``rows`` is read once and nothing has to be counted.
+    """
+    copies = summaries.withColumn("_salt", F.expr(f"explode(sequence(0L, {_salts(rows) - 1}))"))
+    return join_null_safe(_salted(rows, spread_by), copies, [*keys, "_salt"]).drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame, key: str, spread_by: str, totals: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
@@ -46,6 +58,9 @@ def with_group_totals(
     return salted.join(wholes, [key, "_salt"]).drop("_salt")
 
 
+def _salts(rows: DataFrame) -> int:
+    return max(_FEWEST_SALTS, int(rows.sparkSession.conf.get(SHUFFLE_SETTING)))
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    salts = max(_FEWEST_SALTS, int(rows.sparkSession.conf.get(SHUFFLE_SETTING)))
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_salts(rows))))

@@ -5,14 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from feedgauge import runtime
-from feedgauge.experiments import linearization, normality, shapes, units
+from feedgauge import runtime, skew
+from feedgauge.experiments import linearization, normality, shapes, significance, units
 from feedgauge.frames import probably_among
 from feedgauge.functions.periods import day_of, trailing_days
 from feedgauge.operators import activity, audience, cohorts, cube, kpis, profiles, sessions, slots
+from feedgauge.operators.sketches import estimated_audience_flow
 from feedgauge.queries import inputs, warehouse_sql
 from feedgauge.sources.logs import read_log
-from tests.support import assert_matches_sql, session_settings, side_by_side
+from tests.support import assert_matches_sql, assert_same, session_settings, side_by_side
 
 WEEK = ("2023-01-01", "2023-01-07")
 ROBOT_ROWS = 300_000
@@ -30,6 +31,7 @@ SINGLE_SCAN = {
     "retention": lambda feed, _: cohorts.cohort_retention(feed, inputs.NOON),
     "retention_by_source": lambda feed, _: cohorts.retention_by_source(feed),
     "audience_flow": lambda feed, _: cohorts.audience_flow(feed, inputs.NOON),
+    "estimated_flow": lambda feed, _: estimated_audience_flow(feed, inputs.NOON),
     "slot_metrics": lambda feed, _: slots.feed_slot_metrics(feed),
     "crossovers": lambda feed, _: units.arm_crossovers(feed),
     "describe": lambda feed, _: shapes.describe(ctr_values(feed), ["exp_group"]),
@@ -123,6 +125,44 @@ def test_only_small_tables_are_marked_for_broadcast(spark, capsys, size, broadca
         assert ("BroadcastHashJoin" in plan_text(joined, capsys)) == broadcast
 
 
+@pytest.fixture
+def unaided(spark):
+    """Switches off what Spark would do by itself about small or skewed joins."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+def test_a_hot_key_is_dealt_over_all_tasks(spark, unaided):
+    members = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 0, id % 100) AS key")
+    sizes = members.groupBy("key").count()
+    for joined in (
+        skew.salted_join(members, sizes, "key", "id"),
+        skew.join_summaries(members, sizes, ["key"], "id"),
+        skew.with_group_totals(members, "key", "id", {"count": ("sum", "1")}),
+    ):
+        found = joined.selectExpr("*", "spark_partition_id() AS task").toPandas()
+        assert found.task.value_counts().max() < 5000 and sorted(found.id) == list(range(20_000))
+        assert_same(joined.select("key", "count").distinct(), sizes)
+
+
+def test_no_arm_is_joined_in_one_task(spark, datasets, unaided):
+    values = ctr_values(inputs.feed(spark, datasets["odd"]))
+    for result in (
+        shapes.describe(values, ["exp_group"]),
+        shapes.box_summary(values, ["exp_group"]),
+        shapes.histogram(values, ["metric"], "exp_group"),
+        significance.mann_whitney_between_arms(values),
+    ):
+        joins = [node for node in executed_nodes(result) if node.nodeName().endswith("Join")]
+        of_values = [join for join in joins if "weight#" in join.left().output().toString()]
+        assert of_values and all("_salt" in join.leftKeys().toString() for join in of_values)
+
+
 def test_the_bitmap_filter_keeps_every_wanted_row_and_few_others(spark):
     kept = probably_among(spark.range(100_000), spark.range(0, 100_000, 1000), words=100)
     assert kept.where("id % 1000 = 0").count() == 100
