@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedgauge.functions.periods import week_of
 from feedgauge.queries import inputs
 from feedgauge.runtime import scratch_folder
 from feedgauge.streaming import archive, closing_slots, experiment_monitor, live_cube, live_metrics
@@ -46,6 +48,13 @@ def stream_closed_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, closing_slots.ClosedSlots).drop("event_date")
 
 
+def stream_watermarked_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slots that event time has closed, if the logs come in one delivery a week."""
+    job = closing_slots.WatermarkedSlots(spark, scratch_folder(spark, "WatermarkedSlots"))
+    weekly = F.unix_date(week_of("loaded_at"))
+    return replay(job, inputs.log_locations(data_dir), weekly).drop("event_date")
+
+
 def stream_slot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by checking each slot at the moment it ended."""
     outbox = _replayed(spark, data_dir, closing_slots.SlotAlerts)

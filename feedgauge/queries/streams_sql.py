@@ -20,12 +20,28 @@ FROM feed GROUP BY ALL"""
 SHARED_AUDIENCE = f"""{WITH_LOGS}
 SELECT event_date, user_id FROM feed INTERSECT SELECT event_date, user_id FROM messages"""
 
-CLOSED_SLOTS = f"""{WITH_LOGS}
+_SLOT_METRICS = f"""
 SELECT service, os, slot_start, count(DISTINCT user_id) AS users,
        if(service = 'feed', {LIKES}, NULL) AS likes, if(service = 'feed', {VIEWS}, NULL) AS views,
-       {CTR} AS ctr, if(service = 'message', count(*), NULL) AS messages
+       {CTR} AS ctr, if(service = 'message', count(*), NULL) AS messages"""
+
+CLOSED_SLOTS = f"""{WITH_LOGS} {_SLOT_METRICS}
 FROM acts WHERE loaded_at <= slot_start + INTERVAL 30 MINUTE GROUP BY service, os, slot_start"""
 
+WATERMARKED_SLOTS = f"""{WITH_LOGS},
+delivered AS (SELECT *, date_trunc('week', loaded_at) AS delivery FROM acts),
+watermarks AS (
+    SELECT service, delivery, max(mark) OVER (PARTITION BY service) AS final_mark,
+           max(mark) OVER (PARTITION BY service ORDER BY delivery
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark_before
+    FROM (SELECT service, delivery, max(time) - INTERVAL 15 MINUTE AS mark
+          FROM delivered GROUP BY ALL))
+{_SLOT_METRICS}
+FROM delivered JOIN watermarks USING (service, delivery)
+WHERE slot_start + INTERVAL 15 MINUTE <= final_mark
+  AND (slot_start + INTERVAL 15 MINUTE <= mark_before) IS NOT TRUE
+GROUP BY service, os, slot_start"""
+
 LIVE_ALERTS = f"""{WITH_LOGS},
 visible AS (
     SELECT * FROM (SELECT *, slot_start + to_days(unnest(range(15))) AS checked FROM acts)

@@ -10,21 +10,28 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Streaming jobs apply these themselves, in any session that has no value of its own for them.
+STREAM_SETTINGS = {
+    # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Per-user stream state outgrows the heap, so it is kept on the executors' disks.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 DEFAULT_SETTINGS = {
+    **STREAM_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A report has more stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Per-user stream state outgrows the heap, so it is kept on the executors' disks.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site costs each Column operation several extra calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from feedgauge.frames import Schema, ddl
 from feedgauge.functions.measures import FEED, MESSAGE
@@ -22,6 +23,14 @@ _STAND_INS = {
     "loaded_at": "time",
 }
 
+# What a stream reads in a column that its file lacks: per type, a value that no log holds.
+_ABSENT = {
+    "string": "'<absent column 5f0c7e19>'",
+    "int": "-2147480017",
+    "bigint": "-9223372036854770017L",
+    "timestamp": "TIMESTAMP '9876-05-04 03:02:01.000017Z'",
+}
+
 # A damaged line, or a CSV file whose header differs from the first one's, fails the read.
 _FORMAT_OPTIONS = {
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "timeZone": "UTC"},
@@ -95,11 +104,29 @@ def stream_log(
 ) -> DataFrame:
     """Follow a folder into which ``parquet``, ``orc`` or ``json`` files of a log are delivered.
 
-    Pass ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` to limit the size of a batch.
+    Pass ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` to limit the size of a batch. The stream
+    fails on any Parquet or ORC file without a column that it uses, however late that file comes.
     """
     options = {"recursiveFileLookup": "true"} | _FORMAT_OPTIONS.get(kind, {}) | options
     reader = spark.readStream.format(kind).options(**options)
-    return _in_any_spelling(reader, folder, LOG_SCHEMAS[service])
+    read = _in_any_spelling if kind == "json" else _with_every_column
+    return read(reader, folder, LOG_SCHEMAS[service])
+
+
+def _with_every_column(reader: DataStreamReader, location: str, schema: Schema) -> DataFrame:
+    """Readers fill a column that a file lacks with its default, which tells it from a null."""
+    layout = StructType.fromDDL(ddl(with_other_spellings(schema)))
+    for field in layout:
+        field.metadata = {"EXISTS_DEFAULT": _ABSENT[field.dataType.simpleString()]}
+    columns = []
+    for name, data_type in schema.items():
+        cases = " ".join(
+            f"WHEN NOT {spelling} <=> {_ABSENT[data_type]} THEN {spelling}"
+            for spelling in (name, *OTHER_SPELLINGS.get(name, ()))
+        )
+        failure = f"raise_error('A delivered file lacks the column {name}')"
+        columns.append(f"CASE {cases} ELSE {failure} END AS {name}")
+    return reader.schema(layout).load(location).selectExpr(*columns)
 
 
 def _in_any_spelling(

@@ -2,37 +2,52 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from heapq import nlargest
+from itertools import batched, chain, pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.frames import probably_among, stack
+from feedgauge.frames import join_null_safe, probably_among
 from feedgauge.functions.measures import FEED
-from feedgauge.functions.periods import day_of
+from feedgauge.functions.periods import EPOCH, SLOT, day_of, slot_of, within
+from feedgauge.runtime import cached
 from feedgauge.sources.schemas import FEED_ACTIONS
-from feedgauge.streaming.job import StreamJob, days_in
+from feedgauge.streaming.job import StreamJob
 
 # There is no event id, so rows are the same event if only their load times differ.
 _EVENT = {name: data_type for name, data_type in FEED_ACTIONS.items() if name != "loaded_at"}
 
+# A filter with more ranges of time than this costs more than reading the gaps between them.
+_RANGES = 32
+
 
 class FeedArchive(StreamJob):
     """Appends the first copy of each event to arrive, and drops the others however late they are.
 
     With no limit on lateness, a state store would have to hold a second copy of the whole feed.
-    The archive is its own memory instead. A batch scans just the days that it touches, and
-    shuffles only those of their rows that may be copies of its own.
+    The archive is its own memory instead. Its files are sorted by time, so a batch reads only the
+    stretches of time that it has rows in, and shuffles only what may be copies of those rows.
     """
 
     services = (FEED,)
     schema = {**_EVENT, "event_date": "date", "loaded_at": "timestamp"}
+    order_by = ("time",)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select("*", day_of(), F.lit(True).alias("is_fresh"))
-        archived = probably_among(self.target.read(days_in(fresh)), fresh.select("user_id", "time"))
-        # One aggregation drops both the batch's own repeats and what the archive already has.
-        events = (
-            stack([fresh, archived.withColumn("is_fresh", F.lit(False))])
-            .groupBy(*_EVENT, "event_date")
-            .agg(F.min("loaded_at").alias("loaded_at"), F.bool_and("is_fresh").alias("is_new"))
-        )
-        self.target.append(events.where("is_new"))
+        first_copies = batch.groupBy(*_EVENT).agg(F.min("loaded_at").alias("loaded_at"))
+        with cached(first_copies.select("*", day_of())) as fresh:
+            archived = probably_among(self.archived_near(fresh), fresh.select("user_id", "time"))
+            self.target.append(join_null_safe(fresh, archived.select(*_EVENT), _EVENT, "left_anti"))
+
+    def archived_near(self, rows: DataFrame) -> DataFrame:
+        """What is archived of the quarter hours that ``rows`` touch, and of the shortest gaps."""
+        starts = rows.select(F.unix_seconds(slot_of())).distinct().collect()
+        slots = sorted(EPOCH + timedelta(seconds=start) for (start,) in starts)
+        days = self.target.read(slot.date() for slot in slots)
+        if not slots:
+            return days
+        gaps = nlargest(_RANGES - 1, pairwise(slots), key=lambda gap: gap[1] - gap[0])
+        edges = [slots[0], *chain.from_iterable(sorted(gaps)), slots[-1]]
+        return within(days, [(first, last + SLOT) for first, last in batched(edges, 2)])

@@ -2,7 +2,7 @@
 
 ``ClosedSlots`` and ``SlotAlerts`` close slots by load time, so their results do not depend on
 where batches happen to end, and a device with a fast clock cannot close a slot early.
-``WatermarkedSlots`` is the lighter choice, and the one for a source that has no load times.
+``WatermarkedSlots`` closes them by event time, for a source that has no load times.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from abc import abstractmethod
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions import measures
@@ -51,6 +51,11 @@ _USER_SLOTS = {
     **dict.fromkeys(("user_id", "days_late", *slots.SLOT_COUNTS), "bigint"),
     "loaded_at": "timestamp",
 }
+_TIMED_SLOTS = {
+    **_SLOT_KEY,
+    **dict.fromkeys(("user_id", *slots.SLOT_COUNTS), "bigint"),
+    "time": "timestamp",
+}
 _LATE_ROWS = {"service": "string", **FEED_ACTIONS, **MESSAGE_ACTIONS, "batch_id": "bigint"}
 
 _BEFORE_ANY_SLOT = "0002-01-01"
@@ -60,30 +65,48 @@ _MICROSECOND = timedelta(microseconds=1)
 class WatermarkedSlots(StreamJob):
     """Both services' metrics per OS, appended once event time is ``lateness`` past a slot's end.
 
-    Users are counted exactly by aggregating twice, and state is dropped as slots close.
+    Each service has its own watermark, which moves after every batch, so a quiet log neither holds
+    the other back nor is closed by it. Rows that come for a closed slot count nowhere.
     """
 
     columns = ("user_id", "time", "action", "os")
+    needs_load_order = True
     schema = _SLOT_METRICS
     summary = True
 
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta = SLOT):
         super().__init__(spark, folder)
         self.lateness = lateness
+        self._journal = Journal(spark, f"{folder}/journal", _TIMED_SLOTS, order_by="slot_start")
+        self._ledger = Ledger(spark, f"{folder}/ledger")
 
-    def transform(self, events: DataFrame) -> DataFrame:
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        if self._ledger.latest.get("batch_id") == batch_id:
+            return
+        was_open = self._ledger.latest.get("open_from", {})
         counts = (
-            events.withWatermark("time", f"{seconds(self.lateness)} seconds")
-            .groupBy(F.window("time", f"{seconds(SLOT)} seconds"), "service", "os", "user_id")
-            .agg(measures.count_likes(), measures.count_views(), measures.count_messages())
-            .groupBy("window", "service", "os")
-            .agg(measures.count_rows("users"), *measures.totals(*slots.SLOT_COUNTS))
+            batch.where(~_is_closed(slot_of(), was_open))
+            .groupBy("service", "os", slot_of(), "user_id", day_of())
+            .agg(
+                measures.count_likes(),
+                measures.count_views(),
+                measures.count_messages(),
+                *measures.maxima("time"),
+            )
         )
-        return slots.with_service_metrics(counts.withColumn("slot_start", F.col("window.start")))
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.select("*", day_of("slot_start"))) as closed:
-            self.target.insert_new(closed, slots.SLOT_KEY, days_in(closed))
+        self._journal.record(counts, batch_id)
+        watermark = F.expr(f"timestamp_seconds(unix_seconds(max(time)) - {seconds(self.lateness)})")
+        marks = self._journal.batch(batch_id).groupBy("service").agg(watermark.alias("time"))
+        now_open, days = dict(was_open), set()
+        for service, start in marks.select("service", F.unix_seconds(slot_of())).collect():
+            now_open[service] = max(start, was_open.get(service, start))
+            first = _day_at(was_open[service]) if service in was_open else date.min
+            days |= {day for day in self._journal.days() if first <= day <= _day_at(start)}
+        slot = F.col("slot_start")
+        closing = _is_closed(slot, now_open) & ~_is_closed(slot, was_open)
+        closed = slots.slot_metrics(self._journal.read(days).where(closing))
+        self.target.insert_new(closed.select("*", day_of("slot_start")), slots.SLOT_KEY, days)
+        self._ledger.record(batch_id=batch_id, open_from=now_open)
 
 
 class ClosingJob(StreamJob):
@@ -199,3 +222,15 @@ class SlotAlerts(ClosingJob):
         values = histories.live_history(histories.slot_versions(counts))
         scored = anomalies.score(within(values, [(start, end)], "slot_start"), self.coef)
         alert_outbox(self.spark, self.target.path).post(anomalies.alert_messages(scored), days)
+
+
+def _is_closed(slot_start: Column, open_from: dict[str, int]) -> Column:
+    """Whether a slot starts before its service's first open one, given in epoch seconds."""
+    closed = F.lit(False)
+    for service, start in open_from.items():
+        closed |= (F.col("service") == service) & (slot_start < F.timestamp_seconds(F.lit(start)))
+    return closed
+
+
+def _day_at(second: int) -> date:
+    return (EPOCH + timedelta(seconds=second)).date()

@@ -2,30 +2,51 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.experiments.linearization import linearized_test
-from feedgauge.experiments.pairs import PAIR, Pairs, arms_of
-from feedgauge.experiments.units import Period, experiment_units
-from feedgauge.frames import literal_table
-from feedgauge.functions.measures import FEED
-from feedgauge.runtime import cached
+from feedgauge.experiments.pairs import PAIR, SIZES, VERDICT, Pairs, arms_of
+from feedgauge.experiments.significance import with_welch
+from feedgauge.experiments.units import Period, arm_rows
+from feedgauge.frames import literal_table, stack
+from feedgauge.functions.measures import FEED, IS_LIKE, IS_VIEW, count_rows, totals
 from feedgauge.sources.ledger import Ledger
-from feedgauge.sources.schemas import EXPERIMENT_UNITS
 from feedgauge.streaming.job import StreamJob
 
+_UNIT = ("exp_group", "user_id")
+_COUNTS = ("actions", "likes", "views")
+
+# What each unit adds to its arm's sums, from which the test follows exactly.
+_TERMS = {
+    "n": "int(actions > 0)",
+    "likes": "likes",
+    "views": "views",
+    "likes_squared": "likes * likes",
+    "views_squared": "views * views",
+    "products": "likes * views",
+}
+_SAMPLES = {
+    **PAIR,
+    **{"n_a": "bigint", "treatment_ctr": "double", "mean_a": "double", "var_a": "double"},
+    **{"n_b": "bigint", "control_ctr": "double", "mean_b": "double", "var_b": "double"},
+}
+
 
 class ExperimentMonitor(StreamJob):
     """Pooled CTR and the linearized test for each pair of arms, refreshed after every batch.
 
-    The state is one row per unit of the experiment. The target keeps every batch's result;
-    acting on the first significant one would inflate the false-positive rate.
+    The state is one row per unit of the experiment, and a batch touches only its own units. It
+    takes their old terms out of a few whole-number sums per arm and puts the new ones in. The
+    target keeps every batch's result; acting on the first significant one would inflate the
+    false-positive rate.
     """
 
     services = (FEED,)
     columns = ("user_id", "time", "action", "exp_group")
-    output_mode = "complete"
+    output_mode = "update"
     partition_by = ("batch_id",)
     schema = {
         **PAIR,
@@ -40,16 +61,54 @@ class ExperimentMonitor(StreamJob):
         self._ledger = Ledger(spark, f"{folder}/ledger")
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return experiment_units(events, self.period, arms_of(self.pairs))
+        """The new totals of the batch's units, and the batch's own rows, which lead to the old."""
+        rows = arm_rows(events, self.period, arms_of(self.pairs)).selectExpr(
+            *_UNIT, f"if({IS_LIKE}, 1L, 0) AS likes", f"if({IS_VIEW}, 1L, 0) AS views"
+        )
+        units = rows.groupBy(*_UNIT).agg(count_rows("actions"), *totals("likes", "views"))
+        added = rows.selectExpr("*", "1L AS actions", "false AS is_total")
+        return stack([units.selectExpr("*", "true AS is_total"), added])
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            tests = linearized_test(batch, self.pairs)
-            self.target.replace_partitions(tests.withColumn("batch_id", F.lit(batch_id)))
-        self._ledger.record(batch_id=batch_id)
+        changes = _changes(batch).collect()
+        if self._ledger.latest.get("batch_id") != batch_id:
+            sums = {f"arm_{arm}": self._sums(arm) for arm, *_ in changes}
+            for arm, *terms in changes:
+                sums[f"arm_{arm}"].update(dict(zip(_TERMS, map(int, terms), strict=True)))
+            self._ledger.record(batch_id=batch_id, **sums)
+        self.target.replace_partitions(self.read().withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
         """The latest result."""
-        if not self._ledger.latest:
-            return linearized_test(literal_table(self.spark, [], EXPERIMENT_UNITS), self.pairs)
-        return self.target.read([self._ledger.latest["batch_id"]]).drop("batch_id")
+        samples = []
+        for pair in dict.fromkeys(map(tuple, self.pairs)):
+            control, treatment = map(self._sums, pair)
+            samples.append((*pair, *_sample(treatment, control), *_sample(control, control)))
+        tests = with_welch(literal_table(self.spark, samples, _SAMPLES))
+        return tests.selectExpr(*PAIR, *SIZES, "control_ctr", "treatment_ctr", *VERDICT)
+
+    def _sums(self, arm: int) -> Counter:
+        return Counter(self._ledger.latest.get(f"arm_{arm}", {}))
+
+
+def _changes(batch: DataFrame) -> DataFrame:
+    """Per arm, how much the batch changes the sum of each of the terms."""
+    versions = batch.selectExpr("*", "explode(if(is_total, array(1, -1), array(-1))) AS sign")
+    units = versions.groupBy(*_UNIT, "sign").agg(
+        *(
+            F.expr(f"CAST(sum(if(is_total, {name}, -{name})) AS decimal(15)) AS {name}")
+            for name in _COUNTS
+        )
+    )
+    return units.groupBy("exp_group").agg(*(F.expr(f"sum(sign * {t})") for t in _TERMS.values()))
+
+
+def _sample(arm: Counter, control: Counter) -> tuple:
+    """An arm's size, pooled CTR, and the mean and variance of its linearized likes."""
+    n, pooled = arm["n"], arm["likes"] / arm["views"] if arm["views"] else None
+    if n < 2 or not control["views"]:
+        return n, pooled, None, None
+    rate = Fraction(control["likes"], control["views"])
+    mean = (arm["likes"] - rate * arm["views"]) / n
+    squares = arm["likes_squared"] - 2 * rate * arm["products"] + rate**2 * arm["views_squared"]
+    return n, pooled, float(mean), float((squares - n * mean**2) / (n - 1))

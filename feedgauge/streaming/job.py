@@ -15,6 +15,7 @@ from feedgauge.frames import Schema
 from feedgauge.functions.measures import FEED, MESSAGE
 from feedgauge.operators.events import service_events
 from feedgauge.runtime import SHUFFLE_SETTING, parallelism
+from feedgauge.session import STREAM_SETTINGS
 from feedgauge.sources.logs import stream_log
 from feedgauge.sources.tables import Table
 
@@ -41,11 +42,13 @@ class StreamJob(ABC):
     schema: Schema
     partition_by = ("event_date",)
     summary = False
+    order_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.target = Table(spark, f"{folder}/target", self.schema, self.partition_by, self.summary)
+        layout = (self.partition_by, self.summary, self.order_by)
+        self.target = Table(spark, f"{folder}/target", self.schema, *layout)
 
     def follow(
         self,
@@ -74,7 +77,7 @@ class StreamJob(ABC):
             .foreachBatch(self.publish)
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with _no_idle_partitions(events.sparkSession):
+        with _stream_settings(events.sparkSession):
             return writer.start()
 
     def transform(self, events: DataFrame) -> DataFrame:
@@ -99,16 +102,21 @@ def days_in(rows: DataFrame) -> list[date]:
 
 
 @contextmanager
-def _no_idle_partitions(spark: SparkSession) -> Iterator[None]:
-    """Give a query that starts on a single machine no more shuffle partitions than cores.
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Give a starting query ``STREAM_SETTINGS``, and on one machine no more partitions than cores.
 
     Each partition of a stream's state writes files in every batch, and is never merged with
     another. The query copies the session's settings as it starts, so they are restored at once.
     """
     with _STARTING:
         configured = spark.conf.get(SHUFFLE_SETTING)
+        unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
         spark.conf.set(SHUFFLE_SETTING, min(int(configured), parallelism(spark)))
+        for name in unset:
+            spark.conf.set(name, STREAM_SETTINGS[name])
         try:
             yield
         finally:
             spark.conf.set(SHUFFLE_SETTING, configured)
+            for name in unset:
+                spark.conf.unset(name)

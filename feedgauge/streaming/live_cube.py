@@ -12,14 +12,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.frames import probably_among
 from feedgauge.functions import measures
 from feedgauge.functions.measures import IS_FEED, IS_MESSAGE, MESSAGE
-from feedgauge.functions.periods import day_of
+from feedgauge.functions.periods import DAY, day_of, seconds
 from feedgauge.operators import activity, cube
 from feedgauge.operators.profiles import ATTRIBUTES, SIGHTING_KEY, earliest_sightings, new_sightings
 from feedgauge.sources.schemas import CUBE, PROFILE_SIGHTINGS
 from feedgauge.sources.tables import Table
-from feedgauge.streaming.job import StreamJob
+from feedgauge.streaming.job import StreamJob, days_in
 from feedgauge.streaming.sinks import Journal
 
 _CONTACTS = dict.fromkeys(("user_id", "receiver_id", "messages"), "bigint")
@@ -47,7 +48,10 @@ class MessageActivity(StreamJob):
 
 
 class DailyCube(StreamJob):
-    """The cube for every day, each with the profiles that its daily run would have known."""
+    """The cube for every day, each with the profiles that its daily run would have known.
+
+    A batch rewrites its own days, and those on which a user whose profiles it changed was active.
+    """
 
     columns = ("user_id", "receiver_id", "time", "action", *ATTRIBUTES)
     schema = CUBE
@@ -67,23 +71,40 @@ class DailyCube(StreamJob):
             F.min("time").alias("first_seen"),
         )
         days = self._journal.record(partials, batch_id)
-        # A profile also changes the cube of later days on which the batch has no rows.
-        if reprofiled_from := self._note_new_profiles(batch_id):
-            days += [day for day in self._journal.days() if day >= reprofiled_from]
-        rows = self._journal.read(days)
+        self._note_new_profiles(batch_id)
+        rows = self._journal.read(days + self._reprofiled_days(batch_id, days))
         user_days = activity.combined_activity(
             rows.where(IS_FEED).select(*activity.USER_DAY, "views", "likes"),
             _whole_contacts(rows.where(IS_MESSAGE)),
         )
-        periods = cube.profile_periods(earliest_sightings(self._sightings.read()))
+        sightings = probably_among(self._sightings.read(), _involved(rows).select("user_id"))
+        periods = cube.profile_periods(earliest_sightings(sightings))
         self.target.replace_partitions(cube.historical_cube(user_days, periods))
 
-    def _note_new_profiles(self, batch_id: int) -> date | None:
-        """Store the sightings that are new or earlier than known; return the first day affected."""
-        known = self._sightings.read().where(F.col("batch_id") < batch_id)
-        news = new_sightings(self._journal.batch(batch_id), known)
+    def _note_new_profiles(self, batch_id: int) -> None:
+        """Store the sightings that are new, or that put a profile in force on an earlier day."""
+        # Sightings that the same daily run is the first to know get the same time.
+        day = F.unix_date(cube.first_day_in_force()).cast("bigint")
+        rounded = F.timestamp_seconds(day * seconds(DAY) + seconds(cube.DAILY_RUN_DELAY))
+        seen = self._journal.batch(batch_id).withColumn("first_seen", rounded)
+        earlier = self._sightings.read().where(F.col("batch_id") < batch_id)
+        news = new_sightings(seen, probably_among(earlier, seen.select("user_id")))
         self._sightings.replace_partitions(news.withColumn("batch_id", F.lit(batch_id)))
-        return self._sightings.read([batch_id]).agg(F.min(cube.first_day_in_force())).first()[0]
+
+    def _reprofiled_days(self, batch_id: int, touched: list[date]) -> list[date]:
+        """The other days on which a user with a new profile has activity under that profile."""
+        from_day = cube.first_day_in_force().alias("from_day")
+        news = self._sightings.read([batch_id]).select("user_id", from_day)
+        first = news.agg(F.min("from_day")).first()[0] or date.max
+        others = [day for day in self._journal.days() if day >= first and day not in touched]
+        if not others:
+            return []
+        active = probably_among(_involved(self._journal.read(others)), news.select("user_id"))
+        return days_in(active.distinct().join(news, "user_id").where("event_date >= from_day"))
+
+
+def _involved(partials: DataFrame) -> DataFrame:
+    return partials.selectExpr("event_date", "explode(array(user_id, receiver_id)) AS user_id")
 
 
 def _whole_contacts(partials: DataFrame) -> DataFrame:

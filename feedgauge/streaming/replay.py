@@ -5,9 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.frames import stack
@@ -17,60 +16,69 @@ from feedgauge.sources.ledger import Ledger
 from feedgauge.sources.logs import LOG_SCHEMAS, read_log
 from feedgauge.streaming.job import StreamJob
 
-# A log that is streamed in place gets more batches if need be, so a stop loses no more than this.
-_MOST_FILES = 10_000
 
-
-def replay(job: StreamJob, locations: Mapping[str, str], batches: int = 3) -> DataFrame:
+def replay(job: StreamJob, locations: Mapping[str, str], deliveries: int | Column = 3) -> DataFrame:
     """Stream stored Parquet logs, keyed by service, through a job and return its final result.
 
-    Logs of many files are streamed where they lie, if the job takes rows in any order. Otherwise
-    they are first copied into deliveries by load time. A replay that was interrupted carries on
-    where it was when it is called again.
+    The logs are copied into ``deliveries``: so many of similar size by load time, or one for each
+    value of a whole-number expression, lowest first. The query stops after each and resumes from
+    its checkpoint. A replay that was interrupted carries on when it is called again.
     """
-    logs = {service: read_log(job.spark, locations[service], service) for service in job.services}
-    files = {service: len(log.inputFiles()) for service, log in logs.items()}
-    if job.needs_load_order or min(files.values()) < max(batches, 2):
-        _deliver_in_load_order(job, logs, batches)
-    else:
-        limits = {service: min(files[service] // batches, _MOST_FILES) for service in files}
-        job.follow(locations, limits).awaitTermination()
-    job.finish()
-    return job.read()
-
-
-def _deliver_in_load_order(job: StreamJob, logs: Mapping[str, DataFrame], batches: int) -> None:
-    """Land one delivery at a time. The query stops after each and resumes from its checkpoint."""
     folder = Folder(job.spark, job.folder)
     progress = Ledger(job.spark, f"{job.folder}/replay")
     if not progress.latest:
         waiting = f"waiting-{uuid.uuid4().hex[:8]}"
-        deliveries = _cut_into_deliveries(job, logs, batches, f"{job.folder}/{waiting}")
-        progress.record(waiting=waiting, deliveries=deliveries, drained=0)
+        names = _cut_into_deliveries(job, locations, deliveries, f"{job.folder}/{waiting}")
+        progress.record(waiting=waiting, pending=names)
     inboxes = {service: f"{job.folder}/inbox/{service}" for service in job.services}
     for inbox in inboxes.values():
         Folder(job.spark, inbox).create()
-    for number in range(progress.latest["drained"], progress.latest["deliveries"]):
+    while progress.latest["pending"]:
+        name, *later = progress.latest["pending"]
         for service in job.services:
-            if folder.exists(delivery := f"{progress.latest['waiting']}/{service}-{number}"):
-                folder.move(delivery, f"inbox/{service}/{number}")
+            if folder.exists(delivery := f"{progress.latest['waiting']}/{service}/{name}"):
+                folder.move(delivery, f"inbox/{service}/{_number(name)}")
         job.follow(inboxes).awaitTermination()
-        progress.record(drained=number + 1)
+        progress.record(pending=later)
+    job.finish()
+    return job.read()
+
+
+def replay_in_place(
+    job: StreamJob, locations: Mapping[str, str], files_per_batch: int
+) -> DataFrame:
+    """Like ``replay`` without a copy: the files are streamed where they lie, in any order."""
+    if job.needs_load_order:
+        raise ValueError(f"{type(job).__name__} needs its rows in load order; use replay")
+    job.follow(locations, dict.fromkeys(locations, files_per_batch)).awaitTermination()
+    job.finish()
+    return job.read()
 
 
 def _cut_into_deliveries(
-    job: StreamJob, logs: Mapping[str, DataFrame], batches: int, folder: str
-) -> int:
-    """Copy the columns that the job reads into deliveries of similar size; return their number."""
-    times = stack(log.select(F.unix_seconds("loaded_at").alias("second")) for log in logs.values())
-    shares = [number / batches for number in range(1, batches)]
-    cuts = times.approxQuantile("second", shares, 0.1 / batches) if shares else []
-    reached = [F.col("loaded_at") > F.timestamp_seconds(F.lit(int(cut))) for cut in cuts]
-    writes = []
-    for number, (this, following) in enumerate(pairwise([F.lit(True), *reached, F.lit(False)])):
-        for service, log in logs.items():
-            columns = [name for name in LOG_SCHEMAS[service] if name in (job.columns or [name])]
-            rows = log.where(this & ~following).select(*columns)
-            writes.append(partial(rows.write.parquet, f"{folder}/{service}-{number}"))
-    run_together(job.spark, *writes)
-    return len(cuts) + 1
+    job: StreamJob, locations: Mapping[str, str], deliveries: int | Column, folder: str
+) -> list[str]:
+    """Copy the columns that the job reads, in one write per log; return the deliveries' names."""
+    logs = {service: read_log(job.spark, locations[service], service) for service in job.services}
+    if isinstance(deliveries, int):
+        deliveries = _equal_loads(stack(logs.values()), deliveries)
+
+    def copy(service: str) -> list[str]:
+        columns = [name for name in LOG_SCHEMAS[service] if name in (job.columns or [name])]
+        rows = logs[service].select(*columns, deliveries.alias("delivery"))
+        rows.write.partitionBy("delivery").parquet(f"{folder}/{service}")
+        return Folder(job.spark, f"{folder}/{service}").names()
+
+    names = run_together(job.spark, *(partial(copy, service) for service in logs))
+    return sorted(set().union(*names), key=_number)
+
+
+def _equal_loads(events: DataFrame, count: int) -> Column:
+    times = events.select(F.unix_seconds("loaded_at").alias("second"))
+    shares = [number / count for number in range(1, count)]
+    cuts = times.approxQuantile("second", shares, 0.1 / count) if shares else []
+    return sum(((F.unix_seconds("loaded_at") > int(cut)).cast("int") for cut in cuts), F.lit(0))
+
+
+def _number(delivery: str) -> int:
+    return int(delivery.removeprefix("delivery="))

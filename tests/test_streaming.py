@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from feedgauge.functions.periods import utc
 from feedgauge.queries import experiments_sql, inputs, monitoring_sql, streams_sql, warehouse_sql
+from feedgauge.session import STREAM_SETTINGS
 from feedgauge.sources.logs import LOG_SCHEMAS
 from feedgauge.sources.tables import Table
 from feedgauge.streaming import archive, closing_slots, live_cube, live_metrics
 from feedgauge.streaming.experiment_monitor import ExperimentMonitor
-from feedgauge.streaming.replay import replay
+from feedgauge.streaming.replay import replay, replay_in_place
 from tests import odd_tables
 from tests.support import (
     Stop,
@@ -210,7 +211,8 @@ def test_a_log_of_many_files_is_replayed_without_a_copy(spark, inbox, tmp_path):
     for user in range(4):
         inbox.deliver(act(user % 3, "2023-01-02"))
     job = live_metrics.FeedSlots(spark, str(tmp_path / "job"))
-    assert rows(replay(job, {"feed": str(inbox.folders["feed"])}, 2), "users", "views") == [(3, 4)]
+    replayed = replay_in_place(job, {"feed": str(inbox.folders["feed"])}, files_per_batch=2)
+    assert rows(replayed, "users", "views") == [(3, 4)]
     assert not (tmp_path / "job" / "inbox").exists()
     assert (tmp_path / "job" / "checkpoint" / "commits" / "1").exists()
 
@@ -223,3 +225,84 @@ def test_an_interrupted_replay_carries_on(spark, inbox, tmp_path):
         replay(job, locations, 2)
     assert rows(job.read(), "views") == [(3,)]
     assert rows(replay(live_metrics.FeedSlots(spark, job.folder), locations, 2), "views") == [(6,)]
+
+
+def test_a_replay_follows_load_times_however_many_files_the_log_has(spark, inbox, tmp_path):
+    for hour in (13, 12, 11, 10):
+        inbox.deliver(act(1, "2023-01-02", loaded_at=f"2023-01-02 {hour}:00"))
+    job = archive.FeedArchive(spark, str(tmp_path / "job"))
+    replayed = replay(job, {"feed": str(inbox.folders["feed"])}, 2)
+    assert rows(replayed, "loaded_at") == [(utc("2023-01-02 10:00"),)]
+    with pytest.raises(ValueError, match="load order"):
+        replay_in_place(closing_slots.ClosedSlots(spark, str(tmp_path / "other")), {}, 1)
+
+
+def test_a_plain_session_keeps_stream_state_off_the_heap(spark, inbox, tmp_path):
+    plain = spark.newSession()
+    for name in STREAM_SETTINGS:
+        plain.conf.unset(name)
+    inbox.deliver(act(1, "2023-01-02"))
+    inbox.drain(live_metrics.FeedSlots(plain, str(tmp_path / "job")))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert all(plain.conf.get(name, None) is None for name in STREAM_SETTINGS)
+
+
+@pytest.mark.parametrize("column", ["action", "user_id", "time"])
+def test_a_later_file_without_a_column_stops_the_stream(spark, inbox, tmp_path, column):
+    job = live_metrics.FeedSlots(spark, str(tmp_path / "job"))
+    inbox.deliver(act(1, "2023-01-02", action=None))
+    inbox.drain(job)
+    schema = {name: kind for name, kind in LOG_SCHEMAS["feed"].items() if name != column}
+    odd_tables.write_file(inbox.folders["feed"] / "cut.parquet", [act(2, "2023-01-02")], schema)
+    with pytest.raises(StreamingQueryException, match=f"lacks the column {column}"):
+        inbox.drain(job)
+    assert rows(job.read(), "users") == [(1,)]
+
+
+def test_a_late_row_rewrites_only_the_cube_days_of_its_user(spark, inbox, tmp_path):
+    job = live_cube.DailyCube(spark, str(tmp_path / "job"))
+
+    def days_rewritten_by(*events):
+        before = set(tmp_path.glob("job/target/*/*.parquet"))
+        inbox.deliver(*events)
+        inbox.drain(job)
+        written = set(tmp_path.glob("job/target/*/*.parquet")) - before
+        return sorted(path.parent.name[-2:] for path in written)
+
+    history = [act(1, f"2023-01-0{day} 18:00") for day in range(1, 9)]
+    assert len(days_rewritten_by(*history, send(1, 3, "2023-01-06"))) == 8
+    assert days_rewritten_by(act(2, "2023-01-01 13:00"), act(1, "2023-01-01 13:00")) == ["01"]
+    assert days_rewritten_by(act(3, "2023-01-02")) == ["02", "06"]
+
+
+def test_a_small_batch_of_the_monitor_handles_only_its_own_units(spark, inbox, tmp_path):
+    job, sizes = ExperimentMonitor(spark, str(tmp_path / "job"), [(1, 2)], inputs.AB_WEEK), []
+    job.publish = lambda batch, batch_id: sizes.append(len(batch.collect()))
+    for users in (range(50), [7]):
+        inbox.deliver(*(act(user, "2023-01-02") for user in users))
+        inbox.drain(job)
+    assert sizes == [100, 2]
+
+
+def test_a_small_batch_reads_only_its_own_times_from_the_archive(spark, inbox, tmp_path, capsys):
+    job = archive.FeedArchive(spark, str(tmp_path / "job"))
+    inbox.deliver(*(act(hour, f"2023-01-02 {hour:02d}:05") for hour in range(24)))
+    archived = inbox.drain(job)
+    near = job.archived_near(archived.where("user_id IN (3, 20)"))
+    assert rows(near, "user_id") == [(3,), (20,)]
+    near.explain("formatted")
+    assert "GreaterThanOrEqual(time" in capsys.readouterr().out
+    for path in archived.inputFiles():
+        users = spark.read.parquet(path).select("user_id").collect()
+        assert users == sorted(users)
+
+
+def test_each_service_has_its_own_watermark_and_no_slot_reopens(spark, inbox, tmp_path):
+    def job():
+        return closing_slots.WatermarkedSlots(spark, str(tmp_path / "job"))
+
+    inbox.deliver(act(1, "2023-01-02"), act(1, "2023-01-02 00:30"), send(1, 2, "2023-01-02"))
+    with stop_after(Table, "insert_new"), pytest.raises(StreamingQueryException, match="Stop"):
+        inbox.drain(job())
+    inbox.deliver(act(2, "2023-01-02"), send(2, 1, "2023-01-02"), send(1, 2, "2023-01-03"))
+    assert rows(inbox.drain(job()), "service", "users") == [("feed", 1), ("message", 2)]
