@@ -10,6 +10,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from feedgauge.experiments.split_audit import audit_splits
 from feedgauge.experiments.units import assign_arms, experiment_units
 from feedgauge.functions.measures import FEED, MESSAGE
 from feedgauge.functions.periods import before, between_dates, utc, utc_date
@@ -26,6 +27,7 @@ from feedgauge.plans import (
     ingestion,
     model_reports,
     profile_store,
+    study_reports,
     user_state,
 )
 from feedgauge.plans.sections import ReportFolder
@@ -98,6 +100,9 @@ _OPTIONS = {
     "--latest-profile": {"action": "store_true", "help": "count each user under one profile only"},
     "--profile-store": {"help": "folder that remembers profiles, so only new loads are read"},
     "--register": {"help": "also enter the table in the cluster's metastore under this name"},
+    "--table": {"help": "name of the catalog table, which is created if it is absent"},
+    "--study": {"nargs": 2, "action": "append", "metavar": ("NAME", "PATH"), "help": "repeatable"},
+    "--salt-count": {"type": positive_int, "default": 1000, "help": "numbers to put after --salt"},
     "--coef": {"type": float, "default": FENCE_COEFFICIENT, "help": "width of the alert fences"},
     "--silence-as-zero": {"action": "store_true", "help": "let an empty slot raise alerts"},
     "--last-check": {"type": utc, "help": "UTC instant of the last check that ran"},
@@ -150,6 +155,12 @@ def _load_cube(spark: SparkSession, args: Namespace) -> DataFrame:
     return cube
 
 
+@_command("load-named-cube", f"{_LOGS} --table --output [--run-time]")
+def _load_named_cube(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add yesterday, as loaded by now, to a named cube table that remembers its profiles."""
+    return cube_loads.load_named_cube(*_logs(spark, args), args.run_time, args.table, args.output)
+
+
 @_command("backfill-cube", f"{_LOGS} --output --first-day --last-day")
 def _backfill_cube(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the cube for a range of days, resuming an earlier run."""
@@ -242,6 +253,18 @@ def _assign_arms(spark: SparkSession, args: Namespace) -> DataFrame:
     return ReportFolder(args.output, args.salt).write("arms", arms)
 
 
+@_command(
+    "audit-split",
+    f"--feed {_READING} --first-day --last-day --salt [--salt-count] --arm-count --arms {_REPORT}",
+)
+def _audit_split(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Split a quiet period's users under many salts, and see how often arms differ by chance."""
+    period = (args.first_day, args.last_day)
+    salts = [f"{args.salt}{number + 1}" for number in range(args.salt_count)]
+    audit = audit_splits(_feed(spark, args), period, salts, args.arm_count, args.arms)
+    return _report(args).write("split_audit", audit)
+
+
 @_command("aa-report", f"{_UNITS} --arms {_REPORT} [--seed]")
 def _aa_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate the split between two untreated arms."""
@@ -256,6 +279,12 @@ def _ab_report(spark: SparkSession, args: Namespace) -> DataFrame:
     return report["summary"]
 
 
+@_command("study-report", f"--study {_REPORT} [--seed]")
+def _study_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare every arm of each study with its control, from CSV files of units."""
+    return study_reports.study_report(spark, dict(args.study), _report(args), args.seed)["summary"]
+
+
 @_command("linearized-report", f"{_UNITS} --pairs {_REPORT}")
 def _linearized_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Test pairs of arms by CTR and by linearized likes."""

@@ -7,6 +7,7 @@ result does not depend on row order or partitioning, and a retried task draws th
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +22,17 @@ from feedgauge.runtime import broadcast_if_small, materialize, parallelism, spre
 ALPHA = 0.05
 
 
-def poisson_bootstrap(
-    units: DataFrame, control: int, treatment: int, replicates: int = 1000, seed: int = 0
+def bootstrap_ctrs(
+    units: DataFrame, replicates: int = 1000, seed: int = 0, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Both arms' pooled CTR in each replicate, and ``diff``, control minus treatment.
+    """The pooled ``ctr`` of each arm, within each ``by`` group, in each ``replicate``.
 
     Each unit gets a Poisson(1) weight per replicate (Hanley and MacGibbon, 2006). Weights are
     summed as they are drawn, so a task passes on only one row per replicate and arm.
     """
-    members = units.where(F.col("exp_group").isin(control, treatment)).selectExpr(
-        "exp_group", "likes", "views", f"xxhash64({seed}L, exp_group, user_id) AS unit"
+    arm = [*by, "exp_group"]
+    members = units.selectExpr(
+        *arm, "likes", "views", f"xxhash64({seed}L, {', '.join(arm)}, user_id) AS unit"
     )
     draws = (
         spread(members, "unit")
@@ -38,9 +40,17 @@ def poisson_bootstrap(
         .selectExpr("*", "xxhash64(unit, replicate) AS uniform")
         .withColumn("weight", poisson_weight("uniform"))
     )
-    arms = draws.groupBy("replicate", "exp_group").agg(
+    return draws.groupBy("replicate", *arm).agg(
         ratio("sum(weight * double(likes))", "sum(weight * double(views))", "ctr")
     )
+
+
+def poisson_bootstrap(
+    units: DataFrame, control: int, treatment: int, replicates: int = 1000, seed: int = 0
+) -> DataFrame:
+    """Two arms' ``bootstrap_ctrs`` side by side, and ``diff``, control minus treatment."""
+    members = units.where(F.col("exp_group").isin(control, treatment))
+    arms = bootstrap_ctrs(members, replicates, seed)
     side_by_side = (
         stack([arms, _numbers(units.sparkSession, replicates, "replicate")])
         .groupBy("replicate")

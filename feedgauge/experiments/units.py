@@ -112,13 +112,15 @@ def arm_crossovers(feed: DataFrame) -> DataFrame:
     )
 
 
-def low_exposure(units: DataFrame, views: int = 10, ctr_threshold: float = 0.2) -> DataFrame:
+def low_exposure(
+    units: DataFrame, views: int = 10, ctr_threshold: float = 0.2, by: Sequence[str] = ()
+) -> DataFrame:
     """Per arm, the users with fewer than ``views`` views, and how many are below or above a CTR.
 
     Few views make extreme ratios, so this shows whether they could explain an arm's shape.
     """
     few_views = F.col("views") < views
-    return units.groupBy("exp_group").agg(
+    return units.groupBy(*by, "exp_group").agg(
         count_rows("users"),
         F.count_if(few_views).alias("low_view_users"),
         F.count_if(few_views & (F.col("ctr") < ctr_threshold)).alias("low_ctr_users"),

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 _MAX_ARMS = 2**31 - 1
 
 
-def hashed_arm(user_id: str, salt: str, arms: int) -> Column:
+def hashed_arm(user_id: str, salt: str | Column, arms: int) -> Column:
     """The MD5 digest of ``<user_id>-<salt>``, read as a 128-bit integer, modulo ``arms``."""
     if not 1 <= arms <= _MAX_ARMS:
         raise ValueError(f"arms must be between 1 and {_MAX_ARMS}, not {arms}")
-    digest = F.md5(F.concat(F.col(user_id).cast("string"), F.lit(f"-{salt}")))
+    digest = F.md5(F.concat(F.col(user_id).cast("string"), F.lit("-"), F.lit(salt)))
     # Horner's rule over four 32-bit words keeps every step inside a signed 64-bit integer.
     remainder = F.lit(0).cast("bigint")
     for start in range(1, 33, 8):

@@ -15,6 +15,7 @@ from feedgauge.operators import cube
 from feedgauge.operators.activity import user_activity
 from feedgauge.operators.events import service_events
 from feedgauge.operators.profiles import distinct_profiles, profile_sightings
+from feedgauge.plans.profile_store import refresh_profiles
 from feedgauge.plans.sections import ReportFolder
 from feedgauge.runtime import materialize, run_together
 from feedgauge.sources.ledger import Ledger
@@ -48,6 +49,24 @@ def load_daily_cube(
     return table.read()
 
 
+def load_named_cube(
+    feed: DataFrame, messages: DataFrame, run_time: Moment, name: str, folder: str
+) -> DataFrame:
+    """Store the day before ``run_time`` in the catalog table ``name``, and return that table.
+
+    The table is created if it is absent, with its files in ``<folder>/cube``. A run sees only the
+    rows loaded before it, so a rerun stores the same day again whatever has come since. Profiles
+    are kept in ``<folder>/profiles``, and only the first run reads all history for them.
+    """
+    logs = [log.where(F.col("loaded_at") < F.lit(utc(run_time))) for log in (feed, messages)]
+    # A profile is known from the moment it is loaded, even if its row is dated later.
+    as_loaded = (log.withColumn("time", F.col("loaded_at")) for log in logs)
+    profiles = refresh_profiles(*as_loaded, run_time, f"{folder}/profiles")
+    load_daily_cube(*logs, run_time, f"{folder}/cube", profiles=profiles)
+    cube_table(feed.sparkSession, f"{folder}/cube").register(name)
+    return feed.sparkSession.table(name).select(*CUBE)
+
+
 def backfill_cube(
     feed: DataFrame,
     messages: DataFrame,

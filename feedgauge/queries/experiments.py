@@ -14,11 +14,12 @@ from feedgauge.experiments import (
     resampling,
     shapes,
     significance,
+    split_audit,
     units,
 )
 from feedgauge.experiments.pairs import arms_of
 from feedgauge.functions.periods import between_dates
-from feedgauge.plans import experiment_reports
+from feedgauge.plans import experiment_reports, study_reports
 from feedgauge.queries import inputs
 from feedgauge.queries.inputs import AA_ARMS, AA_WEEK, AB_WEEK, MAIN_PAIR, RANKER_PAIRS
 from feedgauge.runtime import scratch_folder
@@ -26,6 +27,7 @@ from feedgauge.sources import csv_files, schemas
 
 SPLIT_SALT = "exp1"
 SPLIT_ARMS = 5
+AUDIT_SALTS = tuple(f"exp{number}" for number in range(1, 1001))
 
 _RANKER_ARMS = arms_of(RANKER_PAIRS)
 
@@ -65,6 +67,13 @@ def unit_files_ab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment_reports.past_studies_report(files, folder)["summary"]
 
 
+def unit_files_ab_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the uploads as CSV files, run the whole A/B analysis on those, and return its tests."""
+    files = inputs.table(spark, data_dir, "unit_files", schemas.UNIT_FILES)
+    paths = csv_files.write_study_files(files, scratch_folder(spark, "study-files"))
+    return study_reports.study_report(spark, paths, inputs.report_folder(spark, "ab"))["summary"]
+
+
 def experiment_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The experiment week's units, exported as CSV and read back."""
     folder, edition = scratch_folder(spark, "units"), AB_WEEK[0]
@@ -77,6 +86,12 @@ def hash_group_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.assign_arms(inputs.events(spark, data_dir), SPLIT_SALT, SPLIT_ARMS)
 
 
+def hash_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The A/A week's users split under 1,000 salts: arm sizes, and how often CTR differs."""
+    feed = inputs.feed(spark, data_dir)
+    return split_audit.audit_splits(feed, AA_WEEK, AUDIT_SALTS, SPLIT_ARMS, AA_ARMS)
+
+
 def arm_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the arms were of equal size in the A/A week and in the experiment week."""
     return units.arm_balance(inputs.feed(spark, data_dir), {"aa": AA_WEEK, "ab": AB_WEEK})

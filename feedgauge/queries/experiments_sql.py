@@ -63,9 +63,11 @@ SELECT n_a, n_b, mean_a, mean_b, {_TEST}
 FROM {welch(f'''
     SELECT {sample_moments("ctr", "exp_group = 2", "exp_group = 3")} FROM ({AA_UNITS})''')}"""
 
+_ARM_OF_DIGEST = """((('0x' || digest[:16])::UBIGINT::UHUGEINT * 18446744073709551616::UHUGEINT
+                     + ('0x' || digest[17:])::UBIGINT::UHUGEINT) % 5::UHUGEINT)::INT"""
+
 HASHED_ARMS = f"""{WITH_LOGS}
-SELECT user_id, ((('0x' || digest[:16])::UBIGINT::UHUGEINT * 18446744073709551616::UHUGEINT
-                  + ('0x' || digest[17:])::UBIGINT::UHUGEINT) % 5::UHUGEINT)::INT AS assigned_group
+SELECT user_id, {_ARM_OF_DIGEST} AS assigned_group
 FROM (SELECT DISTINCT user_id, md5(user_id || '-exp1') AS digest FROM acts)"""
 
 _CHI_SQUARE_LOG_DENSITY = "(df / 2 - 1) * ln(x) - x / 2 - df / 2 * ln(2) - lgamma(df / 2)"
@@ -83,6 +85,23 @@ SELECT sizes.*, users / everyone AS share,
        chi_square, {upper_tail(_CHI_SQUARE_LOG_DENSITY, "chi_square")} AS p_value
 FROM sizes JOIN tests USING (period)"""
 
+SPLITS_UNDER_MANY_SALTS = f"""{WITH_LOGS},
+users AS (SELECT user_id, {CTR} AS ctr FROM feed WHERE {_IN_AA_WEEK} GROUP BY 1 HAVING {VIEWS} > 0),
+assigned AS (
+    SELECT salt, ctr, {_ARM_OF_DIGEST} AS arm
+    FROM (SELECT 'exp' || range AS salt, ctr, md5(user_id || '-' || salt) AS digest
+          FROM range(1, 1001) LEFT JOIN users ON true)),
+tests AS (
+    FROM {welch(f'''
+        SELECT salt, [{", ".join(f"count(*) FILTER (arm = {arm})" for arm in range(5))}] AS sizes,
+               nullif(count(arm), 0) / 5 AS expected, {sample_moments("ctr", "arm = 2", "arm = 3")}
+        FROM assigned GROUP BY salt''')})
+SELECT salt, sizes AS arm_sizes, {upper_tail(_CHI_SQUARE_LOG_DENSITY, "chi_square")} AS balance_p,
+       t, p_two_sided AS p_value, avg(if(p_two_sided <= 0.05, 1, 0)) OVER () AS false_positive_rate
+FROM (SELECT * REPLACE (4 AS df),
+             list_sum(list_transform(sizes, lambda n: (n - expected) ^ 2)) / expected AS chi_square
+      FROM tests)"""
+
 ARM_CROSSOVERS = f"""{WITH_LOGS}
 SELECT user_id, list_sort(list(DISTINCT exp_group)) AS arms, first_arm,
        min(time) FILTER (exp_group != first_arm) AS crossed_at,

@@ -10,6 +10,7 @@ from feedgauge.operators import (
     audience,
     circles,
     cohorts,
+    conversion,
     demographics,
     influence,
     kpis,
@@ -129,6 +130,11 @@ def message_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention_matrix(message_cohort_retention(spark, data_dir))
 
 
+def view_like_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's share of views that became likes, and its likes without a view."""
+    return conversion.view_like_conversion(inputs.feed(spark, data_dir))
+
+
 def retention_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily retention of each starting day's users, by how they were won."""
     return cohorts.retention_by_source(inputs.feed(spark, data_dir))

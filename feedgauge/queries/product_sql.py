@@ -267,3 +267,23 @@ users AS MATERIALIZED (
     GROUP BY user_id),
 scores_0 AS MATERIALIZED (SELECT *, 1 / n AS score FROM users), {_RANK_STEPS}
 SELECT * EXCLUDE (n) FROM scores_20"""
+
+VIEW_LIKE_CONVERSION = f"""{WITH_LOGS},
+seen AS (SELECT DISTINCT user_id, post_id, time, action, event_date FROM feed
+         WHERE post_id IS NOT NULL AND action IN ('view', 'like')),
+matched AS (
+    SELECT l.user_id, l.post_id, l.time, max(v.time) AS viewed_at
+    FROM seen l LEFT JOIN seen v
+      ON v.user_id = l.user_id AND v.post_id = l.post_id AND v.action = 'view' AND v.time <= l.time
+    WHERE l.action = 'like' GROUP BY ALL),
+outcomes AS (
+    SELECT user_id, post_id, time, 'like' AS action, viewed_at IS NULL AS orphan FROM matched
+    UNION ALL BY NAME
+    SELECT user_id, post_id, viewed_at AS time, 'view' AS action,
+           (epoch_us(min(matched.time)) - epoch_us(viewed_at)) / 1e6 AS wait
+    FROM matched GROUP BY user_id, post_id, viewed_at)
+SELECT event_date, count(*) FILTER (action = 'view') AS views,
+       count(*) FILTER (action = 'like') AS likes, count(*) FILTER (orphan) AS orphan_likes,
+       count(wait) AS liked_views, liked_views / nullif(views, 0) AS conversion,
+       quantile_cont(wait, 0.5) AS median_seconds
+FROM seen LEFT JOIN outcomes USING (user_id, post_id, time, action) GROUP BY event_date"""

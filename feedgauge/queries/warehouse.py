@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from feedgauge.sources import schemas
 
 LAST_CUBE_REFRESH = "2023-02-20 12:00:00"
 
+# Three daily runs, of which the last is repeated.
+CUBE_RUNS = ("2023-02-20 12:00:00", "2023-02-21 12:00:00", inputs.NOON, inputs.NOON)
+
 # The load times at which the logs are divided into three deliveries.
 DELIVERY_CUTS = ("2023-02-01", "2023-02-22")
 
@@ -26,6 +31,15 @@ def daily_cube_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube_loads.load_daily_cube(*logs, inputs.NOON, target)
 
 
+def cube_named_table_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new named cube table after several daily runs that keep their profiles between them."""
+    logs, folder = inputs.logs(spark, data_dir), scratch_folder(spark, "named-cube")
+    name = f"activity_cube_{uuid.uuid4().hex}"
+    for run_time in CUBE_RUNS:
+        table = cube_loads.load_named_cube(*logs, run_time, name, folder)
+    return table
+
+
 def cube_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cube of every logged day, from a backfill that stops halfway and is then resumed."""
     logs, target = inputs.logs(spark, data_dir), scratch_folder(spark, "cube")

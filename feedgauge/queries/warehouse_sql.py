@@ -48,6 +48,17 @@ profiled AS (
 
 CUBE_OF_YESTERDAY = f"SELECT * FROM ({CUBE_OF_EVERY_DAY}) WHERE event_date = '2023-02-21'"
 
+CUBE_AS_LOADED_BY_NOON = " UNION ALL ".join(
+    f"""(
+    WITH feed_actions AS (FROM main.feed_actions WHERE epoch_us(loaded_at) < {run}),
+    message_actions AS (FROM main.message_actions WHERE epoch_us(loaded_at) < {run})
+    FROM ({WITH_LOGS}, {_ACTIVITY}, {_PROFILES},
+          profiled AS (FROM activity LEFT JOIN profiles USING (user_id) WHERE event_date = '{day}')
+          {_cube("profiled")}))"""
+    for day in ("2023-02-19", "2023-02-20", "2023-02-21")
+    for run in [f"epoch_us(DATE '{day}' + INTERVAL 36 HOUR)"]
+)
+
 REFRESHED_CUBE = f"""{WITH_LOGS}, {_ACTIVITY}, {_PROFILES},
 stale AS (
     SELECT DISTINCT event_date::VARCHAR AS day FROM acts WHERE loaded_at > '2023-02-20 12:00'),

@@ -15,6 +15,7 @@ RUNS = {
     f"load-cube {LOGS} --run-time 2023-01-05T12:00 --register cube": ("event_date", "2023-01-04"),
     f"load-cube {LOGS} --run-time 2023-01-05 --latest-profile": ("event_date", "2023-01-04"),
     f"load-cube {LOGS} --run-time 2023-01-05 --profile-store {{data}}/known": ("dimension", "os"),
+    f"load-named-cube {LOGS} --run-time 2023-01-05 --table daily": ("event_date", "2023-01-04"),
     f"backfill-cube {LOGS} {WEEK}": ("event_date", "2023-01-07"),
     f"refresh-cube {LOGS} --last-refresh 2023-03-20 --input {{data}}/stored_cube": (
         "event_date", "a/b=c"
@@ -30,6 +31,8 @@ RUNS = {
     f"check-alerts {LOGS} --run-time 2023-01-09T12:00 --coef 0": ("status", "alert"),
     f"catch-up-alerts {LOGS} --last-check 2023-02-21": ("event_date", "2023-02-22"),
     f"assign-arms {LOGS} --salt autumn --arm-count 7": ("assigned_group", "6"),
+    f"audit-split {FEED} {WEEK} --salt s --salt-count 9 --arm-count 2 --arms 0,1": ("salt", "s9"),
+    "study-report --study old {data}/units.csv": ("pooled_control", "0.3"),
     "aa-report --units {data}/units.csv --arms 5,6 --seed 3": ("sample_size", "2"),
     "ab-report --units {data}/units.csv --arms 5,6": ("pooled_control", "0.3"),
     f"linearized-report {FEED} {WEEK} --pairs 2,1 0,3": ("control_group", "2"),

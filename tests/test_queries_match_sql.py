@@ -18,6 +18,7 @@ from tests.support import assert_matches_sql, side_by_side
 
 STATEMENTS = {
     warehouse.daily_cube_load: warehouse_sql.CUBE_OF_YESTERDAY,
+    warehouse.cube_named_table_runs: warehouse_sql.CUBE_AS_LOADED_BY_NOON,
     warehouse.cube_backfill: warehouse_sql.CUBE_OF_EVERY_DAY,
     warehouse.cube_late_upsert: warehouse_sql.REFRESHED_CUBE,
     warehouse.stored_cube_repair: warehouse_sql.REPAIRED_CUBE,
@@ -43,6 +44,7 @@ STATEMENTS = {
     product.feed_kpi_slices: product_sql.FEED_KPI_SLICES,
     product.kpi_period_changes: product_sql.KPI_PERIOD_CHANGES,
     product.top_posts_daily: product_sql.TOP_POSTS,
+    product.view_like_conversion: product_sql.VIEW_LIKE_CONVERSION,
     product.feed_sessions: product_sql.FEED_SESSIONS,
     product.feed_cohort_retention: product_sql.FEED_RETENTION,
     product.message_cohort_retention: product_sql.MESSAGE_RETENTION,
@@ -67,6 +69,7 @@ STATEMENTS = {
     monitoring.late_rows_alert_flips: monitoring_sql.LATE_ROW_FLIPS,
     experiments.linearized_likes_report: experiments_sql.METRIC_SENSITIVITY,
     experiments.unit_files_ab_tests: experiments_sql.PAST_STUDY_TESTS,
+    experiments.hash_split_audit: experiments_sql.SPLITS_UNDER_MANY_SALTS,
     experiments.experiment_units: experiments_sql.EXPERIMENT_UNITS,
     experiments.hash_group_assignment: experiments_sql.HASHED_ARMS,
     experiments.arm_balance_check: experiments_sql.ARM_BALANCE,
@@ -92,6 +95,7 @@ STATEMENTS = {
     streams.stream_message_activity: warehouse_sql.USER_MESSAGE_ACTIVITY,
     streams.stream_daily_cube: warehouse_sql.CUBE_OF_EVERY_DAY,
     streams.stream_closed_slots: streams_sql.CLOSED_SLOTS,
+    streams.stream_watermarked_slots: streams_sql.WATERMARKED_SLOTS,
     streams.stream_slot_alerts: streams_sql.LIVE_ALERTS,
     streams.stream_experiment_monitor: experiments_sql.LINEARIZED_TEST,
     streams.stream_log_dedup: streams_sql.DISTINCT_FEED_EVENTS,
