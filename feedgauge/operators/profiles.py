@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.frames import join_null_safe, probably_among
 from feedgauge.functions.measures import IS_FEED, count_rows
-from feedgauge.functions.periods import day_of
+from feedgauge.functions.periods import day_of, slot_of
 from feedgauge.operators.events import service_events
 from feedgauge.runtime import materialize
 
@@ -80,30 +80,31 @@ def profile_history(log: DataFrame) -> DataFrame:
     """Each user's numbered profile versions, with periods that neither overlap nor leave gaps.
 
     If a user's rows at one instant disagree, the greatest profile stands. Changes are found
-    within each day and then stitched together, so no task orders a user's whole history.
+    within each quarter hour and then stitched together, so even one day of a robot whose profile
+    never rests is ordered by many tasks.
     """
-    runs = materialize(_runs_within_days(_observations(log)))
-    by_day = Window.partitionBy("user_id").orderBy("event_date")
-    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    later_days = (
+    runs = materialize(_runs_within_slots(_observations(log)))
+    by_slot = Window.partitionBy("user_id").orderBy("slot_start")
+    earlier_slots = by_slot.rowsBetween(Window.unboundedPreceding, -1)
+    later_slots = (
         Window.partitionBy("user_id")
-        .orderBy(F.desc("event_date"))
+        .orderBy(F.desc("slot_start"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    # A day's first run starts no version if it continues the user's last profile.
-    continues = F.lag("closing_profile").over(by_day).eqNullSafe(F.col("profile"))
-    days = (
+    # A slot's first run starts no version if it continues the user's last profile.
+    continues = F.lag("closing_profile").over(by_slot).eqNullSafe(F.col("profile"))
+    slots = (
         runs.where("run = 1")
         .withColumn("continues", continues)
         .select(
             "user_id",
-            "event_date",
+            "slot_start",
             "continues",
-            F.expr("sum(runs - int(continues))").over(earlier_days).alias("earlier_versions"),
-            F.expr("min(if(continues, next_time, time))").over(later_days).alias("next_change"),
+            F.expr("sum(runs - int(continues))").over(earlier_slots).alias("earlier_versions"),
+            F.expr("min(if(continues, next_time, time))").over(later_slots).alias("next_change"),
         )
     )
-    versions = runs.join(days, ["user_id", "event_date"]).where("run > 1 OR NOT continues")
+    versions = runs.join(slots, ["user_id", "slot_start"]).where("run > 1 OR NOT continues")
     return versions.selectExpr(
         "user_id",
         "int(coalesce(earlier_versions, 0) + run - int(continues)) AS version",
@@ -140,15 +141,16 @@ def _observations(log: DataFrame) -> DataFrame:
     return settled.unionByName(contested)
 
 
-def _runs_within_days(observations: DataFrame) -> DataFrame:
-    """One numbered row per stretch of a user's day during which the profile stayed the same."""
-    by_time = Window.partitionBy("user_id", "event_date").orderBy("time")
-    whole_day = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = observations.withColumn("previous", F.lag("profile").over(by_time))
+def _runs_within_slots(observations: DataFrame) -> DataFrame:
+    """One numbered row per stretch of a user's slot during which the profile stayed the same."""
+    slotted = observations.select("user_id", slot_of(), "time", "profile")
+    by_time = Window.partitionBy("user_id", "slot_start").orderBy("time")
+    whole_slot = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = slotted.withColumn("previous", F.lag("profile").over(by_time))
     return starts.where("NOT previous <=> profile").select(
-        *observations.columns,
+        *slotted.columns,
         F.row_number().over(by_time).alias("run"),
         F.lead("time").over(by_time).alias("next_time"),
-        F.count("*").over(whole_day).alias("runs"),
-        F.last("profile").over(whole_day).alias("closing_profile"),
+        F.count("*").over(whole_slot).alias("runs"),
+        F.last("profile").over(whole_slot).alias("closing_profile"),
     )

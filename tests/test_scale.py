@@ -1,6 +1,7 @@
 """Properties of the physical plans that keep the operators fast on very large logs."""
 
 import re
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,18 @@ from feedgauge import runtime, skew
 from feedgauge.experiments import linearization, normality, shapes, significance, units
 from feedgauge.frames import probably_among
 from feedgauge.functions.periods import day_of, trailing_days
-from feedgauge.operators import activity, audience, cohorts, cube, kpis, profiles, sessions, slots
+from feedgauge.operators import (
+    activity,
+    audience,
+    circles,
+    cohorts,
+    cube,
+    influence,
+    kpis,
+    profiles,
+    sessions,
+    slots,
+)
 from feedgauge.operators.sketches import estimated_audience_flow
 from feedgauge.queries import inputs, warehouse_sql
 from feedgauge.sources.logs import read_log
@@ -163,6 +175,47 @@ def test_no_arm_is_joined_in_one_task(spark, datasets, unaided):
         assert of_values and all("_salt" in join.leftKeys().toString() for join in of_values)
 
 
+def watch_busiest_task(monkeypatch, module, function, shares):
+    """Whenever ``function`` returns a frame, note the share of its rows that one task holds."""
+    original = getattr(module, function)
+
+    def watched(*arguments):
+        result = original(*arguments)
+        tasks = result.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+        shares.append(tasks.to_pandas().value_counts(normalize=True).max())
+        return result
+
+    monkeypatch.setattr(module, function, watched)
+
+
+def test_no_hub_or_giant_circle_is_joined_in_one_task(spark, unaided, monkeypatch):
+    star = spark.range(1, 5000).selectExpr("stack(2, 0L, id, id, 0L) AS (user_id, receiver_id)")
+    shares = []
+    watch_busiest_task(monkeypatch, influence, "salted_join", shares)
+    watch_busiest_task(monkeypatch, circles, "with_group_totals", shares)
+    assert influence.influence_rank(star, iterations=1).count() == 5000
+    assert circles.message_circles(star).where("circle_size = 5000").count() == 5000
+    assert len(shares) == 3 and max(shares) < 0.3
+
+
+def test_a_day_of_ever_changing_profiles_is_ordered_by_many_tasks(spark, unaided, monkeypatch):
+    robot = spark.range(86_400).selectExpr(
+        "1L AS user_id",
+        "timestamp_seconds(1672617600 + id) AS time",
+        "1 AS gender",
+        "int(id DIV 7 % 2) AS age",
+        "'a' AS os",
+    )
+    shares = []
+    watch_busiest_task(monkeypatch, profiles, "_runs_within_slots", shares)
+    history = profiles.profile_history(robot).selectExpr(
+        "version", *(f"unix_seconds({end}) - 1672617600" for end in ("valid_from", "valid_to"))
+    )
+    periods = pairwise([*range(0, 86_400, 7), None])
+    assert sorted(history.collect()) == [(n, *period) for n, period in enumerate(periods, 1)]
+    assert max(shares) < 0.3
+
+
 def test_the_bitmap_filter_keeps_every_wanted_row_and_few_others(spark):
     kept = probably_among(spark.range(100_000), spark.range(0, 100_000, 1000), words=100)
     assert kept.where("id % 1000 = 0").count() == 100
