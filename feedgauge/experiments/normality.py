@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.distributions import normal_quantile, normal_upper_tail
+from feedgauge.functions.distributions import normal_quantile, normal_upper_tail, polynomial
 from feedgauge.operators.ordering import positions, ranked, value_counts
 
 # Royston's polynomials, lowest power first: corrections to the two outermost weights in
@@ -56,7 +56,8 @@ def _score_sums(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         return f"max(if(position = {position}, {column}, NULL))"
 
     ordered = positions(ranked(value_counts(values, keys), keys), keys)
-    scored = ordered.withColumn("score", normal_quantile("(position + 1 - 0.375D) / (n + 0.25D)"))
+    shares = ordered.selectExpr("*", "(position + 1 - 0.375D) / (n + 0.25D) AS share")
+    scored = shares.withColumn("score", normal_quantile("share"))
     return scored.groupBy(*keys, "n").agg(
         F.expr("sum(score * value) AS scored_sum"),
         F.expr("sum(score * score) AS score_squares"),
@@ -70,7 +71,7 @@ def _score_sums(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _statistic(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     def end_weight(end: str, correction: Sequence[float]) -> str:
-        return f"{end}_score / sqrt(score_squares) + {_polynomial(correction, '1 / sqrt(n)')}"
+        return f"{end}_score / sqrt(score_squares) + {polynomial(correction, '1 / sqrt(n)')}"
 
     defined = f"n >= {_SMALLEST_SAMPLE} AND outer_span > 0"
     weights = sums.selectExpr(
@@ -90,12 +91,7 @@ def _statistic(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _normalized_statistic() -> str:
     """SQL that turns ``w`` into a standard normal variable, for a normal sample of size ``n``."""
     return f"""CASE WHEN n <= 11
-        THEN (-ln({_polynomial(_SMALL_BOUND, "n")} - ln(1 - w)) - {_polynomial(_SMALL_MEAN, "n")})
-             / exp({_polynomial(_SMALL_LOG_SD, "n")})
-        ELSE (ln(1 - w) - {_polynomial(_LARGE_MEAN, "ln(n)")})
-             / exp({_polynomial(_LARGE_LOG_SD, "ln(n)")}) END"""
-
-
-def _polynomial(factors: Sequence[float], x: str) -> str:
-    terms = (f"{factor}D * pow({x}, {power})" for power, factor in enumerate(factors))
-    return f"({' + '.join(terms)})"
+        THEN (-ln({polynomial(_SMALL_BOUND, "n")} - ln(1 - w)) - {polynomial(_SMALL_MEAN, "n")})
+             / exp({polynomial(_SMALL_LOG_SD, "n")})
+        ELSE (ln(1 - w) - {polynomial(_LARGE_MEAN, "ln(n)")})
+             / exp({polynomial(_LARGE_LOG_SD, "ln(n)")}) END"""

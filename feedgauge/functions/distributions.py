@@ -1,14 +1,39 @@
 """Tail probabilities and quantiles, evaluated on the executors' JVM.
 
 Spark SQL has no special functions of its own, but it ships Apache Commons Math, whose static
-methods ``reflect`` can call. Arguments are SQL expressions; a null argument gives null.
+methods ``reflect`` can call. That suits the tails, which are needed once per test. The normal
+quantile is needed once per user, so it is plain arithmetic that Spark compiles. Arguments are SQL
+expressions; a null argument gives null.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Numerators and denominators of the normal quantile, lowest power first, in its centre, its tails
+# and its far tails (Wichura, 1988: algorithm AS 241). They are good to about 16 digits.
+_CENTRE = (
+    (3.3871328727963665, 133.14166789178438, 1971.5909503065513, 13731.69376550946,
+     45921.95393154987, 67265.7709270087, 33430.57558358813, 2509.0809287301227),
+    (1.0, 42.31333070160091, 687.1870074920579, 5394.196021424751,
+     21213.794301586597, 39307.89580009271, 28729.085735721943, 5226.495278852854),
+)
+_TAIL = (
+    (1.4234371107496835, 4.630337846156546, 5.769497221460691, 3.6478483247632045,
+     1.2704582524523684, 0.2417807251774506, 0.022723844989269184, 7.745450142783414e-4),
+    (1.0, 2.053191626637759, 1.6763848301838038, 0.6897673349851,
+     0.14810397642748008, 0.015198666563616457, 5.475938084995345e-4, 1.0507500716444169e-9),
+)
+_FAR_TAIL = (
+    (6.657904643501103, 5.463784911164114, 1.7848265399172913, 0.29656057182850487,
+     0.026532189526576124, 0.0012426609473880784, 2.7115555687434876e-5, 2.0103343992922881e-7),
+    (1.0, 0.599832206555888, 0.1369298809227358, 0.014875361290850615,
+     7.868691311456133e-4, 1.8463183175100548e-5, 1.421511758316446e-7, 2.0442631033899397e-15),
+)
+
 
 def student_two_sided(t: str, df: str) -> Column:
     """P(|T| >= |t|) for Student's distribution with ``df`` degrees of freedom."""
@@ -26,8 +51,15 @@ def normal_upper_tail(z: str) -> Column:
 
 
 def normal_quantile(probability: str) -> Column:
-    """The z below which the standard normal distribution has the given probability."""
-    return F.expr(_special("Erf.erfInv", f"2 * ({probability}) - 1") + " * sqrt(2)")
+    """The z below which the standard normal distribution has a probability; null at 0 and 1."""
+    offset = f"(({probability}) - 0.5D)"
+    depth = f"sqrt(-ln(least({probability}, 1D - ({probability}))))"
+    centre = _quotient(_CENTRE, f"0.180625D - {offset} * {offset}")
+    tail, far_tail = _quotient(_TAIL, f"{depth} - 1.6D"), _quotient(_FAR_TAIL, f"{depth} - 5D")
+    return F.expr(
+        f"""CASE WHEN abs({offset}) <= 0.425D THEN {offset} * {centre}
+            ELSE sign({offset}) * if({depth} <= 5D, {tail}, {far_tail}) END"""
+    )
 
 
 def chi_square_upper_tail(statistic: str, df: str) -> Column:
@@ -35,6 +67,16 @@ def chi_square_upper_tail(statistic: str, df: str) -> Column:
     return F.expr(_special("Gamma.regularizedGammaQ", f"({df}) / 2", f"({statistic}) / 2"))
 
 
+def polynomial(factors: Sequence[float], x: str) -> str:
+    """SQL for a polynomial in ``x`` by Horner's rule. The lowest power's factor comes first."""
+    lowest, *higher = factors
+    return f"({lowest}D + ({x}) * {polynomial(higher, x)})" if higher else f"({lowest}D)"
+
+
+def _quotient(polynomials: Sequence[Sequence[float]], x: str) -> str:
+    return " / ".join(polynomial(factors, x) for factors in polynomials)
+
+
 def _special(function: str, *arguments: str) -> str:
     owner, method = function.split(".")
     known = " AND ".join(f"({argument}) IS NOT NULL" for argument in arguments)

@@ -91,6 +91,15 @@ def test_normal_and_chi_square_functions(spark):
     assert evaluate(spark, distributions.normal_upper_tail("double(NULL)")) is None
 
 
+def test_normal_quantiles_are_exact_from_the_centre_to_the_far_tails(spark):
+    tails = [10.0**-power for power in range(3, 16)]
+    shares = [*(step / 200 for step in range(1, 200)), *tails, *(1 - p for p in tails), 1e-300]
+    table = literal_table(spark, [(p,) for p in [*shares, 0.0, 1.0, None]], {"p": "double"})
+    found = dict(table.select("p", distributions.normal_quantile("p")).collect())
+    assert [found.pop(p) for p in (0.0, 1.0, None)] == [None] * 3
+    assert found == pytest.approx({p: NormalDist().inv_cdf(p) for p in shares}, rel=1e-14, abs=0)
+
+
 @pytest.mark.parametrize("arms", [1, 5, 2**31 - 1])
 def test_arms_use_the_whole_digest(spark, arms):
     ids = [-(2**63), -1, *range(9), 2**63 - 1]
