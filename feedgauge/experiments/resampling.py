@@ -16,8 +16,8 @@ from feedgauge.experiments.significance import moments, with_welch
 from feedgauge.frames import stack
 from feedgauge.functions.hashing import poisson_weight
 from feedgauge.functions.measures import ratio
-from feedgauge.operators.ordering import positions, ranked, value_counts
-from feedgauge.runtime import broadcast_if_small, materialize, parallelism, spread
+from feedgauge.operators.ordering import ranked, value_counts, values_at
+from feedgauge.runtime import materialize, parallelism, spread
 
 ALPHA = 0.05
 
@@ -84,8 +84,8 @@ def subsample_tests(
 ) -> DataFrame:
     """Welch's test of CTR on repeated samples of both arms, drawn without replacement.
 
-    Samples hold ``size`` units, or half the smaller arm if that is less. Units are numbered once
-    and each replicate draws numbers, so the draws cost the same however large the arms are.
+    Samples hold ``size`` units, or half the smaller arm if that is less. Each replicate draws
+    positions among the ranked distinct CTRs, so the draws cost the same however large the arms are.
     """
     if arm_a == arm_b:
         raise ValueError("An A/A test needs two different arms")
@@ -97,16 +97,8 @@ def subsample_tests(
     populations = (found.get(0, 0), found.get(1, 0))
     size = min(size, min(populations) // 2)
 
-    # One number identifies a unit of either arm, which makes the lookup an array access.
-    unit = F.expr("position * 2 + side AS unit")
-    numbered = positions(ranks, ["side"]).select(unit, "value")
-    samples = (
-        _draw_positions(spark, populations, replicates, size, seed)
-        .select("replicate", "side", unit)
-        .join(broadcast_if_small(numbered, sum(populations)), "unit", "left")
-        .groupBy("replicate", "side")
-        .agg(*moments("value"))
-    )
+    draws = values_at(_draw_positions(spark, populations, replicates, size, seed), ranks, ["side"])
+    samples = draws.groupBy("replicate", "side").agg(*moments("value"))
     side_by_side = (
         stack([samples, _numbers(spark, replicates, "replicate")])
         .groupBy("replicate")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.frames import stack
 from feedgauge.functions.measures import count_rows
-from feedgauge.runtime import spread
+from feedgauge.runtime import broadcast_if_small, spread
 
 # A range spans 0.07% of its values' size. That needs no pass to find boundaries, and is narrow
 # enough: counts and ratios of counts from a trillion log rows leave a few million in one at most.
@@ -91,6 +91,30 @@ def positions(ranks: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def values_at(wanted: DataFrame, ranks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each ``wanted`` row the ``value`` at its ``position`` among materialized ``ranks``.
+
+    Positions are cut into about as many blocks as there are distinct values, and a value is listed
+    in each block that it reaches (a guide table; Chen and Asau, 1974). That table does not grow
+    with the groups' sizes, and a random position meets about two of its rows.
+    """
+    distinct, size = ranks.selectExpr("count(*)", "sum(weight)").first()
+    width = -(-size // distinct) if distinct else 1
+    reaches = ranks.selectExpr(*keys, "value", "n", "below AS low", "below + weight - 1 AS high")
+    in_blocks = reaches.selectExpr(
+        "*", f"low DIV {width} AS below", f"high DIV {width} - low DIV {width} + 1 AS weight"
+    )
+    guide = positions(in_blocks, [*keys, "low", "high"]).selectExpr(
+        *keys, "position AS block", "low", "high", "value"
+    )
+    return (
+        wanted.selectExpr("*", f"position DIV {width} AS block")
+        .join(broadcast_if_small(guide, 2 * distinct), [*keys, "block"])
+        .where("position BETWEEN low AND high")
+        .select(*wanted.columns, "value")
+    )
+
+
 def quantiles(shares: Mapping[str, float]) -> list[Column]:
     """Aggregates over ``ranked`` values: exact, linearly interpolated quantiles by name."""
     columns = []

@@ -187,3 +187,19 @@ def test_the_one_pass_linearized_test_keeps_its_precision_beside_a_robot(spark):
     error = math.sqrt((control.var(ddof=1) + treatment.var(ddof=1)) / 501)
     expected = (treatment.mean() - control.mean()) / error
     assert one(linearization.linearized_test(units, [(0, 1)]))["t"] == approx(expected, rel=1e-6)
+
+
+def test_every_position_finds_its_value(spark):
+    samples = [awkward_sample(0), [0.0] * 2000 + A, [7.0]]
+    ranks = ordering.ranked(ordering.value_counts(values_of(spark, *samples), ARM), ARM)
+    wanted = [(arm, *at) for arm, sample in enumerate(samples) for at in enumerate(sorted(sample))]
+    schema = {"exp_group": "int", "position": "bigint"}
+    asked = literal_table(spark, [row[:2] for row in wanted], schema)
+    assert rows(ordering.values_at(asked, ranks, ARM)) == wanted
+
+
+def test_positions_among_trillions_are_found_without_listing_them(spark):
+    counts = spark.range(3).selectExpr("0 AS exp_group", "id * 1D AS value", f"{10**12} AS weight")
+    asked = spark.range(10**12 - 1, 10**12 + 1).selectExpr("0 AS exp_group", "id AS position")
+    found = ordering.values_at(asked, ordering.ranked(counts, ARM), ARM)
+    assert rows(found, "position", "value") == [(10**12 - 1, 0), (10**12, 1)]
