@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.frames import stack
 from feedgauge.functions.measures import (
     FEED,
     IS_FEED,
@@ -63,39 +64,50 @@ class LiveSummary(LiveJob):
 
     @abstractmethod
     def changes(self, updates: DataFrame) -> DataFrame:
-        """Reduce the state rows that a batch updated to one change per row of the target."""
+        """Reduce a batch of the plan's output to one change per row of the target."""
 
     @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Combine stored rows with their changes. Of two running counts, the greater is newer."""
+        """Combine stored rows with their changes."""
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         self._upserts.apply(self.changes(batch.select("*", day_of("slot_start"))), batch_id)
 
-    def running_counts(self, events: DataFrame, by: str) -> DataFrame:
-        """Running counts per period and slice, in total and for each user, who may be ``is_new``.
 
-        Streams cannot count distinct values, and ``dropDuplicates`` would send all of a robot's
-        rows to one task. An aggregation combines them first, and a user is new if all their rows
-        came with one batch. The total, which is the row without a user, has the greatest counts.
-        """
-        rows = self.with_period(events).withColumns(
-            {"user_id": F.expr("explode(array(user_id, NULL))"), "batch": F.current_timestamp()}
-        )
-        return rows.groupBy("slot_start", by, "user_id").agg(
-            F.expr("user_id IS NOT NULL AND min(batch) = max(batch) AS is_new"),
+class ExactCounts(LiveSummary):
+    """A summary that counts events and distinct users for each period and value of ``slice_by``.
+
+    Streams cannot count distinct values, and ``dropDuplicates`` would send all of a robot's rows
+    to one task. So the state counts each user's rows, which combine before they move, and a user
+    is new if the batch itself holds all of them.
+    """
+
+    slice_by: str
+
+    def transform(self, events: DataFrame) -> DataFrame:
+        rows = self.with_period(events).drop("time")
+        seen = rows.groupBy("slot_start", self.slice_by, "user_id").agg(count_rows("rows_so_far"))
+        return stack([rows, seen])
+
+    def added_per_user(self, updates: DataFrame) -> DataFrame:
+        """Each user's counts in the batch alone, and whether the user ``is_new`` to the period."""
+        users = updates.groupBy("event_date", "slot_start", self.slice_by, "user_id").agg(
+            F.expr("count_if(rows_so_far IS NULL) = max(rows_so_far) AS is_new"),
             count_views(),
             count_likes(),
             count_messages(),
         )
+        # Rows behind the watermark never reached the state, and do not count.
+        return users.where("is_new IS NOT NULL")
 
 
-class FeedSlots(LiveSummary):
+class FeedSlots(ExactCounts):
     """The feed's users, likes, views and CTR per OS and quarter hour."""
 
     services = (FEED,)
     columns = ("user_id", "time", "action", "os")
     period = SLOT
+    slice_by = "os"
     schema = {
         "os": "string",
         "slot_start": "timestamp",
@@ -106,22 +118,20 @@ class FeedSlots(LiveSummary):
         "event_date": "date",
     }
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        return self.running_counts(events, "os")
-
     def changes(self, updates: DataFrame) -> DataFrame:
-        slots = updates.groupBy("event_date", "os", "slot_start")
-        return slots.agg(F.expr("count_if(is_new) AS users"), *maxima("likes", "views"))
+        slots = self.added_per_user(updates).groupBy("event_date", "os", "slot_start")
+        return slots.agg(F.expr("count_if(is_new) AS users"), *totals("likes", "views"))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         slots = rows.groupBy("event_date", "os", "slot_start")
-        return slots.agg(*totals("users"), *maxima("likes", "views")).select("*", ctr())
+        return slots.agg(*totals("users", "likes", "views")).select("*", ctr())
 
 
-class DailyKpis(LiveSummary):
+class DailyKpis(ExactCounts):
     """Each day's key figures of both services, side by side."""
 
     columns = ("user_id", "time", "action")
+    slice_by = "service"
     schema = {
         "event_date": "date",
         "feed_dau": "bigint",
@@ -133,19 +143,16 @@ class DailyKpis(LiveSummary):
         "messages_per_user": "double",
     }
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        return self.running_counts(events, "service")
-
     def changes(self, updates: DataFrame) -> DataFrame:
-        return updates.groupBy("event_date").agg(
+        return self.added_per_user(updates).groupBy("event_date").agg(
             F.expr(f"count_if(is_new AND {IS_FEED}) AS feed_dau"),
             F.expr(f"count_if(is_new AND {IS_MESSAGE}) AS message_dau"),
-            *maxima("views", "likes", "messages"),
+            *totals("views", "likes", "messages"),
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
         days = rows.groupBy("event_date").agg(
-            *totals("feed_dau", "message_dau"), *maxima("views", "likes", "messages")
+            *totals("feed_dau", "message_dau", "views", "likes", "messages")
         )
         return days.select("*", ctr(), ratio("messages", "message_dau", "messages_per_user"))
 
@@ -166,6 +173,7 @@ class DailyUserEstimates(LiveSummary):
         return updates.select(*self.schema)
 
     def merge(self, rows: DataFrame) -> DataFrame:
+        # Of two running counts, the greater is newer.
         newest = F.max_by("users_estimate", "actions").alias("users_estimate")
         return rows.groupBy("event_date", "os").agg(*maxima("actions"), newest)
 

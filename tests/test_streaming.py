@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result whatever the arrival order, and wherever they stop."""
 
+import json
 import random
 from datetime import timedelta
 from functools import partial
@@ -306,3 +307,27 @@ def test_each_service_has_its_own_watermark_and_no_slot_reopens(spark, inbox, tm
         inbox.drain(job())
     inbox.deliver(act(2, "2023-01-02"), send(2, 1, "2023-01-02"), send(1, 2, "2023-01-03"))
     assert rows(inbox.drain(job()), "service", "users") == [("feed", 1), ("message", 2)]
+
+
+def test_a_user_counts_once_even_if_two_batches_start_at_the_same_instant(spark, inbox, tmp_path):
+    def job():
+        return live_metrics.FeedSlots(spark, str(tmp_path / "job"))
+
+    def crash(batch, batch_id):
+        raise Stop
+
+    inbox.deliver(act(1, "2023-01-02"))
+    inbox.drain(job())
+    inbox.deliver(act(1, "2023-01-02"), act(2, "2023-01-02"))
+    crashing = job()
+    crashing.publish = crash
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        inbox.drain(crashing)
+
+    # The checkpoint is edited for the test: the pending batch gets the clock of the first.
+    offsets = tmp_path / "job/checkpoint/offsets"
+    first, second = ((offsets / name).read_text() for name in "01")
+    clocks = [str(json.loads(log.splitlines()[1])["batchTimestampMs"]) for log in (second, first)]
+    (offsets / "1").write_text(second.replace(*clocks))
+    (offsets / ".1.crc").unlink()
+    assert rows(inbox.drain(job()), "users", "views") == [(2, 3)]
