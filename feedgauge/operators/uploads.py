@@ -80,27 +80,15 @@ def parse_unit_files(files: DataFrame) -> DataFrame:
     split = files.selectExpr(
         "file_id", "study", r"split(replace(csv_text, '\r\n', '\n'), '\n', -1) AS lines"
     )
-    layouts = split.withColumn("header", F.expr("split(lines[0], ',', -1)")).selectExpr(
-        *split.columns,
-        "array_size(header) AS width",
-        *(f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in UNIT_FIELDS),
-    )
+    layouts = _with_layout(split.selectExpr("*", "lines[0] AS header"))
     lines = layouts.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (position, line)")
     lines = spread_if_narrow(lines.where("position > 0 AND line != ''"), "file_id", "position")
-    lines = lines.withColumn("fields", F.split("line", ",", -1))
-    values = {
-        name: strict_integer(F.expr(f"get(fields, {name}_at)"), data_type, signed=False)
-        for name, data_type in UNIT_FIELDS.items()
-    }
-    status = F.expr(
-        f"""CASE WHEN {" OR ".join(f"{name}_at < 0" for name in UNIT_FIELDS)} THEN 'bad_header'
-                 WHEN array_size(fields) != width THEN 'bad_shape'
-                 WHEN {" OR ".join(f"{name} IS NULL" for name in UNIT_FIELDS)} THEN 'bad_value'
-                 ELSE '{OK}' END"""
-    )
-    checked = lines.withColumns(values).withColumn("status", status)
-    identity = ("file_id", "position + 1 AS line_no", "study", "line")
-    return checked.selectExpr(*identity, "status", *map(_if_ok, UNIT_FIELDS)).select("*", ctr())
+    return _parse_units(lines.selectExpr("*", "position + 1 AS line_no"))
+
+
+def parse_unit_lines(lines: DataFrame) -> DataFrame:
+    """Like ``parse_unit_files``, for single lines that each come with their file's ``header``."""
+    return _parse_units(_with_layout(lines))
 
 
 def latest_uploads(lines: DataFrame) -> DataFrame:
@@ -126,6 +114,32 @@ def upload_tallies(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _with_layout(rows: DataFrame) -> DataFrame:
+    """Replace ``header`` with its ``width`` and the place of each of the unit's fields."""
+    return rows.withColumn("header", F.split("header", ",", -1)).selectExpr(
+        "* EXCEPT (header)",
+        "array_size(header) AS width",
+        *(f"int(array_position(header, '{name}')) - 1 AS {name}_at" for name in UNIT_FIELDS),
+    )
+
+
+def _parse_units(lines: DataFrame) -> DataFrame:
+    split = lines.withColumn("fields", F.split("line", ",", -1))
+    values = {
+        name: strict_integer(F.expr(f"get(fields, {name}_at)"), data_type, signed=False)
+        for name, data_type in UNIT_FIELDS.items()
+    }
+    status = F.expr(
+        f"""CASE WHEN {" OR ".join(f"{name}_at < 0" for name in UNIT_FIELDS)} THEN 'bad_header'
+                 WHEN array_size(fields) != width THEN 'bad_shape'
+                 WHEN {" OR ".join(f"{name} IS NULL" for name in UNIT_FIELDS)} THEN 'bad_value'
+                 ELSE '{OK}' END"""
+    )
+    checked = split.withColumns(values).withColumn("status", status)
+    identity = ("file_id", "line_no", "study", "line")
+    return checked.selectExpr(*identity, "status", *map(_if_ok, UNIT_FIELDS)).select("*", ctr())
+
+
 def _export_field(name: str) -> str:
     cases = " ".join(
         f"WHEN '{service}' THEN {fields.index(name)}"

@@ -18,7 +18,7 @@ from feedgauge.operators import uploads
 from feedgauge.plans.sections import ReportFolder, Sections
 from feedgauge.runtime import materialize
 from feedgauge.skew import join_summaries
-from feedgauge.sources.csv_files import read_study_files
+from feedgauge.sources.csv_files import read_study_lines
 
 _ARM = ["study", "exp_group"]
 _COMPARISON = ["study", "treatment_group", "control_group"]
@@ -37,7 +37,7 @@ def study_report(
     lines in an arm the last one of the last file by path stands. Differences and one-sided tests
     are control against treatment. All studies run in the same Spark jobs.
     """
-    lines = uploads.parse_unit_files(read_study_files(spark, paths))
+    lines = uploads.parse_unit_lines(read_study_lines(spark, paths))
     units = materialize(uploads.latest_uploads(lines).where("user_id IS NOT NULL"))
     pooled = ratio("sum(double(likes))", "sum(double(views))", "pooled")
     arms = folder.write("arm_sizes", units.groupBy(*_ARM).agg(count_rows("n"), pooled))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.frames import Schema, ddl, literal_table, stack
 from feedgauge.functions.measures import ctr
+from feedgauge.runtime import store
 from feedgauge.sources.files import Folder, partition_name
 from feedgauge.sources.schemas import EXPERIMENT_UNITS, SchemaError
 
@@ -21,6 +22,16 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A file's header is copied for each stretch of this size, so that no task joins a whole file.
+_STRETCH_BYTES = 64 << 20
+_STUDY_LINES = {
+    "study": "string",
+    "file_id": "string",
+    "file_size": "bigint",
+    "line_no": "struct<split: bigint, row: bigint>",
+    "line": "string",
+}
+
 
 def write_csv(frame: DataFrame, folder: str, edition: str) -> None:
     """Export ``frame`` with a header to ``folder/edition=<edition>``, replacing that edition."""
@@ -62,30 +73,46 @@ def read_units_csv(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(f"NOT ({is_header})").selectExpr(*parsed).select("*", ctr())
 
 
-def read_study_files(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -> DataFrame:
-    """Each study's files or folders as uploads: ``study``, ``csv_text``, and the path as id.
+def read_study_lines(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -> DataFrame:
+    """Every ``line`` of each study's files or folders, with its file's first line as ``header``.
 
-    A file becomes one row, so a large study should come as many files.
+    ``file_id`` is the path, and ``line_no`` sorts a file's lines. A large file is read by many
+    tasks. Lines end in LF or CRLF, and a leading byte order mark is dropped.
     """
-    uploads = [literal_table(spark, [], dict.fromkeys(("file_id", "study", "csv_text"), "string"))]
+    studies = [literal_table(spark, [], _STUDY_LINES)]
     for study, own in paths.items():
         own = [own] if isinstance(own, str) else list(own)
-        files = spark.read.text(own, wholetext=True, recursiveFileLookup=True)
-        texts = files.selectExpr("_metadata.file_path AS file_id", "value AS csv_text")
-        uploads.append(texts.withColumn("study", F.lit(study)))
-    return stack(uploads)
+        read = spark.read.text(own, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file_id",
+            "_metadata.file_size",
+            "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS row)"
+            " AS line_no",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+        )
+        studies.append(read.withColumn("study", F.lit(study)))
+    lines = stack(studies)
+    headers = store(
+        lines.where("line_no.split = 0")
+        .groupBy("file_id", "file_size")
+        .agg(F.expr("min_by(line, line_no.row) AS header"))
+        .withColumn("stretch", F.expr(f"explode(sequence(0L, file_size DIV {_STRETCH_BYTES}))"))
+    )
+    placed = lines.selectExpr("*", f"line_no.split DIV {_STRETCH_BYTES} AS stretch")
+    headed = placed.join(headers, ["file_id", "stretch"])
+    return headed.select("study", "file_id", "line_no", "line", "header")
 
 
 def write_study_files(uploads: DataFrame, folder: str) -> dict[str, str]:
     """Store a table of uploads as one file each in a new folder; return each study's path.
 
-    The files' paths sort as their ids do.
+    The files' paths sort as their ids do, and ``read_study_lines`` gives back the uploads' lines.
     """
     files = uploads.selectExpr(
         "study",
         "md5(study) AS study_key",
         "lpad(hex(file_id ^ (1L << 63)), 16, '0') AS upload",
-        "csv_text",
+        # The reader drops one byte order mark, which must not be the text's own.
+        r"regexp_replace(csv_text, '^\ufeff', '$0$0') AS csv_text",
     )
     writer = files.drop("study").write.partitionBy("study_key", "upload")
     # A bare line feed would complete the line end of a file that was cut after a carriage return.

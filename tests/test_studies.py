@@ -8,11 +8,23 @@ from pytest import approx
 
 from feedgauge.experiments.normality import shapiro_wilk
 from feedgauge.experiments.units import ARM_METRIC, unit_values
+from feedgauge.frames import literal_table
+from feedgauge.operators import uploads
 from feedgauge.plans.experiment_reports import ab_report
 from feedgauge.plans.sections import ReportFolder
 from feedgauge.plans.study_reports import study_report
 from feedgauge.queries import experiments, warehouse_sql
-from tests.support import assert_same, one, pandas, records, rows, run_sql, units_of
+from feedgauge.sources import csv_files
+from tests.support import (
+    assert_same,
+    one,
+    pandas,
+    records,
+    rows,
+    run_sql,
+    session_settings,
+    units_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +91,38 @@ def test_uploaded_studies_keep_their_units_on_the_way_through_files(spark, datas
         for role in ("control", "treatment"):
             figures = (row[f"n_{role}"], row[f"pooled_{role}"])
             assert figures == approx(arms[row["study"], row[f"{role}_group"]])
+
+
+def units_in(lines):
+    units = uploads.latest_uploads(lines).where("user_id IS NOT NULL")
+    return rows(units, "user_id", "likes", "views")
+
+
+def test_a_large_file_is_read_by_many_tasks_and_its_last_lines_stand(spark, tmp_path, monkeypatch):
+    body = [f"{number},{number % 50},1,{number // 2}" for number in range(2000)]
+    (tmp_path / "units.csv").write_text("\r\n".join(["views,user_id,exp_group,likes", *body]))
+    monkeypatch.setattr(csv_files, "_STRETCH_BYTES", 2500)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
+        lines = csv_files.read_study_lines(spark, {"large": str(tmp_path)})
+        assert lines.selectExpr("spark_partition_id()").distinct().count() > 20
+        assert [row.line for row in lines.orderBy("line_no").collect()][1:] == body
+        found = units_in(uploads.parse_unit_lines(lines))
+    assert found == [(number % 50, number // 2, number) for number in range(1950, 2000)]
+
+
+def test_damaged_uploads_mean_the_same_once_they_are_files(spark, tmp_path):
+    header = "exp_group,user_id,likes,views"
+    # The damage is made up for the test.
+    texts = [
+        f"{header}\r\n1,1,2,3\r\n1,2,2,3\r",
+        f"\ufeff{header}\n1,3,2,3\n",
+        f"\n{header}\n1,4,2,3\n",
+        f"{header}\n1,5,2,3\r1,6,2,3\n{header}\n\n1,7,2,3",
+        "",
+        None,
+    ]
+    schema = {"file_id": "bigint", "study": "string", "csv_text": "string"}
+    files = literal_table(spark, [(number, "s", text) for number, text in enumerate(texts)], schema)
+    paths = csv_files.write_study_files(files, str(tmp_path / "files"))
+    found = units_in(uploads.parse_unit_lines(csv_files.read_study_lines(spark, paths)))
+    assert found == units_in(uploads.parse_unit_files(files)) == [(1, 2, 3), (7, 2, 3)]
