@@ -19,7 +19,6 @@ from feedgauge.functions.measures import (
     IS_FEED,
     IS_MESSAGE,
     count_likes,
-    count_messages,
     count_rows,
     count_views,
     ctr,
@@ -85,17 +84,19 @@ class ExactCounts(LiveSummary):
     slice_by: str
 
     def transform(self, events: DataFrame) -> DataFrame:
+        """The batch's own rows, and a row for each of its users with their ``rows_so_far``."""
         rows = self.with_period(events).drop("time")
         seen = rows.groupBy("slot_start", self.slice_by, "user_id").agg(count_rows("rows_so_far"))
         return stack([rows, seen])
 
     def added_per_user(self, updates: DataFrame) -> DataFrame:
         """Each user's counts in the batch alone, and whether the user ``is_new`` to the period."""
+        is_event = "rows_so_far IS NULL"
         users = updates.groupBy("event_date", "slot_start", self.slice_by, "user_id").agg(
-            F.expr("count_if(rows_so_far IS NULL) = max(rows_so_far) AS is_new"),
+            F.expr(f"count_if({is_event}) = max(rows_so_far) AS is_new"),
             count_views(),
             count_likes(),
-            count_messages(),
+            F.expr(f"count_if({is_event} AND {IS_MESSAGE}) AS messages"),
         )
         # Rows behind the watermark never reached the state, and do not count.
         return users.where("is_new IS NOT NULL")
