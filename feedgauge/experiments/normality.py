@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.distributions import normal_quantile, normal_upper_tail, polynomial
+from feedgauge.functions.distributions import normal_upper_tail, polynomial, with_normal_quantile
 from feedgauge.operators.ordering import positions, ranked, value_counts
 
 # Royston's polynomials, lowest power first: corrections to the two outermost weights in
@@ -56,8 +56,7 @@ def _score_sums(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         return f"max(if(position = {position}, {column}, NULL))"
 
     ordered = positions(ranked(value_counts(values, keys), keys), keys)
-    shares = ordered.selectExpr("*", "(position + 1 - 0.375D) / (n + 0.25D) AS share")
-    scored = shares.withColumn("score", normal_quantile("share"))
+    scored = with_normal_quantile(ordered, "score", "(position + 1 - 0.375D) / (n + 0.25D)")
     return scored.groupBy(*keys, "n").agg(
         F.expr("sum(score * value) AS scored_sum"),
         F.expr("sum(score * score) AS score_squares"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Numerators and denominators of the normal quantile, lowest power first, in its centre, its tails
@@ -50,16 +50,23 @@ def normal_upper_tail(z: str) -> Column:
     return F.expr(_special("Erf.erfc", f"({z}) / sqrt(2)") + " / 2")
 
 
-def normal_quantile(probability: str) -> Column:
-    """The z below which the standard normal distribution has a probability; null at 0 and 1."""
-    offset = f"(({probability}) - 0.5D)"
-    depth = f"sqrt(-ln(least({probability}, 1D - ({probability}))))"
-    centre = _quotient(_CENTRE, f"0.180625D - {offset} * {offset}")
-    tail, far_tail = _quotient(_TAIL, f"{depth} - 1.6D"), _quotient(_FAR_TAIL, f"{depth} - 5D")
-    return F.expr(
-        f"""CASE WHEN abs({offset}) <= 0.425D THEN {offset} * {centre}
-            ELSE sign({offset}) * if({depth} <= 5D, {tail}, {far_tail}) END"""
+def with_normal_quantile(frame: DataFrame, name: str, probability: str) -> DataFrame:
+    """Add the z below which the standard normal distribution has a probability; null at 0 and 1.
+
+    The polynomials' argument is a column of its own. Written out in every term, it would make
+    the generated code so long that it runs many times slower.
+    """
+    is_central, is_far = "abs(_offset) <= 0.425D", "_depth > 5D"
+    located = frame.selectExpr(
+        "*",
+        f"({probability}) - 0.5D AS _offset",
+        f"sqrt(-ln(least({probability}, 1D - ({probability})))) AS _depth",
     )
+    argument = f"if({is_central}, 0.180625D - _offset * _offset, _depth - if({is_far}, 5D, 1.6D))"
+    centre, tail, far_tail = (_quotient(part, "_x") for part in (_CENTRE, _TAIL, _FAR_TAIL))
+    z = f"if({is_central}, _offset * {centre}, sign(_offset) * if({is_far}, {far_tail}, {tail}))"
+    scored = located.withColumn("_x", F.expr(argument)).withColumn(name, F.expr(z))
+    return scored.drop("_offset", "_depth", "_x")
 
 
 def chi_square_upper_tail(statistic: str, df: str) -> Column:

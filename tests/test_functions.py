@@ -84,7 +84,7 @@ def test_normal_and_chi_square_functions(spark):
         tail = evaluate(spark, distributions.normal_upper_tail(f"{z}D"))
         assert tail == pytest.approx(math.erfc(z / math.sqrt(2)) / 2, rel=1e-10, abs=0)
     for share in (1e-9, 0.3, 0.975):
-        quantile = evaluate(spark, distributions.normal_quantile(f"{share}D"))
+        quantile = distributions.with_normal_quantile(spark.range(1), "z", f"{share}D").first().z
         assert quantile == pytest.approx(NormalDist().inv_cdf(share))
     tail = evaluate(spark, distributions.chi_square_upper_tail("6", "2"))
     assert tail == pytest.approx(math.exp(-3))
@@ -95,7 +95,7 @@ def test_normal_quantiles_are_exact_from_the_centre_to_the_far_tails(spark):
     tails = [10.0**-power for power in range(3, 16)]
     shares = [*(step / 200 for step in range(1, 200)), *tails, *(1 - p for p in tails), 1e-300]
     table = literal_table(spark, [(p,) for p in [*shares, 0.0, 1.0, None]], {"p": "double"})
-    found = dict(table.select("p", distributions.normal_quantile("p")).collect())
+    found = dict(distributions.with_normal_quantile(table, "z", "p").collect())
     assert [found.pop(p) for p in (0.0, 1.0, None)] == [None] * 3
     assert found == pytest.approx({p: NormalDist().inv_cdf(p) for p in shares}, rel=1e-14, abs=0)
 
