@@ -11,8 +11,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.runtime import store
+
 # The largest prime under 2^26. The bitmap has this many bits, in about a million 64-bit words.
 _BITMAP_BITS = 67_108_859
+_COPIES_AT_ONCE = 10_000
 
 
 def doc_key() -> Column:
@@ -32,14 +35,26 @@ def with_notes(docs: DataFrame, notes: DataFrame) -> DataFrame:
     of bounded size lets the texts without a note bypass the shuffle.
     """
     keys = [key for key in ("doc_key", "text_key") if key in notes.columns]
-    slot = f"pmod(doc_key, {_BITMAP_BITS})"
-    word, bit = F.expr(f"{slot} >> 6 AS _word"), f"1L << int({slot} & 63)"
-    bitmap = notes.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    rows = docs.select(doc_key(), text_key(), F.struct("*").alias("doc")).select("*", word)
-    rows = rows.join(F.broadcast(bitmap), "_word", "left")
-    marked = F.expr(f"(coalesce(_bits, 0) & ({bit})) != 0")
-    noted = rows.where(marked).join(notes, keys, "left")
-    return noted.unionByName(rows.where(~marked), allowMissingColumns=True).drop("_word", "_bits")
+    marked, others = _sift(docs.select(doc_key(), text_key(), F.struct("*").alias("doc")), notes)
+    return marked.join(notes, keys, "left").unionByName(others, allowMissingColumns=True)
+
+
+def collapse_repeats(texts: DataFrame) -> DataFrame:
+    """Each distinct ``(doc_id, text)`` with its ``copies``. Texts with an id of their own stay put.
+
+    Equal rows combine before the shuffle, so however many they are, a task sends only a few.
+    """
+    rows = texts.select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).alias("doc_key"))
+    marked, others = _sift(rows, store(rows.groupBy("doc_key").count().where("count > 1")))
+    counted = marked.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    return counted.union(others.selectExpr("doc_id", "text", "1L AS copies"))
+
+
+def expand_repeats(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say, in steps that keep every array short."""
+    steps = rows.selectExpr("*", f"explode(sequence(1L, copies, {_COPIES_AT_ONCE}L)) AS _first")
+    copy = f"explode(sequence(_first, least(_first + {_COPIES_AT_ONCE - 1}, copies))) AS _copy"
+    return steps.selectExpr("*", copy).drop("copies", "_first", "_copy")
 
 
 def unwrapped(rows: DataFrame, changes: Mapping[str, Column] | None = None) -> DataFrame:
@@ -48,3 +63,14 @@ def unwrapped(rows: DataFrame, changes: Mapping[str, Column] | None = None) -> D
     for name, value in (changes or {}).items():
         doc = doc.withField(name, value)
     return rows.select(doc.alias("doc")).select("doc.*")
+
+
+def _sift(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_key`` may be ``listed``, and those whose key is surely not."""
+    slot = f"pmod(doc_key, {_BITMAP_BITS})"
+    word, bit = F.expr(f"{slot} >> 6 AS _word"), f"1L << int({slot} & 63)"
+    bitmap = listed.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    marked = F.expr(f"(_bits & ({bit})) != 0")
+    unmarked = F.isnull("_bits") | ~marked
+    return probed.where(marked).select(rows.columns), probed.where(unmarked).select(rows.columns)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.frames import ddl, stack
+from feedgauge.llm.documents import collapse_repeats, expand_repeats
 from feedgauge.llm.texts import portions, text_or_empty
 
 # All keys of some texts, and for each key the position of its text.
@@ -56,13 +57,15 @@ def score_texts(
     """For each row of ``docs``, its ``doc_id`` and the sums of all the models' values.
 
     The texts are shuffled once, however many models there are. A null text is empty. Repeated
-    rows and null ids each get their row, other columns are ignored, and no rows give no rows.
+    rows are scored once, so they cannot swell a block. They and null ids each get their row, other
+    columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     count = max(docs.sparkSession.sparkContext.defaultParallelism, size // block_bytes + 1)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count))
-    answers, readers, schema = [], [], {"doc_id": "bigint"}
+    block_of = F.pmod(F.xxhash64("doc_id", "text"), count)
+    blocks = collapse_repeats(texts).withColumn("block", block_of)
+    answers, readers, schema = [], [], {"doc_id": "bigint", "copies": "bigint"}
     for number, model in enumerate(models):
         asked = blocks.groupBy("block").applyInArrow(
             _asker(model.keys_of), f"asker bigint, key {model.key_type}"
@@ -73,13 +76,13 @@ def score_texts(
         schema |= model.values
 
     def score(block, model_rows):
-        columns = {"doc_id": block["doc_id"]}
+        columns = {"doc_id": block["doc_id"], "copies": block["copies"]}
         for read in readers:
             columns |= read(block, model_rows)
         return pa.table(columns)
 
     with_answers = blocks.groupBy("block").cogroup(stack(answers).groupBy("asker"))
-    return with_answers.applyInArrow(score, ddl(schema))
+    return expand_repeats(with_answers.applyInArrow(score, ddl(schema)))
 
 
 def _tally(keys_of: KeysOf, rows: pa.RecordBatch | pa.Table) -> pa.Table:

@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import defaultdict
+from dataclasses import replace
 from fractions import Fraction
 
 import pyarrow as pa
@@ -74,3 +75,18 @@ def test_untrained_models_on_repeated_rows_null_ids_and_clashing_columns(untidy)
     assert tokens == 0
     found = scored.select("n_tokens", "n_known", "base_score", bits_per_byte())
     assert_rows(found, [(1, 0, 0, 8)] + [(81, 0, 0, 8)] * 5)
+
+
+def test_a_row_that_is_repeated_very_often_swells_no_block(spark):
+    docs = spark.range(20_009).selectExpr("if(id < 8, id, NULL) AS doc_id", "'a b' AS text")
+    unigrams, _ = train_unigrams(docs.limit(0))
+    tokens_of = unigrams.keys_of
+
+    def tokens_of_few(texts):
+        if len(texts) > 9:
+            raise MemoryError(f"A block holds {len(texts)} rows")
+        return tokens_of(texts)
+
+    scored = score_texts(docs, [replace(unigrams, keys_of=tokens_of_few)])
+    tokens = dict(scored.groupBy("doc_id").sum("n_tokens").collect())
+    assert tokens == {None: 3 * 20_001} | dict.fromkeys(range(8), 3)
