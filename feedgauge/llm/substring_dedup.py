@@ -101,7 +101,7 @@ def _suspect_passages(docs: DataFrame, min_words: int) -> DataFrame:
         .withColumn("sightings", F.count("*").over(meeting))
         .where("known OR sightings > 1")
         .groupBy("doc_key")
-        .agg(F.collect_list(F.array("first", "stop")).alias("windows"))
+        .agg(F.collect_set(F.array("first", "stop")).alias("windows"))
     )
     passages = per_text(
         partial(_passages, min_words), "array<struct<start: bigint, words: bigint, text: binary>>"
@@ -118,7 +118,8 @@ def _anchors(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
     """Runs of windows, from ``first`` to ``stop``, that share an anchor.
 
     Each anchor is reported once per portion, so a passage that is everywhere makes no hot key.
-    Runs whose anchor already repeats inside the portion are also reported without it.
+    Runs whose anchor already repeats inside the portion are also reported without it, and only
+    once for a repeated row.
     """
     gram_words = (min_words + 1) // 2
     names = ["anchor", "doc_key", "first", "stop"]
@@ -138,8 +139,9 @@ def _anchors(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             keys, firsts, stops = keys[known], firsts[known], stops[known]
             breaks = (keys[1:] != keys[:-1]) | (firsts[1:] != stops[:-1])
             opens, closes = np.append(True, breaks), np.append(breaks, True)
-            no_anchor = pa.nulls(opens.sum(), pa.int64())
-            yield pa.record_batch([no_anchor, keys[opens], firsts[opens], stops[closes]], names)
+            keys, firsts, stops = np.unique([keys[opens], firsts[opens], stops[closes]], axis=1)
+            no_anchor = pa.nulls(len(keys), pa.int64())
+            yield pa.record_batch([no_anchor, keys, np.int32(firsts), np.int32(stops)], names)
 
 
 def _passages(min_words: int, text: bytes | None, windows: list[Span]) -> list[tuple]:

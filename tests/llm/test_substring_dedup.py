@@ -54,6 +54,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(untidy):
     assert found == {(1, 80, 80): 2, (2, 80, 0): 2, (None, 80, 0): 1, (None, 0, 0): 1}
 
 
+def test_a_row_that_is_repeated_very_often_takes_linear_work(spark):
+    text = f"if(id < 2, 'short', '{prose(1, 40)}') AS text"
+    docs = spark.range(20_002).selectExpr("least(id, 2) AS doc_id", text)
+    removed = remove_repeats(docs).groupBy("doc_id").sum("n_removed")
+    assert dict(removed.collect()) == {0: 0, 1: 0, 2: 40 * 20_000}
+
+
 @given(st.lists(st.text("ab", max_size=12), max_size=4), st.text("abc", max_size=12), st.booleans())
 def test_matching_statistics(texts, query, twice):
     def held(run):
