@@ -120,12 +120,14 @@ def plan_mix(
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("bigint").alias("size")
     measured = docs.select("doc_id", doc_key(), _content_key(), "source", size)
-    sizes = store(measured.withColumn("lot", F.xxhash64(F.lit(seed), "doc_key")))
+    lot, row = F.xxhash64(F.lit(seed), "doc_key"), F.monotonically_increasing_id()
+    sizes = store(measured.withColumns({"lot": lot, "row": row}))
     sources = store(_targets(sizes, weights, total_share, max_epochs))
-    laid_out = with_offsets(sizes, "size", ["lot", *_DOC_KEYS], by=["source"])
+    # Row numbers order only equal rows, so that these can span several ranges.
+    laid_out = with_offsets(sizes, "size", ["lot", *_DOC_KEYS, "row"], by=["source"])
     # Inside a struct, the null source equals itself.
     boxed = F.struct("source").alias("boxed")
-    numbered = store(laid_out.select("*", boxed, F.monotonically_increasing_id().alias("row")))
+    numbered = store(laid_out.select("*", boxed))
     placed = salted_join(numbered, sources.select("*", boxed).drop("source"), "boxed", "row")
     blocks = f"sequence(offset DIV {block_words}, (offset + size - 1) DIV {block_words})"
     pieces = (
