@@ -27,6 +27,9 @@ KeysOf = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 # What a row costs a block besides its text.
 _ROW_BYTES = 64
+# By key type, how much text holds a million keys or two: a gram per byte, or a word per several.
+_PORTION_BYTES = {"bigint": 2 << 20, "string": 8 << 20}
+_SLOT_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _tally(keys_of, batch).to_batches()
+            yield from _tally(keys_of, key_type, batch).to_batches()
 
     texts = docs.select(text_or_empty().alias("text"))
     counts = texts.mapInArrow(count, f"key {key_type}, count bigint")
@@ -68,11 +71,11 @@ def score_texts(
     answers, readers, schema = [], [], {"doc_id": "bigint", "copies": "bigint"}
     for number, model in enumerate(models):
         asked = blocks.groupBy("block").applyInArrow(
-            _asker(model.keys_of), f"asker bigint, key {model.key_type}"
+            _asker(model.keys_of, model.key_type), f"asker bigint, key {model.key_type}"
         )
         key = f"key_{number}"
         answers.append(model.look_up(asked).select("asker", F.col("key").alias(key), *model.values))
-        readers.append(partial(_sums, model.keys_of, key, list(model.values)))
+        readers.append(partial(_sums, model.keys_of, model.key_type, key, list(model.values)))
         schema |= model.values
 
     def score(block, model_rows):
@@ -85,31 +88,74 @@ def score_texts(
     return expand_repeats(with_answers.applyInArrow(score, ddl(schema)))
 
 
-def _tally(keys_of: KeysOf, rows: pa.RecordBatch | pa.Table) -> pa.Table:
-    parts = [pc.value_counts(keys_of(portion["text"])[0]) for portion in portions(rows)]
-    keys, counts = pa.concat_arrays(parts).flatten()
+class NumberIndex:
+    """Finds 64-bit numbers among some distinct ones, which must include them.
+
+    A hashed table of 16 MB answers for the numbers that have a slot to themselves, and a binary
+    search for the others.
+    """
+
+    def __init__(self, known: np.ndarray):
+        self._order = np.argsort(known)
+        self._ordered = known[self._order]
+        slots, owners, counts = np.unique(self._slots(known), return_index=True, return_counts=True)
+        self._table = np.full(1 << _SLOT_BITS, -1, np.int32)
+        self._table[slots[counts == 1]] = owners[counts == 1]
+
+    def positions(self, numbers: np.ndarray) -> np.ndarray:
+        """Where each number stands among the known ones."""
+        found = self._table.take(self._slots(numbers))
+        shared = np.flatnonzero(found < 0)
+        found[shared] = self._order[np.searchsorted(self._ordered, numbers[shared])]
+        return found
+
+    @staticmethod
+    def _slots(numbers: np.ndarray) -> np.ndarray:
+        hashes = numbers.view(np.uint64) * 0x9E3779B97F4A7C15
+        hashes >>= 64 - _SLOT_BITS
+        return hashes.view(np.int64)
+
+
+def _tally(keys_of: KeysOf, key_type: str, rows: pa.RecordBatch | pa.Table) -> pa.Table:
+    texts = (portion["text"] for portion in portions(rows, _PORTION_BYTES[key_type]))
+    parts = (_value_counts(keys_of(some)[0]) for some in texts)
+    keys, counts = map(pa.concat_arrays, zip(*parts, strict=True))
     keys = keys.dictionary_encode()
     totals = np.bincount(keys.indices, counts).astype(np.int64)
     return pa.table({"key": keys.dictionary, "count": totals})
 
 
-def _asker(keys_of: KeysOf) -> Callable[[pa.Table], pa.Table]:
+def _value_counts(keys: pa.Array) -> list[pa.Array]:
+    """The distinct keys and their counts. Numbers sort faster than they hash."""
+    if pa.types.is_integer(keys.type):
+        return list(map(pa.array, np.unique_counts(keys.to_numpy())))
+    return pc.value_counts(keys).flatten()
+
+
+def _finder(known: pa.ChunkedArray) -> Callable[[pa.Array], np.ndarray]:
+    if pa.types.is_integer(known.type):
+        index = NumberIndex(known.to_numpy())
+        return lambda keys: index.positions(keys.to_numpy())
+    return lambda keys: pc.index_in(keys, known).to_numpy()
+
+
+def _asker(keys_of: KeysOf, key_type: str) -> Callable[[pa.Table], pa.Table]:
     def ask(block):
-        keys = _tally(keys_of, block)["key"]
+        keys = _tally(keys_of, key_type, block)["key"]
         return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "key": keys})
 
     return ask
 
 
 def _sums(
-    keys_of: KeysOf, key: str, names: list[str], block: pa.Table, model_rows: pa.Table
+    keys_of: KeysOf, key_type: str, key: str, names: list[str], block: pa.Table, answers: pa.Table
 ) -> dict[str, np.ndarray]:
-    own = model_rows.select([key, *names]).filter(model_rows[key].is_valid())
-    values = {name: own[name].to_numpy() for name in names}
+    own = answers.select([key, *names]).filter(answers[key].is_valid())
+    find, values = _finder(own[key]), {name: own[name].to_numpy() for name in names}
     sums: dict[str, list[np.ndarray]] = {name: [] for name in names}
-    for portion in portions(block):
+    for portion in portions(block, _PORTION_BYTES[key_type]):
         keys, owners = keys_of(portion["text"])
-        found = pc.index_in(keys, own[key]).to_numpy()
+        found = find(keys)
         for name in names:
             sums[name].append(np.bincount(owners, values[name].take(found), portion.num_rows))
     return {name: np.concatenate(sums[name]).astype(values[name].dtype) for name in names}

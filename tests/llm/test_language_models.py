@@ -4,12 +4,13 @@ from collections import defaultdict
 from dataclasses import replace
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from feedgauge.llm import queries, queries_sql
 from feedgauge.llm.context_tree import bits_per_byte, train_context_tree
-from feedgauge.llm.text_models import score_texts
+from feedgauge.llm.text_models import NumberIndex, score_texts
 from feedgauge.llm.unigrams import train_unigrams
 from tests.llm.corpora import assert_rows, frame, sql_rows, texts_by_id
 
@@ -90,3 +91,11 @@ def test_a_row_that_is_repeated_very_often_swells_no_block(spark):
     scored = score_texts(docs, [replace(unigrams, keys_of=tokens_of_few)])
     tokens = dict(scored.groupBy("doc_id").sum("n_tokens").collect())
     assert tokens == {None: 3 * 20_001} | dict.fromkeys(range(8), 3)
+
+
+@pytest.mark.parametrize("count", [1, 300_000])
+def test_numbers_are_found_whether_or_not_they_share_a_slot(count):
+    draw = np.random.default_rng(count)
+    known = draw.permutation(np.unique(draw.integers(-(2**62), 2**62, count)))
+    wanted = draw.integers(len(known), size=50_000)
+    assert (NumberIndex(known).positions(known[wanted]) == wanted).all()
