@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.tiles import LocalClusters, compare_tiles, name_components, pack, tile_count
-from feedgauge.llm.vectors import as_matrix, extent, is_usable, summed, unit_rows
+from feedgauge.llm.vectors import as_matrix, extent, is_usable, summed, unit_rows, vector_bytes
 from feedgauge.runtime import store
 from feedgauge.skew import salted_join
 
@@ -78,8 +78,9 @@ def _linked_classes(classes: DataFrame, threshold: float, tile_rows: int) -> Dat
     pairs = classes.sparkSession.range(count).selectExpr(
         "id AS right", "explode(sequence(0, id)) AS left"
     )
-    compare = partial(_link_tiles, axes, threshold)
-    return compare_tiles(pairs, tiles, tiles, compare, "node bigint, links bigint, lowest bigint")
+    side, compare = vector_bytes(classes, size, dims), partial(_link_tiles, axes, threshold)
+    schema = "node bigint, links bigint, lowest bigint"
+    return compare_tiles(pairs, tiles, tiles, (side, side), compare, schema)
 
 
 def _second_moments(matrix: np.ndarray) -> np.ndarray:

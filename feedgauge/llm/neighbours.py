@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.llm.tiles import compare_tiles, pack, tile_count
-from feedgauge.llm.vectors import as_matrix, extent, is_usable, summed, unit_rows
+from feedgauge.llm.vectors import as_matrix, extent, is_usable, summed, unit_rows, vector_bytes
 from feedgauge.runtime import store
 
 _QUERY_BITS = 4
@@ -87,6 +87,7 @@ def search(
         pairs,
         _tiles(asked, lefts),
         _tiles(index.rows, rights),
+        (vector_bytes(asked, count, dims), vector_bytes(index.rows, index.size, len(index.centre))),
         partial(_nearest_in_tile, centre, rotation, k, confidence),
         "query_id bigint, vec_id bigint, score double",
     )

@@ -78,7 +78,8 @@ def close_fingerprints(
     ``nodes`` is a stored table with distinct fingerprints as ``node``. A cell with more than
     ``tile_rows`` of them is split into several tiles.
     """
-    lanes = _lane_count(nodes.count(), tile_rows)
+    count = nodes.count()
+    lanes = _lane_count(count, tile_rows)
     width = 64 // lanes
     digits = (
         f"bit_count((node << {width * lane}) >>> {64 - width}) * {_CELL_BASE**lane}L"
@@ -96,8 +97,8 @@ def close_fingerprints(
     lefts = names.select(F.struct("cell", "part").alias("left"), F.explode(onward).alias("step"))
     rights = names.select(F.struct("cell", "part").alias("right"))
     pairs = lefts.join(rights, F.expr("left.cell + step = right.cell AND left <= right"))
-    compare = partial(_link_tiles, max_distance)
-    return compare_tiles(pairs.drop("step"), tiles, tiles, compare, "a bigint, b bigint")
+    sizes, compare = (8 * count, 8 * count), partial(_link_tiles, max_distance)
+    return compare_tiles(pairs.drop("step"), tiles, tiles, sizes, compare, "a bigint, b bigint")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

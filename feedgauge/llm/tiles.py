@@ -1,22 +1,31 @@
 """Comparing rows tile against tile, and turning the links found into groups.
 
 A tile is one Spark row that packs some thousand items. Only pairs of tiles are ever rows; pairs
-of items exist only inside a task, a strip at a time.
+of items exist only inside a task, a strip at a time. Each side's tiles are dealt into bands, and a
+task takes one band of each (Okcan and Riedewald, 2011). A tile is thus shuffled once per band that
+it meets, however many partners it has there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.frames import stack
 from feedgauge.operators.components import connected_components, lowest_connected
-from feedgauge.runtime import spread, store
+from feedgauge.runtime import parallelism, store
 from feedgauge.skew import with_group_totals
 
+_BAND_BYTES = 32 << 20
+_TASKS_PER_CORE = 4
+# With more pairs of bands than this, a task takes several, one after the other.
+_MOST_TASKS = 100_000
+
 
 def tile_count(rows: int, tile_rows: int) -> int:
     """How many tiles hold so many rows; at least one."""
@@ -28,26 +37,50 @@ def pack(rows: DataFrame, tile: Column, item: Column) -> DataFrame:
     return rows.groupBy(tile.alias("tile")).agg(F.sort_array(F.collect_list(item)).alias("items"))
 
 
+def band_counts(left_bytes: int, right_bytes: int, cores: int) -> tuple[int, int]:
+    """Into how many bands to deal each side: the fewest that fit in memory and fill the cores."""
+    tasks = _TASKS_PER_CORE * cores
+    even = max(math.sqrt(left_bytes * right_bytes / tasks), max(left_bytes, right_bytes) / tasks, 1)
+    band = min(_BAND_BYTES, math.ceil(even))
+    return tile_count(left_bytes, band), tile_count(right_bytes, band)
+
+
 def compare_tiles(
     pairs: DataFrame,
     left: DataFrame,
     right: DataFrame,
+    side_bytes: tuple[int, int],
     compare: Callable[[pa.Array, pa.Array], Mapping[str, np.ndarray]],
     schema: str,
 ) -> DataFrame:
-    """The columns that ``compare`` returns for the items of each ``(left, right)`` tile pair."""
+    """The columns that ``compare`` returns for the items of each ``(left, right)`` tile pair.
+
+    ``side_bytes`` is the size of all the items on the left, and of all those on the right. A pair
+    that names a tile without a row gives nothing.
+    """
 
-    def compare_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for one, other in zip(*batch.columns, strict=True):
-                found = pa.record_batch(compare(one.values, other.values))
+    def compare_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = pa.Table.from_batches(batches)
+        held = dict(zip(tiles["name"].to_pylist(), tiles["right_items"], strict=True))
+        for partners, items in zip(tiles["partners"], tiles["left_items"], strict=True):
+            for partner in sorted(held.keys() & (partners.as_py() or ())):
+                found = pa.record_batch(compare(items.values, held[partner].values))
                 if found.num_rows:
                     yield found
 
-    visitors = spread(pairs.join(left.toDF("left", "left_items").hint("merge"), "left"), "right")
-    hosts = spread(right.toDF("right", "right_items"), "right").hint("merge")
-    both = visitors.join(hosts, "right").select("left_items", "right_items")
-    return both.mapInArrow(compare_all, schema)
+    spark = pairs.sparkSession
+    lefts, rights = band_counts(*side_bytes, spark.sparkContext.defaultParallelism)
+    bands = F.pmod(F.xxhash64("left"), lefts) * rights + F.pmod(F.xxhash64("right"), rights)
+    dealt = pairs.withColumns({"bands": bands, "name": F.col("right").cast("string")})
+    visitors = dealt.groupBy("bands", "left").agg(F.collect_list("name").alias("partners"))
+    hosts = dealt.select("bands", "right", "name").distinct()
+    sides = [
+        visitors.join(left.toDF("left", "left_items").hint("merge"), "left").drop("left"),
+        hosts.join(right.toDF("right", "right_items").hint("merge"), "right").drop("right"),
+    ]
+    tasks = max(parallelism(spark), min(lefts * rights, _MOST_TASKS))
+    meetings = stack(sides).repartition(tasks, "bands").groupBy("bands")
+    return meetings.applyInArrow(compare_bands, schema)
 
 
 class LocalClusters:

@@ -9,6 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
+
+# Room for the id and the few scalars that travel with a vector.
+_SCALAR_BYTES = 32
 
 
 def is_usable() -> Column:
@@ -24,6 +28,12 @@ def extent(vectors: DataFrame) -> tuple[int, int]:
     return rows, dims or 1
 
 
+def vector_bytes(vectors: DataFrame, rows: int, dims: int) -> int:
+    """About how much memory a table of vectors with the given ``extent`` takes."""
+    single = vectors.schema["embedding"].dataType.elementType == FloatType()
+    return rows * (dims * (4 if single else 8) + _SCALAR_BYTES)
+
+
 def as_matrix(vectors: pa.Array, dims: int) -> np.ndarray:
     """One row of doubles per vector; short vectors are padded with zeros."""
     matrix = np.zeros((len(vectors), dims))
