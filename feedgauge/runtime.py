@@ -30,7 +30,7 @@ _CONCURRENT_ACTIONS = 8
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may fall back to a temporary folder.
+    Only a single-machine session may fall back to a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -38,6 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="feedgauge-")
+        Folder(spark, folder).remove_on_exit()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
