@@ -27,8 +27,8 @@ KeysOf = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 # What a row costs a block besides its text.
 _ROW_BYTES = 64
-# By key type, how much text holds a million keys or two: a gram per byte, or a word per several.
-_PORTION_BYTES = {"bigint": 2 << 20, "string": 8 << 20}
+# By key type, how much text holds about a million keys: a gram per byte, or a word per several.
+_PORTION_BYTES = {"bigint": 1 << 20, "string": 4 << 20}
 _SLOT_BITS = 22
 
 
@@ -116,9 +116,15 @@ class NumberIndex:
         return hashes.view(np.int64)
 
 
+def _some_texts(rows: pa.RecordBatch | pa.Table, key_type: str) -> Iterator[pa.Array]:
+    """The texts in portions. Arrow would keep each one's memory, which NumPy cannot reuse."""
+    for portion in portions(rows, _PORTION_BYTES[key_type]):
+        yield portion["text"]
+        pa.default_memory_pool().release_unused()
+
+
 def _tally(keys_of: KeysOf, key_type: str, rows: pa.RecordBatch | pa.Table) -> pa.Table:
-    texts = (portion["text"] for portion in portions(rows, _PORTION_BYTES[key_type]))
-    parts = (_value_counts(keys_of(some)[0]) for some in texts)
+    parts = (_value_counts(keys_of(texts)[0]) for texts in _some_texts(rows, key_type))
     keys, counts = map(pa.concat_arrays, zip(*parts, strict=True))
     keys = keys.dictionary_encode()
     totals = np.bincount(keys.indices, counts).astype(np.int64)
@@ -153,9 +159,9 @@ def _sums(
     own = answers.select([key, *names]).filter(answers[key].is_valid())
     find, values = _finder(own[key]), {name: own[name].to_numpy() for name in names}
     sums: dict[str, list[np.ndarray]] = {name: [] for name in names}
-    for portion in portions(block, _PORTION_BYTES[key_type]):
-        keys, owners = keys_of(portion["text"])
+    for texts in _some_texts(block, key_type):
+        keys, owners = keys_of(texts)
         found = find(keys)
         for name in names:
-            sums[name].append(np.bincount(owners, values[name].take(found), portion.num_rows))
+            sums[name].append(np.bincount(owners, values[name].take(found), len(texts)))
     return {name: np.concatenate(sums[name]).astype(values[name].dtype) for name in names}
