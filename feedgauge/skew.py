@@ -7,12 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.frames import join_null_safe
+from feedgauge.frames import join_null_safe, stack
 from feedgauge.runtime import SHUFFLE_SETTING
 
 # With fewer salts than this, a key's pieces would often meet again in one partition.
 _FEWEST_SALTS = 64
 
+# Grouping this many distinct log rows takes a task a few hundred megabytes.
+_ROWS_PER_TASK = 500_000
+# Rows are counted in this many buckets, among which that of a very frequent key stands out.
+_BUCKETS = 1024
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
@@ -58,6 +63,36 @@ def with_group_totals(
     return salted.join(wholes, [key, "_salt"]).drop("_salt")
 
 
+def merge_repeats(
+    rows: DataFrame,
+    keys: Sequence[str],
+    merges: Mapping[str, str],
+    count_by: Sequence[str],
+    in_ranges: bool = False,
+) -> DataFrame:
+    """Group by ``keys`` that are nearly all distinct, in tasks that do not grow with the input.
+
+    ``merges`` maps the other columns to ``sum``, ``min`` or ``max``. A plain grouping would hold
+    each input split in memory and combine next to nothing, so the rows are shuffled first. Only
+    very frequent keys are combined where they lie. A count by ``count_by``, a few of the keys,
+    runs at once to find those. With ``in_ranges``, each task gets one range of the keys.
+    """
+
+    def merged(frame: DataFrame) -> DataFrame:
+        totals = (F.expr(f"{how}({name}) AS {name}") for name, how in merges.items())
+        return frame.groupBy(*keys).agg(*totals)
+
+    rows = rows.select(*keys, *merges)
+    bucket = F.pmod(F.xxhash64(*count_by), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    if crowded := [at for at, size in sizes.items() if size > total / _BUCKETS + _ROWS_PER_TASK]:
+        rows = stack([rows.where(~bucket.isin(crowded)), merged(rows.where(bucket.isin(crowded)))])
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-total // _ROWS_PER_TASK))
+    deal = rows.repartitionByRange if in_ranges else rows.repartition
+    return merged(deal(tasks, *keys))
+
+
 def _salts(rows: DataFrame) -> int:
     return max(_FEWEST_SALTS, int(rows.sparkSession.conf.get(SHUFFLE_SETTING)))
 

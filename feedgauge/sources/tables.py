@@ -82,13 +82,16 @@ class Table:
         for emptied in earlier - {"/".join(map(partition_name, columns, row)) for row in filled}:
             folder.supersede(emptied)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, whatever the table holds."""
+    def append(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Add rows, whatever the table holds.
+
+        Rows that are ``gathered``, so that each task has few partitions, are not shuffled again.
+        """
         # Under the default attempt id, this write would also commit any task output that a
         # killed run left behind in the table's staging area.
         attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.parquet(self.path, mode="append")
+        writer = self._writer(rows, gathered).mode("append")
+        writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
 
     def insert_new(
         self, rows: DataFrame, key: Sequence[str], days: Iterable[date] | None = None
@@ -99,13 +102,13 @@ class Table:
         """
         self.append(join_null_safe(rows, self.read(days).select(*key), key, "left_anti"))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, gathered: bool = False) -> DataFrameWriter:
         rows = rows.selectExpr(
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items())
         )
         if self.summary:
             rows = rows.repartition(_SUMMARY_WRITERS, *self.partition_by)
-        elif "event_date" in self.partition_by:
+        elif "event_date" in self.partition_by and not gathered:
             rows = self._gather_days(rows)
         if self.order_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.order_by)

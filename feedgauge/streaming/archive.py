@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from heapq import nlargest
 from itertools import batched, chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.frames import join_null_safe, probably_among
+from feedgauge.frames import probably_among, stack
 from feedgauge.functions.measures import FEED
 from feedgauge.functions.periods import EPOCH, SLOT, day_of, slot_of, within
-from feedgauge.runtime import cached
+from feedgauge.skew import merge_repeats
 from feedgauge.sources.schemas import FEED_ACTIONS
 from feedgauge.streaming.job import StreamJob
 
 # There is no event id, so rows are the same event if only their load times differ.
 _EVENT = {name: data_type for name, data_type in FEED_ACTIONS.items() if name != "loaded_at"}
+# These two columns tell most events apart.
+_CLUES = ("time", "user_id")
 
 # A filter with more ranges of time than this costs more than reading the gaps between them.
 _RANGES = 32
@@ -29,6 +31,7 @@ class FeedArchive(StreamJob):
     With no limit on lateness, a state store would have to hold a second copy of the whole feed.
     The archive is its own memory instead. Its files are sorted by time, so a batch reads only the
     stretches of time that it has rows in, and shuffles only what may be copies of those rows.
+    One shuffle by ranges of time brings all copies together and lays out the new files.
     """
 
     services = (FEED,)
@@ -36,18 +39,34 @@ class FeedArchive(StreamJob):
     order_by = ("time",)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        first_copies = batch.groupBy(*_EVENT).agg(F.min("loaded_at").alias("loaded_at"))
-        with cached(first_copies.select("*", day_of())) as fresh:
-            archived = probably_among(self.archived_near(fresh), fresh.select("user_id", "time"))
-            self.target.append(join_null_safe(fresh, archived.select(*_EVENT), _EVENT, "left_anti"))
+        near = self.archived_near(batch)
+        # Rows of times that the archive has not reached would only fill up the filter.
+        overlap = within(batch, _stretches(_slots_of(near)))
+        archived = probably_among(near, overlap.select(*_CLUES))
+        copies = stack(
+            [
+                batch.select(*FEED_ACTIONS, F.lit(False).alias("archived")),
+                archived.select(*_EVENT, F.lit(True).alias("archived")),
+            ]
+        )
+        keys = list(dict.fromkeys([*_CLUES, *_EVENT]))
+        merges = {"loaded_at": "min", "archived": "max"}
+        events = merge_repeats(copies, keys, merges, _CLUES, in_ranges=True)
+        self.target.append(events.where("NOT archived").select("*", day_of()), gathered=True)
 
     def archived_near(self, rows: DataFrame) -> DataFrame:
         """What is archived of the quarter hours that ``rows`` touch, and of the shortest gaps."""
-        starts = rows.select(F.unix_seconds(slot_of())).distinct().collect()
-        slots = sorted(EPOCH + timedelta(seconds=start) for (start,) in starts)
-        days = self.target.read(slot.date() for slot in slots)
-        if not slots:
-            return days
-        gaps = nlargest(_RANGES - 1, pairwise(slots), key=lambda gap: gap[1] - gap[0])
-        edges = [slots[0], *chain.from_iterable(sorted(gaps)), slots[-1]]
-        return within(days, [(first, last + SLOT) for first, last in batched(edges, 2)])
+        slots = _slots_of(rows)
+        return within(self.target.read(slot.date() for slot in slots), _stretches(slots))
+
+
+def _slots_of(rows: DataFrame) -> list[datetime]:
+    starts = rows.select(F.unix_seconds(slot_of())).distinct().collect()
+    return sorted(EPOCH + timedelta(seconds=start) for (start,) in starts)
+
+
+def _stretches(slots: list[datetime]) -> list[tuple[datetime, datetime]]:
+    """Ranges of time that cover the sorted slots, and leave out their longest gaps."""
+    gaps = nlargest(_RANGES - 1, pairwise(slots), key=lambda gap: gap[1] - gap[0])
+    edges = [*slots[:1], *chain.from_iterable(sorted(gaps)), *slots[-1:]]
+    return [(first, last + SLOT) for first, last in batched(edges, 2)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -48,6 +49,19 @@ def messages_of(spark: SparkSession, records: Iterable[dict] = ()) -> DataFrame:
     return frame(spark, records, MESSAGE_ACTIONS)
 
 
+def busy_feed(spark: SparkSession, size: int) -> DataFrame:
+    """A feed of distinct events in one partition, five seconds apart and numbered by post."""
+    return spark.range(size, numPartitions=1).selectExpr(
+        "id % 100 AS user_id",
+        "id AS post_id",
+        "timestamp_seconds(1672617600 + 5 * id) AS time",
+        "'view' AS action",
+        *(f"1 AS {name}" for name in ("gender", "age", "exp_group")),
+        *(f"if(id % 2 = 0, 'a', NULL) AS {name}" for name in ("os", "source", "city")),
+        "time AS loaded_at",
+    )
+
+
 def units_of(spark: SparkSession, arms: dict[int, Iterable[tuple[int, int]]]) -> DataFrame:
     """Experiment units from each arm's ``(likes, views)`` pairs."""
     flat = [
@@ -95,6 +109,39 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """After the block, the list holds figures of each task, from an event log in a new folder."""
+    folder.mkdir()
+    context, tasks = spark.sparkContext._jsc.sc(), []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks",
+        context.applicationAttemptId(),
+        spark._jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "tasks").read_bytes().splitlines():
+        if metrics := json.loads(line).get("Task Metrics"):
+            tasks.append(
+                {
+                    "memory": metrics["Peak Execution Memory"],
+                    "sent": metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
+                    "received": metrics["Shuffle Read Metrics"]["Total Records Read"],
+                    "written": metrics["Output Metrics"]["Records Written"],
+                }
+            )
+
+
 def side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
     """Do the work for each case, a few at a time because each leaves most cores idle."""
     with ThreadPoolExecutor(max_workers=6) as pool:
