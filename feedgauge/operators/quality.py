@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.measures import FEED, IS_LIKE, IS_VIEW, MESSAGE, count_rows, totals
+from feedgauge.functions.measures import FEED, IS_LIKE, IS_VIEW, MESSAGE, totals
 from feedgauge.functions.periods import day_of
+from feedgauge.skew import merge_repeats
 
 
 def log_quality(
@@ -26,12 +27,15 @@ def log_quality(
 def _audit(log: DataFrame, service: str, unusable: str, late_after: timedelta) -> DataFrame:
     identity = [name for name in log.columns if name not in ("loaded_at", "event_date")]
     delay = "unix_micros(loaded_at) - unix_micros(time)"
-    events = log.groupBy(*identity).agg(
-        count_rows("copies"),
-        F.expr(f"count_if({delay} > {late_after // timedelta(microseconds=1)}) AS late_rows"),
-        F.expr(f"count_if({delay} < 0) AS early_rows"),
-        F.expr(f"max({delay}) AS delay"),
+    rows = log.selectExpr(
+        "*",
+        "1L AS copies",
+        f"if({delay} > {late_after // timedelta(microseconds=1)}, 1L, 0L) AS late_rows",
+        f"if({delay} < 0, 1L, 0L) AS early_rows",
+        f"{delay} AS delay",
     )
+    merges = {"copies": "sum", "late_rows": "sum", "early_rows": "sum", "delay": "max"}
+    events = merge_repeats(rows, identity, merges, count_by=("time", "user_id"))
     return events.groupBy(F.lit(service).alias("service"), day_of()).agg(
         F.expr("sum(copies) AS total_rows"),
         F.expr(f"sum(if({unusable}, copies, 0)) AS unusable_rows"),
