@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.frames import stack
-from feedgauge.runtime import run_together
+from feedgauge.runtime import run_together, session_with
 from feedgauge.sources.files import Folder
 from feedgauge.sources.ledger import Ledger
 from feedgauge.sources.logs import LOG_SCHEMAS, read_log
 from feedgauge.streaming.job import StreamJob
 
+# With a file open for each delivery, a task need not hold and sort all the rows that it copies.
+_COPY_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# An open Parquet file buffers its rows: for this many, some megabytes.
+_ROWS_PER_FILE = 500_000
+
 
 def replay(job: StreamJob, locations: Mapping[str, str], deliveries: int | Column = 3) -> DataFrame:
     """Stream stored Parquet logs, keyed by service, through a job and return its final result.
@@ -59,14 +64,16 @@ def _cut_into_deliveries(
     job: StreamJob, locations: Mapping[str, str], deliveries: int | Column, folder: str
 ) -> list[str]:
     """Copy the columns that the job reads, in one write per log; return the deliveries' names."""
-    logs = {service: read_log(job.spark, locations[service], service) for service in job.services}
+    copier = session_with(job.spark, _COPY_SETTINGS)
+    logs = {service: read_log(copier, locations[service], service) for service in job.services}
     if isinstance(deliveries, int):
         deliveries = _equal_loads(stack(logs.values()), deliveries)
 
     def copy(service: str) -> list[str]:
         columns = [name for name in LOG_SCHEMAS[service] if name in (job.columns or [name])]
         rows = logs[service].select(*columns, deliveries.alias("delivery"))
-        rows.write.partitionBy("delivery").parquet(f"{folder}/{service}")
+        writer = rows.write.partitionBy("delivery").option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.parquet(f"{folder}/{service}")
         return Folder(job.spark, f"{folder}/{service}").names()
 
     names = run_together(job.spark, *(partial(copy, service) for service in logs))
