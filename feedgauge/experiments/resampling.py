@@ -7,20 +7,28 @@ result does not depend on row order or partitioning, and a retried task draws th
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.experiments.significance import moments, with_welch
 from feedgauge.frames import stack
-from feedgauge.functions.hashing import poisson_weight
+from feedgauge.functions.hashing import poisson_weights
 from feedgauge.functions.measures import ratio
 from feedgauge.operators.ordering import ranked, value_counts, values_at
-from feedgauge.runtime import materialize, parallelism, spread
+from feedgauge.runtime import materialize, parallelism, ship_with_tasks, spread
+
+ship_with_tasks(__name__)
 
 ALPHA = 0.05
 
+# This many weights are drawn at a time, which keeps them in a core's cache.
+_DRAWS_PER_TILE = 32_000
+
 
 def bootstrap_ctrs(
     units: DataFrame, replicates: int = 1000, seed: int = 0, by: Sequence[str] = ()
@@ -32,17 +40,14 @@ def bootstrap_ctrs(
     """
     arm = [*by, "exp_group"]
     members = units.selectExpr(
-        *arm, "likes", "views", f"xxhash64({seed}L, {', '.join(arm)}, user_id) AS unit"
-    )
-    draws = (
-        spread(members, "unit")
-        .selectExpr("*", f"explode(sequence(0, {replicates - 1})) AS replicate")
-        .selectExpr("*", "xxhash64(unit, replicate) AS uniform")
-        .withColumn("weight", poisson_weight("uniform"))
-    )
-    return draws.groupBy("replicate", *arm).agg(
-        ratio("sum(weight * double(likes))", "sum(weight * double(views))", "ctr")
+        *arm,
+        "double(likes) AS likes",
+        "double(views) AS views",
+        f"xxhash64(xxhash64({seed}L, {', '.join(arm)}, user_id)) AS unit",
     )
+    layout = members.selectExpr(*arm, "0 AS replicate", "likes", "views").schema.toNullable()
+    sums = spread(members, "unit").mapInArrow(partial(_weighted_sums, arm, replicates), layout)
+    return sums.groupBy("replicate", *arm).agg(ratio("sum(likes)", "sum(views)", "ctr"))
 
 
 def poisson_bootstrap(
@@ -143,6 +148,30 @@ def p_value_histogram(tests: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
+def _weighted_sums(
+    arm: list[str], replicates: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per batch of units, arm and replicate, the weighted likes and views. Nulls are skipped."""
+    measures, step = ("likes", "views"), max(1, _DRAWS_PER_TILE // replicates)
+    for batch in batches:
+        groups = pa.table(batch).group_by(arm, use_threads=False)
+        arms = groups.aggregate([(name, "list") for name in ("unit", *measures)])
+        for row in range(arms.num_rows):
+            units = arms["unit_list"][row].values.to_numpy()
+            columns = [arms[f"{name}_list"][row].values for name in measures]
+            counts = np.array([column.fill_null(0).to_numpy() for column in columns])
+            sums = np.zeros((len(measures), replicates))
+            for start in range(0, len(units), step):
+                tile = slice(start, start + step)
+                sums += counts[:, tile] @ poisson_weights(units[tile], replicates).astype(float)
+            result = {name: pa.repeat(arms[name][row], replicates) for name in arm}
+            result["replicate"] = np.arange(replicates, dtype=np.int32)
+            for name, column, total in zip(measures, columns, sums):
+                known = column.null_count < len(column)
+                result[name] = total if known else pa.nulls(replicates, pa.float64())
+            yield pa.record_batch(result)
+
+
 def _numbers(spark: SparkSession, count: int, name: str, tasks: int = 1) -> DataFrame:
     return spark.range(count, numPartitions=tasks).selectExpr(f"int(id) AS {name}")
 

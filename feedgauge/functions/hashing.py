@@ -10,11 +10,31 @@ import math
 from fractions import Fraction
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedgauge.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 _MAX_ARMS = 2**31 - 1
 
+# Weights beyond 20 are less likely than one in 2^64, so no hash could stand for them.
+*_SHARES, _WHOLE = accumulate(Fraction(1, math.factorial(weight)) for weight in range(21))
+# A hash's Poisson(1) weight is the number of these bounds that it reaches.
+_WEIGHT_BOUNDS = [int(share / _WHOLE * 2**64) - 2**63 for share in _SHARES]
+# All but 0.4% of the weights are below this one.
+_RARE_WEIGHT = 5
+
+_XXH64_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
+
 
 def hashed_arm(user_id: str, salt: str | Column, arms: int) -> Column:
     """The MD5 digest of ``<user_id>-<salt>``, read as a 128-bit integer, modulo ``arms``."""
@@ -31,11 +51,39 @@ def hashed_arm(user_id: str, salt: str | Column, arms: int) -> Column:
 
 def poisson_weight(uniform: str) -> Column:
     """A Poisson(1) draw, by inversion, from a column that is uniform over all 64-bit integers."""
-    # Weights beyond 20 are less likely than one in 2^64, so no hash could stand for them.
-    masses = [Fraction(1, math.factorial(weight)) for weight in range(21)]
-    *below, whole = accumulate(masses)
     cases = " ".join(
-        f"WHEN {uniform} < {int(share / whole * 2**64) - 2**63}L THEN {weight}"
-        for weight, share in enumerate(below)
+        f"WHEN {uniform} < {bound}L THEN {weight}" for weight, bound in enumerate(_WEIGHT_BOUNDS)
     )
-    return F.expr(f"CASE {cases} ELSE {len(below)} END")
+    return F.expr(f"CASE {cases} ELSE {len(_WEIGHT_BOUNDS)} END")
+
+
+def poisson_weights(hashes: np.ndarray, count: int) -> np.ndarray:
+    """A row of ``count`` Poisson(1) draws for each value of ``xxhash64(key)`` in ``hashes``.
+
+    Draw ``n`` equals the ``poisson_weight`` of ``xxhash64(key, n)``, so SQL can repeat any of them.
+    """
+    uniform = _numbered_hashes(hashes, count)
+    weights = np.zeros(uniform.shape, np.int8)
+    for bound in _WEIGHT_BOUNDS[:_RARE_WEIGHT]:
+        weights += (uniform >= bound).view(np.int8)
+    rare = np.flatnonzero(weights == _RARE_WEIGHT)
+    weights.put(rare, np.searchsorted(_WEIGHT_BOUNDS, uniform.take(rare), side="right"))
+    return weights
+
+
+def _numbered_hashes(seeds: np.ndarray, count: int) -> np.ndarray:
+    """Per seed, the signed XXH64 of each four-byte integer below ``count``."""
+
+    def rotated(words: np.ndarray) -> np.ndarray:
+        return words << 23 | words >> 41
+
+    first, second, third, _, fifth = _XXH64_PRIMES
+    numbers = np.arange(count, dtype=np.uint64)
+    mixed = rotated(seeds.view(np.uint64) + (fifth + 4))[:, None] ^ rotated(numbers * first)
+    mixed *= second
+    mixed += third
+    for shift, factor in ((33, second), (29, third)):
+        mixed ^= mixed >> shift
+        mixed *= factor
+    mixed ^= mixed >> 32
+    return mixed.view(np.int64)

@@ -38,7 +38,8 @@ def study_report(
     are control against treatment. All studies run in the same Spark jobs.
     """
     lines = uploads.parse_unit_lines(read_study_lines(spark, paths))
-    units = materialize(uploads.latest_uploads(lines).where("user_id IS NOT NULL"))
+    # Filtering any earlier would have the optimizer split each line again for every check on it.
+    units = materialize(uploads.latest_uploads(lines)).where("user_id IS NOT NULL")
     pooled = ratio("sum(double(likes))", "sum(double(views))", "pooled")
     arms = folder.write("arm_sizes", units.groupBy(*_ARM).agg(count_rows("n"), pooled))
     sides = roles(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.frames import Schema, ddl, literal_table, stack
 from feedgauge.functions.measures import ctr
-from feedgauge.runtime import store
+from feedgauge.runtime import parallelism, session_with, store
 from feedgauge.sources.files import Folder, partition_name
 from feedgauge.sources.schemas import EXPERIMENT_UNITS, SchemaError
 
@@ -32,6 +32,18 @@ _STUDY_LINES = {
     "line": "string",
 }
 
+# By default Spark counts 4 MB for opening a file, and gives a task 32 files however small.
+_SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+
+# A task numbers its files in a folder with three digits, so that this many sort as written.
+_FILES_PER_FOLDER = 1000
+# On a mounted disk, the default file system would add a checksum file to each small file.
+_FILE_PER_ROW = {
+    "maxRecordsPerFile": "1",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def write_csv(frame: DataFrame, folder: str, edition: str) -> None:
     """Export ``frame`` with a header to ``folder/edition=<edition>``, replacing that edition."""
@@ -77,12 +89,14 @@ def read_study_lines(spark: SparkSession, paths: Mapping[str, str | Sequence[str
     """Every ``line`` of each study's files or folders, with its file's first line as ``header``.
 
     ``file_id`` is the path, and ``line_no`` sorts a file's lines. A large file is read by many
-    tasks. Lines end in LF or CRLF, and a leading byte order mark is dropped.
+    tasks, and small files share one. Lines end in LF or CRLF, and a leading byte order mark is
+    dropped.
     """
+    scanner = session_with(spark, _SMALL_FILE_SETTINGS)
     studies = [literal_table(spark, [], _STUDY_LINES)]
     for study, own in paths.items():
         own = [own] if isinstance(own, str) else list(own)
-        read = spark.read.text(own, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        read = scanner.read.text(own, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS file_id",
             "_metadata.file_size",
             "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS row)"
@@ -110,11 +124,20 @@ def write_study_files(uploads: DataFrame, folder: str) -> dict[str, str]:
     files = uploads.selectExpr(
         "study",
         "md5(study) AS study_key",
-        "lpad(hex(file_id ^ (1L << 63)), 16, '0') AS upload",
+        "file_id",
         # The reader drops one byte order mark, which must not be the text's own.
         r"regexp_replace(csv_text, '^\ufeff', '$0$0') AS csv_text",
     )
-    writer = files.drop("study").write.partitionBy("study_key", "upload")
+    by_id = F.asc_nulls_last("file_id")
+    shelf = f"lpad(hex(monotonically_increasing_id() DIV {_FILES_PER_FOLDER}), 16, '0')"
+    shelved = (
+        files.repartitionByRange(parallelism(uploads.sparkSession), "study_key", by_id)
+        .sortWithinPartitions("study_key", by_id)
+        .withColumn("shelf", F.expr(shelf))
+        .sortWithinPartitions("study_key", "shelf", by_id)
+        .select("study_key", "shelf", "csv_text")
+    )
+    writer = shelved.write.partitionBy("study_key", "shelf").options(**_FILE_PER_ROW)
     # A bare line feed would complete the line end of a file that was cut after a carriage return.
     writer.text(folder, lineSep="\r\n")
     studies = files.select("study", "study_key").distinct().collect()

@@ -11,6 +11,8 @@ from pytest import approx
 from feedgauge import runtime
 from feedgauge.experiments import resampling
 from feedgauge.frames import literal_table
+from feedgauge.functions.hashing import poisson_weight
+from feedgauge.functions.measures import ratio
 from feedgauge.plans import experiment_reports
 from feedgauge.plans.sections import ReportFolder
 from feedgauge.queries import experiments, experiments_sql
@@ -50,6 +52,21 @@ def test_bootstrap_replicates_have_the_spread_that_theory_predicts(spark, datase
     assert [interval["diff_low"], interval["diff_high"]] == approx(bounds)
 
 
+@pytest.mark.parametrize("replicates", [1, 5000])
+def test_replicates_drawn_together_equal_those_drawn_one_by_one(units, replicates):
+    units = units.selectExpr(
+        "nullif(int(user_id % 3), 2) AS exp_group",
+        "user_id",
+        "if(user_id % 3 = 0 OR user_id % 7 = 0, NULL, likes) AS likes",
+        "if(user_id % 5 = 0, NULL, views) AS views",
+    )
+    draws = units.selectExpr("*", f"explode(sequence(0, {replicates - 1})) AS replicate")
+    weight = poisson_weight("xxhash64(xxhash64(3L, exp_group, user_id), replicate)")
+    arms = draws.withColumn("weight", weight).groupBy("replicate", "exp_group")
+    expected = arms.agg(ratio("sum(weight * likes)", "sum(weight * views)", "ctr"))
+    assert rows(resampling.bootstrap_ctrs(units, replicates, seed=3)) == rows(expected)
+
+
 def test_a_replicate_without_weight_has_no_ctr(spark):
     replicates = resampling.poisson_bootstrap(units_of(spark, {0: [(1, 4)]}), 0, 1, 2000)
     outcomes = Counter(rows(replicates, "ctr_control", "ctr_treatment", "diff"))

@@ -126,3 +126,18 @@ def test_damaged_uploads_mean_the_same_once_they_are_files(spark, tmp_path):
     paths = csv_files.write_study_files(files, str(tmp_path / "files"))
     found = units_in(uploads.parse_unit_lines(csv_files.read_study_lines(spark, paths)))
     assert found == units_in(uploads.parse_unit_files(files)) == [(1, 2, 3), (7, 2, 3)]
+
+
+def test_many_uploads_share_folders_and_tasks_and_keep_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "parallelism", lambda spark: 2, raising=False)
+    files = spark.range(2400).selectExpr(
+        "id * 7 % 2400 - 1200 AS file_id", "'s' AS study", "string(file_id) AS csv_text"
+    )
+    paths = csv_files.write_study_files(files, str(tmp_path / "files"))
+    entries = [path.is_dir() for path in Path(paths["s"]).rglob("*")]
+    assert entries.count(False) == 2400 and entries.count(True) <= 6
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        lines = csv_files.read_study_lines(spark, paths)
+        assert lines.selectExpr("spark_partition_id()").distinct().count() <= 8
+        assert [int(line) for _, line in rows(lines, "file_id", "line")] == list(range(-1200, 1200))
+    assert lines.sparkSession is spark
