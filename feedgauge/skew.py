Read each batch of stream_log_dedup three times instead of six

Symptom: stream_log_dedup read 69.8 million rows to archive a feed of 8 million.
Evidence: A batch was scanned for its slots, for a count of its keys, for a range sample, for the shuffle, and twice to build the same filter on stored rows.
Fix: One count now gives the slots, the frequent keys and exact range bounds, so nothing is sampled. The stored rows that pass the filter are found once per batch and kept until it is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1375 -> 1194 s, shuffle 2.85 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 5.01 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 386 -> 352 MB; at 6 GB of input CPU 6359 -> 5693 s, shuffle 17.08 -> 17.51 GB, spill 15.20 -> 15.57 GB, read 48.69 -> 30.17 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 1040 -> 1175 MB; with hot keys, at 1 GB of input CPU 1253 -> 1174 s, shuffle 2.87 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 8.11 -> 4.97 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 369 -> 352 MB.

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.frames import join_null_safe, stack
-from feedgauge.runtime import SHUFFLE_SETTING
+from feedgauge.frames import join_null_safe, literal_table, stack
+from feedgauge.runtime import SHUFFLE_SETTING, broadcast_if_small
 
 # With fewer salts than this, a key's pieces would often meet again in one partition.
 _FEWEST_SALTS = 64
@@ -63,34 +66,84 @@ def with_group_totals(
     return salted.join(wholes, [key, "_salt"]).drop("_salt")
 
 
+@dataclass(frozen=True)
+class RowCounts:
+    """How many rows have each value of ``section``, and how many lie in each bucket of keys."""
+
+    section: Column
+    sections: Counter[int]
+    buckets: Counter[int]
+
+    def __add__(self, other: RowCounts) -> RowCounts:
+        return RowCounts(self.section, self.sections + other.sections, self.buckets + other.buckets)
+
+
+def row_counts(rows: DataFrame, count_by: Sequence[str], section: Column) -> RowCounts:
+    """Count in one pass all that ``merge_repeats`` needs to deal rows in ranges.
+
+    ``section`` is a whole number that follows from the keys and has few values, such as a slot.
+    """
+    marks = rows.select(section.alias("section"), _bucket(count_by).alias("bucket"))
+    sizes = marks.groupingSets([["section"], ["bucket"]], "section", "bucket").count().collect()
+    sections = Counter({value: size for value, bucket, size in sizes if bucket is None})
+    buckets = Counter({bucket: size for _, bucket, size in sizes if bucket is not None})
+    return RowCounts(section, sections, buckets)
+
+
 def merge_repeats(
     rows: DataFrame,
     keys: Sequence[str],
     merges: Mapping[str, str],
     count_by: Sequence[str],
-    in_ranges: bool = False,
+    in_ranges: RowCounts | None = None,
 ) -> DataFrame:
     """Group by ``keys`` that are nearly all distinct, in tasks that do not grow with the input.
 
     ``merges`` maps the other columns to ``sum``, ``min`` or ``max``. A plain grouping would hold
     each input split in memory and combine next to nothing, so the rows are shuffled first. Only
     very frequent keys are combined where they lie. A count by ``count_by``, a few of the keys,
-    runs at once to find those. With ``in_ranges``, each task gets one range of the keys.
+    runs at once to find those. Given ``row_counts`` as ``in_ranges``, nothing is counted again,
+    and each task gets one range of their sections.
     """
 
-    def merged(frame: DataFrame) -> DataFrame:
+    def merged(frame: DataFrame, *also_by: str) -> DataFrame:
         totals = (F.expr(f"{how}({name}) AS {name}") for name, how in merges.items())
-        return frame.groupBy(*keys).agg(*totals)
+        return frame.groupBy(*keys, *also_by).agg(*totals).drop(*also_by)
 
     rows = rows.select(*keys, *merges)
-    bucket = F.pmod(F.xxhash64(*count_by), F.lit(_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    bucket = _bucket(count_by)
+    sizes = in_ranges.buckets if in_ranges else dict(rows.groupBy(bucket).count().collect())
     total = sum(sizes.values())
     if crowded := [at for at, size in sizes.items() if size > total / _BUCKETS + _ROWS_PER_TASK]:
         rows = stack([rows.where(~bucket.isin(crowded)), merged(rows.where(bucket.isin(crowded)))])
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-total // _ROWS_PER_TASK))
-    deal = rows.repartitionByRange if in_ranges else rows.repartition
-    return merged(deal(tasks, *keys))
+    if in_ranges:
+        return merged(_deal_in_ranges(rows, keys, in_ranges, tasks), "_task")
+    return merged(rows.repartition(tasks, *keys))
+
+
+def _bucket(count_by: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*count_by), F.lit(_BUCKETS))
+
+
+def _deal_in_ranges(
+    rows: DataFrame, keys: Sequence[str], counts: RowCounts, tasks: int
+) -> DataFrame:
+    """Give each ``_task`` an equal share of the rows, in the order of their sections.
+
+    ``repartitionByRange`` would read all rows once more to sample them. Within its section, a row
+    is placed by the hash of its keys, so copies meet and a large section spans several tasks.
+    """
+    sections = sorted(counts.sections)
+    sizes = [counts.sections[section] for section in sections]
+    schema = dict.fromkeys(("_section", "_size", "_end"), "bigint")
+    extents = literal_table(rows.sparkSession, zip(sections, sizes, accumulate(sizes)), schema)
+    placed = rows.withColumn("_section", counts.section).join(
+        broadcast_if_small(extents, len(sections)), "_section", "left"
+    )
+    place = F.col("_end") - F.col("_size") + F.pmod(F.xxhash64(*keys), "_size")
+    task = F.floor(place / sum(sizes) * tasks).cast("int").alias("_task")
+    return placed.select(*rows.columns, task).repartitionById(tasks, "_task")
 
 
 def _salts(rows: DataFrame) -> int:

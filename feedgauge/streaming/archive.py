@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from heapq import nlargest
 from itertools import batched, chain, pairwise
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from feedgauge.frames import probably_among, stack
 from feedgauge.functions.measures import FEED
 from feedgauge.functions.periods import EPOCH, SLOT, day_of, slot_of, within
-from feedgauge.skew import merge_repeats
+from feedgauge.runtime import cached
+from feedgauge.skew import merge_repeats, row_counts
 from feedgauge.sources.schemas import FEED_ACTIONS
 from feedgauge.streaming.job import StreamJob
 
@@ -31,7 +33,8 @@ class FeedArchive(StreamJob):
     With no limit on lateness, a state store would have to hold a second copy of the whole feed.
     The archive is its own memory instead. Its files are sorted by time, so a batch reads only the
     stretches of time that it has rows in, and shuffles only what may be copies of those rows.
-    One shuffle by ranges of time brings all copies together and lays out the new files.
+    One shuffle by ranges of time brings all copies together and lays out the new files. A single
+    count of the batch tells both which stretches to read and where those ranges end.
     """
 
     services = (FEED,)
@@ -39,30 +42,42 @@ class FeedArchive(StreamJob):
     order_by = ("time",)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        near = self.archived_near(batch)
+        slot = F.unix_seconds(slot_of())
+        arrived = row_counts(batch, _CLUES, slot)
+        near = self.archived_near(batch, _instants(arrived.sections))
         # Rows of times that the archive has not reached would only fill up the filter.
         overlap = within(batch, _stretches(_slots_of(near)))
-        archived = probably_among(near, overlap.select(*_CLUES))
-        copies = stack(
-            [
-                batch.select(*FEED_ACTIONS, F.lit(False).alias("archived")),
-                archived.select(*_EVENT, F.lit(True).alias("archived")),
-            ]
-        )
-        keys = list(dict.fromkeys([*_CLUES, *_EVENT]))
-        merges = {"loaded_at": "min", "archived": "max"}
-        events = merge_repeats(copies, keys, merges, _CLUES, in_ranges=True)
-        self.target.append(events.where("NOT archived").select("*", day_of()), gathered=True)
-
-    def archived_near(self, rows: DataFrame) -> DataFrame:
-        """What is archived of the quarter hours that ``rows`` touch, and of the shortest gaps."""
-        slots = _slots_of(rows)
+        # The few rows that pass the filter are kept, since finding them again would read the batch.
+        with cached(probably_among(near, overlap.select(*_CLUES)).select(*_EVENT)) as archived:
+            copies = stack(
+                [
+                    batch.select(*FEED_ACTIONS, F.lit(False).alias("archived")),
+                    archived.select(*_EVENT, F.lit(True).alias("archived")),
+                ]
+            )
+            keys = list(dict.fromkeys([*_CLUES, *_EVENT]))
+            merges = {"loaded_at": "min", "archived": "max"}
+            counts = arrived + row_counts(archived, _CLUES, slot)
+            events = merge_repeats(copies, keys, merges, _CLUES, in_ranges=counts)
+            self.target.append(events.where("NOT archived").select("*", day_of()), gathered=True)
+
+    def archived_near(self, rows: DataFrame, slots: list[datetime] | None = None) -> DataFrame:
+        """What is archived of the quarter hours that ``rows`` touch, and of the shortest gaps.
+
+        If these ``slots`` are given, in order, ``rows`` is not read to find them.
+        """
+        if slots is None:
+            slots = _slots_of(rows)
         return within(self.target.read(slot.date() for slot in slots), _stretches(slots))
 
 
 def _slots_of(rows: DataFrame) -> list[datetime]:
     starts = rows.select(F.unix_seconds(slot_of())).distinct().collect()
-    return sorted(EPOCH + timedelta(seconds=start) for (start,) in starts)
+    return _instants(start for (start,) in starts)
+
+
+def _instants(seconds: Iterable[int]) -> list[datetime]:
+    return sorted(EPOCH + timedelta(seconds=second) for second in seconds)
 
 
 def _stretches(slots: list[datetime]) -> list[tuple[datetime, datetime]]:

@@ -135,6 +135,7 @@ def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
             tasks.append(
                 {
                     "memory": metrics["Peak Execution Memory"],
+                    "read": metrics["Input Metrics"]["Records Read"],
                     "sent": metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
                     "received": metrics["Shuffle Read Metrics"]["Total Records Read"],
                     "written": metrics["Output Metrics"]["Records Written"],

@@ -1,7 +1,19 @@
 """What the archive moves to take in a batch."""
 
+import pytest
+
+from feedgauge import skew
+from feedgauge.functions.periods import utc
 from feedgauge.streaming.archive import FeedArchive
-from tests.support import assert_same, busy_feed, session_settings, task_metrics
+from tests.support import (
+    act,
+    assert_same,
+    busy_feed,
+    feed_of,
+    rows,
+    session_settings,
+    task_metrics,
+)
 
 
 def test_a_batch_is_shuffled_once(spark, tmp_path):
@@ -17,3 +29,48 @@ def test_a_batch_is_shuffled_once(spark, tmp_path):
         job.publish(resent.unionByName(feed.where("post_id >= 10000")), 1)
     assert sum(task["sent"] for task in tasks) < 1.3 * 30_000
     assert_same(job.read().select(feed.columns), feed)
+
+
+def test_a_batch_is_read_three_times_at_most(spark, tmp_path):
+    job, feed = FeedArchive(spark, str(tmp_path / "job")), busy_feed(spark, 20_000)
+    job.publish(feed.where("post_id < 100"), 0)
+    earlier = set(job.read().inputFiles())
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        job.publish(feed, 1)
+    assert sum(task["read"] for task in tasks) < 3.1 * 20_000
+    assert_same(job.read().select(feed.columns), feed)
+    # Each task writes one range of time, and only one of those spans midnight.
+    assert len(set(job.read().inputFiles()) - earlier) <= spark.sparkContext.defaultParallelism + 1
+
+
+@pytest.mark.parametrize("post", ["post_id", "1L"], ids=["one instant", "one row"])
+def test_a_stuck_clock_fills_no_single_range(spark, tmp_path, monkeypatch, post):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 1500)
+    job, feed = FeedArchive(spark, str(tmp_path / "job")), busy_feed(spark, 15_000)
+    first = feed.where("post_id = 1").drop("post_id")
+    stuck = first.crossJoin(feed.selectExpr(f"{post} AS post_id"))
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        job.publish(stuck, 0)
+        job.publish(feed.where("post_id < 1000"), 1)
+    assert max(task["received"] for task in tasks if task["written"]) < 1.2 * 1500
+    expected = feed.where("post_id < 1000").unionByName(stuck).distinct()
+    assert_same(job.read().select(feed.columns), expected)
+
+
+def test_nulls_match_and_an_empty_batch_adds_nothing(spark, tmp_path):
+    job = FeedArchive(spark, str(tmp_path / "job"))
+    nulls = dict.fromkeys(("post_id", "action", "gender", "age", "os", "source", "exp_group"))
+
+    def copy(city, loaded_at):
+        return act(1, "1969-12-31 23:59", loaded_at=loaded_at, city=city, **nulls)
+
+    batches = [
+        [],
+        [copy(None, "2023-01-03"), copy(None, "2023-01-02")],
+        [],
+        [copy(None, "2023-01-01"), copy("", "2023-01-04"), copy("", "2023-01-04")],
+    ]
+    for batch_id, batch in enumerate(batches):
+        job.publish(feed_of(spark, batch), batch_id)
+    kept = [(None, utc("2023-01-02")), ("", utc("2023-01-04"))]
+    assert rows(job.read(), "city", "loaded_at") == kept
