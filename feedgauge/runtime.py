@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.sources.files import Folder
@@ -76,6 +76,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def observed(frame: DataFrame, write: Callable[[DataFrame], object], *aggregates: Column) -> dict:
+    """Have ``write`` store ``frame``, and return aggregates of it that are taken on the way.
+
+    A task that runs again may count twice, which does no harm to minima, maxima and sets.
+    """
+    observation = Observation()
+    write(frame.observe(observation, *aggregates))
+    return observation.get
+
+
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow frame with a known row count for broadcast; larger ones are shuffled."""
     return F.broadcast(frame) if rows <= BROADCAST_ROW_LIMIT else frame

@@ -28,7 +28,7 @@ from feedgauge.functions.periods import (
 )
 from feedgauge.operators import anomalies, histories, slots
 from feedgauge.operators.anomalies import FENCE_COEFFICIENT
-from feedgauge.runtime import run_together
+from feedgauge.runtime import observed, run_together
 from feedgauge.sources.ledger import Ledger
 from feedgauge.sources.outbox import ALERT_SCHEMA, alert_outbox
 from feedgauge.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
@@ -132,8 +132,7 @@ class ClosingJob(StreamJob):
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         if self._ledger.latest.get("batch_id") == batch_id:
             return
-        self.take_in(batch, batch_id)
-        loaded = self._load_times(batch_id)
+        loaded = self._load_times(self.take_in(batch, batch_id))
         until = self.open_from
         if set(loaded) == set(self.services):
             until = EPOCH + min(loaded.values()) * _MICROSECOND - self.wait - SLOT
@@ -147,20 +146,24 @@ class ClosingJob(StreamJob):
         if days := self._journal.days():
             self.close_before(days[-1] + DAY)
 
-    def take_in(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows to the journal."""
+    def take_in(self, rows: DataFrame, batch_id: int) -> dict[str, int]:
+        """Add a batch's rows to the journal; return their latest load time for each service."""
         counts = slots.user_slot_counts(rows, histories.days_late(), day_of())
-        self._journal.record(counts, batch_id)
+        maxima = (
+            F.expr(f"unix_micros(max(if(service = '{service}', loaded_at, NULL))) AS {service}")
+            for service in self.services
+        )
+        latest = observed(counts, partial(self._journal.record, batch_id=batch_id), *maxima)
+        return {service: micros for service, micros in latest.items() if micros is not None}
 
     @abstractmethod
     def close(self, start: datetime, end: datetime, days: list[date]) -> None:
         """Publish the slots that start from ``start`` up to ``end``, which fall on ``days``."""
 
-    def _load_times(self, batch_id: int) -> dict[str, int]:
+    def _load_times(self, in_batch: dict[str, int]) -> dict[str, int]:
         """Each service's latest load time up to and including a batch, in microseconds."""
         loaded = dict(self._ledger.latest.get("loaded_micros", {}))
-        services = self._journal.batch(batch_id).groupBy("service")
-        for service, micros in services.agg(F.expr("unix_micros(max(loaded_at))")).collect():
+        for service, micros in in_batch.items():
             loaded[service] = max(micros, loaded.get(service, micros))
         return loaded
 
@@ -185,15 +188,16 @@ class ClosedSlots(ClosingJob):
         super().__init__(spark, folder, wait)
         self.late_rows = Table(spark, f"{folder}/late_rows", _LATE_ROWS, ("batch_id",))
 
-    def take_in(self, rows: DataFrame, batch_id: int) -> None:
+    def take_in(self, rows: DataFrame, batch_id: int) -> dict[str, int]:
         deadline = F.timestamp_seconds(F.unix_seconds(slot_of()) + seconds(SLOT + self.wait))
         on_time = (F.col("loaded_at") <= deadline) & (slot_of() >= F.lit(self.open_from))
         late = rows.where(~on_time).withColumn("batch_id", F.lit(batch_id))
-        run_together(
+        latest, _ = run_together(
             self.spark,
             partial(super().take_in, rows.where(on_time), batch_id),
             partial(self.late_rows.replace_partitions, late),
         )
+        return latest
 
     def close(self, start: datetime, end: datetime, days: list[date]) -> None:
         closed = slots.slot_metrics(within(self._journal.read(days), [(start, end)], "slot_start"))

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgauge.frames import Schema
 from feedgauge.functions.measures import FEED, MESSAGE
 from feedgauge.operators.events import service_events
-from feedgauge.runtime import SHUFFLE_SETTING, parallelism
+from feedgauge.runtime import SHUFFLE_SETTING, observed, parallelism
 from feedgauge.session import STREAM_SETTINGS
 from feedgauge.sources.logs import stream_log
 from feedgauge.sources.tables import Table
@@ -96,9 +97,13 @@ class StreamJob(ABC):
         return self.target.read()
 
 
-def days_in(rows: DataFrame) -> list[date]:
-    """The distinct values of ``event_date``."""
-    return sorted(row.event_date for row in rows.select("event_date").distinct().collect())
+def days_in(rows: DataFrame, write: Callable[[DataFrame], None] | None = None) -> list[date]:
+    """The distinct values of ``event_date``; with ``write``, noted while that stores the rows."""
+    if write:
+        days = observed(rows, write, F.expr("collect_set(struct(event_date)) AS days"))["days"]
+    else:
+        days = rows.select("event_date").distinct().collect()
+    return sorted(row.event_date for row in days)
 
 
 @contextmanager

@@ -16,6 +16,14 @@ from feedgauge.sources.tables import Table
 from feedgauge.streaming.job import days_in
 
 
+def batch_writer(table: Table, batch_id: int) -> Callable[[DataFrame], None]:
+    """A function that makes its rows one batch's partition of ``table``.
+
+    The number is added last, where Spark sees that it is constant and does not sort by it.
+    """
+    return lambda rows: table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+
+
 class Journal:
     """Each batch's partial aggregates, from which a job recomputes the days that changed.
 
@@ -33,8 +41,7 @@ class Journal:
 
     def record(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Store a batch's partial aggregates and return the days they fall on."""
-        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
-        days = days_in(self.batch(batch_id))
+        days = days_in(rows, batch_writer(self._table, batch_id))
         runs = {str(day): _extended(self._runs(day), batch_id) for day in days}
         self._ledger.record(**runs)
         return days
