@@ -12,16 +12,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.frames import probably_among
+from feedgauge.frames import probably_among, stack
 from feedgauge.functions import measures
 from feedgauge.functions.measures import IS_FEED, IS_MESSAGE, MESSAGE
 from feedgauge.functions.periods import DAY, day_of, seconds
 from feedgauge.operators import activity, cube
 from feedgauge.operators.profiles import ATTRIBUTES, SIGHTING_KEY, earliest_sightings, new_sightings
+from feedgauge.runtime import cached, observed
 from feedgauge.sources.schemas import CUBE, PROFILE_SIGHTINGS
 from feedgauge.sources.tables import Table
 from feedgauge.streaming.job import StreamJob, days_in
-from feedgauge.streaming.sinks import Journal
+from feedgauge.streaming.sinks import Journal, batch_writer
 
 _CONTACTS = dict.fromkeys(("user_id", "receiver_id", "messages"), "bigint")
 _SIGHTINGS = {**PROFILE_SIGHTINGS, "batch_id": "bigint"}
@@ -71,38 +72,54 @@ class DailyCube(StreamJob):
             F.min("time").alias("first_seen"),
         )
         days = self._journal.record(partials, batch_id)
-        self._note_new_profiles(batch_id)
-        rows = self._journal.read(days + self._reprofiled_days(batch_id, days))
-        user_days = activity.combined_activity(
-            rows.where(IS_FEED).select(*activity.USER_DAY, "views", "likes"),
-            _whole_contacts(rows.where(IS_MESSAGE)),
-        )
-        sightings = probably_among(self._sightings.read(), _involved(rows).select("user_id"))
-        periods = cube.profile_periods(earliest_sightings(sightings))
-        self.target.replace_partitions(cube.historical_cube(user_days, periods))
-
-    def _note_new_profiles(self, batch_id: int) -> None:
-        """Store the sightings that are new, or that put a profile in force on an earlier day."""
+        # Three steps need the batch's users, who are far fewer than its rows in the journal.
+        with cached(_people(self._journal.batch(batch_id))) as people:
+            first = self._note_new_profiles(people.where("service IS NOT NULL"), batch_id)
+            rows = self._journal.read(days + self._reprofiled_days(batch_id, days, first))
+            user_days = activity.combined_activity(
+                rows.where(IS_FEED).select(*activity.USER_DAY, "views", "likes"),
+                _whole_contacts(rows.where(IS_MESSAGE)),
+            )
+            involved = stack([people, _involved(rows.where(F.col("batch_id") != batch_id))])
+            sightings = probably_among(self._sightings.read(), involved.select("user_id"))
+            periods = cube.profile_periods(earliest_sightings(sightings))
+            self.target.replace_partitions(cube.historical_cube(user_days, periods))
+
+    def _note_new_profiles(self, seen: DataFrame, batch_id: int) -> date:
+        """Store the sightings that are new, or that put a profile in force on an earlier day.
+
+        Returns the first day on which any of them is in force, or ``date.max`` if there are none.
+        """
         # Sightings that the same daily run is the first to know get the same time.
         day = F.unix_date(cube.first_day_in_force()).cast("bigint")
         rounded = F.timestamp_seconds(day * seconds(DAY) + seconds(cube.DAILY_RUN_DELAY))
-        seen = self._journal.batch(batch_id).withColumn("first_seen", rounded)
+        seen = seen.withColumn("first_seen", rounded)
         earlier = self._sightings.read().where(F.col("batch_id") < batch_id)
         news = new_sightings(seen, probably_among(earlier, seen.select("user_id")))
-        self._sightings.replace_partitions(news.withColumn("batch_id", F.lit(batch_id)))
+        first = F.min(cube.first_day_in_force()).alias("first")
+        return observed(news, batch_writer(self._sightings, batch_id), first)["first"] or date.max
 
-    def _reprofiled_days(self, batch_id: int, touched: list[date]) -> list[date]:
+    def _reprofiled_days(self, batch_id: int, touched: list[date], first: date) -> list[date]:
         """The other days on which a user with a new profile has activity under that profile."""
-        from_day = cube.first_day_in_force().alias("from_day")
-        news = self._sightings.read([batch_id]).select("user_id", from_day)
-        first = news.agg(F.min("from_day")).first()[0] or date.max
         others = [day for day in self._journal.days() if day >= first and day not in touched]
         if not others:
             return []
+        from_day = cube.first_day_in_force().alias("from_day")
+        news = self._sightings.read([batch_id]).select("user_id", from_day)
         active = probably_among(_involved(self._journal.read(others)), news.select("user_id"))
         return days_in(active.distinct().join(news, "user_id").where("event_date >= from_day"))
 
 
+def _people(partials: DataFrame) -> DataFrame:
+    """Each actor's earliest sightings, and for each recipient a row with only a ``user_id``."""
+    sighting = (*ATTRIBUTES, "service", "first_seen")
+    ends = partials.selectExpr(
+        *sighting, "stack(2, true, user_id, false, receiver_id) AS (is_actor, user_id)"
+    )
+    own = (f"if(is_actor, {name}, NULL) AS {name}" for name in sighting)
+    return earliest_sightings(ends.selectExpr("user_id", *own))
+
+
 def _involved(partials: DataFrame) -> DataFrame:
     return partials.selectExpr("event_date", "explode(array(user_id, receiver_id)) AS user_id")
 
